@@ -1,5 +1,7 @@
 """Helpers that build small inputs and compare results."""
 
+import contextlib
+import io
 import json
 import math
 import os
@@ -9,6 +11,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from tonewatch import schemas
 from tonewatch.sources.tables import INPUT_SCHEMAS, table_path
@@ -32,7 +36,22 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 
 def frame(spark: SparkSession, schema: str, *entries: dict, **defaults) -> DataFrame:
     """Rows from dictionaries; a column that is given nowhere is null."""
-    return spark.createDataFrame([{**defaults, **entry} for entry in entries], schema)
+    struct = DataType.fromDDL(schema)
+    table = pa.Table.from_pylist([{**defaults, **e} for e in entries], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def column(spark: SparkSession, kind: str, values: list, expression) -> list:
+    """An expression of the column ``value``, evaluated for each of the values."""
+    entries = [{"place": place, "value": value} for place, value in enumerate(values)]
+    computed = frame(spark, f"place int, value {kind}", *entries).select("place", expression)
+    return [value for _, value in rows(computed)]
+
+
+def physical_plan(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
 
 
 def record(seq: int, message: dict | bytes | None, arrived_at: datetime = START) -> dict:
@@ -46,13 +65,36 @@ def log_records(spark: SparkSession, *messages: dict | bytes | None) -> DataFram
     return frame(spark, schemas.LOG_RECORD, *entries)
 
 
+def documents(spark: SparkSession, *entries: dict, **defaults) -> DataFrame:
+    """Stored documents, numbered from 1."""
+    usual = {"text": "", "source": "reddit", "sentiment": "neutral", "confidence": 0.5}
+    numbered = [{"doc_no": number, **entry} for number, entry in enumerate(entries, start=1)]
+    return frame(spark, schemas.DOCUMENT, *numbered, **{**usual, **defaults})
+
+
+def posts(spark: SparkSession, *entries: dict) -> DataFrame:
+    usual = {"subreddit": "movies", "title": "A long enough title", "listing_rank": 1}
+    times = {"created_utc": START.timestamp(), "fetched_at": START}
+    return frame(spark, schemas.POST, *entries, **usual, **times)
+
+
+def pages(spark: SparkSession, *tweet_lists: list[dict] | None, fetched_at=START) -> DataFrame:
+    """One page per list of tweets, all from one poll."""
+    usual = {"lang": "en", "is_retweet": False, "text": "climate change is here"}
+    entries = [
+        {"page_no": number, "data": tweets and [{**usual, **tweet} for tweet in tweets]}
+        for number, tweets in enumerate(tweet_lists, start=1)
+    ]
+    return frame(spark, schemas.TWEET_PAGE, *entries, fetched_at=fetched_at)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             path = Path(table_path(data_dir, name))
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{source}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:

@@ -30,6 +30,11 @@ def truncate_text(text: Column | str, max_chars: int) -> Column:
     return F.substring(text, 1, max_chars)
 
 
+def text_digest(text: Column | str) -> Column:
+    """The text's SHA-256, which stands in for it where texts are only compared."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def split_pieces(text: Column | str, piece_chars: int) -> Column:
     """The whole text as consecutive pieces of ``piece_chars`` characters, the last one shorter."""
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{piece_chars}}}"), 0)

@@ -8,7 +8,7 @@ from tonewatch.functions.text import mentions
 from tonewatch.functions.times import utc_day
 from tonewatch.operators.graphs import page_rank
 from tonewatch.operators.ingest import FORUM_SOURCE
-from tonewatch.operators.ordered import with_neighbours
+from tonewatch.operators.ordered import even_slices, with_neighbours
 from tonewatch.operators.results import current_documents
 from tonewatch.workspace import materialize
 
@@ -18,21 +18,20 @@ def author_profiles(documents: DataFrame) -> DataFrame:
 
     A swing is a positive message that follows a negative one in time, or the other way about.
     """
+    takes_side = F.col("sentiment").isin("positive", "negative") & F.isnotnull("timestamp")
     messages = (
         current_documents(documents.drop("text", "confidence"))
         .where(is_named_author(F.col("user_id")))
         .drop("id")
-        .withColumn(
-            "takes_side",
-            F.col("sentiment").isin("positive", "negative") & F.isnotnull("timestamp"),
-        )
+        .withColumn("takes_side", takes_side)
     )
+    written = F.coalesce(F.unix_micros("timestamp"), F.lit(0))
     followed = with_neighbours(
-        messages,
+        messages.withColumn("written", written),
         keys=["source", "user_id", "takes_side"],
-        order=["timestamp", "doc_no"],
+        order=["written", "doc_no"],
+        slices=even_slices(documents, written, tie_break=F.col("doc_no")),
         neighbours={"previous": ("sentiment", -1)},
-        like=documents,
     )
     swing = F.col("takes_side") & (F.col("sentiment") != F.col("previous"))
     return followed.groupBy("source", "user_id").agg(

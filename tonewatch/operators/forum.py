@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.functions.fields import compose_text, label_counts, tone
-from tonewatch.functions.text import is_blank, split_pieces
+from tonewatch.functions.text import is_blank, split_pieces, text_digest
 from tonewatch.functions.times import (
     QUARTER_HOUR,
     from_epoch_seconds,
@@ -16,7 +16,12 @@ from tonewatch.functions.times import (
     utc_day,
 )
 from tonewatch.operators.ingest import latest_posts, top_posts_per_community
-from tonewatch.operators.ordered import number_bursts, with_neighbours, with_running_sum
+from tonewatch.operators.ordered import (
+    even_slices,
+    number_bursts,
+    with_neighbours,
+    with_running_sum,
+)
 from tonewatch.scoring.verdict import (
     CONFIDENCE_THRESHOLD,
     MODEL_WINDOW_CHARS,
@@ -78,19 +83,16 @@ def edit_history(posts: DataFrame, scorer: Scorer) -> DataFrame:
 
     Only the first sighting of a version is scored.
     """
-    polled = posts.select("id", "fetched_at", compose_text().alias("text")).distinct()
-    compared = with_neighbours(
-        polled, ["id"], ["fetched_at"], {"previous_text": ("text", -1)}, like=posts
-    )
-    changes = compared.where("NOT text <=> previous_text").drop("previous_text")
-    scored = score_sentiment(changes.withColumnRenamed("fetched_at", "valid_from"), scorer)
+    polled = posts.select("id", F.col("fetched_at").alias("valid_from"), compose_text().alias("text"))
+    in_time = (["id"], ["valid_from"], even_slices(polled, F.unix_micros("valid_from")))
+    sightings = polled.distinct().withColumn("digest", text_digest("text"))
+    compared = with_neighbours(sightings, *in_time, {"previous": ("digest", -1)})
+    scored = score_sentiment(compared.where("NOT digest <=> previous"), scorer)
     versions = materialize(scored.select("id", "valid_from", "text", "sentiment"), "versions")
     linked = with_neighbours(
-        with_running_sum(versions, ["id"], ["valid_from"], F.lit(1)),
-        ["id"],
-        ["valid_from"],
+        with_running_sum(versions, *in_time, F.lit(1)),
+        *in_time,
         {"valid_to": ("valid_from", 1), "previous_sentiment": ("sentiment", -1)},
-        like=versions,
     )
     return linked.select(
         "id",

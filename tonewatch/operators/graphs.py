@@ -1,15 +1,16 @@
 """Iterative graph algorithms as joins and partial aggregates.
 
 No step gathers a node's neighbours into one row, so a hub is just a skewed join key, which
-adaptive execution splits. Lineage is cut by tables in the shared folder.
+adaptive execution splits. Lineage is cut in the shared folder.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tonewatch.workspace import materialize
+from tonewatch.operators.relational import broadcast_if_small
+from tonewatch.workspace import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         edges = materialize(contracted.select(*ends).distinct(), "edges")
         if edges.isEmpty():
-            return labels
+            return labels.select("node", "component")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -45,29 +46,40 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A node without outgoing edges spreads its rank over all nodes. The edges are read several
     times, so pass stored ones.
     """
-    sides = F.inline(
-        F.array(
-            F.struct(F.col("src").alias("node"), F.lit(1).alias("outgoing")),
-            F.struct(F.col("dst").alias("node"), F.lit(0).alias("outgoing")),
-        )
+    degrees = (
+        edges.selectExpr("stack(2, src, 1, dst, 0) AS (node, outgoing)")
+        .groupBy("node")
+        .agg(F.sum("outgoing").alias("degree"))
     )
-    degrees = edges.select(sides).groupBy("node").agg(F.sum("outgoing").alias("degree"))
-    nodes = materialize(degrees, "nodes")
-    node_count = max(nodes.count(), 1)
+    nodes = materialize(degrees.withColumn("number", F.monotonically_increasing_id()), "nodes")
+    node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
+    if not node_count:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    even = 1 / node_count
 
-    ranks = nodes.withColumn("rank", F.lit(1 / node_count))
+    # Every node also gets a link without weight to itself, which keeps it in each iteration.
+    links = materialize(
+        edges.join(nodes.selectExpr("node AS src", "number AS sender", "degree"), "src")
+        .join(nodes.selectExpr("node AS dst", "number"), "dst")
+        .selectExpr("sender", "number", "1 / degree AS share", "false AS dead_end")
+        .union(nodes.selectExpr("number", "number", "0D", "degree = 0")),
+        "links",
+    )
+    ranks, stranded = nodes.select("number", F.lit(even).alias("rank")), dead_ends * even
+    received = F.sum(F.col("rank") * F.col("share"))
+    stranded_next = F.sum(F.when(F.col("dead_end"), F.col("rank")))
     for _ in range(iterations):
-        stranded = ranks.where("degree = 0").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        senders = ranks.where("degree > 0").selectExpr("node AS src", "rank / degree AS received")
-        flows = edges.join(senders, "src").selectExpr("dst AS node", "0L AS degree", "received")
+        base = (1 - damping + damping * stranded) * even
+        senders = broadcast_if_small(ranks.selectExpr("number AS sender", "rank"), node_count)
         totals = (
-            flows.unionByName(nodes.withColumn("received", F.lit(0.0)))
-            .groupBy("node")
-            .agg(F.max("degree").alias("degree"), F.sum("received").alias("received"))
+            links.join(senders, "sender")
+            .groupBy("number")
+            .agg((base + damping * received).alias("rank"), F.bool_or("dead_end").alias("dead_end"))
         )
-        rank = (1 - damping) / node_count + damping * (F.col("received") + stranded / node_count)
-        ranks = materialize(totals.select("node", "degree", rank.alias("rank")), "ranks")
-    return ranks.select("node", "rank")
+        measured = Observation()
+        ranks = checkpoint(totals.observe(measured, stranded_next.alias("stranded")))
+        stranded = measured.get["stranded"] or 0.0
+    return nodes.join(ranks, "number").select("node", "rank")
 
 
 def _follow(df: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -5,93 +5,88 @@ a third of a table. These operators cut the order into slices of similar size, w
 slices in parallel, and then pass only a few rows per slice through a window over the whole key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.functions.times import micros, micros_between
-from tonewatch.operators.relational import row_count
 from tonewatch.workspace import materialize
 
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 2
+MAX_SLICES = 1024
 
 
-def with_slices(df: DataFrame, order: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-    """Add ``_slice``, a number that never falls along ``order`` and splits the rows evenly.
+def even_slices(population: DataFrame, position: Column, tie_break: Column | None = None) -> Column:
+    """An expression that never falls along a numeric ``position`` and splits the rows evenly.
 
-    The cuts are positions picked by their hash, so a recomputed task finds the same ones. They
-    affect only balance, never results, and may be taken from ``like``: a cheaper table with the
-    same order columns.
+    A position that holds very many rows is split further by ``tie_break``. The cuts are estimated
+    once, in one narrow pass over ``population``. They affect only balance and never results, so
+    a cheaper table with the same positions will do.
     """
-    population = df if like is None else like
-    wanted = SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    position = F.struct(*order)
-    chance = F.xxhash64(*order) / 2.0**64 + 0.5
-    cuts = (
-        population.where(chance * row_count(population) <= wanted)
-        .agg(F.array_sort(F.collect_set(position)))
-        .scalar()
-    )
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.get("_cuts", passed + step - 1) <= position
-        return F.when(reached, passed + step).otherwise(passed)
-
-    steps = F.lit([1 << power for power in range(wanted.bit_length(), -1, -1)])
-    binary_search = F.aggregate(steps, F.lit(0), advance)
-    return df.withColumn("_cuts", cuts).withColumn("_slice", binary_search).drop("_cuts")
+    partitions = int(population.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    axes = [axis.cast("double") for axis in (position, tie_break) if axis is not None]
+    numbers = population.select(*[axis.alias(f"axis_{n}") for n, axis in enumerate(axes)])
+    fractions = [part / count for part in range(1, count)]
+    quantiles = numbers.approxQuantile(numbers.columns, fractions, 0.25 / count)
+    cuts = [sorted(set(axis_quantiles)) for axis_quantiles in quantiles]
+
+    main = _cuts_below(cuts[0], axes[0])
+    if tie_break is None:
+        return main
+    # Rows exactly on a cut are the last of their slice, and a crowded position is always a cut.
+    on_cut = F.array_contains(_doubles(cuts[0]), axes[0])
+    return F.struct(main.alias("main"), F.when(on_cut, _cuts_below(cuts[1], axes[1])).alias("tied"))
 
 
 def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    neighbours: dict[str, tuple[str, int]],
-    like: DataFrame | None = None,
+    slices: Column,
+    neighbours: Mapping[str, tuple[str, int]],
 ) -> DataFrame:
     """Add values of nearby rows of the same key, as ``lag`` and ``lead`` would.
 
     ``neighbours`` maps each new column to a source column and an offset: -1 is the previous row
-    and 1 the next. ``order`` must be unique within a key.
+    and 1 the next. ``order`` must be unique within a key, and ``slices`` must not fall along it.
     """
     reach = max(abs(offset) for _, offset in neighbours.values())
-
-    def looked_up(window) -> dict[str, Column]:
-        return {
-            name: F.lead(column, offset).over(window)
-            for name, (column, offset) in neighbours.items()
-        }
-
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
 
     def near_an_end(rows: int) -> Column:
-        before, after = F.lag("_slice", rows), F.lead("_slice", rows)
+        before, after = F.lag(F.lit(1), rows), F.lead(F.lit(1), rows)
         return before.over(in_slice).isNull() | after.over(in_slice).isNull()
 
-    # Outer rows may have neighbours in another slice, so they are looked up again across slices,
-    # together with the rows of their own slice that they can reach.
-    rows = with_slices(df, order, like).withColumns(
-        {**looked_up(in_slice), "_outer": near_an_end(reach), "_reached": near_an_end(2 * reach)}
-    )
-    across = rows.where("_reached").withColumns(
-        looked_up(Window.partitionBy(*keys).orderBy(*order))
+    lookups = {name: F.lead(column, offset) for name, (column, offset) in neighbours.items()}
+    outer = near_an_end(reach)
+    within = df.withColumn("_slice", slices).withColumns(
+        {
+            **{name: F.when(~outer, lookup.over(in_slice)) for name, lookup in lookups.items()},
+            "_outer": outer,
+            "_deep": ~near_an_end(2 * reach),
+        }
     )
-    settled = rows.where(~F.col("_outer")).unionByName(across.where("_outer"))
-    return settled.drop("_slice", "_outer", "_reached")
+    # Outer rows may have neighbours in another slice, so they meet across the whole key, with the
+    # rows of their own slice that they can reach. Rows deeper inside stay apart by slice.
+    across = Window.partitionBy(*keys, F.when(F.col("_deep"), F.col("_slice"))).orderBy(*order)
+    settled = {
+        name: F.when(F.col("_outer"), lookup.over(across)).otherwise(F.col(name))
+        for name, lookup in lookups.items()
+    }
+    return within.withColumns(settled).drop("_slice", "_outer", "_deep")
 
 
 def with_running_sum(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, amount: Column
 ) -> DataFrame:
     """Add ``running``, the key's sum of ``amount`` up to this row, and ``total``, its whole sum.
 
-    ``order`` must be unique within a key. The input is read several times, so pass a stored one.
+    ``order`` must be unique within a key. The input is read twice, so pass a stored one.
     """
-    rows = with_slices(df, order).withColumns(
-        {"_part": F.struct(*keys, "_slice"), "_amount": amount}
-    )
+    rows = df.withColumns({"_part": F.struct(*keys, slices.alias("_slice")), "_amount": amount})
     of_key = Window.partitionBy(*[f"_part.{key}" for key in keys])
     up_to_slice = F.sum("_sum").over(of_key.orderBy("_part._slice"))
     offsets = (
@@ -108,7 +103,7 @@ def with_running_sum(
         rows.withColumn("running", in_slice)
         .join(offsets, "_part")
         .withColumn("running", F.col("running") + F.col("_before"))
-        .drop("_part", "_slice", "_amount", "_before")
+        .drop("_part", "_amount", "_before")
     )
 
 
@@ -118,8 +113,8 @@ def value_distribution(df: DataFrame, keys: Sequence[str], value: str) -> DataFr
     Nulls keep their copies but take no places.
     """
     counted = materialize(df.groupBy(*keys, value).agg(F.count("*").alias("copies")), "values")
-    places = F.when(F.col(value).isNotNull(), F.col("copies")).otherwise(0)
-    return with_running_sum(counted, keys, [value], places)
+    places = F.when(F.isnotnull(value), F.col("copies")).otherwise(0)
+    return with_running_sum(counted, keys, [value], even_slices(counted, F.col(value)), places)
 
 
 def value_at(value: str, place: Column) -> Column:
@@ -143,3 +138,18 @@ def number_bursts(
     opens = F.when(micros_between(reached, start) <= micros(gap), 0).otherwise(1)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return spans.withColumn("burst", opens).withColumn("burst", F.sum("burst").over(so_far))
+
+
+def _cuts_below(cuts: list[float], position: Column) -> Column:
+    """How many of the sorted cuts are below the position, by binary search. 0 for null."""
+    array = _doubles(cuts)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(array, passed + step - 1) < position, passed + step).otherwise(passed)
+
+    steps = ", ".join(str(1 << power) for power in range(len(cuts).bit_length(), -1, -1))
+    return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)
+
+
+def _doubles(values: list[float]) -> Column:
+    return F.expr(f"CAST(array({', '.join(f'{value!r}D' for value in values)}) AS array<double>)")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 Columns = Sequence[Column | str]
 
+# About 50 MB for rows of two or three numbers.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute, and have each computed once per row.
@@ -60,6 +63,11 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def broadcast_if_small(numbers: DataFrame, rows: int) -> DataFrame:
+    """Hint a broadcast for a table of a few numeric columns, if its counted ``rows`` allow it."""
+    return F.broadcast(numbers) if rows <= MAX_BROADCAST_ROWS else numbers
+
+
 def collect_if_small(df: DataFrame, limit: int) -> list[Row] | None:
     """The rows of a lookup table, or None if it has more than ``limit``."""
     rows = df.limit(limit + 1).collect()

@@ -4,3 +4,35 @@ A plan binds operators and jobs to the tables of ``sources.tables``. One that st
 does so in a new folder of the workspace and returns what it reads back. Where SQL can state a
 plan's result, a ``.sql`` file of the same name lies beside it; see ``plain_sql``.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tonewatch.plans import (
+    communities,
+    dashboard,
+    ingest,
+    keywords,
+    live,
+    log,
+    models,
+    scoring,
+    search,
+    store,
+)
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+AREAS = (ingest, log, scoring, store, dashboard, search, keywords, communities, live, models)
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by its name."""
+    return {
+        name: member
+        for area in AREAS
+        for name, member in vars(area).items()
+        if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
+    }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewatch.operators import cooccurrence, estimates, keywords
+from tonewatch.operators import cooccurrence, estimates, keywords, subjects
 from tonewatch.sources.tables import read_spread, read_table
 
 
@@ -48,5 +48,10 @@ def lexicon_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence.expand_lexicon(documents, lexicon, stop_words)
 
 
+def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten main subjects of the stored messages, with their top words, volume and tone."""
+    return subjects.discover_subjects(*_texts_and_stop_words(spark, data_dir))
+
+
 def _texts_and_stop_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_spread(spark, data_dir, "scored_archive"), read_table(spark, data_dir, "stop_words")

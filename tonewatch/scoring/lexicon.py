@@ -5,7 +5,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions.text import tokenize
+from tonewatch.functions.text import text_digest, tokenize
 from tonewatch.operators.relational import collect_if_small, sql_strings, with_computed
 
 NEGATORS = ("not", "never")
@@ -43,7 +43,7 @@ class LexiconScorer:
         return summed.withColumn("prediction", prediction).drop("_tone")
 
     def _join_sums(self, df: DataFrame, text: str) -> DataFrame:
-        texts = df.select(text).distinct().select(F.sha2(text, 256).alias("_digest"), text)
+        texts = df.select(text).distinct().select(text_digest(text).alias("_digest"), text)
         words = with_computed(texts, tokens=tokenize(text)).select(
             "_digest", "tokens", F.posexplode("tokens").alias("at", "term")
         )
@@ -54,7 +54,7 @@ class LexiconScorer:
             .groupBy("_digest")
             .agg(F.sum(F.col("sign") * F.col("weight")).alias("_tone"))
         )
-        keyed = df.withColumn("_digest", F.sha2(text, 256))
+        keyed = df.withColumn("_digest", text_digest(text))
         return keyed.join(sums, "_digest", "left").fillna({"_tone": 0}).drop("_digest")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from tonewatch.scoring.verdict import PREDICTION
 Answer = tuple[str, float] | Exception
 Model = Callable[[list[str]], Sequence[Answer]]
 
+_ARROW_PREDICTION = pa.struct({"label": pa.string(), "score": pa.float64(), "error": pa.string()})
+
 
 class ModelScorer:
     """Scores with the model that ``load`` returns.
@@ -38,26 +40,25 @@ class ModelScorer:
         holder = context.broadcast({"load": cloudpickle.dumps(self.load)})
         batch_size = self.batch_size
 
-        def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             kept = holder.value
             if "model" not in kept:
                 kept["model"] = cloudpickle.loads(kept["load"])()
             for texts in batches:
-                yield predict_texts(kept["model"], texts, batch_size)
+                yield _predict(kept["model"], texts.to_pylist(), batch_size)
 
         # Marked nondeterministic only so that the optimizer never plans a second evaluation.
-        return F.pandas_udf(classify, PREDICTION).asNondeterministic()
+        return F.arrow_udf(classify, PREDICTION).asNondeterministic()
 
 
-def predict_texts(model: Model, texts: pd.Series, batch_size: int) -> pd.DataFrame:
+def _predict(model: Model, texts: list[str | None], batch_size: int) -> pa.Array:
     """One prediction per text. Nulls skip the model, and equal texts are scored once."""
-    wanted = sorted(set(texts.dropna()), key=len)
+    wanted = sorted(set(texts) - {None}, key=len)
     predictions = {None: (None, None, None)}
     for start in range(0, len(wanted), batch_size):
         batch = wanted[start : start + batch_size]
         predictions.update(zip(batch, _isolate_failures(model, batch)))
-    rows = [predictions[text] for text in texts]
-    return pd.DataFrame(rows, columns=["label", "score", "error"], dtype=object)
+    return pa.array([predictions[text] for text in texts], _ARROW_PREDICTION)
 
 
 def _isolate_failures(model: Model, texts: list[str]) -> list[tuple]:

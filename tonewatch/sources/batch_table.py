@@ -23,6 +23,7 @@ from pyspark.sql.types import DataType, StructType
 from tonewatch.operators.relational import join_on_keys, latest_per_key, union_all
 from tonewatch.sources import files
 
+_SCHEMA_FILE = "_schema.json"
 _FOLDER_NAME = re.compile(r"(?:batch=)?(\d+)-([\w.-]+)")
 
 
@@ -141,7 +142,7 @@ class BatchTable:
         return snapshot.number if snapshot else 0
 
     def _settle_schema(self, schema: StructType | str | None) -> StructType:
-        path = f"{self.path}/_schema.json"
+        path = f"{self.path}/{_SCHEMA_FILE}"
         wanted = DataType.fromDDL(schema) if isinstance(schema, str) else schema
         if wanted is not None and not files.exists(self.spark, path):
             files.write_text(self.spark, path, wanted.toNullable().json())
@@ -179,6 +180,13 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a ``BatchTable``, or of any other Parquet table."""
+    if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
+        return BatchTable(spark, path).read()
+    return spark.read.parquet(path)
+
+
 class KeyedTable:
     """A table with one current row per key, kept by upserts.
 

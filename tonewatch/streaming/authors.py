@@ -14,7 +14,7 @@ from tonewatch.operators.results import accepted_messages
 from tonewatch.scoring.verdict import Scorer, score_sentiment
 from tonewatch.sources.batch_table import BatchTable, KeyedTable
 from tonewatch.sources.tables import spread
-from tonewatch.streaming.runtime import start_batches
+from tonewatch.streaming.runtime import log_order_slices, start_batches
 from tonewatch.workspace import cached
 
 SESSION = (
@@ -100,30 +100,33 @@ class NegativeStreaks:
             F.isnotnull("id") & is_named_author(F.col("user_id"))
         )
         verdicts = score_sentiment(named, self.scorer).selectExpr(
-            "user_id", "true AS fresh", "seq", "id", "sentiment = 'negative' AS negative", "arrived_at"
+            "user_id", "seq", "arrived_at", "id", "sentiment = 'negative' AS negative"
         )
-        with cached(verdicts) as fresh, cached(self._different_messages(fresh)) as messages:
-            self.alerts.append(self._alerts(messages), load)
-            last = top_per_group(messages, ["user_id"], [F.desc("fresh"), F.desc("seq")], self.length)
-            recent = F.collect_list(F.struct("seq", "id", "negative")).alias("recent")
-            self.memory.upsert(last.groupBy("user_id").agg(recent), load)
-
-    def _different_messages(self, fresh: DataFrame) -> DataFrame:
-        remembered = self.memory.read(fresh.select("user_id").distinct()).selectExpr(
-            "user_id", "false AS fresh", "inline(recent)"
-        )
-        compared = with_neighbours(
-            union_all(fresh, remembered), ["user_id"], ["fresh", "seq"], {"last_id": ("id", -1)}, fresh
-        )
-        return compared.where("NOT id <=> last_id").drop("last_id")
+        in_order = (["user_id"], ["fresh", "seq"], log_order_slices(records))
+        with cached(verdicts):
+            remembered = self.memory.read(verdicts.select("user_id").distinct())
+            both = union_all(
+                verdicts.withColumn("fresh", F.lit(True)),
+                remembered.selectExpr("user_id", "inline(recent)", "false AS fresh"),
+            )
+            compared = with_neighbours(both, *in_order, {"last_id": ("id", -1)})
+            with cached(compared.where("NOT id <=> last_id").drop("last_id")) as messages:
+                self.alerts.append(self._alerts(messages, in_order), load)
+                self.memory.upsert(self._recent(messages), load)
 
-    def _alerts(self, messages: DataFrame) -> DataFrame:
+    def _alerts(self, messages: DataFrame, in_order: tuple) -> DataFrame:
         earlier = {f"negative_{back}": ("negative", -back) for back in range(1, self.length + 1)}
         *in_streak, before_streak = earlier
         looked_back = with_neighbours(
-            messages, ["user_id"], ["fresh", "seq"], {**earlier, "first_seq": ("seq", 1 - self.length)}
+            messages, *in_order, {**earlier, "first_seq": ("seq", 1 - self.length)}
         )
         completes = " AND ".join(["fresh", "negative", *in_streak, f"{before_streak} IS NOT TRUE"])
         return looked_back.where(completes).selectExpr(
             "seq AS alert_seq", "user_id", "first_seq", "arrived_at AS alert_at"
         )
+
+    def _recent(self, messages: DataFrame) -> DataFrame:
+        newest_first = [F.desc("fresh"), F.desc("seq")]
+        last = top_per_group(messages, ["user_id"], newest_first, self.length)
+        recent = F.collect_list(F.struct("seq", "id", "negative"))
+        return last.groupBy("user_id").agg(recent.alias("recent"))

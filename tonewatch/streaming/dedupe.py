@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch import schemas
+from tonewatch.functions.text import text_digest
 from tonewatch.functions.times import DAY, micros, micros_between
 from tonewatch.operators.ordered import with_neighbours
 from tonewatch.operators.relational import latest_per_key
@@ -14,7 +15,7 @@ from tonewatch.operators.results import accepted_messages, score_messages
 from tonewatch.scoring.verdict import Scorer
 from tonewatch.sources.batch_table import BatchTable, KeyedTable
 from tonewatch.sources.tables import spread
-from tonewatch.streaming.runtime import start_batches
+from tonewatch.streaming.runtime import log_order_slices, start_batches
 from tonewatch.workspace import cached
 
 LAST_SIGHTING = "id string, seq bigint, arrived_at timestamp, digest binary"
@@ -47,23 +48,23 @@ class DedupedResults:
         # The memory is written last, so a batch that is redone still sees it as it was before.
         if self.seen.has_load(load):
             return
-        digest = F.unhex(F.sha2("text", 256))
-        accepted = accepted_messages(spread(records)).drop("value").withColumn("digest", digest)
-        with cached(accepted) as messages:
+        accepted = accepted_messages(spread(records)).drop("value")
+        with cached(accepted.withColumn("digest", text_digest("text"))) as messages:
             sightings = messages.where(F.isnotnull("id")).select(*self.seen.columns)
-            passing = messages.join(self._repeats(sightings), "seq", "left_anti")
+            repeats = self._repeats(sightings, log_order_slices(records))
+            passing = messages.join(repeats, "seq", "left_anti")
             self.results.append(score_messages(passing, self.scorer), load)
             self.seen.upsert(latest_per_key(sightings, ["id"], ["seq"]), load)
 
-    def _repeats(self, sightings: DataFrame) -> DataFrame:
+    def _repeats(self, sightings: DataFrame, slices: Column) -> DataFrame:
         fresh = sightings.withColumn("fresh", F.lit(True))
         remembered = self.seen.read(sightings.select("id").distinct())
         compared = with_neighbours(
             fresh.unionByName(remembered.withColumn("fresh", F.lit(False))),
             keys=["id"],
             order=["fresh", "seq"],
+            slices=slices,
             neighbours={"last_digest": ("digest", -1), "last_at": ("arrived_at", -1)},
-            like=fresh,
         )
         soon = micros_between("last_at", "arrived_at") <= micros(self.horizon)
         return compared.where(soon & F.col("digest").eqNullSafe(F.col("last_digest"))).select("seq")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tonewatch.operators.ordered import even_slices
 from tonewatch.sources.batch_table import BatchTable, KeyedTable
 from tonewatch.sources.tables import spread
 from tonewatch.workspace import new_folder
@@ -56,6 +57,11 @@ def upsert_into(
     return handle
 
 
+def log_order_slices(records: DataFrame) -> Column:
+    """Slices of a batch by ``seq``, after one for the remembered rows that are not ``fresh``."""
+    return F.when(F.col("fresh"), even_slices(records, F.col("seq"))).otherwise(-1)
+
+
 def run_until_stopped(query: StreamingQuery) -> None:
     """Wait for the query. Stop it cleanly on SIGINT or SIGTERM, and raise if it fails."""
     asked_to_stop = threading.Event()

@@ -38,6 +38,18 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an iteration's result with a reliable checkpoint in the shared folder.
+
+    This is quicker than ``materialize``, but the optimizer does not learn the result's size.
+    """
+    context = df.sparkSession.sparkContext
+    folder = shared_folder(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the actions in a block. Lost partitions are simply recomputed."""
