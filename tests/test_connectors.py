@@ -56,7 +56,9 @@ def connector(spark):
 
 def test_a_location_names_a_topic_or_a_folder(spark):
     topic = open_log(spark, "kafka://a:9092,b:9092/messages")
-    assert (topic.connection["kafka.bootstrap.servers"], topic.topic) == ("a:9092,b:9092", "messages")
+    assert (topic.connection["kafka.bootstrap.servers"], topic.topic) == (
+        "a:9092,b:9092", "messages"
+    )
     assert isinstance(open_log(spark, "hdfs://cluster/log"), FolderLog)
 
 

@@ -61,7 +61,9 @@ def test_author_reach_is_within_five_percent(store, entries):
         assert (docs, daily, weekly) == (len(authors[tuple(key)]), exact(*key, 1), exact(*key, 7))
 
     last_day = at(days=20).date()
-    for *key, estimate in rows(estimates.author_reach_between(sketches, at(days=1).date(), last_day)):
+    for *key, estimate in rows(
+        estimates.author_reach_between(sketches, at(days=1).date(), last_day)
+    ):
         assert estimate == exact(*key, last_day, 20)
 
 
@@ -80,7 +82,9 @@ def test_frequent_keywords_meet_their_bounds(store, entries, stop_words):
     counts = Counter(word for entry in entries for word in entry["text"].split()[1:])
     total = counts.total()
     found = rows(estimates.frequent_keywords(store, stop_words, support=0.002))
-    assert {word for word, count in counts.items() if count >= 0.002 * total} <= {w for w, *_ in found}
+    assert {
+        word for word, count in counts.items() if count >= 0.002 * total
+    } <= {w for w, *_ in found}
     for keyword, estimate, reported_total in found:
         assert reported_total == total
         assert counts[keyword] >= 0.0015 * total

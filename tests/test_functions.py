@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import column, frame, log_records, rows
 from tonewatch.functions import fields, text, times
-from tonewatch.functions.json_values import entry_types, parse_object
+from tonewatch.functions.json_values import parse_object
+from tonewatch.operators.log_reports import key_census
 from tonewatch.operators.messages import decode_messages, decode_platform_messages, encode_messages
 
 FEW_EXAMPLES = settings(max_examples=4, deadline=None, database=None)
@@ -77,7 +78,9 @@ def test_time_expressions_agree_with_python(spark, instants):
     computed = F.struct(
         times.iso_timestamp("value", offset=True).alias("iso"),
         (times.parse_timestamp(times.iso_timestamp("value")) == F.col("value")).alias("round_trip"),
-        (times.from_epoch_seconds(F.unix_micros("value") / 1e6) == F.col("value")).alias("from_seconds"),
+        (
+            times.from_epoch_seconds(F.unix_micros("value") / 1e6) == F.col("value")
+        ).alias("from_seconds"),
         times.utc_day("value").alias("day"),
         times.utc_week("value").alias("week"),
         times.iso_timestamp(times.period_start("value", times.HOUR), offset=True).alias("hour"),
@@ -121,7 +124,9 @@ def test_only_real_iso_times_parse(spark):
 
 def test_impossible_epoch_seconds_give_null_instead_of_failing(spark):
     day = times.utc_day(times.from_epoch_seconds(F.col("value")))
-    assert column(spark, "double", [1e300, float("nan"), -0.5], day) == [None, None, date(1969, 12, 31)]
+    assert column(spark, "double", [1e300, float("nan"), -0.5], day) == [
+        None, None, date(1969, 12, 31)
+    ]
 
 
 def test_preview_line(spark):
@@ -162,17 +167,17 @@ def test_only_one_complete_object_is_well_formed(spark):
     assert parsed == [*[None] * len(malformed), {"id": None}, {"id": "a"}, {"id": None}]
 
 
-def test_entry_types_take_the_last_of_a_repeated_key(spark):
-    value = '{"a": 1, "s": "12", "a": null, "o": {"k": 1, "k": 2}, "": [], "q\\"": true, "n": -1e3}'
-    [entries] = column(spark, "string", [value], entry_types(F.col("value")))
-    assert {entry["key"]: entry["type"] for entry in entries} == {
-        "a": "null",
-        "s": "string",
-        "o": "object",
-        "": "array",
-        'q"': "boolean",
-        "n": "number",
-    }
+def test_the_census_takes_the_last_of_a_repeated_key(spark):
+    odd = b'{"a": 1, "s": "12", "a": null, "o": {"k": 1, "k": 2}, "": [], "q\\"": true, "n": -1e3}'
+    census = key_census(log_records(spark, odd, {}, b"[]"))
+    assert rows(census, "json_key", "json_type", "records", "share") == [
+        ("", "array", 1, 0.5),
+        ("a", "null", 1, 0.5),
+        ("n", "number", 1, 0.5),
+        ("o", "object", 1, 0.5),
+        ('q"', "boolean", 1, 0.5),
+        ("s", "string", 1, 0.5),
+    ]
 
 
 def test_mistyped_fields_do_not_harm_their_neighbours(spark):
@@ -183,7 +188,9 @@ def test_mistyped_fields_do_not_harm_their_neighbours(spark):
         b'{"id": "\xff", "score": 1}',
     )
     decoded = decode_platform_messages(records)
-    assert rows(decoded, "seq", "malformed", "id", "text", "score", "num_comments", "like_count") == [
+    assert rows(
+        decoded, "seq", "malformed", "id", "text", "score", "num_comments", "like_count"
+    ) == [
         (1, False, "7", '{"b":[1,true]}', None, 3, None),
         (2, False, "b", None, None, None, 2**62),
         (3, True, None, None, None, None, None),

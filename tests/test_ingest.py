@@ -62,6 +62,13 @@ def test_one_impossible_post_stops_no_other(spark):
     ]
 
 
+def test_one_damaged_listing_file_stops_no_other(spark, tmp_path):
+    posts(spark, {"id": "a"}).write.parquet(str(tmp_path / "movies"))
+    land(tmp_path / "gaming", "poll.parquet", "deliberately not Parquet, made up for the test")
+    polled = forum_feed().read(spark, str(tmp_path), skip_damaged=True)
+    assert rows(forum_messages(polled), "id") == [("reddit_a",)]
+
+
 def test_tweets_are_deduplicated_filtered_and_sent_once_per_topic(spark):
     polled = pages(
         spark,
@@ -76,7 +83,9 @@ def test_tweets_are_deduplicated_filtered_and_sent_once_per_topic(spark):
             {"id": 5, "text": "climate changes"},
         ],
     )
-    assert rows(tweet_messages(polled, topic_table(spark)), "id", "query", "timestamp", "user_id") == [
+    assert rows(
+        tweet_messages(polled, topic_table(spark)), "id", "query", "timestamp", "user_id"
+    ) == [
         ("twitter_1", "climate change", "2024-02-12T00:00:00", "unknown"),
         ("twitter_1", "cryptocurrency", "2024-02-12T00:00:00", "unknown"),
         ("twitter_2", "climate change", "2024-02-11T23:59:59+00:00", "5"),
@@ -117,10 +126,14 @@ def test_bad_post_lines_are_quarantined_with_their_reason(spark, tmp_path):
         "listing_rank has the wrong type": {**GOOD_POST, "listing_rank": 2**40},
         "fetched_at is missing or invalid": {**GOOD_POST, "fetched_at": "2024-02-30T00:00:00"},
     }
-    folder = land(tmp_path / "in", "poll.jsonl", *bad.values(), "  ", {**GOOD_POST, "url": None, "x": 1})
+    folder = land(
+        tmp_path / "in", "poll.jsonl", *bad.values(), "  ", {**GOOD_POST, "url": None, "x": 1}
+    )
     tables = load_posts(read_lines(spark, folder), str(tmp_path / "out"), "first")
 
-    assert rows(tables.loaded.read(), "id", "created_utc", "fetched_at") == [("p", 1707696000.0, START)]
+    assert rows(tables.loaded.read(), "id", "created_utc", "fetched_at") == [
+        ("p", 1707696000.0, START)
+    ]
     assert rows(tables.quarantine.read(), "reason", "file_name", "line") == sorted(
         (reason, "poll.jsonl", line if isinstance(line, str) else json.dumps(line))
         for reason, line in bad.items()

@@ -24,7 +24,9 @@ PHRASES = {
 def made_up_texts(count: int, labels) -> list[tuple[str, str]]:
     rng = random.Random(3)
     picked = [rng.choice(labels) for _ in range(count)]
-    return [(f"item {rng.randrange(50)} is {rng.choice(PHRASES[label])}", label) for label in picked]
+    return [
+        (f"item {rng.randrange(50)} is {rng.choice(PHRASES[label])}", label) for label in picked
+    ]
 
 
 def test_a_model_trained_on_ratings_generalises_and_can_score_the_log(spark, tmp_path):
@@ -44,7 +46,9 @@ def test_a_model_trained_on_ratings_generalises_and_can_score_the_log(spark, tmp
 
     assert run.scorer.labels == ["negative", "neutral", "positive"]
     assert run.accuracy == pytest.approx(80 / 83)
-    assert rows(run.predictions.where("example_id = 2"), "predicted", "confidence") == [("neutral", 0.0)]
+    assert rows(
+        run.predictions.where("example_id = 2"), "predicted", "confidence"
+    ) == [("neutral", 0.0)]
     log = log_records(spark, {"text": "It is not lovely"}, {"text": "x" * 512 + " dire"}, None)
     scored = rows(score_records(log, run.scorer), "seq", "sentiment")
     assert scored == [(1, "negative"), (2, "neutral"), (3, "neutral")]
@@ -63,7 +67,9 @@ def test_a_distilled_model_learns_only_from_earlier_messages(spark, tmp_path):
         {"text": "superb", "sentiment": "positive", "timestamp": None},
         *[{"text": "dire", "sentiment": "positive"}] * 200,
     ]
-    run = distil_stored_labels(documents(spark, *later, *earlier, timestamp=at()), at(), str(tmp_path))
+    run = distil_stored_labels(
+        documents(spark, *later, *earlier, timestamp=at()), at(), str(tmp_path)
+    )
     assert rows(run.predictions, "doc_no", "predicted") == [
         (2, "positive"),
         (3, "negative"),
@@ -91,7 +97,9 @@ def test_subjects_are_recovered_from_word_use(spark, stop_words):
     rng = random.Random(5)
     entries = [
         {"text": " ".join(["the", *rng.sample(words, 3), *rng.sample(fillers, 2)]), "sentiment": label}
-        for words, label, count in zip(subjects, ("positive", "negative", "neutral"), (500, 400, 300))
+        for words, label, count in zip(
+            subjects, ("positive", "negative", "neutral"), (500, 400, 300)
+        )
         for _ in range(count)
     ]
     odd = [{"text": ""}, {"text": "12 😊"}, *[entries[0]] * 600]
@@ -137,7 +145,9 @@ def test_calibration_pools_bins_that_fall_and_can_be_applied(spark):
 
 def test_a_score_exactly_on_a_threshold_does_not_beat_it(spark):
     on_each = [(str(pct / 100), "positive") for pct in range(50, 101)]
-    swept = threshold_sweep(rated(spark, *on_each, ("fails", "neutral"), ("", "neutral")), stated_scorer())
+    swept = threshold_sweep(
+        rated(spark, *on_each, ("fails", "neutral"), ("", "neutral")), stated_scorer()
+    )
     assert rows(swept, "threshold_pct", "positive", "errors", "correct", "is_best") == [
         (pct, 100 - pct, 1, 101 - pct, pct == 50) for pct in range(50, 100)
     ]

@@ -17,7 +17,9 @@ def events():
     rng = random.Random(1)
     return [
         {
-            "key": "hot" if rng.random() < 0.5 else rng.choice([None, *"abcdefghijklmnopqrstuvwxyz"]),
+            "key": "hot" if rng.random() < 0.5 else rng.choice(
+                [None, *"abcdefghijklmnopqrstuvwxyz"]
+            ),
             "position": 500 if rng.random() < 0.33 else rng.randrange(1000),
             "number": number,
             "value": rng.choice([None, *range(-20, 20)]),
@@ -49,7 +51,9 @@ def test_slices_split_even_a_crowded_position_of_a_hot_key(table, events):
 
 def test_neighbours_equal_lag_and_lead(table, events):
     wanted = {"before": ("value", -1), "far_before": ("number", -3), "after": ("value", 2)}
-    found = ordered.with_neighbours(table, ["key"], ["position", "number"], slices_of(table), wanted)
+    found = ordered.with_neighbours(
+        table, ["key"], ["position", "number"], slices_of(table), wanted
+    )
     assert rows(found, "number", *wanted) == sorted(
         (
             event["number"],
@@ -93,7 +97,9 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     groups = defaultdict(set)
     for node, component in rows(connected_components(frame(spark, "a long, b long", *edges))):
         groups[component].add(node)
-    assert sorted(groups.values(), key=min) == [set(range(151)), set(range(1000, 1100)), {2000, 2001}]
+    assert sorted(groups.values(), key=min) == [
+        set(range(151)), set(range(1000, 1100)), {2000, 2001}
+    ]
 
 
 @pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "shuffled"])

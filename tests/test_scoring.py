@@ -59,7 +59,9 @@ def test_lexicon_verdicts(spark, lexicon_table, max_inline_terms):
 def test_lexicon_terms_need_no_escaping(spark):
     terms = [{"term": "can't", "weight": -2}, {"term": "été", "weight": 3}, {"term": "\\'${x}", "weight": 1}]
     scorer = LexiconScorer(frame(spark, schemas.LEXICON, *terms))
-    assert [label for label, _ in verdicts(texts(spark, "Can't", "ÉTÉ"), scorer)] == ["negative", "positive"]
+    assert [label for label, _ in verdicts(texts(spark, "Can't", "ÉTÉ"), scorer)] == [
+        "negative", "positive"
+    ]
 
 
 def test_an_empty_lexicon_finds_no_evidence(spark):
@@ -135,7 +137,9 @@ def test_word_vector_model(spark):
     )
     df = texts(spark, "Up, up!", "unknown words", "down " + "x " * 127, "x " * 129)
     predicted = classify_text(df, word_vector_scorer(weights))
-    assert [row[1:] for row in rows(predicted, "place", "prediction.label", "prediction.score")] == [
+    assert [
+        row[1:] for row in rows(predicted, "place", "prediction.label", "prediction.score")
+    ] == [
         ("POSITIVE", pytest.approx(1 / (1 + math.exp(-2 * math.tanh(1))))),
         ("NEGATIVE", 0.5),
         ("NEGATIVE", pytest.approx(1 / (1 + math.exp(-2 * math.tanh(0.5))))),

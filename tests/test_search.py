@@ -31,7 +31,9 @@ def test_filters_are_optional_and_ranges_are_half_open(spark):
 
 def test_text_search_matches_whole_tokens(spark):
     store = texts(spark, "#Battery", "batteries, charger's", "charger CHARGER battery", "")
-    assert rows(search.match_text(store, "battery Charger"), "doc_no", "matched") == [(1, 1), (3, 2)]
+    assert rows(
+        search.match_text(store, "battery Charger"), "doc_no", "matched"
+    ) == [(1, 1), (3, 2)]
     assert rows(search.match_text(store, "battery Charger", "all"), "doc_no") == [(3,)]
     assert rows(search.match_text(store, "--", "all")) == []
 
@@ -50,7 +52,9 @@ def test_a_document_matches_a_topic_once_in_any_word_order(spark):
 def test_overlapping_phrases_each_count(spark):
     store = texts(spark, "ha, ha HA!", "ha and ha")
     counts = search.phrase_counts(store, topics(spark, "ha ha", "...", "ha ha ha ha"))
-    assert rows(counts, "query", "docs", "occurrences") == [("...", 0, 0), ("ha ha", 1, 2), ("ha ha ha ha", 0, 0)]
+    assert rows(counts, "query", "docs", "occurrences") == [
+        ("...", 0, 0), ("ha ha", 1, 2), ("ha ha ha ha", 0, 0)
+    ]
 
 
 @pytest.mark.parametrize("head_size", [2, 8, 100])

@@ -156,7 +156,9 @@ def test_a_signal_stops_the_job_cleanly(spark, stage, lexicon):
     def interrupt(report):
         threading.Timer(1, os.kill, (os.getpid(), signal.SIGTERM)).start()
 
-    query = start_scoring(stage.feeds[0].stream(), lexicon, store, stage.checkpoint, on_report=interrupt)
+    query = start_scoring(
+        stage.feeds[0].stream(), lexicon, store, stage.checkpoint, on_report=interrupt
+    )
     run_until_stopped(query)
     assert not query.isActive and query.exception() is None
     assert store.results.read().count() == 1
@@ -167,7 +169,9 @@ def test_the_dashboard_is_current_after_each_batch(spark, tmp_path):
     job = LiveDashboard(spark, stage.output)
     stage.add(documents(spark, {"timestamp": at()}, {"source": None}))
     stage.run(job)
-    assert rows(job.read()) == [(None, "neutral", 1, 0.5, None), ("reddit", "neutral", 1, 0.5, START)]
+    assert rows(job.read()) == [
+        (None, "neutral", 1, 0.5, None), ("reddit", "neutral", 1, 0.5, START)
+    ]
 
     stage.lose_last_commit()
     stage.add(documents(spark, {"timestamp": at(days=-99), "confidence": 1.0}))
@@ -180,7 +184,9 @@ def test_a_late_message_corrects_its_hour(spark, stage, lexicon):
     stage.log(record(1, {"text": "good", "timestamp": written()}), record(2, {"timestamp": written(days=300)}))
     stage.run(job)
     stage.lose_last_commit()
-    stage.log(record(3, {"text": "bad", "timestamp": written(minutes=59)}), record(4, {"text": "bad"}))
+    stage.log(
+        record(3, {"text": "bad", "timestamp": written(minutes=59)}), record(4, {"text": "bad"})
+    )
     stage.run(job)
     assert rows(job.read()) == [(START, None, 2, 1, 1, 0), (at(days=300), None, 1, 0, 0, 1)]
 
@@ -189,7 +195,9 @@ def test_a_word_climbs_into_the_cloud_with_its_earlier_count(spark, stage, stop_
     job = DailyWordCloud(spark, stage.output, stop_words, size=2)
     stage.log(record(1, {"text": "the x y z"}), record(2, {"text": "x x y"}))
     stage.run(job)
-    stage.log(record(3, {"text": "z"}), record(4, {"text": "Z"}), record(5, {"text": "y"}, at(days=1)))
+    stage.log(
+        record(3, {"text": "z"}), record(4, {"text": "Z"}), record(5, {"text": "y"}, at(days=1))
+    )
     stage.run(job)
     assert rows(job.read(), "arrival_day", "rank", "keyword", "docs") == [
         (START.date(), 1, "z", 3),
@@ -288,7 +296,9 @@ def test_a_late_result_joins_two_sessions(spark, tmp_path):
 def test_an_older_poll_changes_only_first_seen_and_best_rank(spark, lexicon, tmp_path):
     stage = Stage(spark, tmp_path, schemas.POST)
     job = CurrentPosts(spark, stage.output, lexicon)
-    stage.add(posts(spark, {"id": "p", "title": "good", "listing_rank": 5, "fetched_at": at(hours=1)}))
+    stage.add(
+        posts(spark, {"id": "p", "title": "good", "listing_rank": 5, "fetched_at": at(hours=1)})
+    )
     stage.run(job)
     stage.add(posts(spark, {"id": "p", "title": "bad", "listing_rank": 2, "score": 9}))
     stage.run(job)

@@ -67,7 +67,9 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, tmp_path):
 def test_upserts_replace_insert_and_delete_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], compact_every=2)
     expected = {}
-    loads = [{"a": 1, None: 1, "c": 1}, {"a": None, "b": 2}, {None: 3, "c": -1}, {"b": -1}, {"c": 5}]
+    loads = [
+        {"a": 1, None: 1, "c": 1}, {"a": None, "b": 2}, {None: 3, "c": -1}, {"b": -1}, {"c": 5}
+    ]
     for number, changes in enumerate(loads):
         entries = [{"key": key, "n": n} for key, n in changes.items()]
         df = frame(spark, "key string, n int", *entries)
@@ -105,14 +107,21 @@ def test_a_backfill_replaces_only_the_days_it_covers(spark, lexicon, tmp_path):
         (1, "positive", monday.date()),
         (3, "negative", tuesday.date()),
     ]
-    assert rows(store.rejects(), "seq", "raw_timestamp", "value") == [(2, "soon", b'{"timestamp": "soon"}')]
+    assert rows(store.rejects(), "seq", "raw_timestamp", "value") == [
+        (2, "soon", b'{"timestamp": "soon"}')
+    ]
 
 
 def test_merging_the_same_changes_twice_changes_no_result(spark, lexicon, tmp_path):
     current = CurrentResults(spark, str(tmp_path))
     current.start_from(documents(spark, {"id": "a"}, {"id": "b"}, {"id": "b", "text": "last"}, {}))
     changes = log_records(
-        spark, {"id": "a", "text": "good"}, {"id": "a"}, {"id": "a", "timestamp": ""}, {"id": "c"}, {}
+        spark,
+        {"id": "a", "text": "good"},
+        {"id": "a"},
+        {"id": "a", "timestamp": ""},
+        {"id": "c"},
+        {},
     )
     current.merge(changes, lexicon, "first")
     assert rows(current.read(), "id", "text", "source", "action") == [
@@ -160,10 +169,16 @@ def test_a_refresh_replaces_the_panels(spark, stop_words, tmp_path):
 def test_an_export_keeps_refusals_and_resending_doubles_nothing(spark, lexicon, tmp_path):
     connect = partial(FolderIndex, str(tmp_path / "index"))
     log = log_records(
-        spark, {"id": "a", "text": "good " * 200}, {"id": "a"}, {"timestamp": "2024-02-30T00:00:00"}, None
+        spark,
+        {"id": "a", "text": "good " * 200},
+        {"id": "a"},
+        {"timestamp": "2024-02-30T00:00:00"},
+        None,
     )
     for load in ("first", "again"):
-        statuses = export_results(score_records(log, lexicon), connect, "tone", str(tmp_path / "s"), load)
+        statuses = export_results(
+            score_records(log, lexicon), connect, "tone", str(tmp_path / "s"), load
+        )
 
     assert connect().field_types("tone") == FIELD_TYPES
     assert rows(statuses.read_load("again")) == [
@@ -173,7 +188,9 @@ def test_an_export_keeps_refusals_and_resending_doubles_nothing(spark, lexicon,
         (4, "indexed", None),
     ]
     held = connect().documents(spark, "tone").select("key", "id", F.length("text"), "sentiment")
-    assert rows(held) == [("1", "a", 500, "positive"), ("2", "a", 0, "neutral"), ("4", None, 0, "neutral")]
+    assert rows(held) == [
+        ("1", "a", 500, "positive"), ("2", "a", 0, "neutral"), ("4", None, 0, "neutral")
+    ]
 
 
 def test_the_term_index_answers_lookups_from_few_files(spark, tmp_path):

@@ -131,21 +131,26 @@ def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one of the live tables current, until stopped."""
+
+    def follow(option: str, schema: str) -> DataFrame:
+        return files.stream_files(spark, _needed(args, option), schema)
+
     path, checkpoint = f"{args.output}/table", f"{args.output}/checkpoint"
     if args.job in _LOG_JOBS:
         job = _LOG_JOBS[args.job](spark, path, _scorer(spark, args))
         streams = [_follow_log(spark, args, checkpoint)]
     elif args.job in _RESULT_JOBS:
         job = _RESULT_JOBS[args.job](spark, path)
-        streams = [files.stream_files(spark, _needed(args, "results"), schemas.RESULT)]
+        streams = [follow("results", schemas.RESULT)]
     elif args.job == "cloud":
         job = DailyWordCloud(spark, path, spark.read.parquet(_needed(args, "stop_words")))
         streams = [_follow_log(spark, args, checkpoint)]
+    elif args.job == "posts":
+        job = CurrentPosts(spark, path, _scorer(spark, args))
+        streams = [follow("posts", schemas.POST)]
     else:
-        job = (CurrentPosts if args.job == "posts" else SharedLinks)(spark, path, _scorer(spark, args))
-        streams = [files.stream_files(spark, _needed(args, "posts"), schemas.POST)]
-        if args.job == "links":
-            streams.append(files.stream_files(spark, _needed(args, "pages"), schemas.TWEET_PAGE))
+        job = SharedLinks(spark, path, _scorer(spark, args))
+        streams = [follow("posts", schemas.POST), follow("pages", schemas.TWEET_PAGE)]
     run_until_stopped(job.start(*streams, checkpoint=checkpoint, available_now=args.once))
     _show(job.read())
 
@@ -200,7 +205,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace, feed: Feed, path: str) -> None:
-    run_ingest(feed, feed.read(spark, path, args.format), open_log(spark, args.log), args.load)
+    polls = feed.read(spark, path, args.format, args.skip_damaged)
+    run_ingest(feed, polls, open_log(spark, args.log), args.load)
 
 
 def _follow_log(spark: SparkSession, args: argparse.Namespace, checkpoint: str) -> DataFrame:
@@ -242,6 +248,7 @@ _OPTIONS = {
     "--to": {"help": "the URL of an Elasticsearch cluster, or a folder that stands in for one"},
     "--index": {"default": "results", "help": "the name of the search index"},
     "--format": {"default": "parquet", "choices": ["parquet", "json"], "help": "of the polls"},
+    "--skip-damaged": {"default": False, "action": "store_true", "help": "pass over broken files"},
     "--communities": {"default": ingest.COMMUNITIES, "nargs": "+"},
     "--topics": {"default": ingest.TOPICS, "nargs": "+"},
     "--limit": {"default": ingest.PER_POLL_LIMIT, "type": int, "help": "per poll and listing"},
@@ -264,7 +271,9 @@ def _parser() -> argparse.ArgumentParser:
     def add(run, options: str, optional: str = "", scores: bool = False) -> argparse.ArgumentParser:
         """An option in ``options`` is required unless it has a default."""
         purpose = inspect.getdoc(run)
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=purpose, description=purpose)
+        command = commands.add_parser(
+            run.__name__.replace("_", "-"), help=purpose, description=purpose
+        )
         for name in options.split():
             command.add_argument(name, required="default" not in _OPTIONS[name], **_OPTIONS[name])
         for name in (*optional.split(), "--conf"):
@@ -275,8 +284,8 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     following, days = "--start --once --source-option", "--first-day --last-day"
-    add(ingest_forum, "--posts --log --communities --limit --format --load")
-    add(ingest_tweets, "--pages --log --topics --limit --format --load")
+    add(ingest_forum, "--posts --log --communities --limit --format --skip-damaged --load")
+    add(ingest_tweets, "--pages --log --topics --limit --format --skip-damaged --load")
     add(ingest_new, "--posts --pages --log --state --communities --topics --limit --format --load")
     add(load_landed, "--lines --output --load").add_argument("feed", choices=["posts", "tweets"])
     add(score, f"--log --output {following} --threshold", scores=True)

@@ -26,14 +26,29 @@ def parse_object(text: Column, schema: str) -> Column:
     return F.transform(F.array(parsed), _sole_item)[0]
 
 
-def entry_types(text: Column) -> Column:
-    """The top-level ``(key, type)`` entries of a well-formed JSON object.
+def tagged_entries(text: Column) -> Column:
+    """A well-formed object's top-level entries, repeats included, as a map of text to text.
 
-    A key that is written twice appears once, with the type of its last value.
+    Every JSON string, keys too, gets a leading 's', which tells "12" from 12 once both are text.
     """
-    # Every string gets a leading 's', which tells "12" from 12 once both are read as text.
-    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
-    return F.transform(F.array(F.from_json(marked, "map<string,string>")), _typed_entries)[0]
+    return F.from_json(F.regexp_replace(text, _JSON_STRING, '"s$1"'), "map<string,string>")
+
+
+def untag(tagged_string: Column | str) -> Column:
+    return F.substr(tagged_string, F.lit(2))
+
+
+def json_type(tagged_value: Column | str) -> Column:
+    """The JSON type of a value of ``tagged_entries``."""
+    first = F.substring(tagged_value, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == "s", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def is_missing(value: Column) -> Column:
@@ -72,27 +87,3 @@ def _sole_item(parsed: Column) -> Column:
     items = parsed["items"]
     whole = parsed["unreadable"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
     return F.when(whole, F.get(items, 0))
-
-
-def _typed_entries(marked: Column) -> Column:
-    entries = F.reverse(F.map_entries(marked))
-    keys = F.reverse(F.map_keys(marked))
-    last = F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
-    return F.transform(
-        last,
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("key"), _type_name(entry["value"]).alias("type")
-        ),
-    )
-
-
-def _type_name(marked_value: Column) -> Column:
-    first = F.substring(marked_value, 1, 1)
-    return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == "s", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )

@@ -11,7 +11,7 @@ from tonewatch.operators.messages import arrived_between
 from tonewatch.operators.results import REJECT_REASON, score_records
 from tonewatch.scoring.verdict import CONFIDENCE_THRESHOLD, Scorer
 from tonewatch.sources import files
-from tonewatch.sources.tables import spread
+from tonewatch.sources.tables import spread, spread_range
 
 _RESULTS, _REJECTS = "results", "rejects"
 _LAYOUT = ("table", "arrival_day")
@@ -44,8 +44,9 @@ class DailyResults:
         for which the log no longer has records is left as it is.
         """
         records = arrived_between(records, first_day, last_day)
+        records = spread_range(records) if first_day or last_day else spread(records)
         rejected = F.col("rejected")
-        rows = score_records(spread(records), scorer, threshold).select(
+        rows = score_records(records, scorer, threshold).select(
             "seq",
             "arrived_at",
             *schemas.RESULT_FIELDS,

@@ -32,11 +32,18 @@ class Feed:
         good, _ = landed.quarantine_bad_input(parsed_lines)
         return good.withColumnRenamed("line_no", "page_no")
 
-    def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        """The polls in a Parquet table, or in a folder of JSON lines less its bad lines."""
+    def read(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", skip_damaged=False
+    ) -> DataFrame:
+        """The polls in a Parquet table, or in a folder of JSON lines less its bad lines.
+
+        With ``skip_damaged``, a Parquet file that one community's or topic's poller left broken
+        is logged and passed over instead of failing the run for all of them.
+        """
         if file_format == "json":
             return self.polls_from_lines(self.parse_lines(landed.read_lines(spark, path)))
-        return spark.read.load(path, file_format, self.poll_schema, recursiveFileLookup="true")
+        options = {"recursiveFileLookup": True, "ignoreCorruptFiles": skip_damaged}
+        return spark.read.load(path, file_format, self.poll_schema, **options)
 
 
 def forum_feed(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import distinct_tokens, tokenize
+from tonewatch.operators.relational import with_computed
 
 ENTRY = "token string, doc_no bigint, positions array<int>, bucket int"
 
@@ -25,17 +26,12 @@ class TermIndex:
         self.path = path
 
     def build(self, documents: DataFrame) -> None:
-        """Index the documents into a new folder. A very common word is split over many tasks."""
-        words = documents.select("doc_no", F.posexplode(tokenize("text")).alias("at", "token"))
-        entries = words.groupBy("token", "doc_no").agg(
-            F.sort_array(F.collect_list("at")).alias("positions")
-        )
-        (
-            entries.withColumn("bucket", _bucket(F.col("token")))
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", "token", "doc_no")
-            .write.parquet(self.path, partitionBy=["bucket"])
-        )
+        """Index the documents into a new folder. Each task writes its own sorted files, so there
+        is no shuffle and no task gets more of a common word than its own documents hold.
+        """
+        entries = _entries(documents).withColumn("bucket", _bucket(F.col("token")))
+        in_order = entries.sortWithinPartitions("bucket", "token")
+        in_order.write.parquet(self.path, partitionBy=["bucket"])
 
     def entries(self) -> DataFrame:
         return self.spark.read.schema(ENTRY).parquet(self.path)
@@ -68,5 +64,26 @@ class TermIndex:
         )
 
 
+def _entries(documents: DataFrame) -> DataFrame:
+    """Sorting a text's tokens with their positions makes each entry a run of that array."""
+    placed = F.transform(
+        tokenize("text"), lambda word, at: F.struct(word.alias("word"), at.alias("at"))
+    )
+    runs = with_computed(documents, placed=F.sort_array(placed)).selectExpr(
+        "doc_no", "placed.word AS words", "placed.at AS places"
+    )
+    edges = "filter(sequence(0, size(words)), n -> NOT get(words, n) <=> get(words, n - 1))"
+    return (
+        with_computed(runs, edges=F.expr(edges))
+        .select("*", F.posexplode("edges").alias("run", "start"))
+        .where("start < size(words)")
+        .selectExpr(
+            "get(words, start) AS token",
+            "doc_no",
+            "slice(places, start + 1, get(edges, run + 1) - start) AS positions",
+        )
+    )
+
+
 def _bucket(token: Column) -> Column:
     return F.pmod(F.hash(token), F.lit(BUCKETS))

@@ -45,12 +45,11 @@ def author_profiles(documents: DataFrame) -> DataFrame:
 
 
 def mention_edges(documents: DataFrame) -> DataFrame:
-    """Who (``src``) mentions whom (``dst``) on the forum, and whether they ever did so negatively."""
-    posts = documents.where((F.col("source") == FORUM_SOURCE) & (F.col("user_id") != DELETED_AUTHOR))
+    """Who (``src``) mentions whom (``dst``) on the forum, and whether ever negatively."""
     return (
-        posts.select(
-            F.lower("user_id").alias("src"), F.explode(mentions("text")).alias("dst"), "sentiment"
-        )
+        documents.where((F.col("source") == FORUM_SOURCE) & (F.col("user_id") != DELETED_AUTHOR))
+        .withColumn("src", F.lower("user_id"))
+        .withColumn("dst", F.explode(mentions("text")))
         .where("src <> dst")
         .groupBy("src", "dst")
         .agg(F.bool_or(F.col("sentiment") == "negative").alias("critical"))

@@ -16,8 +16,6 @@ from tonewatch.operators.relational import join_on_keys, top_per_group
 # 2^14 registers give a standard error of 0.8% in at most 8 KiB a sketch.
 HLL_LOG_REGISTERS = 14
 
-AUTHOR_SKETCH = "source string, sentiment string, day date, docs bigint, sketch binary"
-
 CONFIDENCE_PERCENTILES = (5, 25, 50, 75, 95, 99)
 
 # The rank error of a percentile is at most 1 / this of its group.
@@ -62,9 +60,13 @@ def confidence_quantiles(
 ) -> DataFrame:
     """Approximate percentiles of confidence for each platform and label."""
     fractions = [percentile / 100 for percentile in percentiles]
-    groups = documents.groupBy("source", "sentiment").agg(
-        F.count("*").alias("docs"),
-        F.percentile_approx("confidence", fractions, QUANTILE_ACCURACY).alias("estimates"),
+    groups = (
+        _few_sketches(documents)
+        .groupBy("source", "sentiment")
+        .agg(
+            F.count("*").alias("docs"),
+            F.percentile_approx("confidence", fractions, QUANTILE_ACCURACY).alias("estimates"),
+        )
     )
     pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)), "estimates"))
     estimates = groups.select("*", pairs.alias("percentile", "estimate"))
@@ -83,7 +85,7 @@ def frequent_keywords(
     floor = support - tolerance
     # A sketch that tracks m items is off by at most 3.5 / m of its input.
     top = f"approx_top_k(keyword, {math.ceil(1 / floor)}, {math.ceil(3.5 / tolerance)})"
-    words = documents.select(F.explode(tokenize("text")).alias("keyword"))
+    words = _few_sketches(documents).select(F.explode(tokenize("text")).alias("keyword"))
     return (
         without_stop_words(words, stop_words)
         .agg(F.expr(top).alias("top"), F.count("*").alias("total"))
@@ -104,3 +106,10 @@ def stratified_sample(
     sizes = documents.groupBy(*strata).agg(F.count("*").alias("stratum_docs"))
     weight = F.col("stratum_docs") / F.least("stratum_docs", F.lit(size))
     return join_on_keys(drawn, sizes, strata, "inner").withColumn("weight", weight)
+
+
+def _few_sketches(documents: DataFrame) -> DataFrame:
+    """One task merges all of a group's sketches, so their number must not grow with the data."""
+    spark = documents.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return documents.coalesce(max(partitions, spark.sparkContext.defaultParallelism))

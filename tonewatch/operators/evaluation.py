@@ -13,8 +13,6 @@ from tonewatch.workspace import materialize
 
 RATINGS = ("positive", "negative", "neutral")
 
-CALIBRATION = "bin int, examples bigint, correct bigint, calibrated double"
-
 
 def evaluate_scorers(examples: DataFrame, scorers: Mapping[str, Scorer]) -> DataFrame:
     """Precision, recall and F1 of each scorer for each rating, from one pass over the examples."""
@@ -87,12 +85,10 @@ def fit_calibration(examples: DataFrame, scorer: Scorer) -> DataFrame:
 
     An isotonic regression over the bins, so a higher score never means a lower chance.
     """
-    agrees = F.lower("prediction.label") == F.col("rating")
     bins = materialize(
-        classify_text(examples.where(F.isnotnull("rating")), scorer)
-        .where(F.isnotnull("prediction.score"))
-        .groupBy(_score_bin(F.col("prediction.score")).alias("bin"))
-        .agg(F.count("*").alias("examples"), F.count_if(agrees).alias("correct")),
+        _outcomes(examples, scorer)
+        .groupBy(_score_bin(F.col("confidence")).alias("bin"))
+        .agg(F.count("*").alias("examples"), F.count_if("agrees").alias("correct")),
         "bins",
     )
     if bins.isEmpty():
@@ -113,6 +109,23 @@ def apply_calibration(results: DataFrame, calibration: DataFrame) -> DataFrame:
     return binned.join(steps, "_bin", "left").drop("_bin")
 
 
+def check_calibration(examples: DataFrame, scorer: Scorer, calibration: DataFrame) -> DataFrame:
+    """For each twentieth of the score: how often people agree, next to what was promised.
+
+    The promise is the ``mean_score`` before calibration and the ``mean_calibrated`` after it.
+    """
+    return (
+        apply_calibration(_outcomes(examples, scorer), calibration)
+        .groupBy((F.floor(_score_bin(F.col("confidence")) / 5) * 5).cast("int").alias("from_pct"))
+        .agg(
+            F.count("*").alias("examples"),
+            F.avg(F.col("agrees").cast("int")).alias("agreement"),
+            F.avg("confidence").alias("mean_score"),
+            F.avg("calibrated").alias("mean_calibrated"),
+        )
+    )
+
+
 def rescore_drift(documents: DataFrame, scorer: Scorer) -> DataFrame:
     """Week by week, which stored labels another scorer would turn into which."""
     stored = documents.select(
@@ -136,5 +149,14 @@ def rescore_drift(documents: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
+def _outcomes(examples: DataFrame, scorer: Scorer) -> DataFrame:
+    """The score of each rated text that has one, and whether its label is the rating."""
+    return (
+        classify_text(examples.where(F.isnotnull("rating")), scorer)
+        .where(F.isnotnull("prediction.score"))
+        .selectExpr("prediction.score AS confidence", "lower(prediction.label) = rating AS agrees")
+    )
+
+
 def _score_bin(score: Column) -> Column:
     return F.least(F.floor(score * 100), F.lit(99)).cast("int")

@@ -83,7 +83,9 @@ def edit_history(posts: DataFrame, scorer: Scorer) -> DataFrame:
 
     Only the first sighting of a version is scored.
     """
-    polled = posts.select("id", F.col("fetched_at").alias("valid_from"), compose_text().alias("text"))
+    polled = posts.select(
+        "id", F.col("fetched_at").alias("valid_from"), compose_text().alias("text")
+    )
     in_time = (["id"], ["valid_from"], even_slices(polled, F.unix_micros("valid_from")))
     sightings = polled.distinct().withColumn("digest", text_digest("text"))
     compared = with_neighbours(sightings, *in_time, {"previous": ("digest", -1)})

@@ -14,7 +14,7 @@ from tonewatch.workspace import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The nodes of the undirected edges ``(a, b)``, each with a ``component`` that its group shares.
+    """Each ``node`` of the undirected edges ``(a, b)``, with the ``component`` that it is in.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the neighbour,
     itself included, with the lowest hash. The graph is expected to shrink by a constant factor

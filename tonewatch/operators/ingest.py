@@ -88,7 +88,7 @@ def forum_messages(
 
 def flatten_tweets(pages: DataFrame) -> DataFrame:
     """One row per tweet that has an id, with its page and ``position`` on that page."""
-    elements = pages.select("page_no", "fetched_at", F.posexplode("data").alias("position", "tweet"))
+    elements = pages.select("*", F.posexplode("data").alias("position", "tweet"))
     return elements.select("page_no", "fetched_at", "position", "tweet.*").where("id IS NOT NULL")
 
 
@@ -143,8 +143,8 @@ def tweet_messages(pages: DataFrame, topics: DataFrame, limit: int = PER_POLL_LI
 
 def topic_table(spark: SparkSession, queries: Sequence[str] = TOPICS) -> DataFrame:
     """A list of topics as the table that the tweet ingest takes."""
-    listed = F.lit(list(queries)).cast("array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(F.array_distinct(listed)).alias("query"))
+    listed = F.lit(sorted(set(queries))).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("query"))
 
 
 def union_messages(posts: DataFrame, pages: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.functions.json_values import entry_types
+from tonewatch.functions.json_values import json_type, tagged_entries, untag
 from tonewatch.functions.text import is_blank
 from tonewatch.functions.times import DAY, HOUR, MICROS_PER_SECOND, micros, micros_between, utc_day
 from tonewatch.operators.messages import decode_messages, decode_platform_messages
 from tonewatch.operators.ordered import value_at, value_distribution
-from tonewatch.operators.relational import join_on_keys, latest_per_key
+from tonewatch.operators.relational import join_on_keys, latest_per_key, with_computed
 from tonewatch.operators.results import read_messages
 from tonewatch.schemas import MESSAGE_FIELDS
 from tonewatch.scoring.verdict import MODEL_WINDOW_CHARS, Scorer, score_sentiment
@@ -81,19 +81,29 @@ def arrival_lag(records: DataFrame) -> DataFrame:
 
 
 def key_census(records: DataFrame) -> DataFrame:
-    """The top-level JSON keys and value types that each platform sends, and how often."""
+    """The top-level JSON keys and value types that each platform sends, and how often.
+
+    A key that is written twice in an object counts once, with the type of its last value.
+    """
     objects = decode_messages(records, ["source"]).where(~F.col("malformed"))
-    # Every object also gives one row without a key, so the same pass counts the objects.
-    entries = F.array_append(entry_types(F.col("value").cast("string")), F.lit(None))
+    entries = (
+        with_computed(objects, entries=tagged_entries(F.col("value").cast("string")))
+        .select("source", "entries", F.reverse(F.map_keys("entries")).alias("keys_backwards"))
+        .select("*", F.posexplode_outer("entries").alias("at", "key", "entry"))
+    )
+    is_last = F.array_position("keys_backwards", F.col("key")) == F.size("entries") - F.col("at")
     counts = materialize(
-        objects.select("source", F.inline(entries).alias("json_key", "json_type"))
-        .groupBy("source", "json_key", "json_type")
-        .agg(F.count("*").alias("records")),
+        entries.groupBy(
+            "source", untag("key").alias("json_key"), json_type("entry").alias("json_type")
+        ).agg(
+            F.count_if(is_last).alias("records"),
+            F.count_if(F.isnull("at") | (F.col("at") == 0)).alias("objects"),
+        ),
         "keys",
     )
-    totals = counts.where(F.isnull("json_key")).selectExpr("source", "records AS objects")
+    totals = counts.groupBy("source").agg(F.sum("objects").alias("objects"))
     return (
-        join_on_keys(counts.where(F.isnotnull("json_key")), totals, ["source"], "inner")
+        join_on_keys(counts.where("records > 0").drop("objects"), totals, ["source"], "inner")
         .withColumn("share", F.col("records") / F.col("objects"))
         .withColumn("in_schema", F.col("json_key").isin(*MESSAGE_FIELDS))
         .drop("objects")
@@ -105,7 +115,7 @@ def engagement_by_sentiment(records: DataFrame, scorer: Scorer) -> DataFrame:
     messages = (
         decode_platform_messages(records)
         .where(F.isnotnull("id"))
-        .select("seq", "id", "text", "source", F.coalesce("score", "like_count").alias("engagement"))
+        .selectExpr("seq", "id", "text", "source", "coalesce(score, like_count) AS engagement")
     )
     scored = score_sentiment(latest_per_key(messages, ["id"], ["seq"]), scorer)
     lower = value_at("engagement", F.expr("(total + 1) div 2")).cast("double")

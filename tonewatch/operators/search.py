@@ -63,7 +63,8 @@ def match_queries(documents: DataFrame, queries: DataFrame, need_all: Column) ->
     parsed = with_computed(queries, _wanted=distinct_tokens("query"), _need_all=need_all)
     entry_tokens = F.when(F.col("_need_all"), _anchor("_wanted")).otherwise(F.col("_wanted"))
     pairs = _pair_by_token(documents, parsed, entry_tokens)
-    held = F.filter("_wanted", lambda word: F.array_contains("_tokens", word))
+    held = F.array_intersect("_wanted", "_tokens")
+    # A query that takes any token is joined on each, and kept only for the first that is held.
     matches = F.when(F.col("_need_all"), F.size(held) == F.size("_wanted")).otherwise(
         F.get(held, 0) == F.col("_token")
     )
@@ -96,7 +97,8 @@ def saved_search_hits(documents: DataFrame, searches: DataFrame) -> DataFrame:
 def phrase_counts(documents: DataFrame, topics: DataFrame) -> DataFrame:
     """How often each topic occurs as an exact run of tokens, and in documents of which tone."""
     phrases = with_computed(topics.select("query"), phrase=tokenize("query"))
-    pairs = _pair_by_token(documents, phrases, _anchor("phrase"))
+    has_its_words = F.size(F.array_except("phrase", "_tokens")) == 0
+    pairs = _pair_by_token(documents, phrases, _anchor("phrase")).where(has_its_words)
     starts = F.filter(
         "_tokens",
         lambda word, at: (word == F.get("phrase", 0))
@@ -145,7 +147,7 @@ def ranked_search(documents: DataFrame, searches: DataFrame, k: int = 10) -> Dat
     tf = F.col("tf")
     norm = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.lit(mean_length).cast("double"))
     scores = (
-        postings.join(terms.join(rarity, "token"), "token")
+        postings.join(materialize(terms.join(rarity, "token"), "terms"), "token")
         .groupBy("search_name", "doc_no")
         .agg(F.sum(F.col("idf") * tf * (BM25_K1 + 1) / (tf + norm)).alias("score"))
     )

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.jobs.summaries import refresh_dashboard, refresh_table
 from tonewatch.operators import dashboard, estimates, trends
-from tonewatch.sources.tables import read_table
+from tonewatch.sources.tables import read_spread, read_table
 from tonewatch.workspace import new_folder
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panels: document count, labels, platforms and the 50 commonest keywords."""
+    documents = read_spread(spark, data_dir, "scored_archive")
     stop_words = read_table(spark, data_dir, "stop_words")
-    return refresh_dashboard(_archive(spark, data_dir), stop_words, new_folder(spark, "panels"))
+    return refresh_dashboard(documents, stop_words, new_folder(spark, "panels"))
 
 
 def count_results(spark: SparkSession, data_dir: str) -> DataFrame:

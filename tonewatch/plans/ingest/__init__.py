@@ -11,6 +11,7 @@ from tonewatch.operators import forum, ingest
 from tonewatch.operators.dashboard import sentiment_by_source
 from tonewatch.operators.relational import union_all
 from tonewatch.plans import inputs
+from tonewatch.sources import landed
 from tonewatch.sources.message_log import FolderLog
 from tonewatch.sources.tables import read_spread, read_table
 from tonewatch.workspace import new_folder
@@ -24,8 +25,9 @@ def forum_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest tweets on the default topics, and return them as the log has them."""
     feed = tweet_feed(inputs.default_topics(spark, data_dir))
+    messages = _publish(feed, read_table(spark, data_dir, "tweet_pages"))
     counters = F.expr("transform(sort_array(map_entries(metrics)), e -> e.key || '=' || e.value)")
-    return _publish(feed, read_table(spark, data_dir, "tweet_pages")).withColumn("metrics", counters)
+    return messages.withColumn("metrics", counters)
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +68,16 @@ def landed_tweets_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that have bad lines, and how many, to find a poller that is failing."""
+    lines = read_spread(spark, data_dir, "landed_lines")
+    parsed = union_all(
+        landed.parse_post_lines(lines.where("feed = 'posts'")).select("file_name", "reason"),
+        landed.parse_tweet_lines(lines.where("feed = 'tweets'")).select("file_name", "reason"),
+    )
+    return landed.quarantine_report(parsed)
+
+
 def union_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of posts and tweets as one table of messages."""
     return ingest.union_messages(*_polls(spark, data_dir))

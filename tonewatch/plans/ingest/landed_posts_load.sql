@@ -1,25 +1,9 @@
 WITH $landed,
-checked AS (
-    SELECT line_no, fetched_at, body, coalesce(
-        fetched_at IS NOT NULL
-        AND list_bool_and([
-            coalesce(json_type(body, key), '') = 'VARCHAR' FOR key IN ['id', 'subreddit', 'title']
-        ])
-        AND json_type(body, 'created_utc') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-        AND list_bool_and([
-            coalesce(json_type(body, key), 'NULL') IN ('VARCHAR', 'NULL')
-            FOR key IN ['selftext', 'author', 'url']
-        ])
-        AND list_bool_and([
-            coalesce(json_type(body, key), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
-            FOR key IN ['score', 'num_comments', 'listing_rank']
-        ]), false) AS good
-    FROM landed WHERE feed = 'posts'
-)
+$checked_posts
 SELECT line_no, if(good, 'loaded', 'quarantined') AS status, post ->> 'id' AS id,
     post ->> 'subreddit' AS subreddit, post ->> 'title' AS title, post ->> 'selftext' AS selftext,
     (post ->> 'created_utc')::DOUBLE AS created_utc, post ->> 'author' AS author,
     (post ->> 'score')::BIGINT AS score, (post ->> 'num_comments')::BIGINT AS num_comments,
     post ->> 'url' AS url, (post ->> 'listing_rank')::INTEGER AS listing_rank,
     CASE WHEN good THEN fetched_at END AS fetched_at
-FROM (SELECT *, CASE WHEN good THEN body END AS post FROM checked)
+FROM (SELECT *, CASE WHEN good THEN body END AS post FROM checked_posts)

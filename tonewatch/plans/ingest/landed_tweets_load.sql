@@ -1,17 +1,10 @@
 WITH $landed,
-checked AS (
-    SELECT line_no, fetched_at, tweets,
-        fetched_at IS NOT NULL AND coalesce(json_type(body, 'data'), 'NULL') IN ('ARRAY', 'NULL')
-        AND coalesce(list_bool_and([
-            coalesce(json_type(tweet, 'id'), '') IN ('BIGINT', 'UBIGINT') FOR tweet IN tweets
-        ]), true) AS good
-    FROM (SELECT *, json_extract(body, '$.data[*]') AS tweets FROM landed WHERE feed = 'tweets')
-),
+$checked_tweets,
 elements AS (
     SELECT *, tweet ->> 'created_at' AS raw_timestamp, tweet -> 'public_metrics' AS metrics
     FROM (
         SELECT line_no, fetched_at, unnest(tweets) AS tweet, generate_subscripts(tweets, 1) AS place
-        FROM checked WHERE good
+        FROM checked_tweets WHERE good
     )
 )
 SELECT line_no, (place - 1)::INTEGER AS position, 'loaded' AS status, fetched_at,
@@ -27,4 +20,4 @@ SELECT line_no, (place - 1)::INTEGER AS position, 'loaded' AS status, fetched_at
         THEN try_cast(metrics ->> 'like_count' AS BIGINT) END AS like_count
 FROM elements
 UNION ALL BY NAME
-SELECT line_no, 'quarantined' AS status FROM checked WHERE NOT good
+SELECT line_no, 'quarantined' AS status FROM checked_tweets WHERE NOT good

@@ -39,6 +39,16 @@ def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_table(fitted, new_folder(spark, "calibration"))
 
 
+def calibration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored calibration holds on the fold that it was not learnt from."""
+    examples = read_spread(spark, data_dir, "rated_messages")
+    return evaluation.check_calibration(
+        examples.where(examples.fold == training.HELD_OUT_FOLD),
+        inputs.classifier(spark, data_dir),
+        calibrate_confidence(spark, data_dir),
+    )
+
+
 def rescore_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored labels would change, week by week, if the lexicon scored the archive."""
     documents = read_spread(spark, data_dir, "scored_archive")

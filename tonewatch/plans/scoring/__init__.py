@@ -9,6 +9,7 @@ from tonewatch.jobs.backfill import DailyResults
 from tonewatch.jobs.store import score_unseen
 from tonewatch.operators import results
 from tonewatch.operators.dashboard import sentiment_by_source
+from tonewatch.operators.messages import decode_messages
 from tonewatch.plans import inputs
 from tonewatch.scoring.verdict import Scorer, classify_text, label_sentiment
 from tonewatch.sources.batch_table import BatchTable
@@ -68,8 +69,9 @@ def score_unseen_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored messages that the typed store refuses, kept with their raw values."""
-    refused = results.read_messages(read_spread(spark, data_dir, "stream_records")).where("rejected")
-    _, rejects = results.split_rejects(results.score_messages(refused, inputs.lexicon(spark, data_dir)))
+    messages = results.read_messages(read_spread(spark, data_dir, "stream_records"))
+    _, refused = results.split_rejects(messages)
+    rejects = results.score_messages(refused, inputs.lexicon(spark, data_dir))
     table = BatchTable(spark, new_folder(spark, "rejects"), schemas.REJECT)
     table.append(rejects, "log")
     return table.read().select(
@@ -85,6 +87,15 @@ def classify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scoring_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged messages that the supplied model fails on, with its reason for each."""
+    messages = decode_messages(read_spread(spark, data_dir, "stream_records"), ("id", "text"))
+    failed = classify_text(messages, inputs.classifier(spark, data_dir)).where(
+        F.isnotnull("prediction.error")
+    )
+    return failed.select("seq", "id", F.length("text").alias("n_chars"), "prediction.error")
+
+
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each quarter hour of the log, how many messages were found, stored and labelled."""
     scored = results.score_records(_by_quarter(spark, data_dir), inputs.classifier(spark, data_dir))
@@ -107,6 +118,7 @@ def _by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 def _score_as_stream(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
     folder = new_folder(spark, "scoring")
     store, checkpoint = ResultStore(spark, folder), f"{folder}/checkpoint"
-    records = FolderLog(spark, table_path(data_dir, "stream_records")).stream(checkpoint, "earliest")
+    log = FolderLog(spark, table_path(data_dir, "stream_records"))
+    records = log.stream(checkpoint, start="earliest")
     start_scoring(records, scorer, store, checkpoint, available_now=True).awaitTermination()
     return store.results.read().select("seq", *schemas.RESULT_FIELDS)

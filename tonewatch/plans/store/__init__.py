@@ -16,7 +16,7 @@ from tonewatch.operators.results import accepted_messages, score_messages, score
 from tonewatch.plans import inputs
 from tonewatch.sources.result_catalog import ensure_result_table, load_documents
 from tonewatch.sources.search_index import FolderIndex
-from tonewatch.sources.tables import read_spread, read_table, spread
+from tonewatch.sources.tables import read_spread, read_table, spread, spread_range
 from tonewatch.workspace import new_folder
 
 
@@ -60,7 +60,7 @@ def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     mondays = sorted(row[0] for row in records.select(utc_week("arrived_at")).distinct().collect())
     for monday in mondays + mondays[-1:]:
         week = arrived_between(records, monday, monday + timedelta(days=6))
-        messages = accepted_messages(spread(week), ("text", "source", "timestamp"))
+        messages = accepted_messages(spread_range(week), ("text", "source", "timestamp"))
         rollup.merge(score_messages(messages, scorer), f"week-{monday}")
     return rollup.read()
 
@@ -73,12 +73,12 @@ def search_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = inputs.lexicon(spark, data_dir)
 
     def send(part: DataFrame, load: str):
-        results = score_records(spread(part), scorer)
+        results = score_records(part, scorer)
         return export_results(results, connect, index, f"{folder}/statuses", load)
 
-    statuses = send(records, "all").read_load("all")
+    statuses = send(spread(records), "all").read_load("all")
     newest_day = records.agg(utc_day(F.max("arrived_at"))).first()[0]
-    send(arrived_between(records, newest_day, newest_day), "retry")
+    send(spread_range(arrived_between(records, newest_day, newest_day)), "retry")
 
     held = (
         connect()

@@ -59,24 +59,17 @@ class LexiconScorer:
 
 
 def _sum_expression(entries) -> Column:
-    """One pass over ``_tokens``. Most tokens are unlisted and cost a single set lookup."""
+    """The signed weights of ``_tokens``, summed. An unlisted token costs a single set lookup."""
     terms_by_weight = defaultdict(list)
     for term, weight in entries:
         terms_by_weight[int(weight)].append(term)
     if not terms_by_weight:
         return F.lit(0)
-    weights = " ".join(
-        f"WHEN _word IN ({sql_strings(terms)}) THEN {weight}"
+    listed = f"_word IN ({sql_strings([term for term, _ in entries])})"
+    cases = " ".join(
+        f"WHEN _word IN ({sql_strings(terms)}) THEN {weight}L"
         for weight, terms in sorted(terms_by_weight.items())
     )
-    listed = sql_strings([term for term, _ in entries])
-    return F.expr(
-        f"""aggregate(
-            _tokens,
-            named_struct('sum', 0L, 'sign', 1),
-            (_seen, _word) -> named_struct(
-                'sum', IF(_word IN ({listed}), _seen.sum + _seen.sign * CASE {weights} END,
-                          _seen.sum),
-                'sign', IF(_word IN ({sql_strings(NEGATORS)}), -1, 1)),
-            _seen -> _seen.sum)"""
-    )
+    sign = f"IF(get(_tokens, _at - 1) IN ({sql_strings(NEGATORS)}), -1, 1)"
+    weights = f"transform(_tokens, (_word, _at) -> IF({listed}, {sign} * CASE {cases} END, 0L))"
+    return F.expr(f"aggregate({weights}, 0L, (_sum, _weight) -> _sum + _weight)")

@@ -15,7 +15,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    entries = file_system.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    if not len(paths):
+        return []
+    # Fetched as one string, '{path,path}', because each call into the JVM has a fixed cost.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].getParent().toString().rstrip("/")
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -114,6 +114,14 @@ def quarantine_bad_input(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, parsed.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
 
 
+def quarantine_report(parsed: DataFrame) -> DataFrame:
+    """Each file that has bad lines, with its non-blank ``lines`` and the ``quarantined`` ones."""
+    counts = parsed.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.count("reason").alias("quarantined")
+    )
+    return counts.where("quarantined > 0").withColumn("share", F.expr("quarantined / lines"))
+
+
 def _with_file_name(text_rows: DataFrame) -> DataFrame:
     return text_rows.select("_metadata.file_name", F.col("value").alias("line"))
 

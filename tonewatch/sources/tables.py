@@ -33,14 +33,20 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
     """Repartition a scan that has too few splits to keep the cores busy.
 
-    A few megabytes of compressed text are one split but seconds of work. Inputs with enough
-    splits are returned as they are, so large data is never shuffled for this.
+    A few megabytes of compressed text are one split but seconds of work. Inputs with more than
+    ``splits_per_core`` are returned as they are, so large data is never shuffled for this.
     """
     spark = scan.sparkSession
-    wanted = min(
+    cores = min(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    return scan.repartition(wanted) if scan.rdd.getNumPartitions() * 2 <= wanted else scan
+    too_few = scan.rdd.getNumPartitions() <= splits_per_core * cores
+    return scan.repartition(cores) if too_few else scan
+
+
+def spread_range(scan: DataFrame) -> DataFrame:
+    """``spread`` for a range of an ordered table, whose rows lie in only some of the splits."""
+    return spread(scan, splits_per_core=4)

@@ -53,7 +53,8 @@ class AuthorSessions:
         )
         stored = self.table.read(results.select("user_id").distinct())
         pieces = union_all(
-            spans.select(*self.table.columns), stored.withColumn("stored_as", F.col("session_start"))
+            spans.select(*self.table.columns),
+            stored.withColumn("stored_as", F.col("session_start")),
         )
         sessions = (
             number_bursts(pieces, ["user_id"], "session_start", "session_end", self.gap)

@@ -75,7 +75,9 @@ class SharedLinks:
             "post_id",
             F.col("written_at").alias("posted_at"),
         )
-        tweets = tweet_side.where(F.isnotnull("tweet_id")).drop("post_id").withColumn("period", period)
+        tweets = tweet_side.where(F.isnotnull("tweet_id")).select(
+            "url", period.alias("period"), "tweet_id", "written_at", "sentiment"
+        )
         return (
             posts.join(tweets, ["url", "period"])
             .withColumn("delay", micros_between("posted_at", "written_at"))

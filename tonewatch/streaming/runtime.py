@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators.ordered import even_slices
 from tonewatch.sources.batch_table import BatchTable, KeyedTable
-from tonewatch.sources.tables import spread
+from tonewatch.sources.tables import spread_range
 from tonewatch.workspace import new_folder
 
 logger = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ def replay(
     ranges = [consecutive_ranges(rows, order, loads) for rows, order in tables]
     for number, parts in enumerate(zip(*ranges)):
         for feed, part in zip(feeds, parts):
-            feed.append(spread(part), f"range-{number}")
+            feed.append(spread_range(part), f"range-{number}")
         streams = [feed.stream() for feed in feeds]
         start(*streams, checkpoint=f"{folder}/checkpoint", available_now=True).awaitTermination()
 

@@ -8,7 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch import schemas
 from tonewatch.functions.fields import label_counts
-from tonewatch.functions.times import HOUR, QUARTER_HOUR, micros, micros_between, period_start, utc_day
+from tonewatch.functions.times import (
+    HOUR,
+    QUARTER_HOUR,
+    micros,
+    micros_between,
+    period_start,
+    utc_day,
+)
 from tonewatch.operators.keywords import CLOUD_SIZE, document_keywords
 from tonewatch.operators.relational import top_per_group
 from tonewatch.operators.results import accepted_messages, project_results, read_messages
@@ -170,6 +177,5 @@ class NegativeShareAlerts:
                 .groupBy(period_start("timestamp", QUARTER_HOUR).alias("quarter"), "source")
                 .agg(F.count("*").alias("docs"), *label_counts("negative"))
             )
-            windows = quarters.withColumn("window", F.window("quarter", "1 hour", "15 minutes"))
-            amounts = windows.selectExpr("window.start AS window_start", "source", "docs", "negative")
-            self.windows.add(amounts, load)
+            window_start = F.window("quarter", "1 hour", "15 minutes")["start"]
+            self.windows.add(quarters.withColumn("window_start", window_start), load)
