@@ -88,6 +88,13 @@ def pages(spark: SparkSession, *tweet_lists: list[dict] | None, fetched_at=START
     return frame(spark, schemas.TWEET_PAGE, *entries, fetched_at=fetched_at)
 
 
+def write_tables(folder: Path, **tables: DataFrame) -> str:
+    """A data folder for plans to run on."""
+    for name, table in tables.items():
+        table.write.parquet(table_path(str(folder), name))
+    return str(folder)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:

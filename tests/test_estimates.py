@@ -7,8 +7,9 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import at, documents, rows
+from tests.support import at, documents, rows, write_tables
 from tonewatch.operators import estimates
+from tonewatch.plans import dashboard, keywords
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,12 @@ def store(spark, entries):
     return documents(spark, *entries).repartition(7).cache()
 
 
+@pytest.fixture(scope="module")
+def data(store, stop_words, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("data")
+    return write_tables(folder, scored_archive=store, stop_words=stop_words)
+
+
 def by_stratum(entries) -> dict[tuple, list[tuple[int, dict]]]:
     strata = defaultdict(list)
     for doc_no, entry in enumerate(entries, start=1):
@@ -42,7 +49,7 @@ def by_stratum(entries) -> dict[tuple, list[tuple[int, dict]]]:
     return strata
 
 
-def test_author_reach_is_within_five_percent(store, entries):
+def test_author_reach_is_within_five_percent(spark, data, store, entries):
     authors = defaultdict(list)
     for entry in entries:
         if entry["timestamp"] and entry["user_id"] not in (None, "deleted"):
@@ -54,22 +61,20 @@ def test_author_reach_is_within_five_percent(store, entries):
         distinct = {author for key in keys for author in authors.get(key, [])}
         return pytest.approx(len(distinct), rel=0.05, abs=2)
 
-    sketches = estimates.daily_author_sketches(store)
-    reach = rows(estimates.daily_author_reach(sketches))
+    reach = rows(dashboard.approx_author_reach(spark, data))
     assert {tuple(row[:3]) for row in reach} == set(authors)
     for *key, docs, daily, weekly in reach:
         assert (docs, daily, weekly) == (len(authors[tuple(key)]), exact(*key, 1), exact(*key, 7))
 
-    last_day = at(days=20).date()
-    for *key, estimate in rows(
-        estimates.author_reach_between(sketches, at(days=1).date(), last_day)
-    ):
-        assert estimate == exact(*key, last_day, 20)
+    days = at(days=1).date(), at(days=20).date()
+    sketches = estimates.daily_author_sketches(store)
+    for *key, estimate in rows(estimates.author_reach_between(sketches, *days)):
+        assert estimate == exact(*key, days[1], 20)
 
 
-def test_quantiles_hold_a_place_within_one_percent(store, entries):
+def test_quantiles_hold_a_place_within_one_percent(spark, data, entries):
     strata = by_stratum(entries)
-    quantiles = rows(estimates.confidence_quantiles(store))
+    quantiles = rows(dashboard.approx_confidence_quantiles(spark, data))
     assert len(quantiles) == len(strata) * len(estimates.CONFIDENCE_PERCENTILES)
     for source, sentiment, percentile, docs, estimate in quantiles:
         values = sorted(entry["confidence"] for _, entry in strata[source, sentiment])
@@ -78,10 +83,10 @@ def test_quantiles_hold_a_place_within_one_percent(store, entries):
         assert min(abs(place - percentile * docs / 100) for place in places) <= docs / 100 + 1
 
 
-def test_frequent_keywords_meet_their_bounds(store, entries, stop_words):
+def test_frequent_keywords_meet_their_bounds(spark, data, entries):
     counts = Counter(word for entry in entries for word in entry["text"].split()[1:])
     total = counts.total()
-    found = rows(estimates.frequent_keywords(store, stop_words, support=0.002))
+    found = rows(keywords.approx_frequent_keywords(spark, data))
     assert {
         word for word, count in counts.items() if count >= 0.002 * total
     } <= {w for w, *_ in found}
@@ -91,13 +96,10 @@ def test_frequent_keywords_meet_their_bounds(store, entries, stop_words):
         assert abs(estimate - counts[keyword]) <= 0.00025 * total
 
 
-def test_the_sample_is_even_and_independent_of_partitioning(store, entries):
-    def draw(df):
-        sample = estimates.stratified_sample(df, ["source", "sentiment"])
-        return rows(sample, "source", "sentiment", "doc_no", "stratum_docs", "weight")
-
-    sample = draw(store)
-    assert sample == draw(store.orderBy("text"))
+def test_the_sample_is_even_and_independent_of_partitioning(spark, data, store, entries):
+    columns = "source", "sentiment", "doc_no", "stratum_docs", "weight"
+    sample = rows(dashboard.review_sample(spark, data), *columns)
+    assert sample == rows(estimates.stratified_sample(store.orderBy("text"), columns[:2]), *columns)
 
     relative_places = []
     for key, members in by_stratum(entries).items():

@@ -11,7 +11,7 @@ from tonewatch.jobs.training import distil_stored_labels, train_on_ratings
 from tonewatch.operators.evaluation import apply_calibration, fit_calibration, threshold_sweep
 from tonewatch.operators.results import score_records
 from tonewatch.operators.subjects import discover_subjects
-from tonewatch.plans import models
+from tonewatch.plans import keywords, models
 from tonewatch.scoring.model import ModelScorer
 
 PHRASES = {
@@ -96,13 +96,13 @@ def test_subjects_are_recovered_from_word_use(spark, stop_words):
     fillers = [f"filler{number}" for number in range(20)]
     rng = random.Random(5)
     entries = [
-        {"text": " ".join(["the", *rng.sample(words, 3), *rng.sample(fillers, 2)]), "sentiment": label}
+        {"text": " ".join(rng.sample(words, 3) + rng.sample(fillers, 2)), "sentiment": label}
         for words, label, count in zip(
             subjects, ("positive", "negative", "neutral"), (500, 400, 300)
         )
         for _ in range(count)
     ]
-    odd = [{"text": ""}, {"text": "12 😊"}, *[entries[0]] * 600]
+    odd = [{"text": ""}, {"text": "the 12 😊"}, *[entries[0]] * 600]
     found = discover_subjects(documents(spark, *entries, *odd), stop_words, subjects=3, top_words=5)
 
     by_size = sorted(rows(found, "docs", "top_words", "net"), reverse=True)
@@ -114,6 +114,14 @@ def test_subjects_are_recovered_from_word_use(spark, stop_words):
     ]
 
 
+def test_subjects_of_the_archive_differ_and_cover_nearly_all_documents(spark):
+    data = data_folder("sf0.01")
+    found = rows(keywords.discover_topics(spark, data).where("topic > 0"), "top_words", "share")
+    words = [word for top_words, _ in found for word in top_words.split()]
+    assert len(found) == 10 and len(set(words)) > 0.9 * len(words)
+    assert sum(share for _, share in found) > 0.9
+
+
 def stated_scorer():
     """A model that finds every text positive, with the score that is written in it."""
     return ModelScorer(lambda: lambda batch: [("POSITIVE", float(text)) for text in batch])

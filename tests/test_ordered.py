@@ -71,9 +71,9 @@ def test_running_sums_equal_plain_ones(table, events):
     order = ["position", "number"]
     summed = ordered.with_running_sum(table, ["key"], order, slices_of(table), F.col("number"))
     assert rows(summed, "number", "running", "total") == sorted(
-        (event["number"], sum(e["number"] for e in group[: at + 1]), sum(e["number"] for e in group))
-        for group in in_order(events)
-        for at, event in enumerate(group)
+        (number, sum(numbers[: at + 1]), sum(numbers))
+        for numbers in [[event["number"] for event in group] for group in in_order(events)]
+        for at, number in enumerate(numbers)
     )
 
 

@@ -57,8 +57,8 @@ def test_lexicon_verdicts(spark, lexicon_table, max_inline_terms):
 
 
 def test_lexicon_terms_need_no_escaping(spark):
-    terms = [{"term": "can't", "weight": -2}, {"term": "été", "weight": 3}, {"term": "\\'${x}", "weight": 1}]
-    scorer = LexiconScorer(frame(spark, schemas.LEXICON, *terms))
+    terms = [("can't", -2), ("été", 3), ("\\'${x}", 1)]
+    scorer = LexiconScorer(spark.createDataFrame(terms, schemas.LEXICON))
     assert [label for label, _ in verdicts(texts(spark, "Can't", "ÉTÉ"), scorer)] == [
         "negative", "positive"
     ]

@@ -94,6 +94,6 @@ def test_queries_are_joined_on_a_token_and_texts_are_tokenized_once(spark, name)
     assert plan.count("regexp_extract_all(coalesce(lower(text") == 1
 
 
-@pytest.mark.parametrize("name", ["strongest_examples", "review_sample", "batch_preview"])
+@pytest.mark.parametrize("name", ["review_sample", "batch_preview", "community_sentiment"])
 def test_group_limits_apply_before_the_shuffle(spark, name):
     assert ", Partial" in plan_of(spark, name)

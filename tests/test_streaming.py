@@ -181,7 +181,8 @@ def test_the_dashboard_is_current_after_each_batch(spark, tmp_path):
 
 def test_a_late_message_corrects_its_hour(spark, stage, lexicon):
     job = HourlySentiment(spark, stage.output, lexicon)
-    stage.log(record(1, {"text": "good", "timestamp": written()}), record(2, {"timestamp": written(days=300)}))
+    far_ahead = {"timestamp": written(days=300)}
+    stage.log(record(1, {"text": "good", "timestamp": written()}), record(2, far_ahead))
     stage.run(job)
     stage.lose_last_commit()
     stage.log(
@@ -232,7 +233,8 @@ def test_copies_are_suppressed_across_restarts_but_edits_pass(spark, stage, lexi
         return job
 
     one, two = {"id": "a", "text": "one"}, {"id": "a", "text": "two"}
-    stage.log(record(1, one), record(2, {"id": "b"}), record(3, {}), record(4, {"id": "old"}, at(days=-30)))
+    long_ago = record(4, {"id": "old"}, at(days=-30))
+    stage.log(record(1, one), record(2, {"id": "b"}), record(3, {}), long_ago)
     run()
     stage.lose_last_commit()
     stage.log(

@@ -50,6 +50,12 @@ from tonewatch.streaming.totals import (
 
 SHOWN_ROWS = 100
 
+# Recording where in Python each expression was built would add to every micro-batch's latency.
+SESSION_DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 # The live jobs by the input that they follow.
 _LOG_JOBS = {
     "hourly": HourlySentiment,
@@ -65,8 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tonewatch").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tonewatch {args.command}")
-    settings = {"spark.ui.enabled": "false", **dict(pair.split("=", 1) for pair in args.conf)}
-    args.run(builder.config(map=settings).getOrCreate(), args)
+    args.run(builder.config(map={**SESSION_DEFAULTS, **_pairs(args.conf)}).getOrCreate(), args)
 
 
 def ingest_forum(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -210,8 +215,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace, feed: Feed, path: str
 
 
 def _follow_log(spark: SparkSession, args: argparse.Namespace, checkpoint: str) -> DataFrame:
-    options = dict(pair.split("=", 1) for pair in args.source_option)
-    return open_log(spark, _needed(args, "log")).stream(checkpoint, args.start, **options)
+    log = open_log(spark, _needed(args, "log"))
+    return log.stream(checkpoint, args.start, **_pairs(args.source_option))
 
 
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
@@ -230,6 +235,10 @@ def _needed(args: argparse.Namespace, option: str) -> str:
     return getattr(args, option)
 
 
+def _pairs(settings: Sequence[str]) -> dict[str, str]:
+    return dict(setting.split("=", 1) for setting in settings)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=80)
 

@@ -15,6 +15,7 @@ from tonewatch.functions.times import HOUR, period_start, utc_week
 from tonewatch.operators.keywords import CLOUD_SIZE, top_keywords
 from tonewatch.operators.relational import row_count, share_within, top_per_group, union_all
 from tonewatch.operators.results import current_documents
+from tonewatch.workspace import materialize
 
 SAMPLE_ID_PREFIX = "sample_"
 KEYWORD_FIELDS = ("source", "sentiment", "user_id")
@@ -137,14 +138,18 @@ def confidence_histogram(documents: DataFrame, bins: int = 20) -> DataFrame:
 
 
 def strongest_examples(documents: DataFrame, k: int = 5) -> DataFrame:
-    """The most confidently positive and negative messages of each week and platform."""
+    """The most confidently positive and negative messages of each week and platform.
+
+    The texts stay out of the shuffle and are fetched for the winners only.
+    """
     candidates = (
         current_documents(documents.where(F.isnotnull("id")))
         .where("sentiment IN ('positive', 'negative') AND timestamp IS NOT NULL")
-        .withColumn("week", utc_week("timestamp"))
+        .select(utc_week("timestamp").alias("week"), "source", "sentiment", "doc_no", "confidence")
     )
     best = top_per_group(candidates, CUBE_DIMENSIONS, [F.desc("confidence"), "doc_no"], k)
-    return best.select(*CUBE_DIMENSIONS, "rank", "doc_no", "id", "text", "confidence")
+    quoted = documents.select("doc_no", "id", "text").join(materialize(best, "best"), "doc_no")
+    return quoted.select(*CUBE_DIMENSIONS, "rank", "doc_no", "id", "text", "confidence")
 
 
 def repoll_inflation(documents: DataFrame) -> DataFrame:

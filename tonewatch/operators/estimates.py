@@ -12,6 +12,7 @@ from tonewatch.functions.text import tokenize
 from tonewatch.functions.times import utc_day
 from tonewatch.operators.keywords import without_stop_words
 from tonewatch.operators.relational import join_on_keys, top_per_group
+from tonewatch.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 8 KiB a sketch.
 HLL_LOG_REGISTERS = 14
@@ -99,13 +100,18 @@ def stratified_sample(
 ) -> DataFrame:
     """``size`` documents of each stratum, or all it has, with the ``weight`` each stands for.
 
-    The draw is by a seeded hash of ``doc_no``, so it does not depend on order or partitioning.
+    The lowest seeded hashes of ``doc_no`` win, so the draw does not depend on order or
+    partitioning. As in Meng (2013), tickets that are too high to win are dropped before any sort.
     """
-    lottery = F.xxhash64("doc_no", F.lit(seed))
-    drawn = top_per_group(documents, strata, [lottery, "doc_no"], size).drop("rank")
     sizes = documents.groupBy(*strata).agg(F.count("*").alias("stratum_docs"))
-    weight = F.col("stratum_docs") / F.least("stratum_docs", F.lit(size))
-    return join_on_keys(drawn, sizes, strata, "inner").withColumn("weight", weight)
+    ticket = F.xxhash64("doc_no", F.lit(seed))
+    expected_place = (ticket / 2.0**64 + 0.5) * F.col("stratum_docs")
+    # The chance that fewer than ``size`` tickets pass this test is below 1e-40.
+    entrants = join_on_keys(documents, materialize(sizes, "strata"), strata, "inner").where(
+        expected_place <= 2 * size + 400
+    )
+    drawn = top_per_group(entrants, strata, [ticket, "doc_no"], size).drop("rank")
+    return drawn.withColumn("weight", F.col("stratum_docs") / F.least("stratum_docs", F.lit(size)))
 
 
 def _few_sketches(documents: DataFrame) -> DataFrame:

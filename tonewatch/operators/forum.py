@@ -22,6 +22,7 @@ from tonewatch.operators.ordered import (
     with_neighbours,
     with_running_sum,
 )
+from tonewatch.operators.relational import latest_per_key
 from tonewatch.scoring.verdict import (
     CONFIDENCE_THRESHOLD,
     MODEL_WINDOW_CHARS,
@@ -128,10 +129,13 @@ def poll_gaps(posts: DataFrame, pages: DataFrame, every: timedelta = QUARTER_HOU
 
 def truncation_impact(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """For each post beyond the scorer's window, its verdict on that window and on all its text."""
+    # Short texts are not needed, but their rows are: one of them may be the post's latest.
+    text = compose_text()
+    if_long = F.when((F.length(text) > MODEL_WINDOW_CHARS) & ~is_blank(text), text).alias("text")
     long_posts = (
-        latest_posts(posts)
+        latest_per_key(posts.select("id", "fetched_at", if_long), ["id"], ["fetched_at"])
+        .where(F.isnotnull("text"))
         .select("id", "text", F.length("text").alias("n_chars"))
-        .where((F.col("n_chars") > MODEL_WINDOW_CHARS) & ~is_blank("text"))
     )
     for prefix, max_chars in (("cut", MODEL_WINDOW_CHARS), ("full", None)):
         long_posts = (

@@ -56,6 +56,10 @@ def arrived_between(records: DataFrame, first_day: date | None, last_day: date |
 
 
 def peek_messages(records: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` records of the log, undecoded, with their size."""
-    first = records.orderBy("seq").limit(n)
+    """The first ``n`` records of the log, undecoded, with their size.
+
+    The positions are scanned first, so that only the files that hold those records are read whole.
+    """
+    last = records.select("seq").orderBy("seq").limit(n).agg(F.max("seq")).scalar()
+    first = records.where(F.col("seq") <= last).orderBy("seq").limit(n)
     return first.select("seq", "arrived_at", "value", F.octet_length("value").alias("n_bytes"))

@@ -17,6 +17,9 @@ from tonewatch.workspace import materialize
 SLICES_PER_PARTITION = 2
 MAX_SLICES = 1024
 
+# Beyond this, different whole numbers can be the same double.
+_EXACT_DOUBLES = 2**53
+
 
 def even_slices(population: DataFrame, position: Column, tie_break: Column | None = None) -> Column:
     """An expression that never falls along a numeric ``position`` and splits the rows evenly.
@@ -37,7 +40,7 @@ def even_slices(population: DataFrame, position: Column, tie_break: Column | Non
     if tie_break is None:
         return main
     # Rows exactly on a cut are the last of their slice, and a crowded position is always a cut.
-    on_cut = F.array_contains(_doubles(cuts[0]), axes[0])
+    on_cut = F.array_contains(_doubles(cuts[0]), axes[0]) & (F.abs(axes[0]) < _EXACT_DOUBLES)
     return F.struct(main.alias("main"), F.when(on_cut, _cuts_below(cuts[1], axes[1])).alias("tied"))
 
 
