@@ -130,6 +130,19 @@ def test_a_crash_after_storing_loses_and_doubles_nothing(stage, lexicon, tmp_pat
     assert store.results.read().count() == 6
 
 
+def test_a_backlog_is_worked_off_in_limited_batches(spark, stage, lexicon, monkeypatch):
+    monkeypatch.setattr("tonewatch.sources.message_log.BATCH_BYTES_PER_CORE", 1)
+    stage.log(record(1, {}))
+    stage.log(record(2, {}), record(3, {}))
+    log, store = FolderLog(spark, stage.feeds[0].path), ResultStore(spark, stage.output)
+    reports = []
+    records = log.stream(stage.checkpoint, "earliest", **log.batch_limit())
+    query = start_scoring(records, lexicon, store, stage.checkpoint, True, on_report=reports.append)
+    query.awaitTermination()
+    assert [report.counts["found"] for report in reports] == [1, 2]
+    assert rows(store.documents(), "doc_no") == [(1,), (2,), (3,)]
+
+
 def test_latest_skips_the_backlog_only_at_the_first_start(stage, lexicon):
     stage.log(record(1, {}))
     assert rows(stage.score(lexicon, "latest").results.read()) == []

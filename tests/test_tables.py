@@ -64,6 +64,20 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, tmp_path):
     assert table.read().count() == 10
 
 
+def test_an_append_during_a_compaction_is_kept_once(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), "n bigint")
+    table.append(numbers(spark, 1), "before")
+    stage = table._stage
+
+    def stage_while_another_job_appends(*arguments):
+        BatchTable(spark, str(tmp_path)).append(numbers(spark, 2), "meanwhile")
+        return stage(*arguments)
+
+    monkeypatch.setattr(table, "_stage", stage_while_another_job_appends)
+    assert table.compact().rows == 1
+    assert rows(table.read()) == [(1,), (2,)]
+
+
 def test_upserts_replace_insert_and_delete_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], compact_every=2)
     expected = {}

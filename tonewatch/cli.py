@@ -101,9 +101,9 @@ def load_landed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the message log into the result store, until stopped."""
-    checkpoint = f"{args.output}/checkpoint"
+    log, checkpoint = open_log(spark, args.log), f"{args.output}/checkpoint"
     query = start_scoring(
-        _follow_log(spark, args, checkpoint),
+        log.stream(checkpoint, args.start, **(_pairs(args.source_option) or log.batch_limit())),
         _scorer(spark, args),
         ResultStore(spark, args.output),
         checkpoint,
@@ -131,7 +131,7 @@ def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     posts = forum_feed().read(spark, args.posts, args.format)
     pages = tweet_feed(topics).read(spark, args.pages, args.format)
     report = run_end_to_end(posts, pages, topics, _scorer(spark, args), args.output, args.load)
-    _show(sentiment_by_source(report.store.results.read()).orderBy("source", "sentiment"))
+    _show(sentiment_by_source(report.store.documents()).orderBy("source", "sentiment"))
 
 
 def live(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -34,7 +34,7 @@ def run_end_to_end(
 
     store = ResultStore(spark, f"{path}/store")
     checkpoint = f"{path}/checkpoint"
-    records = log.stream(checkpoint, start="earliest")
+    records = log.stream(checkpoint, start="earliest", **log.batch_limit())
     start_scoring(records, scorer, store, checkpoint, available_now=True).awaitTermination()
 
     report = RunReport(sent, store.results.read().count(), store)

@@ -33,7 +33,11 @@ class Feed:
         return good.withColumnRenamed("line_no", "page_no")
 
     def read(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", skip_damaged=False
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        skip_damaged: bool = False,
     ) -> DataFrame:
         """The polls in a Parquet table, or in a folder of JSON lines less its bad lines.
 

@@ -39,7 +39,7 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
         new_folder(spark, "service"),
         load="history",
     )
-    return sentiment_by_source(report.store.results.read())
+    return sentiment_by_source(report.store.documents())
 
 
 def landed_posts_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,6 @@ def _score_as_stream(spark: SparkSession, data_dir: str, scorer: Scorer) -> Data
     folder = new_folder(spark, "scoring")
     store, checkpoint = ResultStore(spark, folder), f"{folder}/checkpoint"
     log = FolderLog(spark, table_path(data_dir, "stream_records"))
-    records = log.stream(checkpoint, start="earliest")
+    records = log.stream(checkpoint, start="earliest", **log.batch_limit())
     start_scoring(records, scorer, store, checkpoint, available_now=True).awaitTermination()
     return store.results.read().select("seq", *schemas.RESULT_FIELDS)

@@ -14,7 +14,6 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,18 +82,19 @@ class BatchTable:
         """Rewrite the table into few files, laid out by the given derived columns.
 
         Readers move to the new files only after their row count has been checked. Adaptive
-        execution sizes the files, and splits a partition that is too large for one task.
+        execution sizes the files, and splits a partition that is too large for one task. The
+        table's writer may go on appending meanwhile.
         """
-        number = self.next_number()
-        before = self.read()
+        snapshot, later = self.current()
+        before = self._rows(snapshot, later)
         laid_out = before.withColumns(partition_by).hint("rebalance", *partition_by)
         draft = self._stage(laid_out, list(partition_by))
-        after = self.scan([draft])
+        after = self.spark.read.schema(self.schema).parquet(draft)
         expected, written = before.count(), after.count()
         if written != expected:
             raise RuntimeError(f"Compacting {self.path} gave {written} rows, not {expected}")
         report = Compaction(written, len(before.inputFiles()), len(after.inputFiles()))
-        self._commit_snapshot(draft, number)
+        self._commit_snapshot(draft, _number_after(snapshot, later))
         return report
 
     def read(self, partition_filter: Column | None = None) -> DataFrame:
@@ -103,18 +103,11 @@ class BatchTable:
         ``partition_filter`` skips folders of a compacted table by the columns it was laid out
         by. It is only a shortcut: rows appended since then are returned regardless.
         """
-        snapshot, later = self.current()
-        parts = [self.scan([batch.path for batch in later])] if later or not snapshot else []
-        if snapshot:
-            compacted = self.scan([snapshot.path])
-            if partition_filter is not None and len(compacted.columns) > len(self.schema):
-                compacted = compacted.where(partition_filter)
-            parts.append(compacted.select(*self.schema.names))
-        return reduce(DataFrame.unionByName, parts)
+        return self._rows(*self.current(), partition_filter)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load added."""
-        return self.scan([batch.path for batch in self.batches() if batch.name == load])
+        return self.scan([batch for batch in self.batches() if batch.name == load])
 
     def stream(self, **options: str) -> DataFrame:
         """The appended rows as a stream. Compaction does not make them appear again."""
@@ -136,10 +129,25 @@ class BatchTable:
         return [folder.path for folder in stored if folder != snapshot and folder not in later]
 
     def next_number(self) -> int:
-        snapshot, later = self.current()
-        if later:
-            return later[-1].number + 1
-        return snapshot.number if snapshot else 0
+        return _number_after(*self.current())
+
+    def scan(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows of some of the table's folders."""
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*[folder.path for folder in folders])
+
+    def _rows(
+        self, snapshot: Folder | None, later: list[Folder], partition_filter: Column | None = None
+    ) -> DataFrame:
+        appended = self.scan(later)
+        if snapshot is None:
+            return appended
+        compacted = self.scan([snapshot])
+        if partition_filter is not None and len(compacted.columns) > len(self.schema):
+            compacted = compacted.where(partition_filter)
+        return compacted.select(*self.schema.names).unionByName(appended)
 
     def _settle_schema(self, schema: StructType | str | None) -> StructType:
         path = f"{self.path}/{_SCHEMA_FILE}"
@@ -172,12 +180,11 @@ class BatchTable:
         names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, parent))
         return sorted(Folder(int(m[1]), m[2], f"{parent}/{m[0]}") for m in names if m)
 
-    def scan(self, paths: list[str]) -> DataFrame:
-        """The rows of some of the table's folders."""
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+
+def _number_after(snapshot: Folder | None, later: list[Folder]) -> int:
+    if later:
+        return later[-1].number + 1
+    return snapshot.number if snapshot else 0
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -240,7 +247,7 @@ class KeyedTable:
         snapshot, later = self.versions.current()
 
         def scan(folders: list[Folder]) -> DataFrame:
-            rows = self.versions.scan([folder.path for folder in folders])
+            rows = self.versions.scan(folders)
             if matching is None:
                 return rows
             return join_on_keys(rows, matching, matching.columns, "left_semi")

@@ -19,6 +19,9 @@ Start = Literal["earliest", "latest"]
 # Room for a partition number in the low digits of a Kafka record's position.
 MAX_KAFKA_PARTITIONS = 1 << 16
 
+BATCH_BYTES_PER_CORE = 64 << 20
+BATCH_RECORDS_PER_CORE = 500_000
+
 
 class MessageLog(Protocol):
     def publish(self, records: DataFrame, load: str) -> int:
@@ -30,6 +33,9 @@ class MessageLog(Protocol):
     def stream(self, checkpoint: str, start: Start = "latest", **options: str) -> DataFrame:
         """The log as a stream. ``start`` applies only while ``checkpoint`` has no progress."""
 
+    def batch_limit(self) -> dict[str, str]:
+        """Options for ``stream`` that work off a backlog in batches which the cluster can cache."""
+
 
 class FolderLog:
     """A log kept as Parquet files. Any Parquet table of log records can be read as one.
@@ -76,6 +82,11 @@ class FolderLog:
         written = F.col("_metadata.file_modification_time")
         return records.where(written > F.timestamp_micros(F.lit(backlog_end)))
 
+    def batch_limit(self) -> dict[str, str]:
+        """A limited batch may split one publication, so jobs that rely on log order go without."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return {"maxBytesPerTrigger": str(cores * BATCH_BYTES_PER_CORE)}
+
     def _backlog_end(self, checkpoint: str, start: Start) -> int | None:
         """When the last skipped file was written. Settled at the first start, then remembered."""
         if start not in ("earliest", "latest"):
@@ -93,7 +104,7 @@ class FolderLog:
     @staticmethod
     def _next_seq(table: BatchTable) -> int:
         for batch in reversed(table.batches()):
-            last = table.scan([batch.path]).agg(F.max("seq")).first()[0]
+            last = table.scan([batch]).agg(F.max("seq")).first()[0]
             if last is not None:
                 return last + 1
         return 0
@@ -125,6 +136,14 @@ class KafkaLog:
         settings = {**self._subscription(start), **options}
         return self._as_records(self.spark.readStream.load(format=self.connector, **settings))
 
+    def batch_limit(self) -> dict[str, str]:
+        """Also splits a topic with few partitions, so that every core has some of each batch."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return {
+            "maxOffsetsPerTrigger": str(cores * BATCH_RECORDS_PER_CORE),
+            "minPartitions": str(cores),
+        }
+
     def _subscription(self, start: Start) -> dict[str, str]:
         return {
             **self.connection,

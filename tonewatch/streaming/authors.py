@@ -36,7 +36,9 @@ class AuthorSessions:
         self.table = KeyedTable(spark, path, SESSION, ["user_id", "session_start"])
         self.gap = gap
 
-    def start(self, results: DataFrame, checkpoint: str, available_now=False) -> StreamingQuery:
+    def start(
+        self, results: DataFrame, checkpoint: str, available_now: bool = False
+    ) -> StreamingQuery:
         written = results.where(F.isnotnull("timestamp") & is_named_author(F.col("user_id")))
         needed = written.select("user_id", "timestamp", "sentiment")
         return start_batches(needed, self._add_batch, checkpoint, available_now)
@@ -87,7 +89,9 @@ class NegativeStreaks:
         self.scorer = scorer
         self.length = length
 
-    def start(self, records: DataFrame, checkpoint: str, available_now=False) -> StreamingQuery:
+    def start(
+        self, records: DataFrame, checkpoint: str, available_now: bool = False
+    ) -> StreamingQuery:
         return start_batches(records, self._add_batch, checkpoint, available_now)
 
     def read(self) -> DataFrame:

@@ -38,7 +38,9 @@ class DedupedResults:
         self.scorer = scorer
         self.horizon = horizon
 
-    def start(self, records: DataFrame, checkpoint: str, available_now=False) -> StreamingQuery:
+    def start(
+        self, records: DataFrame, checkpoint: str, available_now: bool = False
+    ) -> StreamingQuery:
         return start_batches(records, self._add_batch, checkpoint, available_now)
 
     def read(self) -> DataFrame:

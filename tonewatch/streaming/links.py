@@ -33,7 +33,7 @@ class SharedLinks:
         self.within = within
 
     def start(
-        self, posts: DataFrame, pages: DataFrame, checkpoint: str, available_now=False
+        self, posts: DataFrame, pages: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
         posted = posts.select(
             "url",

@@ -28,7 +28,9 @@ class CurrentPosts:
         self.table = KeyedTable(spark, path, POST_STATE, ["id"])
         self.scorer = scorer
 
-    def start(self, polls: DataFrame, checkpoint: str, available_now=False) -> StreamingQuery:
+    def start(
+        self, polls: DataFrame, checkpoint: str, available_now: bool = False
+    ) -> StreamingQuery:
         states = (
             score_sentiment(polls.withColumn("text", compose_text()), self.scorer)
             .groupBy("id")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch import schemas
@@ -31,6 +32,10 @@ class ResultStore:
         self.results = BatchTable(spark, f"{path}/results", schemas.LOGGED_RESULT)
         self.rejects = BatchTable(spark, f"{path}/rejects", schemas.REJECT)
 
+    def documents(self) -> DataFrame:
+        """The results as reports and searches take them: keyed by ``doc_no``, in storing order."""
+        return self.results.read().select(F.col("seq").alias("doc_no"), *schemas.RESULT_FIELDS)
+
 
 @dataclass(frozen=True)
 class BatchReport:

@@ -37,7 +37,9 @@ class LiveDashboard:
         )
         self.table = BatchTable(spark, path, schema)
 
-    def start(self, results: DataFrame, checkpoint: str, available_now=False) -> StreamingQuery:
+    def start(
+        self, results: DataFrame, checkpoint: str, available_now: bool = False
+    ) -> StreamingQuery:
         totals = results.groupBy("source", "sentiment").agg(
             F.count("*").alias("docs"),
             F.avg("confidence").alias("mean_confidence"),
@@ -66,7 +68,9 @@ class HourlySentiment:
         self.table = KeyedTable(spark, path, schema, ["hour_start", "source"])
         self.scorer = scorer
 
-    def start(self, records: DataFrame, checkpoint: str, available_now=False) -> StreamingQuery:
+    def start(
+        self, records: DataFrame, checkpoint: str, available_now: bool = False
+    ) -> StreamingQuery:
         timed = read_messages(records, _SCORED_FIELDS).where(F.isnotnull("timestamp"))
         counts = (
             score_sentiment(timed, self.scorer)
@@ -100,7 +104,9 @@ class DailyWordCloud:
         self.size = size
         self.keep_open = keep_open
 
-    def start(self, records: DataFrame, checkpoint: str, available_now=False) -> StreamingQuery:
+    def start(
+        self, records: DataFrame, checkpoint: str, available_now: bool = False
+    ) -> StreamingQuery:
         clocked = records.withWatermark("arrived_at", self.keep_open)
         stored = project_results(accepted_messages(clocked, ("text", "timestamp")))
         dated = stored.select(F.window("arrived_at", "1 day").alias("day"), "text")
@@ -153,7 +159,9 @@ class NegativeShareAlerts:
         self.patience = patience
         self.min_docs = min_docs
 
-    def start(self, records: DataFrame, checkpoint: str, available_now=False) -> StreamingQuery:
+    def start(
+        self, records: DataFrame, checkpoint: str, available_now: bool = False
+    ) -> StreamingQuery:
         return start_batches(records, self._add_batch, checkpoint, available_now)
 
     def read(self) -> DataFrame:
