@@ -11,7 +11,7 @@ from tonewatch.functions.fields import is_named_author
 from tonewatch.functions.text import tokenize
 from tonewatch.functions.times import utc_day
 from tonewatch.operators.keywords import without_stop_words
-from tonewatch.operators.relational import join_on_keys, top_per_group
+from tonewatch.operators.relational import join_on_keys, shuffle_partitions, top_per_group
 from tonewatch.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 8 KiB a sketch.
@@ -116,6 +116,5 @@ def stratified_sample(
 
 def _few_sketches(documents: DataFrame) -> DataFrame:
     """One task merges all of a group's sketches, so their number must not grow with the data."""
-    spark = documents.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return documents.coalesce(max(partitions, spark.sparkContext.defaultParallelism))
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.coalesce(max(shuffle_partitions(documents), cores))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.functions.times import micros, micros_between
+from tonewatch.operators.relational import shuffle_partitions
 from tonewatch.workspace import materialize
 
 SLICES_PER_PARTITION = 2
@@ -28,8 +29,7 @@ def even_slices(population: DataFrame, position: Column, tie_break: Column | Non
     once, in one narrow pass over ``population``. They affect only balance and never results, so
     a cheaper table with the same positions will do.
     """
-    partitions = int(population.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    count = min(SLICES_PER_PARTITION * shuffle_partitions(population), MAX_SLICES)
     axes = [axis.cast("double") for axis in (position, tie_break) if axis is not None]
     numbers = population.select(*[axis.alias(f"axis_{n}") for n, axis in enumerate(axes)])
     fractions = [part / count for part in range(1, count)]

@@ -13,6 +13,11 @@ Columns = Sequence[Column | str]
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many partitions the session gives a shuffle, which is its measure of the cluster."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute, and have each computed once per row.
 
@@ -27,8 +32,8 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
 def top_per_group(df: DataFrame, keys: Columns, order: Columns, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    Spark applies the limit on both sides of the shuffle (``WindowGroupLimit``), so each task
-    sends at most ``k`` rows per group however large the group is.
+    Spark applies the limit on both sides of the shuffle (``WindowGroupLimit``, by default for
+    ``k`` up to 1000), so each task sends at most ``k`` rows per group however large it is.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("rank", place).where(F.col("rank") <= k)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch import schemas
+from tonewatch.operators.relational import shuffle_partitions
 
 INPUT_SCHEMAS = {
     "classifier_weights": schemas.MODEL_WEIGHTS,
@@ -39,10 +40,7 @@ def spread(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
     A few megabytes of compressed text are one split but seconds of work. Inputs with more than
     ``splits_per_core`` are returned as they are, so large data is never shuffled for this.
     """
-    spark = scan.sparkSession
-    cores = min(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    cores = min(scan.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(scan))
     too_few = scan.rdd.getNumPartitions() <= splits_per_core * cores
     return scan.repartition(cores) if too_few else scan
 
