@@ -37,6 +37,20 @@ def test_from_polls_to_the_dashboard(spark, run, tmp_path):
     assert "twitter" in run("live dashboard --results %store/results --output %live --once")
     panels = run("dashboard --results %store/results --stop-words @stop_words --output %panels")
     assert f"|{published}|" in panels.replace(" ", "")
+    assert "keyword" in run("show %panels")
+
+
+def test_landed_lines_are_loaded_and_ingested_once(spark, run, tmp_path):
+    lines = spark.read.parquet(table_path(data_folder("sf0.001"), "landed_lines"))
+    for feed in ("posts", "tweets"):
+        lines.where(lines.feed == feed).select("line").write.text(str(tmp_path / feed))
+    assert "reason" in run("load-landed posts --lines %posts --output %typed")
+
+    sent = []
+    for _ in range(2):
+        run("ingest-new --posts %posts --pages %tweets --format json --log %log --state %state")
+        sent.append(read_stored(spark, str(tmp_path / "log")).count())
+    assert sent[0] == sent[1] > 0
 
 
 def test_a_range_of_days_is_backfilled_and_exported(run):

@@ -169,6 +169,7 @@ def test_scheduled_runs_publish_each_poll_once(spark, tmp_path):
         ingest = ScheduledIngest(spark, log, str(tmp_path / "state"))
         return ingest.run(forum_feed(), str(tmp_path / "in"), name, "json")
 
+    assert run("before anything has landed") == 0
     land(tmp_path / "in", "1.jsonl", GOOD_POST, "cut")
     assert (run("first"), run("first")) == (1, 0)
     land(tmp_path / "in", "2.jsonl", GOOD_POST, later, {**later, "id": "q"}, unmonitored)

@@ -49,9 +49,15 @@ def test_a_model_trained_on_ratings_generalises_and_can_score_the_log(spark, tmp
     assert rows(
         run.predictions.where("example_id = 2"), "predicted", "confidence"
     ) == [("neutral", 0.0)]
-    log = log_records(spark, {"text": "It is not lovely"}, {"text": "x" * 512 + " dire"}, None)
-    scored = rows(score_records(log, run.scorer), "seq", "sentiment")
-    assert scored == [(1, "negative"), (2, "neutral"), (3, "neutral")]
+    window = "x" * 512
+    texts = ["It is not lovely", None, window, f"{window} dire", "x dire"]
+    log = log_records(spark, *[{"text": text} for text in texts])
+    negated, blank, unknown, beyond_window, within_window = [
+        row[1:] for row in rows(score_records(log, run.scorer), "seq", "sentiment", "confidence")
+    ]
+    assert negated[0] == within_window[0] == "negative"
+    assert blank == ("neutral", 0.0)
+    assert beyond_window == unknown != within_window
 
 
 def test_a_distilled_model_learns_only_from_earlier_messages(spark, tmp_path):

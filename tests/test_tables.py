@@ -14,7 +14,7 @@ from tonewatch.jobs.store import CurrentResults, DailyRollup, compact_by_week, s
 from tonewatch.jobs.summaries import refresh_dashboard
 from tonewatch.jobs.term_index import TermIndex
 from tonewatch.operators.results import score_records
-from tonewatch.sources.batch_table import BatchTable, KeyedTable
+from tonewatch.sources.batch_table import BatchTable, KeyedTable, read_stored
 from tonewatch.sources.result_catalog import ensure_result_table, load_documents
 from tonewatch.sources.search_index import FIELD_TYPES, FolderIndex
 
@@ -90,6 +90,7 @@ def test_upserts_replace_insert_and_delete_across_snapshots(spark, tmp_path):
         table.upsert(df, f"load-{number}", deleted=F.expr("n <=> -1"))
         expected = {key: n for key, n in {**expected, **changes}.items() if n != -1}
         assert dict(rows(table.read())) == expected
+    assert dict(rows(read_stored(spark, str(tmp_path)))) == expected
     assert rows(table.read(frame(spark, "key string", {"key": None}))) == [(None, 3)]
 
 

@@ -87,9 +87,10 @@ def ingest_tweets(spark: SparkSession, args: argparse.Namespace) -> None:
 def ingest_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """One scheduled run: publish the polls that have landed since the last run."""
     scheduled = ScheduledIngest(spark, open_log(spark, args.log), args.state)
+    forum = forum_feed(args.communities, args.limit)
     tweets = tweet_feed(ingest.topic_table(spark, args.topics), args.limit)
-    scheduled.run(forum_feed(args.communities, args.limit), args.posts, args.load, args.format)
-    scheduled.run(tweets, args.pages, args.load, args.format)
+    for feed, folder in ((forum, args.posts), (tweets, args.pages)):
+        scheduled.run(feed, folder, args.load, args.format, args.skip_damaged)
 
 
 def load_landed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -195,6 +196,11 @@ def peek(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(first.withColumn("value", first.value.cast("string")))
 
 
+def show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the current rows of any stored table."""
+    _show(read_stored(spark, args.table))
+
+
 def search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show stored results that contain any, or all, of a query's words."""
     _show(match_text(read_stored(spark, args.results), args.query, args.mode))
@@ -293,9 +299,10 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     following, days = "--start --once --source-option", "--first-day --last-day"
-    add(ingest_forum, "--posts --log --communities --limit --format --skip-damaged --load")
-    add(ingest_tweets, "--pages --log --topics --limit --format --skip-damaged --load")
-    add(ingest_new, "--posts --pages --log --state --communities --topics --limit --format --load")
+    publishing = "--log --limit --format --skip-damaged --load"
+    add(ingest_forum, f"--posts --communities {publishing}")
+    add(ingest_tweets, f"--pages --topics {publishing}")
+    add(ingest_new, f"--posts --pages --state --communities --topics {publishing}")
     add(load_landed, "--lines --output --load").add_argument("feed", choices=["posts", "tweets"])
     add(score, f"--log --output {following} --threshold", scores=True)
     add(backfill, f"--log --output {days} --threshold", scores=True)
@@ -308,6 +315,7 @@ def _parser() -> argparse.ArgumentParser:
     add(compact, "--results")
     add(train, "--examples --output")
     add(peek, "--log")
+    add(show, "").add_argument("table")
     add(search, "--results --mode").add_argument("query")
     add(report, "--data", "--output").add_argument("plan", choices=all_plans())
     return parser

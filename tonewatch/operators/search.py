@@ -97,8 +97,8 @@ def saved_search_hits(documents: DataFrame, searches: DataFrame) -> DataFrame:
 def phrase_counts(documents: DataFrame, topics: DataFrame) -> DataFrame:
     """How often each topic occurs as an exact run of tokens, and in documents of which tone."""
     phrases = with_computed(topics.select("query"), phrase=tokenize("query"))
-    has_its_words = F.size(F.array_except("phrase", "_tokens")) == 0
-    pairs = _pair_by_token(documents, phrases, _anchor("phrase")).where(has_its_words)
+    ends = [F.array_contains("_tokens", F.try_element_at("phrase", F.lit(at))) for at in (1, -1)]
+    pairs = _pair_by_token(documents, phrases, _anchor("phrase")).where(ends[0] & ends[1])
     starts = F.filter(
         "_tokens",
         lambda word, at: (word == F.get("phrase", 0))

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.text import is_blank, tokenize, truncate_text
+from tonewatch.functions.text import tokenize, truncate_text
 from tonewatch.operators.relational import with_computed
 from tonewatch.scoring.lexicon import NEGATORS
 from tonewatch.scoring.verdict import MODEL_WINDOW_CHARS
@@ -43,7 +43,7 @@ class TrainedScorer:
         hashing = HashingTF(
             inputCol="_words", outputCol="_features", numFeatures=features, binary=True
         )
-        usable = examples.where(F.isnotnull(label) & ~is_blank("text")).select(
+        usable = examples.where(F.isnotnull(label)).select(
             label, truncate_text("text", MODEL_WINDOW_CHARS).alias("text")
         )
         vectors = hashing.transform(_with_words(usable, "text")).select(label, "_features")

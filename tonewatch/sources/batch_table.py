@@ -23,6 +23,7 @@ from tonewatch.operators.relational import join_on_keys, latest_per_key, union_a
 from tonewatch.sources import files
 
 _SCHEMA_FILE = "_schema.json"
+_KEYS_FILE = "_keys.json"
 _FOLDER_NAME = re.compile(r"(?:batch=)?(\d+)-([\w.-]+)")
 
 
@@ -187,13 +188,6 @@ def _number_after(snapshot: Folder | None, later: list[Folder]) -> int:
     return snapshot.number if snapshot else 0
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a ``BatchTable``, or of any other Parquet table."""
-    if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
-        return BatchTable(spark, path).read()
-    return spark.read.parquet(path)
-
-
 class KeyedTable:
     """A table with one current row per key, kept by upserts.
 
@@ -216,6 +210,9 @@ class KeyedTable:
         self.retain = retain
         self.versions = BatchTable(spark, path, f"{schema}, _version bigint, _deleted boolean")
         self.columns = self.versions.schema.names[:-2]
+        note = f"{self.versions.path}/{_KEYS_FILE}"
+        if not files.exists(spark, note):
+            files.write_text(spark, note, json.dumps({"schema": schema, "keys": self.keys}))
 
     def has_load(self, load: str) -> bool:
         return self.versions.has_load(load)
@@ -267,3 +264,13 @@ class KeyedTable:
                 "_deleted": F.lit(False) if deleted is None else deleted,
             }
         )
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a ``KeyedTable``, a ``BatchTable`` or any other Parquet table."""
+    if files.exists(spark, f"{path}/{_KEYS_FILE}"):
+        declared = json.loads(files.read_text(spark, f"{path}/{_KEYS_FILE}"))
+        return KeyedTable(spark, path, declared["schema"], declared["keys"]).read()
+    if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
+        return BatchTable(spark, path).read()
+    return spark.read.parquet(path)

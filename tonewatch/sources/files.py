@@ -57,6 +57,12 @@ def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"Could not rename {draft} to {path}")
 
 
+def remove_at_exit(spark: SparkSession, scratch: str) -> None:
+    """Have a scratch folder that this application made removed when it ends."""
+    file_system, location = _locate(spark, scratch)
+    file_system.deleteOnExit(location)
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:

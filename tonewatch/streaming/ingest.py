@@ -32,8 +32,21 @@ class ScheduledIngest:
         self.path = path
         self.ledger = BatchTable(spark, f"{path}/ledger", DONE_POLL)
 
-    def run(self, feed: Feed, landing: str, run: str, file_format: str = "parquet") -> int:
-        """Publish the new polls in the folder ``landing``. Returns the messages sent."""
+    def run(
+        self,
+        feed: Feed,
+        landing: str,
+        run: str,
+        file_format: str = "parquet",
+        skip_damaged: bool = False,
+    ) -> int:
+        """Publish the new polls in the folder ``landing``, and return the messages sent.
+
+        The formats and ``skip_damaged`` are those of ``Feed.read``, but bad lines are quarantined.
+        """
+        if not files.exists(self.spark, landing):
+            logger.warning("Run %s found no folder %s", run, landing)
+            return 0
         sent = []
 
         def from_polls(polls: DataFrame, load: str) -> None:
@@ -47,7 +60,8 @@ class ScheduledIngest:
         if file_format == "json":
             stream, handle = landed.stream_lines(self.spark, landing), from_lines
         else:
-            stream = files.stream_files(self.spark, landing, feed.poll_schema, file_format)
+            lenient = {"ignoreCorruptFiles": str(skip_damaged)}
+            stream = files.stream_files(self.spark, landing, feed.poll_schema, **lenient)
             handle = from_polls
         checkpoint = f"{self.path}/checkpoint-{feed.source}"
         start_batches(stream, handle, checkpoint, available_now=True).awaitTermination()

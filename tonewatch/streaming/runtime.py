@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators.ordered import even_slices
+from tonewatch.sources import files
 from tonewatch.sources.batch_table import BatchTable, KeyedTable
 from tonewatch.sources.tables import spread_range
 from tonewatch.workspace import new_folder
@@ -94,6 +95,8 @@ def replay(
     spark = tables[0][0].sparkSession
     folder = new_folder(spark, "replay")
     feeds = [BatchTable(spark, f"{folder}/{n}", rows.schema) for n, (rows, _) in enumerate(tables)]
+    for feed in feeds:
+        files.remove_at_exit(spark, feed.path)
     ranges = [consecutive_ranges(rows, order, loads) for rows, order in tables]
     for number, parts in enumerate(zip(*ranges)):
         for feed, part in zip(feeds, parts):

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonewatch.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,10 +33,12 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Compute ``df`` once into a table in the shared folder and return a scan of that table.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also
-    gives the optimizer true sizes and lets later steps read only the columns they need.
+    gives the optimizer true sizes and lets later steps read only the columns they need. The
+    table lasts until the application ends.
     """
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
+    files.remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
