@@ -60,6 +60,12 @@ def test_a_model_trained_on_ratings_generalises_and_can_score_the_log(spark, tmp
     assert beyond_window == unknown != within_window
 
 
+def test_training_without_labels_is_refused(spark, tmp_path):
+    unrated = frame(spark, schemas.RATED_MESSAGE, {"text": "lovely", "fold": 1})
+    with pytest.raises(ValueError, match="labels"):
+        train_on_ratings(unrated, str(tmp_path))
+
+
 def test_a_distilled_model_learns_only_from_earlier_messages(spark, tmp_path):
     earlier = [
         {"text": text, "sentiment": label, "timestamp": at(days=-1)}

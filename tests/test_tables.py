@@ -78,6 +78,19 @@ def test_an_append_during_a_compaction_is_kept_once(spark, tmp_path, monkeypatch
     assert rows(table.read()) == [(1,), (2,)]
 
 
+def test_a_batch_appended_during_the_listing_is_not_superseded(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), "n bigint")
+    current = table.current
+
+    def current_then_another_job_appends():
+        listed = current()
+        BatchTable(spark, str(tmp_path)).append(numbers(spark, 1), "meanwhile")
+        return listed
+
+    monkeypatch.setattr(table, "current", current_then_another_job_appends)
+    assert table.superseded() == []
+
+
 def test_upserts_replace_insert_and_delete_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], compact_every=2)
     expected = {}

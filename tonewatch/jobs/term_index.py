@@ -26,8 +26,10 @@ class TermIndex:
         self.path = path
 
     def build(self, documents: DataFrame) -> None:
-        """Index the documents into a new folder. Each task writes its own sorted files, so there
-        is no shuffle and no task gets more of a common word than its own documents hold.
+        """Index the documents into a new folder.
+
+        Each task writes its own sorted files, so there is no shuffle, and no task gets more of a
+        common word than its own documents hold.
         """
         entries = _entries(documents).withColumn("bucket", _bucket(F.col("token")))
         in_order = entries.sortWithinPartitions("bucket", "token")

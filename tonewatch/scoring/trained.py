@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import tokenize, truncate_text
-from tonewatch.operators.relational import with_computed
+from tonewatch.operators.relational import collect_if_small, with_computed
 from tonewatch.scoring.lexicon import NEGATORS
 from tonewatch.scoring.verdict import MODEL_WINDOW_CHARS
 from tonewatch.sources import files
@@ -18,6 +18,7 @@ from tonewatch.workspace import cached
 
 # Words are hashed into this many features, so the model's size does not grow with the corpus.
 FEATURES = 1 << 16
+MAX_LABELS = 100
 
 _MODEL_COLUMNS = {
     "featuresCol": "_features",
@@ -48,9 +49,10 @@ class TrainedScorer:
         )
         vectors = hashing.transform(_with_words(usable, "text")).select(label, "_features")
         with cached(vectors):
-            labels = sorted(row[label] for row in vectors.select(label).distinct().collect())
-            if not labels:
-                raise ValueError("There are no labelled texts to train on")
+            found = collect_if_small(vectors.select(label).distinct(), MAX_LABELS)
+            if not found:
+                raise ValueError(f"Training needs texts with 1 to {MAX_LABELS} different labels")
+            labels = sorted(row[label] for row in found)
             number = F.array_position(F.lit(labels), F.col(label)) - 1
             numbered = vectors.withColumn("_label", number.cast("double"))
             settings = {classifier.getParam(name): value for name, value in _MODEL_COLUMNS.items()}

@@ -123,11 +123,14 @@ class BatchTable:
     def superseded(self) -> list[str]:
         """Folders that ``read`` no longer needs, for a retention policy to expire.
 
-        Expiring a batch also makes the table forget its load, so keep it while a retry can come.
+        Keep a batch for as long as a stream may still have to read it or its load may be retried:
+        the table forgets a load together with its folder.
         """
-        snapshot, later = self.current()
+        # Listed first, so that a batch which is appended meanwhile cannot pass for an old one.
         stored = self.batches() + self._snapshots()
-        return [folder.path for folder in stored if folder != snapshot and folder not in later]
+        snapshot, later = self.current()
+        needed = {snapshot, *later}
+        return [folder.path for folder in stored if folder not in needed]
 
     def next_number(self) -> int:
         return _number_after(*self.current())
