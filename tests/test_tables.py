@@ -6,7 +6,16 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, documents, frame, log_records, physical_plan, record, rows
+from tests.support import (
+    at,
+    data_folder,
+    documents,
+    frame,
+    log_records,
+    physical_plan,
+    record,
+    rows,
+)
 from tonewatch import schemas
 from tonewatch.jobs.backfill import DailyResults
 from tonewatch.jobs.export import export_results
@@ -17,6 +26,7 @@ from tonewatch.operators.results import score_records
 from tonewatch.sources.batch_table import BatchTable, KeyedTable, read_stored
 from tonewatch.sources.result_catalog import ensure_result_table, load_documents
 from tonewatch.sources.search_index import FIELD_TYPES, FolderIndex
+from tonewatch.sources.tables import read_table, spread
 
 
 def numbers(spark, *values):
@@ -107,6 +117,14 @@ def test_upserts_replace_insert_and_delete_across_snapshots(spark, tmp_path):
     assert rows(table.read(frame(spark, "key string", {"key": None}))) == [(None, 3)]
 
 
+def test_only_a_sizeable_scan_with_few_splits_is_spread(spark):
+    tiny = read_table(spark, data_folder("sf0.001"), "stream_records")
+    one_split = read_table(spark, data_folder("sf0.1"), "stream_records")
+    many_splits = spark.range(10**9, numPartitions=64)
+    assert spread(tiny) is tiny and spread(many_splits) is many_splits
+    assert spread(one_split).rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_a_named_table_is_created_only_once(spark, tmp_path):
     assert ensure_result_table(spark, "named_results", str(tmp_path / "results"))
     load_documents(documents(spark, {"id": "a"}, {"id": None}), "named_results")

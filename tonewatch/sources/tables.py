@@ -19,6 +19,9 @@ INPUT_SCHEMAS = {
     "tweet_pages": schemas.TWEET_PAGE,
 }
 
+# About a thousand compressed messages.
+MIN_BYTES_PER_TASK = 96 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -38,13 +41,19 @@ def spread(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
     """Repartition a scan that has too few splits to keep the cores busy.
 
     A few megabytes of compressed text are one split but seconds of work. Inputs with more than
-    ``splits_per_core`` are returned as they are, so large data is never shuffled for this.
+    ``splits_per_core`` are returned as they are, so large data is never shuffled for this, and
+    so are inputs too small to be worth several tasks and several output files.
     """
     cores = min(scan.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(scan))
-    too_few = scan.rdd.getNumPartitions() <= splits_per_core * cores
-    return scan.repartition(cores) if too_few else scan
+    tasks = min(cores, _estimated_bytes(scan) // MIN_BYTES_PER_TASK)
+    too_few = tasks > 1 and scan.rdd.getNumPartitions() <= splits_per_core * tasks
+    return scan.repartition(tasks) if too_few else scan
 
 
 def spread_range(scan: DataFrame) -> DataFrame:
     """``spread`` for a range of an ordered table, whose rows lie in only some of the splits."""
     return spread(scan, splits_per_core=4)
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
