@@ -4,8 +4,6 @@ No step gathers a node's neighbours into one row, so a hub is just a skewed join
 adaptive execution splits. Lineage is cut in the shared folder.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -21,23 +19,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each time, so even a long chain takes only logarithmically many steps.
     """
     edges = materialize(edges.select("a", "b"), "edges")
-    labels = None
-    for step in count():
-        moves = (
+    steps = []
+    while not steps or not edges.isEmpty():
+        nearest = F.min_by("near", F.xxhash64("near", F.lit(len(steps))))
+        moves = materialize(
             edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
             .select("node", F.explode(F.array("a", "b")).alias("near"))
             .groupBy("node")
-            .agg(F.min_by("near", F.xxhash64("near", F.lit(step))).alias("target"))
+            .agg(nearest.alias("target")),
+            "moves",
         )
-        if labels is None:
-            labels = moves.withColumnRenamed("target", "component")
-        else:
-            labels = _follow(labels, "component", moves)
+        steps.append(moves)
         contracted = _follow(_follow(edges, "a", moves), "b", moves).where("a <> b")
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         edges = materialize(contracted.select(*ends).distinct(), "edges")
-        if edges.isEmpty():
-            return labels.select("node", "component")
+
+    # Composed from the last and smallest step, so that each table of moves is joined only once.
+    labels = steps.pop()
+    for moves in reversed(steps):
+        labels = _follow(moves.withColumnRenamed("target", "component"), "component", labels)
+        labels = labels.withColumnRenamed("component", "target")
+    labels = labels.select("node", F.col("target").alias("component"))
+    return materialize(labels, "components") if steps else labels
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
