@@ -125,6 +125,8 @@ class PieceModel:
         if all(score.is_integer() for score in scores):
             total = math.log(sum(1 / rank for rank in range(256, len(ids) + 256)))
             scores = [-math.log(rank + 256) - total for rank in range(len(ids))]
+        # On this grid sums are exact, so a tie falls the same way wherever in a text it lies.
+        scores = [round(score * 2**20) / 2**20 for score in scores]
         pieces = [model.id_to_piece(id).replace(_SPACE_MARK, " ") for id in ids]
         return dict(zip(pieces, zip(ids, scores)))
 
