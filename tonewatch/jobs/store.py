@@ -11,6 +11,7 @@ from tonewatch.operators.relational import latest_per_key, top_per_group
 from tonewatch.operators.results import accepted_messages, score_messages
 from tonewatch.scoring.verdict import Scorer
 from tonewatch.sources.batch_table import BatchTable, Compaction, KeyedTable
+from tonewatch.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -75,7 +76,8 @@ class DailyRollup:
             .groupBy(*self.KEYS)
             .agg(F.count("*").alias("docs"), F.sum("confidence").alias("confidence_sum"))
         )
-        return self.table.add(sums, load)
+        with cached(sums):
+            return self.table.add(sums, load)
 
     def read(self) -> DataFrame:
         mean = (F.col("confidence_sum") / F.col("docs")).alias("mean_confidence")

@@ -2,17 +2,21 @@
 
 Each write goes to a hidden folder and is then renamed into the table, so readers see all of it
 or none. The folder carries the name of its load, which is how a repeated load is recognised.
-Nothing is ever overwritten or deleted. A table has one writer at a time::
+Stored rows are never overwritten. Small notes say where the newest folders are, so that a commit
+lists nothing and costs the same however long the history is. A table has one writer at a time::
 
     <path>/_schema.json
+    <path>/_head.json                            the newest batches
+    <path>/_loads/<load>                         the number of that load's batch
     <path>/batch=<number>-<load>/
     <path>/_snapshots/<number>-<generation>/     stands in for all batches below its number
+    <path>/_snapshots/_head.json                 the newest snapshots
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +28,14 @@ from tonewatch.sources import files
 
 _SCHEMA_FILE = "_schema.json"
 _KEYS_FILE = "_keys.json"
+_HEAD_FILE = "_head.json"
+_HEAD_FOLDERS = 64
 _FOLDER_NAME = re.compile(r"(?:batch=)?(\d+)-([\w.-]+)")
 
+# A keyed table's snapshot is cut into buckets of about so many rows, and into at most so many.
+BUCKET_ROWS = 100_000
+MAX_BUCKETS = 1 << 16
+
 
 @dataclass(frozen=True, order=True)
 class Folder:
@@ -56,28 +66,54 @@ class BatchTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = self._settle_schema(schema)
+        self._own_snapshots = []
 
     def batches(self) -> list[Folder]:
         """The committed batches, oldest first."""
         return self._folders(self.path)
 
+    def batch(self, load: str) -> Folder | None:
+        """The batch that a load added, if it did."""
+        note = f"{self.path}/_loads/{load}"
+        if not files.exists(self.spark, note):
+            return None
+        folder = _folder(self.path, f"batch={files.read_text(self.spark, note)}-{load}")
+        return folder if files.exists(self.spark, folder.path) else None
+
     def has_load(self, load: str) -> bool:
-        return any(batch.name == load for batch in self.batches())
+        return self.batch(load) is not None
 
-    def append(self, rows: DataFrame, load: str) -> bool:
-        """Add the rows unless this load is already in the table. Returns whether it was new."""
+    def append(self, rows: DataFrame, load: str, in_order: bool = False) -> bool:
+        """Add the rows unless this load is already in the table. Returns whether it was new.
+
+        With ``in_order``, a stream gets the load's files in the order of their partitions.
+        """
         if not re.fullmatch(r"[\w.-]+", load):
             raise ValueError(f"A load name has only letters, digits, '_', '.' and '-': {load!r}")
         if self.has_load(load):
             return False
-        target = f"{self.path}/batch={self.next_number():08d}-{load}"
-        files.move_into_place(self.spark, self._stage(self._conform(rows)), target)
+        draft = self._stage(self._conform(rows))
+        if in_order:
+            files.stamp_in_order(self.spark, draft)
+        number = f"{self.next_number():08d}"
+        files.write_text(self.spark, f"{self.path}/_loads/{load}", number, replace=True)
+        self._commit(draft, self.path, f"batch={number}-{load}")
         return True
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
+    def replace(
+        self, rows: DataFrame, keep: int | None = None, **partition_by: Column
+    ) -> None:
+        """Make the rows the table's whole content, laid out by the given derived columns.
+
+        With ``keep``, only that many of the snapshots which this object wrote stay stored.
+        """
         number = self.next_number()
-        self._commit_snapshot(self._stage(self._conform(rows)), number)
+        rows = self._conform(rows)
+        if partition_by:
+            rows = rows.withColumns(partition_by).hint("rebalance", *partition_by)
+        self._commit_snapshot(self._stage(rows, list(partition_by)), number)
+        while keep and len(self._own_snapshots) > keep:
+            files.remove(self.spark, self._own_snapshots.pop(0))
 
     def compact(self, **partition_by: Column) -> Compaction:
         """Rewrite the table into few files, laid out by the given derived columns.
@@ -108,7 +144,7 @@ class BatchTable:
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load added."""
-        return self.scan([batch for batch in self.batches() if batch.name == load])
+        return self.scan(list(filter(None, [self.batch(load)])))
 
     def stream(self, **options: str) -> DataFrame:
         """The appended rows as a stream. Compaction does not make them appear again."""
@@ -116,9 +152,21 @@ class BatchTable:
 
     def current(self) -> tuple[Folder | None, list[Folder]]:
         """The newest snapshot, if any, and the batches that came after it."""
-        snapshot = max(self._snapshots(), default=None)
+        snapshot = max(self.newest(f"{self.path}/_snapshots"), default=None)
         first = snapshot.number if snapshot else 0
-        return snapshot, [batch for batch in self.batches() if batch.number >= first]
+        batches = self.newest()
+        if batches and batches[0].number > first:
+            batches = self.batches()
+        return snapshot, [batch for batch in batches if batch.number >= first]
+
+    def newest(self, parent: str | None = None) -> list[Folder]:
+        """The last few committed batches, or other folders of ``parent``, oldest first."""
+        parent = parent or self.path
+        note = f"{parent}/{_HEAD_FILE}"
+        if not files.exists(self.spark, note):
+            return self._folders(parent)[-_HEAD_FOLDERS:]
+        folders = [_folder(parent, name) for name in json.loads(files.read_text(self.spark, note))]
+        return folders if files.exists(self.spark, folders[-1].path) else folders[:-1]
 
     def superseded(self) -> list[str]:
         """Folders that ``read`` no longer needs, for a retention policy to expire.
@@ -133,7 +181,8 @@ class BatchTable:
         return [folder.path for folder in stored if folder not in needed]
 
     def next_number(self) -> int:
-        return _number_after(*self.current())
+        snapshot = max(self.newest(f"{self.path}/_snapshots"), default=None)
+        return max(_number_after(snapshot, []), _number_after(None, self.newest()))
 
     def scan(self, folders: Sequence[Folder]) -> DataFrame:
         """The rows of some of the table's folders."""
@@ -172,17 +221,31 @@ class BatchTable:
         rows.write.parquet(draft, partitionBy=list(partition_by) or None)
         return draft
 
+    def _commit(self, draft: str, parent: str, name: str) -> None:
+        """The head is written first, so its last entry counts only once that folder exists."""
+        names = [folder.path.rpartition("/")[2] for folder in self.newest(parent)]
+        head = json.dumps([*names, name][-_HEAD_FOLDERS:])
+        files.write_text(self.spark, f"{parent}/{_HEAD_FILE}", head, replace=True)
+        files.move_into_place(self.spark, draft, f"{parent}/{name}")
+
     def _commit_snapshot(self, draft: str, number: int) -> None:
-        generation = max((int(snapshot.name) for snapshot in self._snapshots()), default=0) + 1
-        target = f"{self.path}/_snapshots/{number:08d}-{generation:08d}"
-        files.move_into_place(self.spark, draft, target)
+        parent = f"{self.path}/_snapshots"
+        generation = max((int(snapshot.name) for snapshot in self.newest(parent)), default=0) + 1
+        name = f"{number:08d}-{generation:08d}"
+        self._commit(draft, parent, name)
+        self._own_snapshots.append(f"{parent}/{name}")
 
     def _snapshots(self) -> list[Folder]:
         return self._folders(f"{self.path}/_snapshots")
 
     def _folders(self, parent: str) -> list[Folder]:
-        names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, parent))
-        return sorted(Folder(int(m[1]), m[2], f"{parent}/{m[0]}") for m in names if m)
+        names = filter(_FOLDER_NAME.fullmatch, files.list_names(self.spark, parent))
+        return sorted(_folder(parent, name) for name in names)
+
+
+def _folder(parent: str, name: str) -> Folder:
+    number, rest = _FOLDER_NAME.fullmatch(name).groups()
+    return Folder(int(number), rest, f"{parent}/{name}")
 
 
 def _number_after(snapshot: Folder | None, later: list[Folder]) -> int:
@@ -196,7 +259,8 @@ class KeyedTable:
 
     An upsert writes only the changed rows, so its cost does not grow with the table. Readers lay
     the changes over the last snapshot, and every ``compact_every`` upserts they are folded into
-    a new one. ``retain`` can then drop rows that have expired.
+    a new one. A snapshot is partitioned by a hash of the ``lookup`` columns, by default the keys,
+    into more buckets as it grows, so reading the rows of a few keys does not grow with it either.
     """
 
     def __init__(
@@ -206,16 +270,17 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_every: int = 32,
-        retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        lookup: Sequence[str] | None = None,
     ):
         self.keys = list(keys)
+        self.lookup = list(lookup or keys)
         self.compact_every = compact_every
-        self.retain = retain
         self.versions = BatchTable(spark, path, f"{schema}, _version bigint, _deleted boolean")
         self.columns = self.versions.schema.names[:-2]
         note = f"{self.versions.path}/{_KEYS_FILE}"
         if not files.exists(spark, note):
-            files.write_text(spark, note, json.dumps({"schema": schema, "keys": self.keys}))
+            declared = {"schema": schema, "keys": self.keys, "lookup": self.lookup}
+            files.write_text(spark, note, json.dumps(declared))
 
     def has_load(self, load: str) -> bool:
         return self.versions.has_load(load)
@@ -228,38 +293,67 @@ class KeyedTable:
         if not self.versions.append(self._versioned(changes, deleted), load):
             return False
         if len(self.versions.current()[1]) >= self.compact_every:
-            self.replace(self.retain(self.read()).hint("rebalance"))
+            self.compact()
         return True
 
     def add(self, amounts: DataFrame, load: str) -> bool:
         """Add to the stored values of a table of totals, whose other columns are all sums."""
         sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
-        both = union_all(self.read(), amounts.withColumn("_changed", F.lit(True)))
-        totals = both.groupBy(*self.keys).agg(*sums, F.bool_or("_changed").alias("_changed"))
-        return self.upsert(totals.where("_changed"), load)
+        stored = self.read(amounts.select(*self.keys).distinct())
+        return self.upsert(union_all(stored, amounts).groupBy(*self.keys).agg(*sums), load)
 
-    def replace(self, rows: DataFrame) -> None:
+    def changes(self, load: str) -> DataFrame:
+        """The rows that one load inserted or replaced."""
+        return self.versions.read_load(load).where(~F.col("_deleted")).select(*self.columns)
+
+    def replace(self, rows: DataFrame, expected_rows: int = 0) -> None:
         """Make the rows, one per key, the table's whole content."""
-        self.versions.replace(self._versioned(rows, None))
+        buckets = min(expected_rows // BUCKET_ROWS + 1, MAX_BUCKETS)
+        layout = {"buckets_": F.lit(buckets), "bucket_": self._bucket(buckets)}
+        self.versions.replace(self._versioned(rows, None), **(layout if buckets > 1 else {}))
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot."""
+        self.replace(self.read().hint("rebalance"), self.versions.read().count())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with ``matching`` in its key columns."""
+        """The current rows, or only those that agree with ``matching`` in its columns.
+
+        Those are some of the keys, with all of ``lookup`` among them.
+        """
         snapshot, later = self.versions.current()
 
-        def scan(folders: list[Folder]) -> DataFrame:
-            rows = self.versions.scan(folders)
+        def wanted(rows: DataFrame) -> DataFrame:
             if matching is None:
                 return rows
             return join_on_keys(rows, matching, matching.columns, "left_semi")
 
-        current = changes = scan(later)
+        current = changes = wanted(self.versions.scan(later))
         if len(later) > 1:
             current = latest_per_key(changes, self.keys, ["_version"])
         if snapshot:
-            untouched = join_on_keys(scan([snapshot]), changes, self.keys, "left_anti")
-            current = current.unionByName(untouched)
+            stored = self.versions.scan(self._buckets_of(snapshot, matching))
+            stored = wanted(stored.select(*self.versions.schema.names))
+            current = current.unionByName(join_on_keys(stored, changes, self.keys, "left_anti"))
         return current.where(~F.col("_deleted")).select(*self.columns)
 
+    def _bucket(self, buckets: int) -> Column:
+        types = self.versions.schema
+        typed = [F.col(name).cast(types[name].dataType) for name in self.lookup]
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets))
+
+    def _buckets_of(self, snapshot: Folder, matching: DataFrame | None) -> list[Folder]:
+        """The folders of a snapshot that can hold rows which agree with ``matching``."""
+        spark = self.versions.spark
+        layouts = [] if matching is None else files.list_names(spark, snapshot.path)
+        layout = next((name for name in layouts if name.startswith("buckets_=")), None)
+        if layout is None:
+            return [snapshot]
+        numbers = matching.select(self._bucket(int(layout.partition("=")[2]))).distinct().collect()
+        parent = f"{snapshot.path}/{layout}"
+        names = {f"bucket_={number}" for (number,) in numbers} & set(files.list_names(spark, parent))
+        return [Folder(snapshot.number, name, f"{parent}/{name}") for name in sorted(names)]
+
     def _versioned(self, rows: DataFrame, deleted: Column | None) -> DataFrame:
         return rows.withColumns(
             {
@@ -273,7 +367,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a ``KeyedTable``, a ``BatchTable`` or any other Parquet table."""
     if files.exists(spark, f"{path}/{_KEYS_FILE}"):
         declared = json.loads(files.read_text(spark, f"{path}/{_KEYS_FILE}"))
-        return KeyedTable(spark, path, declared["schema"], declared["keys"]).read()
+        return KeyedTable(spark, path, **declared).read()
     if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
         return BatchTable(spark, path).read()
     return spark.read.parquet(path)

@@ -1,9 +1,13 @@
 """Folder listings and small control files, on whichever file system Spark is set up for."""
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default a file stream ignores files a week older than its newest, such as restored ones.
+_ANY_AGE = "365000d"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
@@ -34,17 +38,46 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file, and its folder if need be, so that it appears whole or not at all."""
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Write a file, and its folder if need be, so that it appears whole or not at all."""
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
+    # A local checksum file cannot be replaced in one step with its file, so none is written.
+    if replace and file_system.getScheme() == "file":
+        file_system = file_system.getRawFileSystem()
     stream = file_system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    move_into_place(spark, draft, path)
+    if not replace:
+        move_into_place(spark, draft, path)
+    elif not file_system.rename(location, target := _locate(spark, path)[1]):
+        # Unlike a local disk, HDFS renames onto an existing file only when it is told to.
+        rename = _java(spark, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = _java(spark, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(file_system.getUri(), file_system.getConf()).rename(
+            location, target, options
+        )
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The path with the scheme that Spark gives it, so that other clients find the same place."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def stamp_in_order(spark: SparkSession, folder: str) -> None:
+    """Give a folder's data files rising times by name, the order in which streams take files."""
+    stamp = 0
+    names = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+    for name in sorted(names, key=lambda name: (name.index("-", len("part-")), name)):
+        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+        file_system, location = _locate(spark, f"{folder}/{name}")
+        file_system.setTimes(location, stamp, -1)
 
 
 def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
@@ -63,15 +96,25 @@ def remove_at_exit(spark: SparkSession, scratch: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application made."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """A stream of the files at or below ``path``. Files that vanish unread are passed over."""
+    """A stream of the files at or below ``path``, of any age. Vanished ones are passed over."""
     folder, _, name = path.rstrip("/").rpartition("/")
     file_system, location = _locate(spark, path)
     # A file stream takes a folder or a pattern, so a single file is given as a pattern.
     source = f"{folder or '.'}/{{{name}}}" if file_system.isFile(location) else path
-    settings = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true", **options}
+    lenient = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true", "maxFileAge": _ANY_AGE}
+    settings = {**lenient, **options}
+    # Spark takes only one kind of limit, and that in files is never a default here.
+    if "maxFilesPerTrigger" in settings:
+        settings.pop("maxBytesPerTrigger", None)
     return spark.readStream.format(file_format).schema(schema).options(**settings).load(source)
 
 
