@@ -7,7 +7,7 @@ import json
 from typing import Literal, Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonewatch import schemas
@@ -22,8 +22,15 @@ MAX_KAFKA_PARTITIONS = 1 << 16
 BATCH_BYTES_PER_CORE = 64 << 20
 BATCH_RECORDS_PER_CORE = 500_000
 
+# The Kafka header that names a message's publication, and for how long a stream remembers it.
+PUBLICATION_HEADER = "publication"
+RESEND_MEMORY = "1 day"
+
 
 class MessageLog(Protocol):
+    def turn(self) -> Column:
+        """A number that orders the log's records by arrival. ``seq`` breaks its ties."""
+
     def publish(self, records: DataFrame, load: str) -> int:
         """Append ``value`` of each record, without a key, and return how many were sent."""
 
@@ -50,6 +57,9 @@ class FolderLog:
         self.spark = spark
         self.path = path
 
+    def turn(self) -> Column:
+        return F.col("seq")
+
     def create(self) -> BatchTable:
         """The log's table, created if it is absent."""
         return BatchTable(self.spark, self.path, self.SCHEMA)
@@ -65,7 +75,7 @@ class FolderLog:
                 "arrived_at": F.current_timestamp(),
             }
         )
-        table.append(placed, load)
+        table.append(placed, load, in_order=True)
         return table.read_load(load).count()
 
     def read(self) -> DataFrame:
@@ -77,43 +87,39 @@ class FolderLog:
             self.create()
         records = files.stream_files(self.spark, self.path, schemas.LOG_RECORD, **options)
         backlog_end = self._backlog_end(checkpoint, start)
-        if backlog_end is None:
-            return records
-        written = F.col("_metadata.file_modification_time")
-        return records.where(written > F.timestamp_micros(F.lit(backlog_end)))
+        return records if backlog_end is None else records.where(F.col("seq") > backlog_end)
 
     def batch_limit(self) -> dict[str, str]:
-        """A limited batch may split one publication, so jobs that rely on log order go without."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return {"maxBytesPerTrigger": str(cores * BATCH_BYTES_PER_CORE)}
+        """A limit may split a publication, whose files then still come in log order."""
+        return limited_batches(self.spark)
 
     def _backlog_end(self, checkpoint: str, start: Start) -> int | None:
-        """When the last skipped file was written. Settled at the first start, then remembered."""
+        """The last ``seq`` that is skipped. Settled at the first start, then remembered."""
         if start not in ("earliest", "latest"):
             raise ValueError(f"start is 'earliest' or 'latest', not {start!r}")
         note = f"{checkpoint}/log_start.json"
         if files.exists(self.spark, note):
-            return json.loads(files.read_text(self.spark, note))["backlog_end"]
-        backlog_end = None
-        if start == "latest":
-            listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
-            backlog_end = listing.agg(F.max(F.unix_micros("modificationTime"))).first()[0]
-        files.write_text(self.spark, note, json.dumps({"backlog_end": backlog_end}))
+            return json.loads(files.read_text(self.spark, note))["last_skipped"]
+        backlog_end = self.read().agg(F.max("seq")).first()[0] if start == "latest" else None
+        files.write_text(self.spark, note, json.dumps({"last_skipped": backlog_end}))
         return backlog_end
 
     @staticmethod
     def _next_seq(table: BatchTable) -> int:
-        for batch in reversed(table.batches()):
-            last = table.scan([batch]).agg(F.max("seq")).first()[0]
-            if last is not None:
-                return last + 1
+        for listing in (table.newest, table.batches):
+            for batch in reversed(listing()):
+                last = table.scan([batch]).agg(F.max("seq")).first()[0]
+                if last is not None:
+                    return last + 1
         return 0
 
 
 class KafkaLog:
     """A Kafka topic; needs Spark's Kafka connector. The broker creates the topic on first use.
 
-    Kafka has no memory of loads, so delivery is at least once: a retried task sends again.
+    Kafka has no memory of loads, so a retried task or run sends its messages again. Each therefore
+    carries a header that is the same on every attempt, by which readers drop the repeats. A stream
+    remembers headers for ``RESEND_MEMORY`` of its own running time, so no record is ever too late.
     """
 
     def __init__(self, spark: SparkSession, servers: str, topic: str, connector: str = "kafka"):
@@ -122,19 +128,39 @@ class KafkaLog:
         self.connector = connector
         self.connection = {"kafka.bootstrap.servers": servers}
 
+    def turn(self) -> Column:
+        """Offsets say nothing across partitions, so the topic's time comes first."""
+        return F.unix_micros("arrived_at")
+
     def publish(self, records: DataFrame, load: str) -> int:
+        content = F.sha2(F.to_json(F.struct(*records.columns)), 256)
+        copy = F.row_number().over(Window.partitionBy("content").orderBy("content"))
+        publication = F.concat_ws("/", F.lit(load), "content", copy).cast("binary")
+        header = F.struct(F.lit(PUBLICATION_HEADER).alias("key"), publication.alias("value"))
         sent = Observation()
-        values = records.select("value").observe(sent, F.count("*").alias("messages"))
+        values = (
+            records.select("value", content.alias("content"))
+            .select("value", F.array(header).alias("headers"))
+            .observe(sent, F.count("*").alias("messages"))
+        )
         values.write.save(format=self.connector, mode="append", topic=self.topic, **self.connection)
         return sent.get["messages"]
 
     def read(self) -> DataFrame:
         reader = self.spark.read.format(self.connector).options(**self._subscription("earliest"))
-        return self._as_records(reader.load())
+        first = F.min(F.struct("arrived_at", "seq", "value")).alias("record")
+        records = self._as_records(reader.load()).groupBy("publication").agg(first)
+        return records.select("record.seq", "record.arrived_at", "record.value")
 
     def stream(self, checkpoint: str, start: Start = "latest", **options: str) -> DataFrame:
         settings = {**self._subscription(start), **options}
-        return self._as_records(self.spark.readStream.load(format=self.connector, **settings))
+        return (
+            self._as_records(self.spark.readStream.load(format=self.connector, **settings))
+            .withColumn("read_at", F.current_timestamp())
+            .withWatermark("read_at", RESEND_MEMORY)
+            .dropDuplicatesWithinWatermark(["publication"])
+            .drop("publication", "read_at")
+        )
 
     def batch_limit(self) -> dict[str, str]:
         """Also splits a topic with few partitions, so that every core has some of each batch."""
@@ -150,13 +176,26 @@ class KafkaLog:
             "subscribe": self.topic,
             "startingOffsets": start,
             "failOnDataLoss": "false",
+            "includeHeaders": "true",
         }
 
     @staticmethod
     def _as_records(entries: DataFrame) -> DataFrame:
         """Positions are unique in the topic, and in arrival order within each partition."""
         seq = F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")
-        return entries.select(seq.alias("seq"), F.col("timestamp").alias("arrived_at"), "value")
+        named = F.filter("headers", lambda header: header["key"] == PUBLICATION_HEADER)
+        publication = F.coalesce(F.get(named, 0)["value"], seq.cast("string").cast("binary"))
+        return entries.select(
+            seq.alias("seq"),
+            F.col("timestamp").alias("arrived_at"),
+            "value",
+            publication.alias("publication"),
+        )
+
+
+def limited_batches(spark: SparkSession) -> dict[str, str]:
+    """Options for a stream of files that keep each batch small enough for the cluster to cache."""
+    return {"maxBytesPerTrigger": str(spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)}
 
 
 def open_log(spark: SparkSession, location: str) -> MessageLog:

@@ -4,6 +4,7 @@ import logging
 import signal
 import threading
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +29,13 @@ def start_batches(
     checkpoint: str,
     available_now: bool,
     output_mode: str = "append",
+    interval: timedelta | None = None,
 ) -> StreamingQuery:
     """Call ``handle(batch, load)`` for each micro-batch, saving progress after each.
 
     ``load`` is the same when a batch is replayed after a crash, and differs for the batches of
-    another checkpoint. With ``available_now`` the query ends once it has caught up.
+    another checkpoint. With ``available_now`` the query ends once it has caught up. Otherwise
+    a batch starts every ``interval``, or as soon as there is something new.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -42,6 +45,8 @@ def start_batches(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
     return writer.start(checkpointLocation=checkpoint)
 
 
@@ -59,8 +64,13 @@ def upsert_into(
 
 
 def log_order_slices(records: DataFrame) -> Column:
-    """Slices of a batch by ``seq``, after one for the remembered rows that are not ``fresh``."""
-    return F.when(F.col("fresh"), even_slices(records, F.col("seq"))).otherwise(-1)
+    """Slices of a batch by ``turn``, after one for the remembered rows that are not ``fresh``."""
+    return F.when(F.col("fresh"), even_slices(records, F.col("turn"))).otherwise(-1)
+
+
+def with_turn(records: DataFrame) -> DataFrame:
+    """Records with the ``turn`` that their log orders them by; ``seq`` if they bring none."""
+    return records if "turn" in records.columns else records.withColumn("turn", F.col("seq"))
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
