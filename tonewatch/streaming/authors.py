@@ -14,7 +14,7 @@ from tonewatch.operators.results import accepted_messages
 from tonewatch.scoring.verdict import Scorer, score_sentiment
 from tonewatch.sources.batch_table import BatchTable, KeyedTable
 from tonewatch.sources.tables import spread
-from tonewatch.streaming.runtime import log_order_slices, start_batches
+from tonewatch.streaming.runtime import log_order_slices, start_batches, with_turn
 from tonewatch.workspace import cached
 
 SESSION = (
@@ -22,7 +22,9 @@ SESSION = (
     "docs bigint, positive bigint, negative bigint"
 )
 STREAK_ALERT = "alert_seq bigint, user_id string, first_seq bigint, alert_at timestamp"
-RECENT_MESSAGES = "user_id string, recent array<struct<seq: bigint, id: string, negative: boolean>>"
+RECENT_MESSAGES = (
+    "user_id string, recent array<struct<turn: bigint, seq: bigint, id: string, negative: boolean>>"
+)
 
 
 class AuthorSessions:
@@ -33,7 +35,7 @@ class AuthorSessions:
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
-        self.table = KeyedTable(spark, path, SESSION, ["user_id", "session_start"])
+        self.table = KeyedTable(spark, path, SESSION, ["user_id", "session_start"], lookup=["user_id"])
         self.gap = gap
 
     def start(
@@ -92,7 +94,7 @@ class NegativeStreaks:
     def start(
         self, records: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
-        return start_batches(records, self._add_batch, checkpoint, available_now)
+        return start_batches(with_turn(records), self._add_batch, checkpoint, available_now)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -105,9 +107,9 @@ class NegativeStreaks:
             F.isnotnull("id") & is_named_author(F.col("user_id"))
         )
         verdicts = score_sentiment(named, self.scorer).selectExpr(
-            "user_id", "seq", "arrived_at", "id", "sentiment = 'negative' AS negative"
+            "user_id", "turn", "seq", "arrived_at", "id", "sentiment = 'negative' AS negative"
         )
-        in_order = (["user_id"], ["fresh", "seq"], log_order_slices(records))
+        in_order = (["user_id"], ["fresh", "turn", "seq"], log_order_slices(records))
         with cached(verdicts):
             remembered = self.memory.read(verdicts.select("user_id").distinct())
             both = union_all(
@@ -131,7 +133,7 @@ class NegativeStreaks:
         )
 
     def _recent(self, messages: DataFrame) -> DataFrame:
-        newest_first = [F.desc("fresh"), F.desc("seq")]
+        newest_first = [F.desc("fresh"), F.desc("turn"), F.desc("seq")]
         last = top_per_group(messages, ["user_id"], newest_first, self.length)
-        recent = F.collect_list(F.struct("seq", "id", "negative"))
+        recent = F.collect_list(F.struct("turn", "seq", "id", "negative"))
         return last.groupBy("user_id").agg(recent.alias("recent"))

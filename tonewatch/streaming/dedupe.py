@@ -15,33 +15,31 @@ from tonewatch.operators.results import accepted_messages, score_messages
 from tonewatch.scoring.verdict import Scorer
 from tonewatch.sources.batch_table import BatchTable, KeyedTable
 from tonewatch.sources.tables import spread
-from tonewatch.streaming.runtime import log_order_slices, start_batches
+from tonewatch.streaming.runtime import log_order_slices, start_batches, with_turn
 from tonewatch.workspace import cached
 
 LAST_SIGHTING = "id string, seq bigint, arrived_at timestamp, digest binary"
 
-# Sightings are forgotten this long after they stop mattering, in case the log's clock steps back.
-CLOCK_SLACK = timedelta(days=7)
-
 
 class DedupedResults:
     """Results without the records that repeat their id's previous text within ``horizon``.
 
     The horizon runs on arrival time, so an old post that enters a listing is not lost. Copies
     are dropped before scoring, and only a SHA-256 digest of each text is shuffled and remembered.
-    Batches must come in log order.
+    No id is ever forgotten, whatever the log's clock does, and a batch reads only the buckets of
+    the memory that hold its own ids. Batches must come in log order.
     """
 
     def __init__(self, spark: SparkSession, path: str, scorer: Scorer, horizon: timedelta = DAY):
         self.results = BatchTable(spark, f"{path}/results", schemas.LOGGED_RESULT)
-        self.seen = KeyedTable(spark, f"{path}/seen", LAST_SIGHTING, ["id"], retain=self._recent)
+        self.seen = KeyedTable(spark, f"{path}/seen", LAST_SIGHTING, ["id"])
         self.scorer = scorer
         self.horizon = horizon
 
     def start(
         self, records: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
-        return start_batches(records, self._add_batch, checkpoint, available_now)
+        return start_batches(with_turn(records), self._add_batch, checkpoint, available_now)
 
     def read(self) -> DataFrame:
         return self.results.read()
@@ -52,25 +50,21 @@ class DedupedResults:
             return
         accepted = accepted_messages(spread(records)).drop("value")
         with cached(accepted.withColumn("digest", text_digest("text"))) as messages:
-            sightings = messages.where(F.isnotnull("id")).select(*self.seen.columns)
+            sightings = messages.where(F.isnotnull("id")).select(*self.seen.columns, "turn")
             repeats = self._repeats(sightings, log_order_slices(records))
             passing = messages.join(repeats, "seq", "left_anti")
             self.results.append(score_messages(passing, self.scorer), load)
-            self.seen.upsert(latest_per_key(sightings, ["id"], ["seq"]), load)
+            self.seen.upsert(latest_per_key(sightings, ["id"], ["turn", "seq"]), load)
 
     def _repeats(self, sightings: DataFrame, slices: Column) -> DataFrame:
         fresh = sightings.withColumn("fresh", F.lit(True))
         remembered = self.seen.read(sightings.select("id").distinct())
         compared = with_neighbours(
-            fresh.unionByName(remembered.withColumn("fresh", F.lit(False))),
+            fresh.unionByName(remembered.withColumns({"fresh": F.lit(False), "turn": F.col("seq")})),
             keys=["id"],
-            order=["fresh", "seq"],
+            order=["fresh", "turn", "seq"],
             slices=slices,
             neighbours={"last_digest": ("digest", -1), "last_at": ("arrived_at", -1)},
         )
         soon = micros_between("last_at", "arrived_at") <= micros(self.horizon)
         return compared.where(soon & F.col("digest").eqNullSafe(F.col("last_digest"))).select("seq")
-
-    def _recent(self, seen: DataFrame) -> DataFrame:
-        age = micros_between("arrived_at", seen.agg(F.max("arrived_at")).scalar())
-        return seen.where(age <= micros(self.horizon + CLOCK_SLACK))

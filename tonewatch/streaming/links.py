@@ -9,26 +9,37 @@ from pyspark.sql.streaming import StreamingQuery
 from tonewatch.functions.text import links
 from tonewatch.functions.times import DAY, from_epoch_seconds, micros, micros_between, period_number
 from tonewatch.operators.ingest import flatten_tweets
-from tonewatch.operators.relational import join_on_keys, union_all
+from tonewatch.operators.relational import join_on_keys, salted_join, union_all
 from tonewatch.scoring.verdict import Scorer, score_sentiment
-from tonewatch.sources.batch_table import BatchTable
+from tonewatch.sources.batch_table import KeyedTable
 from tonewatch.streaming.runtime import start_batches
 from tonewatch.workspace import cached
 
-SIGHTING = "url string, written_at timestamp, post_id string, tweet_id bigint, sentiment string"
+SIGHTING = (
+    "url string, period bigint, written_at timestamp, post_id string, tweet_id bigint, "
+    "sentiment string"
+)
 PAIR = "post_id string, tweet_id bigint, url string, delay_seconds bigint, tweet_sentiment string"
 
+# The most tweets of one link and period that are paired in one task.
+TWEETS_PER_TASK = 500
+
+_PAIRED = ["post_id", "tweet_id"]
+
 
 class SharedLinks:
     """Pairs of a post and a tweet that has its link and was written up to ``within`` after it.
 
     Either side may arrive first, however late, so every distinct sighting of a link is kept in a
-    table. A batch pairs only its new sightings, against those of the same links.
+    table. A batch pairs only its new sightings, and reads only those of the same links in the
+    same and the adjoining periods of ``within``.
     """
 
     def __init__(self, spark: SparkSession, path: str, scorer: Scorer, within: timedelta = DAY):
-        self.pairs = BatchTable(spark, f"{path}/pairs", PAIR)
-        self.sightings = BatchTable(spark, f"{path}/sightings", SIGHTING)
+        self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR, _names(PAIR), lookup=_PAIRED)
+        self.sightings = KeyedTable(
+            spark, f"{path}/sightings", SIGHTING, _names(SIGHTING), lookup=["url", "period"]
+        )
         self.scorer = scorer
         self.within = within
 
@@ -56,30 +67,29 @@ class SharedLinks:
         # Sightings are written last, so a batch that is redone finds the same ones to be new.
         if self.sightings.has_load(load):
             return
-        columns = self.sightings.schema.names
-        with cached(score_sentiment(batch, self.scorer).select(*columns).distinct()) as seen:
-            urls = seen.select("url").distinct()
-            known = self.sightings.read().join(urls, "url", "left_semi")
-            with cached(join_on_keys(seen, known, columns, "left_anti")) as new:
-                found = self._pair(new, known.unionByName(new)).union(self._pair(known, new))
-                paired = self.pairs.read().join(urls, "url", "left_semi")
-                self.pairs.append(found.distinct().join(paired, found.columns, "left_anti"), load)
-                self.sightings.append(new, load)
-
-    def _pair(self, post_side: DataFrame, tweet_side: DataFrame) -> DataFrame:
-        """Joined on the period as well as the link, so a popular link is split over time."""
-        period = period_number("written_at", self.within)
-        posts = post_side.where(F.isnotnull("post_id")).select(
-            "url",
-            F.explode(F.array(period, period + 1)).alias("period"),
-            "post_id",
-            F.col("written_at").alias("posted_at"),
-        )
-        tweets = tweet_side.where(F.isnotnull("tweet_id")).select(
-            "url", period.alias("period"), "tweet_id", "written_at", "sentiment"
+        columns = self.sightings.columns
+        dated = batch.withColumn("period", period_number("written_at", self.within))
+        with cached(score_sentiment(dated, self.scorer).select(*columns).distinct()) as seen:
+            around = F.expr("explode(sequence(period - 1, period + 1))").alias("period")
+            known = self.sightings.read(seen.select("url", around).distinct())
+            new = join_on_keys(seen, known, columns, "left_anti").withColumn("new", F.lit(True))
+            with cached(union_all(new, known.withColumn("new", F.lit(False)))) as sightings:
+                with cached(self._pair(sightings).distinct()) as found:
+                    paired = self.pairs.read(found.select(*_PAIRED).distinct())
+                    self.pairs.upsert(found.join(paired, found.columns, "left_anti"), load)
+                self.sightings.upsert(sightings.where("new"), load)
+
+    def _pair(self, sightings: DataFrame) -> DataFrame:
+        """The pairs with a ``new`` side. A link is split by period, and a viral one further."""
+        posts = (
+            sightings.where(F.isnotnull("post_id"))
+            .withColumn("period", F.expr("explode(array(period, period + 1))"))
+            .withColumn("new", F.expr("explode(if(new, array(true, false), array(true)))"))
+            .select("url", "period", "new", "post_id", F.col("written_at").alias("posted_at"))
         )
+        tweets = sightings.where(F.isnotnull("tweet_id")).drop("post_id")
         return (
-            posts.join(tweets, ["url", "period"])
+            salted_join(posts, tweets, ["url", "period", "new"], TWEETS_PER_TASK)
             .withColumn("delay", micros_between("posted_at", "written_at"))
             .where(F.col("delay").between(0, micros(self.within)))
             .selectExpr(
@@ -90,3 +100,7 @@ class SharedLinks:
                 "sentiment AS tweet_sentiment",
             )
         )
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(",")]

@@ -27,6 +27,9 @@ from tonewatch.workspace import cached
 
 _SCORED_FIELDS = ("text", "source", "timestamp")
 
+# Older states of the dashboard stay this many batches, for readers that are still on them.
+_DASHBOARD_STATES = 16
+
 
 class LiveDashboard:
     """Documents, mean confidence and latest time per platform and label, as results arrive."""
@@ -45,9 +48,11 @@ class LiveDashboard:
             F.avg("confidence").alias("mean_confidence"),
             F.max("timestamp").alias("latest"),
         )
-        return start_batches(
-            totals, lambda rows, _: self.table.replace(rows), checkpoint, available_now, "complete"
-        )
+
+        def store(rows: DataFrame, load: str) -> None:
+            self.table.replace(rows, keep=_DASHBOARD_STATES)
+
+        return start_batches(totals, store, checkpoint, available_now, "complete")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -86,47 +91,42 @@ class HourlySentiment:
 class DailyWordCloud:
     """The commonest keywords of each arrival day.
 
-    Counts only ever rise, so a day's new cloud lies within its old cloud and the words that the
-    batch changed. A day's counts leave the state once the log's clock is ``keep_open`` past it.
+    Every word's count is kept in a table that is partitioned by day, so a record counts however
+    late it comes, and a batch reads only its own days. Counts only ever rise, so a day's new cloud
+    lies within its old cloud and the words that the batch changed.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        stop_words: DataFrame,
-        size: int = CLOUD_SIZE,
-        keep_open: str = "2 days",
+        self, spark: SparkSession, path: str, stop_words: DataFrame, size: int = CLOUD_SIZE
     ):
-        schema = "arrival_day date, keyword string, docs bigint, rank int"
-        self.table = KeyedTable(spark, path, schema, ["arrival_day", "rank"])
+        counts, day = "arrival_day date, keyword string, docs bigint", ["arrival_day"]
+        self.table = KeyedTable(spark, path, f"{counts}, rank int", [*day, "rank"], lookup=day)
+        self.counts = KeyedTable(spark, f"{path}/_counts", counts, [*day, "keyword"], lookup=day)
         self.stop_words = stop_words
         self.size = size
-        self.keep_open = keep_open
 
     def start(
         self, records: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
-        clocked = records.withWatermark("arrived_at", self.keep_open)
-        stored = project_results(accepted_messages(clocked, ("text", "timestamp")))
-        dated = stored.select(F.window("arrived_at", "1 day").alias("day"), "text")
-        counts = (
-            document_keywords(dated, self.stop_words, ["day"])
-            .groupBy("day", "keyword")
-            .agg(F.count("*").alias("docs"))
-            .select(utc_day("day.start").alias("arrival_day"), "keyword", "docs")
-        )
-        handle = upsert_into(self.table, self._changed_places)
-        return start_batches(counts, handle, checkpoint, available_now, "update")
+        return start_batches(records, self._add_batch, checkpoint, available_now)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _add_batch(self, records: DataFrame, load: str) -> None:
+        stored = project_results(accepted_messages(spread(records), ("text", "timestamp")))
+        dated = stored.select(utc_day("arrived_at").alias("arrival_day"), "text")
+        words = document_keywords(dated, self.stop_words, ["arrival_day"])
+        with cached(words.groupBy("arrival_day", "keyword").agg(F.count("*").alias("docs"))) as new:
+            self.counts.add(new, load)
+        self.table.upsert(self._changed_places(self.counts.changes(load)), load)
+
     def _changed_places(self, changed: DataFrame) -> DataFrame:
         order = [F.desc("docs"), "keyword"]
         contenders = top_per_group(changed, ["arrival_day"], order, self.size).drop("rank")
+        before = self.table.read(changed.select("arrival_day").distinct())
         merged = (
-            contenders.unionByName(self.table.read(), allowMissingColumns=True)
+            contenders.unionByName(before, allowMissingColumns=True)
             .groupBy("arrival_day", "keyword")
             .agg(F.max("docs").alias("docs"), F.max(F.struct("rank", "docs")).alias("before"))
         )
@@ -186,4 +186,5 @@ class NegativeShareAlerts:
                 .agg(F.count("*").alias("docs"), *label_counts("negative"))
             )
             window_start = F.window("quarter", "1 hour", "15 minutes")["start"]
-            self.windows.add(quarters.withColumn("window_start", window_start), load)
+            with cached(quarters.withColumn("window_start", window_start)) as windows:
+                self.windows.add(windows, load)
