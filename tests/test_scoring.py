@@ -49,9 +49,10 @@ def echo_scorer():
     return ModelScorer(lambda: model)
 
 
-@pytest.mark.parametrize("max_inline_terms", [1000, 1], ids=["inline", "joined"])
-def test_lexicon_verdicts(spark, lexicon_table, max_inline_terms):
-    scorer = LexiconScorer(lexicon_table, max_inline_terms)
+@pytest.mark.parametrize("more_terms", [0, 50_000])
+def test_lexicon_verdicts(spark, lexicon_table, more_terms):
+    unused = spark.range(more_terms).selectExpr("concat('term', id)", "1")
+    scorer = LexiconScorer(lexicon_table.union(unused))
     df = texts(spark, *[text for text, *_ in LEXICON_VERDICTS])
     assert verdicts(df, scorer) == [verdict[1:] for verdict in LEXICON_VERDICTS]
 

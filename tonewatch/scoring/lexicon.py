@@ -1,16 +1,18 @@
 """The built-in scorer: a word list with weights, evaluated entirely in the JVM."""
 
-from collections import defaultdict
+import json
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions.text import text_digest, tokenize
-from tonewatch.operators.relational import collect_if_small, sql_strings, with_computed
+from tonewatch.functions.text import tokenize
+from tonewatch.operators.relational import collect_if_small, with_computed
 
 NEGATORS = ("not", "never")
 
-MAX_INLINE_TERMS = 20_000
+# A lexicon is a model that every task holds. This is more than the words of any language.
+MAX_TERMS = 1_000_000
 
 
 class LexiconScorer:
@@ -19,21 +21,20 @@ class LexiconScorer:
     For the sum s, the label is its sign and the score is (|s| + 2) / (|s| + 4). So no evidence
     gives 0.5, and one weak word gives 0.6, which is not yet believed.
 
-    A lexicon of up to ``max_inline_terms`` becomes hash sets inside the expression, and scoring
-    needs no shuffle. A larger one is joined instead, which works on tables and on micro-batches.
+    The lexicon becomes one constant of the expression, so at any size scoring is a projection
+    that needs no shuffle and works alike on tables and streams.
     """
 
-    def __init__(self, lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
-        self.lexicon = lexicon.select("term", "weight")
-        entries = collect_if_small(self.lexicon, max_inline_terms)
-        self._inline_sum = None if entries is None else _sum_expression(entries)
+    def __init__(self, lexicon: DataFrame):
+        listed = lexicon.select("term", "weight").dropna().withColumn("hash", F.hash("term"))
+        entries = collect_if_small(listed, MAX_TERMS)
+        if entries is None:
+            raise ValueError(f"A lexicon may have at most {MAX_TERMS} terms")
+        self._sum = _sum_expression(entries)
 
     def predict(self, df: DataFrame, text: str) -> DataFrame:
-        if self._inline_sum is None:
-            summed = self._join_sums(df, text)
-        else:
-            tokens = df.withColumn("_tokens", tokenize(text))
-            summed = with_computed(tokens, _tone=self._inline_sum).drop("_tokens")
+        tokens = df.withColumn("_tokens", tokenize(text))
+        summed = with_computed(tokens, _tone=self._sum).drop("_tokens")
         strength = F.abs("_tone")
         prediction = F.struct(
             F.when(F.col("_tone") >= 0, "POSITIVE").otherwise("NEGATIVE").alias("label"),
@@ -42,34 +43,21 @@ class LexiconScorer:
         )
         return summed.withColumn("prediction", prediction).drop("_tone")
 
-    def _join_sums(self, df: DataFrame, text: str) -> DataFrame:
-        texts = df.select(text).distinct().select(text_digest(text).alias("_digest"), text)
-        words = with_computed(texts, tokens=tokenize(text)).select(
-            "_digest", "tokens", F.posexplode("tokens").alias("at", "term")
-        )
-        sign = F.when(F.get("tokens", F.col("at") - 1).isin(*NEGATORS), -1).otherwise(1)
-        sums = (
-            words.select("_digest", "term", sign.alias("sign"))
-            .join(self.lexicon, "term")
-            .groupBy("_digest")
-            .agg(F.sum(F.col("sign") * F.col("weight")).alias("_tone"))
-        )
-        keyed = df.withColumn("_digest", text_digest(text))
-        return keyed.join(sums, "_digest", "left").fillna({"_tone": 0}).drop("_digest")
-
 
 def _sum_expression(entries) -> Column:
-    """The signed weights of ``_tokens``, summed. An unlisted token costs a single set lookup."""
-    terms_by_weight = defaultdict(list)
-    for term, weight in entries:
-        terms_by_weight[int(weight)].append(term)
-    if not terms_by_weight:
-        return F.lit(0)
-    listed = f"_word IN ({sql_strings([term for term, _ in entries])})"
-    cases = " ".join(
-        f"WHEN _word IN ({sql_strings(terms)}) THEN {weight}L"
-        for weight, terms in sorted(terms_by_weight.items())
-    )
-    sign = f"IF(get(_tokens, _at - 1) IN ({sql_strings(NEGATORS)}), -1, 1)"
-    weights = f"transform(_tokens, (_word, _at) -> IF({listed}, {sign} * CASE {cases} END, 0L))"
-    return F.expr(f"aggregate({weights}, 0L, (_sum, _weight) -> _sum + _weight)")
+    """The signed weights of ``_tokens``, summed.
+
+    Spark searches a map entry by entry, so the terms are dealt by their hash into as many small
+    maps as there are terms. The optimizer folds the parsing of that table into a constant.
+    """
+    buckets = [Counter() for _ in range(len(entries) or 1)]
+    for term, weight, hashed in entries:
+        buckets[hashed % len(buckets)][term] += weight
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, bigint>>")
+
+    def signed_weight(word: Column, at: Column) -> Column:
+        weight = F.try_element_at(F.get(table, F.pmod(F.hash(word), F.lit(len(buckets)))), word)
+        return weight * F.when(F.get("_tokens", at - 1).isin(*NEGATORS), -1).otherwise(1)
+
+    weights = F.transform("_tokens", signed_weight)
+    return F.aggregate(weights, F.lit(0).cast("bigint"), lambda sum_, w: F.coalesce(sum_ + w, sum_))
