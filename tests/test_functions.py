@@ -157,6 +157,9 @@ def test_only_one_complete_object_is_well_formed(spark):
         '{"id": "a"} trailing',
         '{"id": "a"}{"id": "b"}',
         '{"id": "a"},{"id": "b"}]',
+        '{"id": "a"},null]} junk',
+        '{"id": "a"}],"items":[{"id": "b"}',
+        '{"id": "a"},{}],"more":[1',
         '{"id": "a",}',
         "{'id': 'a'}",
         '{"id": NaN}',

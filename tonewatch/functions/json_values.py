@@ -10,20 +10,35 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
 }
 
+_SEAL = "_seal"
+
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def parse_object(text: Column, schema: str) -> Column:
-    """The text parsed as ``schema``, or null unless it is exactly one complete JSON object.
+    """The text parsed as the struct ``schema``, or null unless it is one complete JSON object.
 
     ``from_json`` alone stops after the first value and keeps the readable part of a broken
-    one. Parsing the text as the first of two array elements makes anything after the object a
-    syntax error. A value of the wrong type also counts as an error, so declare fields of
-    uncertain type as ``string`` or ``variant``, which take any JSON value.
+    one. So the text is parsed as the middle of three array elements. The outer two hold its own
+    hash, which a text cannot contain, so one that closes or reopens the array itself loses one of
+    them. A value of the wrong type also counts as an error, so declare fields of uncertain type
+    as ``string`` or ``variant``, which take any JSON value.
     """
-    framed = F.concat(F.lit('{"items":['), F.try_validate_utf8(text), F.lit(",null]}"))
-    parsed = F.from_json(framed, f"items array<{schema}>, unreadable string", _STRICT)
-    return F.transform(F.array(parsed), _sole_item)[0]
+    seal = F.xxhash64(text).cast("string")
+    mark = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+    parts = F.lit('{"items":['), mark, F.lit(","), F.try_validate_utf8(text), F.lit(","), mark
+    item = f"{schema.removesuffix('>')}, {_SEAL} string>"
+    parsed = F.from_json(
+        F.concat(*parts, F.lit("]}")), f"items array<{item}>, unreadable string", _STRICT
+    )
+
+    def sole_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        sealed = (F.get(items, 0)[_SEAL] == seal) & (F.get(items, 2)[_SEAL] == seal)
+        whole = parsed["unreadable"].isNull() & (F.size(items) == 3) & sealed
+        return F.when(whole, F.get(items, 1).dropFields(_SEAL))
+
+    return F.transform(F.array(parsed), sole_item)[0]
 
 
 def tagged_entries(text: Column) -> Column:
@@ -81,9 +96,3 @@ def as_counters(value: Column) -> Column:
     """A variant's entries if it is a JSON object, else null. Non-integer values become null."""
     entries = F.try_variant_get(value, "$", "map<string,variant>")
     return F.transform_values(entries, lambda _, entry: as_integer(entry))
-
-
-def _sole_item(parsed: Column) -> Column:
-    items = parsed["items"]
-    whole = parsed["unreadable"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-    return F.when(whole, F.get(items, 0))

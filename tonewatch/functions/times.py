@@ -13,9 +13,10 @@ DAY = timedelta(days=1)
 MICROS_PER_SECOND = 1_000_000
 
 # The ISO 8601 forms that producers send: whole seconds, then an optional fraction and offset.
+# Years start at 1, and offsets reach 18 hours.
 TIME_STRING_PATTERN = (
-    r"\A\d{4}-\d{2}-\d{2}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    r"(?:\.\d{1,6})?(?:Z|[+-]\d{2}:[0-5]\d)?\z"
+    r"\A(?!0000)\d{4}-\d{2}-\d{2}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+    r"(?:\.\d{1,6})?(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
 )
 
 # The first and last second of the years 1 to 9999.
