@@ -3,7 +3,7 @@
 import json
 
 from tests.support import START, at, pages, posts, rows
-from tonewatch.jobs.ingest import forum_feed, run_ingest, tweet_feed
+from tonewatch.jobs.ingest import forum_feed, ingest_files, published_messages, run_ingest, tweet_feed
 from tonewatch.jobs.landing import load_posts, load_tweets
 from tonewatch.operators.ingest import forum_messages, topic_table, tweet_messages
 from tonewatch.sources.landed import read_lines
@@ -65,8 +65,11 @@ def test_one_impossible_post_stops_no_other(spark):
 def test_one_damaged_listing_file_stops_no_other(spark, tmp_path):
     posts(spark, {"id": "a"}).write.parquet(str(tmp_path / "movies"))
     land(tmp_path / "gaming", "poll.parquet", "deliberately not Parquet, made up for the test")
-    polled = forum_feed().read(spark, str(tmp_path), skip_damaged=True)
-    assert rows(forum_messages(polled), "id") == [("reddit_a",)]
+    spark.sql("SELECT 'many' AS score").write.parquet(str(tmp_path / "wrong [types]"))
+    log = FolderLog(spark, str(tmp_path / "_log"))
+    report = ingest_files(spark, forum_feed(), str(tmp_path), log, "run")
+    assert rows(published_messages(forum_feed(), log), "id") == [("reddit_a",)]
+    assert sorted(path.split("/")[-2] for path in report.damaged) == ["gaming", "wrong [types]"]
 
 
 def test_tweets_are_deduplicated_filtered_and_sent_once_per_topic(spark):
@@ -167,7 +170,7 @@ def test_scheduled_runs_publish_each_poll_once(spark, tmp_path):
 
     def run(name: str) -> int:
         ingest = ScheduledIngest(spark, log, str(tmp_path / "state"))
-        return ingest.run(forum_feed(), str(tmp_path / "in"), name, "json")
+        return ingest.run(forum_feed(), str(tmp_path / "in"), name, "json").sent
 
     assert run("before anything has landed") == 0
     land(tmp_path / "in", "1.jsonl", GOOD_POST, "cut")

@@ -3,11 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tonewatch.jobs.ingest import forum_feed, run_ingest, tweet_feed
+from tonewatch.jobs.ingest import forum_feed, tweet_feed
 from tonewatch.scoring.verdict import Scorer
 from tonewatch.sources.message_log import FolderLog
+from tonewatch.streaming.ingest import ScheduledIngest
 from tonewatch.streaming.scoring import ResultStore, start_scoring
 
 logger = logging.getLogger(__name__)
@@ -16,27 +17,41 @@ logger = logging.getLogger(__name__)
 @dataclass(frozen=True)
 class RunReport:
     messages_sent: int
+    damaged_files: dict[str, str]
     documents_stored: int
     store: ResultStore
 
 
 def run_end_to_end(
-    posts: DataFrame, pages: DataFrame, topics: DataFrame, scorer: Scorer, path: str, load: str
+    spark: SparkSession,
+    posts: str,
+    pages: str,
+    topics: DataFrame,
+    scorer: Scorer,
+    path: str,
+    run: str,
+    file_format: str = "parquet",
 ) -> RunReport:
-    """Publish both feeds to ``<path>/log``, then score what that log holds into ``<path>/store``.
+    """Publish the landed polls to ``<path>/log``, then score that log into ``<path>/store``.
 
-    Running the same ``load`` again finishes whatever was left undone and repeats nothing.
+    Running again finishes whatever was left undone, such as the files that were damaged the last
+    time, and repeats nothing.
     """
-    spark = posts.sparkSession
     log = FolderLog(spark, f"{path}/log")
-    sent = run_ingest(forum_feed(), posts, log, f"{load}-posts")
-    sent += run_ingest(tweet_feed(topics), pages, log, f"{load}-tweets")
+    ingest = ScheduledIngest(spark, log, f"{path}/ingest")
+    forum = ingest.run(forum_feed(), posts, run, file_format)
+    tweets = ingest.run(tweet_feed(topics), pages, run, file_format)
+    store = score_log(spark, log, scorer, path)
 
+    sent, stored = forum.sent + tweets.sent, store.results.read().count()
+    logger.info("Sent %d messages; the store has %d documents", sent, stored)
+    return RunReport(sent, forum.damaged | tweets.damaged, stored, store)
+
+
+def score_log(spark: SparkSession, log: FolderLog, scorer: Scorer, path: str) -> ResultStore:
+    """Score all that the log holds and ``<path>/store`` still lacks."""
     store = ResultStore(spark, f"{path}/store")
     checkpoint = f"{path}/checkpoint"
     records = log.stream(checkpoint, start="earliest", **log.batch_limit())
     start_scoring(records, scorer, store, checkpoint, available_now=True).awaitTermination()
-
-    report = RunReport(sent, store.results.read().count(), store)
-    logger.info("Sent %d messages; the store has %d documents", sent, report.documents_stored)
-    return report
+    return store

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tonewatch import schemas
 from tonewatch.operators import ingest
 from tonewatch.operators.messages import encode_messages
-from tonewatch.sources import landed
+from tonewatch.sources import damage, landed
 from tonewatch.sources.message_log import FolderLog, MessageLog
 
 logger = logging.getLogger(__name__)
@@ -19,9 +19,15 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Feed:
-    """One platform's polls: how they are typed and parsed, and how they become messages."""
+    """One platform's polls: how they are typed and parsed, and how they become messages.
+
+    ``channel`` is the message field that names its community or topic. ``listing`` is the column,
+    if any, by which a poll falls into parts that are ranked apart and may land apart.
+    """
 
     source: str
+    channel: str
+    listing: str | None
     poll_schema: str
     message_schema: str
     parse_lines: Callable[[DataFrame], DataFrame]
@@ -32,22 +38,19 @@ class Feed:
         good, _ = landed.quarantine_bad_input(parsed_lines)
         return good.withColumnRenamed("line_no", "page_no")
 
-    def read(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        skip_damaged: bool = False,
-    ) -> DataFrame:
-        """The polls in a Parquet table, or in a folder of JSON lines less its bad lines.
-
-        With ``skip_damaged``, a Parquet file that one community's or topic's poller left broken
-        is logged and passed over instead of failing the run for all of them.
-        """
+    def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+        """The polls in a Parquet table, or in a folder of JSON lines less its bad lines."""
         if file_format == "json":
             return self.polls_from_lines(self.parse_lines(landed.read_lines(spark, path)))
-        options = {"recursiveFileLookup": True, "ignoreCorruptFiles": skip_damaged}
-        return spark.read.load(path, file_format, self.poll_schema, **options)
+        return spark.read.load(path, file_format, self.poll_schema, recursiveFileLookup=True)
+
+
+@dataclass(frozen=True)
+class IngestReport:
+    """The messages that a run sent, and why it could not read each file that it left out."""
+
+    sent: int
+    damaged: dict[str, str]
 
 
 def forum_feed(
@@ -57,6 +60,8 @@ def forum_feed(
     to_messages = partial(ingest.forum_messages, communities=communities, limit=limit)
     return Feed(
         ingest.FORUM_SOURCE,
+        "subreddit",
+        "subreddit",
         schemas.POST,
         schemas.FORUM_MESSAGE,
         landed.parse_post_lines,
@@ -69,6 +74,8 @@ def tweet_feed(topics: DataFrame, limit: int = ingest.PER_POLL_LIMIT) -> Feed:
     to_messages = partial(ingest.tweet_messages, topics=topics, limit=limit)
     return Feed(
         ingest.TWEET_SOURCE,
+        "query",
+        None,
         schemas.TWEET_PAGE,
         schemas.TWEET_MESSAGE,
         landed.parse_tweet_lines,
@@ -88,6 +95,21 @@ def run_ingest(feed: Feed, polls: DataFrame, log: MessageLog, load: str) -> int:
     return sent
 
 
+def ingest_files(
+    spark: SparkSession, feed: Feed, path: str, log: MessageLog, load: str
+) -> IngestReport:
+    """Publish the polls in the Parquet files at or below ``path``. A damaged file stops no other.
+
+    This keeps no memory. ``streaming.ingest.ScheduledIngest`` also makes up for repaired files.
+    """
+    paths = [row.path for row in damage.landed_files(spark, path).collect()]
+    publish = partial(run_ingest, feed, log=log, load=load)
+    report = IngestReport(*damage.without_damaged(spark, paths, feed.poll_schema, publish))
+    for damaged, reason in report.damaged.items():
+        logger.warning("Left out %s: %s", damaged, reason)
+    return report
+
+
 def published_messages(feed: Feed, log: FolderLog) -> DataFrame:
     """The feed's messages as a consumer finds them in the log, with the time of their poll."""
     message = F.from_json(F.col("value").cast("string"), feed.message_schema)

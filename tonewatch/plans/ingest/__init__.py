@@ -5,41 +5,39 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.fields import like_count
 from tonewatch.jobs import landing
-from tonewatch.jobs.end_to_end import run_end_to_end
-from tonewatch.jobs.ingest import Feed, forum_feed, published_messages, run_ingest, tweet_feed
+from tonewatch.jobs.end_to_end import score_log
+from tonewatch.jobs.ingest import Feed, forum_feed, ingest_files, published_messages, tweet_feed
 from tonewatch.operators import forum, ingest
 from tonewatch.operators.dashboard import sentiment_by_source
 from tonewatch.operators.relational import union_all
 from tonewatch.plans import inputs
 from tonewatch.sources import landed
 from tonewatch.sources.message_log import FolderLog
-from tonewatch.sources.tables import read_spread, read_table
+from tonewatch.sources.tables import read_spread, read_table, table_path
 from tonewatch.workspace import new_folder
 
 
 def forum_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the top posts of the monitored communities, and return them as the log has them."""
-    return _publish(forum_feed(), read_table(spark, data_dir, "forum_posts"))
+    return _publish(spark, forum_feed(), table_path(data_dir, "forum_posts"))
 
 
 def tweet_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest tweets on the default topics, and return them as the log has them."""
     feed = tweet_feed(inputs.default_topics(spark, data_dir))
-    messages = _publish(feed, read_table(spark, data_dir, "tweet_pages"))
+    messages = _publish(spark, feed, table_path(data_dir, "tweet_pages"))
     counters = F.expr("transform(sort_array(map_entries(metrics)), e -> e.key || '=' || e.value)")
     return messages.withColumn("metrics", counters)
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both feeds, score the log as a stream, and split the results by platform and tone."""
-    report = run_end_to_end(
-        *_polls(spark, data_dir),
-        inputs.default_topics(spark, data_dir),
-        inputs.lexicon(spark, data_dir),
-        new_folder(spark, "service"),
-        load="history",
-    )
-    return sentiment_by_source(report.store.documents())
+    folder, topics = new_folder(spark, "service"), inputs.default_topics(spark, data_dir)
+    log = FolderLog(spark, f"{folder}/log")
+    for feed, table in ((forum_feed(), "forum_posts"), (tweet_feed(topics), "tweet_pages")):
+        ingest_files(spark, feed, table_path(data_dir, table), log, load=table)
+    store = score_log(spark, log, inputs.lexicon(spark, data_dir), folder)
+    return sentiment_by_source(store.documents())
 
 
 def landed_posts_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +102,9 @@ def _polls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "forum_posts"), read_table(spark, data_dir, "tweet_pages")
 
 
-def _publish(feed: Feed, polls: DataFrame) -> DataFrame:
-    log = FolderLog(polls.sparkSession, new_folder(polls.sparkSession, "log"))
-    run_ingest(feed, polls, log, load="history")
+def _publish(spark: SparkSession, feed: Feed, polls: str) -> DataFrame:
+    log = FolderLog(spark, new_folder(spark, "log"))
+    ingest_files(spark, feed, polls, log, load="history")
     return published_messages(feed, log)
 
 

@@ -1,13 +1,15 @@
 """Scheduled ingest: each run publishes the polls that landed since the last one, then ends."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.jobs.ingest import Feed, publish_messages
+from tonewatch.jobs.ingest import Feed, IngestReport, publish_messages
 from tonewatch.jobs.landing import QUARANTINED_LINE
-from tonewatch.sources import files, landed
+from tonewatch.operators.relational import join_on_keys, latest_per_key, union_all
+from tonewatch.sources import damage, files, landed
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.message_log import MessageLog
 from tonewatch.streaming.runtime import start_batches
@@ -15,83 +17,139 @@ from tonewatch.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-DONE_POLL = "run string, source string, fetched_at timestamp, messages bigint, distinct_ids bigint"
+# The ids that were sent for one channel of a poll. A listing that gave none has a row too.
+SENT = (
+    "run string, source string, fetched_at timestamp, listing string, channel string, "
+    "ids array<string>"
+)
+
+# What a run made of a file: the load that publishes it, or the reason why it is unreadable.
+FILE_STATE = "entry bigint, run string, source string, path string, load string, reason string"
 
 
 class ScheduledIngest:
     """The ingest's memory, kept under ``path``, and the runs that add to it.
 
-    A checkpoint per feed remembers the files that were read. A ledger remembers the polls that
-    were published, so one that lands again in a new file is not sent twice. A poll must land
-    whole: its limit is applied to the rows that one run finds.
+    It remembers the files that were read, and the listings of each poll that were published, so
+    one that lands again in a new file is not sent twice. A listing must land whole: its limit is
+    applied to the rows that one run finds. An unreadable file stops no other. It stays owed, and
+    each run tries it again, so what it held is published once after it has been repaired.
     """
 
     def __init__(self, spark: SparkSession, log: MessageLog, path: str):
         self.spark = spark
         self.log = log
         self.path = path
-        self.ledger = BatchTable(spark, f"{path}/ledger", DONE_POLL)
-
-    def run(
-        self,
-        feed: Feed,
-        landing: str,
-        run: str,
-        file_format: str = "parquet",
-        skip_damaged: bool = False,
-    ) -> int:
-        """Publish the new polls in the folder ``landing``, and return the messages sent.
+        self.ledger = BatchTable(spark, f"{path}/ledger", SENT)
+        self.file_states = BatchTable(spark, f"{path}/files", FILE_STATE)
 
-        The formats and ``skip_damaged`` are those of ``Feed.read``, but bad lines are quarantined.
-        """
+    def run(self, feed: Feed, landing: str, run: str, file_format: str = "parquet") -> IngestReport:
+        """Publish the new polls in ``landing``, a folder of Parquet files or of JSON lines."""
         if not files.exists(self.spark, landing):
             logger.warning("Run %s found no folder %s", run, landing)
-            return 0
-        sent = []
-
-        def from_polls(polls: DataFrame, load: str) -> None:
-            sent.append(self._publish_new(feed, polls, run, load))
-
-        def from_lines(lines: DataFrame, load: str) -> None:
-            with cached(feed.parse_lines(landed.number_lines(lines))) as parsed:
-                self.quarantine().append(landed.quarantine_bad_input(parsed)[1], load)
-                from_polls(feed.polls_from_lines(parsed), load)
-
-        if file_format == "json":
-            stream, handle = landed.stream_lines(self.spark, landing), from_lines
-        else:
-            lenient = {"ignoreCorruptFiles": str(skip_damaged)}
-            stream = files.stream_files(self.spark, landing, feed.poll_schema, **lenient)
-            handle = from_polls
-        checkpoint = f"{self.path}/checkpoint-{feed.source}"
-        start_batches(stream, handle, checkpoint, available_now=True).awaitTermination()
-        logger.info("Run %s sent %d %s messages", run, sum(sent), feed.source)
-        return sum(sent)
+            return IngestReport(0, {})
+        ingest = self._ingest_lines if file_format == "json" else self._ingest_files
+        report = ingest(feed, landing, run)
+        failed = len(report.damaged)
+        logger.info("Run %s sent %d %s messages; %d files failed", run, report.sent, feed.source, failed)
+        return report
 
     def quarantine(self) -> BatchTable:
         """The landed JSON lines that could not be read."""
         return BatchTable(self.spark, f"{self.path}/quarantine", QUARANTINED_LINE)
 
+    def damaged_files(self) -> DataFrame:
+        """The files that are still owed, with the last run that tried each and its ``reason``."""
+        latest = latest_per_key(self.file_states.read(), ["source", "path"], ["entry"])
+        return latest.where(F.isnotnull("reason")).select("run", "source", "path", "reason")
+
     def sent_per_poll(self) -> DataFrame:
-        return self.ledger.read().drop("run")
+        ids = F.flatten(F.collect_list("ids"))
+        return self.ledger.read().groupBy("source", "fetched_at").agg(
+            F.size(ids).cast("bigint").alias("messages"),
+            F.size(F.array_distinct(ids)).cast("bigint").alias("distinct_ids"),
+        )
 
     def sent_per_run(self) -> DataFrame:
-        return self.ledger.read().groupBy("run", "source").agg(F.sum("messages").alias("messages"))
+        return self.ledger.read().groupBy("run", "source").agg(F.sum(F.size("ids")).alias("messages"))
+
+    def _ingest_lines(self, feed: Feed, landing: str, run: str) -> IngestReport:
+        sent = []
+
+        def handle(lines: DataFrame, load: str) -> None:
+            with cached(feed.parse_lines(landed.number_lines(lines))) as parsed:
+                self.quarantine().append(landed.quarantine_bad_input(parsed)[1], load)
+                sent.append(self._publish(feed, feed.polls_from_lines(parsed), run, load))
 
-    def _publish_new(self, feed: Feed, landed_polls: DataFrame, run: str, load: str) -> int:
+        stream = landed.stream_lines(self.spark, landing)
+        checkpoint = f"{self.path}/checkpoint-{feed.source}"
+        start_batches(stream, handle, checkpoint, available_now=True).awaitTermination()
+        return IngestReport(sum(sent), {})
+
+    def _ingest_files(self, feed: Feed, landing: str, run: str) -> IngestReport:
+        """Files are assigned to a load before it is sent, so a retry sends just the same ones."""
+        sent = sum(self._send_files(feed, run, batch.name) for batch in self._unfinished(feed))
+        taken = self._states(feed).where(F.isnull("reason"))
+        new = damage.landed_files(self.spark, landing).join(taken, "path", "left_anti")
+        paths = [row.path for row in new.collect()]
+        if not paths:
+            return IngestReport(sent, {})
+
+        def read_through(polls: DataFrame) -> None:
+            polls.write.save(format="noop", mode="append")
+
+        _, damaged = damage.without_damaged(self.spark, paths, feed.poll_schema, read_through)
+        load, entry = f"{feed.source}-{uuid.uuid4().hex}", self.file_states.next_number()
+        states = [(entry, run, feed.source, path, load, damaged.get(path)) for path in paths]
+        self.file_states.append(self.spark.createDataFrame(states, FILE_STATE).coalesce(1), load)
+        return IngestReport(sent + self._send_files(feed, run, load), damaged)
+
+    def _states(self, feed: Feed) -> DataFrame:
+        return self.file_states.read().where(F.col("source") == feed.source)
+
+    def _unfinished(self, feed: Feed) -> list:
+        """The feed's last load, if a crash came between assigning its files and recording it."""
+        for listing in (self.file_states.newest, self.file_states.batches):
+            own = [batch for batch in listing() if batch.name.startswith(f"{feed.source}-")]
+            if own:
+                return [batch for batch in own[-1:] if not self.ledger.has_load(batch.name)]
+        return []
+
+    def _send_files(self, feed: Feed, run: str, load: str) -> int:
+        failed = self._states(feed).where(F.isnotnull("reason")).select("path", F.lit(True).alias("owed"))
+        readable = self.file_states.read_load(load).where(F.isnull("reason")).select("path")
+        paths = dict(readable.join(failed.distinct(), "path", "left").collect())
+        new, repaired = (
+            damage.read_files(self.spark, [p for p in paths if bool(paths[p]) == owed], feed.poll_schema)
+            for owed in (False, True)
+        )
+        return self._publish(feed, new, run, load, repaired if any(paths.values()) else None)
+
+    def _publish(
+        self, feed: Feed, polls: DataFrame, run: str, load: str, repaired: DataFrame | None = None
+    ) -> int:
+        """Send the listings that the ledger lacks, and what it lacks of the ``repaired`` ones."""
         if self.ledger.has_load(load):
             return 0
-        done = self.ledger.read().where(F.col("source") == feed.source).select("fetched_at")
-        polls = landed_polls.join(done, "fetched_at", "left_anti")
-        with cached(feed.to_messages(polls)) as messages:
+        unit = ["fetched_at", "listing"]
+        listing = F.col(feed.listing) if feed.listing else F.lit(None).cast("string")
+        done = self.ledger.read().where(F.col("source") == feed.source)
+        polls = join_on_keys(polls.withColumn("listing", listing), done.select(*unit), unit, "anti")
+        if repaired is not None:
+            polls = polls.unionByName(repaired.withColumn("listing", listing))
+        unsent = feed.to_messages(polls.drop("listing"))
+        if repaired is not None:
+            # A listing that was spread over several files may have been sent in part.
+            earlier = done.selectExpr("fetched_at", f"channel AS {feed.channel}", "explode(ids) AS id")
+            unsent = join_on_keys(unsent, earlier, earlier.columns, "anti")
+
+        with cached(unsent) as messages:
             sent = publish_messages(messages, self.log, load)
-            # Every poll gets a row without an id, so that one with no messages is recorded too.
-            counted = messages.select("fetched_at", "id").unionByName(
-                polls.select("fetched_at").distinct(), allowMissingColumns=True
-            )
-            entries = counted.groupBy("fetched_at").agg(
-                F.count("id").alias("messages"), F.count_distinct("id").alias("distinct_ids")
+            ids = messages.select(
+                "fetched_at", listing.alias("listing"), F.col(feed.channel).alias("channel"), "id"
             )
+            entries = union_all(ids, polls.select(*unit).distinct()).groupBy(*unit, "channel")
+            entries = entries.agg(F.collect_list("id").alias("ids"))
             labels = {"run": F.lit(run), "source": F.lit(feed.source)}
             self.ledger.append(entries.withColumns(labels), load)
         return sent
