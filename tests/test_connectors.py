@@ -11,13 +11,17 @@ import pytest
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     DataSourceWriter,
+    InputPartition,
     WriterCommitMessage,
 )
 
 from tests.support import log_records, rows
+from tonewatch.sources import search_index
 from tonewatch.sources.message_log import FolderLog, KafkaLog, open_log
 from tonewatch.sources.search_index import FIELD_TYPES, ElasticsearchClient
+from tonewatch.streaming.dedupe import DedupedResults
 
 
 @pytest.fixture(scope="module")
@@ -30,19 +34,44 @@ def connector(spark):
 
         def read(self, partition):
             for topic_partition, offset in ((1, 0), (0, 1), (0, 0)):
-                yield topic_partition, offset, datetime(2024, 2, 12), self.value
+                yield topic_partition, offset, datetime(2024, 2, 12), self.value, None
+
+    class UnevenTopic(DataSourceStreamReader):
+        """One id with texts a, b, b, a in time; the second b is resent. Partition 0 is far ahead."""
+
+        def initialOffset(self):
+            return {"read": 0}
+
+        def latestOffset(self):
+            return {"read": 1}
+
+        def partitions(self, start, end):
+            return [InputPartition(0)]
+
+        def read(self, partition):
+            entries = [(0, 900, 0, "a"), (1, 1, 1, "b"), (0, 901, 2, "b"), (1, 2, 3, "a")]
+            for topic_partition, offset, minute, text in [*entries, (0, 902, 2, "b")]:
+                value = json.dumps({"id": "x", "text": text}).encode()
+                headers = [("publication", str(minute).encode())]
+                yield topic_partition, offset, datetime(2024, 2, 12, 0, minute), value, headers
 
     class Writer(DataSourceWriter):
         def __init__(self, options):
             self.path = Path(options["kafka.bootstrap.servers"], options["topic"])
 
         def write(self, records):
-            self.path.write_text(json.dumps([list(record.asDict()) for record in records]))
+            self.path.write_text(json.dumps([record.asDict(True) for record in records], default=bytes.decode))
             return WriterCommitMessage()
 
     class StandIn(DataSource):
         def schema(self):
-            return "partition int, offset bigint, timestamp timestamp, value binary"
+            return (
+                "partition int, offset bigint, timestamp timestamp, value binary, "
+                "headers array<struct<key: string, value: binary>>"
+            )
+
+        def streamReader(self, schema):
+            return UnevenTopic()
 
         def reader(self, schema):
             return Reader(self.options)
@@ -72,6 +101,7 @@ def test_topic_entries_become_log_records(spark, connector):
         "subscribe": "messages",
         "startingoffsets": "earliest",
         "failondataloss": "false",
+        "includeheaders": "true",
     }
 
 
@@ -83,14 +113,34 @@ def test_a_topic_is_followed_from_its_end_unless_told_otherwise(spark):
     assert (asked["failOnDataLoss"], asked["maxOffsetsPerTrigger"]) == ("false", "10")
 
 
-def test_messages_are_published_without_a_key(spark, connector, tmp_path):
+def test_messages_go_without_a_key_and_with_the_same_header_on_a_retry(spark, connector, tmp_path):
     topic = KafkaLog(spark, str(tmp_path), "messages", connector)
-    assert topic.publish(log_records(spark, {}, {}).coalesce(1), "load") == 2
-    assert json.loads((tmp_path / "messages").read_text()) == [["value"], ["value"]]
+    attempts = []
+    for load in ("load", "load", "other"):
+        assert topic.publish(log_records(spark, {}, {}).select("value").coalesce(1), load) == 2
+        sent = json.loads((tmp_path / "messages").read_text())
+        assert [list(message) for message in sent] == [["value", "headers"]] * 2
+        attempts.append({message["headers"][0]["value"] for message in sent})
+    assert len(attempts[0]) == 2 and attempts[0] == attempts[1] and not attempts[0] & attempts[2]
+
+
+def test_uneven_partitions_are_read_by_time_and_without_resent_copies(
+    spark, connector, lexicon, tmp_path
+):
+    topic = KafkaLog(spark, "broker:9092", "messages", connector)
+    job = DedupedResults(spark, str(tmp_path / "out"), lexicon)
+    counts = []
+    records = topic.stream("unused").withColumn("turn", topic.turn())
+    add_batch = job._add_batch
+    job._add_batch = lambda batch, load: counts.append(batch.count()) or add_batch(batch, load)
+    job.start(records, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    assert sum(counts) == 4
+    assert [text for _, text in rows(job.read(), "arrived_at", "text")] == ["a", "b", "a"]
 
 
 @pytest.fixture
 def cluster(monkeypatch):
+    monkeypatch.setattr(search_index, "RETRY_PAUSES", (0, 0))
     stand_in = MagicMock()
     module = SimpleNamespace(Elasticsearch=lambda url: stand_in)
     monkeypatch.setitem(sys.modules, "elasticsearch", module)
@@ -114,3 +164,16 @@ def test_a_refusal_is_an_answer_but_overload_is_a_failure(cluster):
     cluster.bulk.return_value = {"items": [{"index": {"status": 429, "error": {}}}]}
     with pytest.raises(ConnectionError):
         client.put("tone", [("1", "{}")])
+
+
+def test_only_the_documents_that_were_put_off_are_sent_again(cluster):
+    answers = [[201, 429, 400, 503], [429, 201], [201]]
+    cluster.bulk.side_effect = [
+        {"items": [{"index": {"status": s} | ({"error": s} if s > 201 else {})} for s in statuses]}
+        for statuses in answers
+    ]
+    refusals = ElasticsearchClient("http://search.example").put("tone", list(zip("abcd", "ABCD")))
+    assert refusals == [None, None, "400", None]
+    assert ["".join(call.kwargs["operations"][1::2]) for call in cluster.bulk.call_args_list] == [
+        "ABCD", "BD", "B"
+    ]

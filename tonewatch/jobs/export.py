@@ -1,11 +1,13 @@
 """Send results to a search index from the executors, and record what became of each."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonewatch.functions.times import iso_timestamp
 from tonewatch.schemas import RESULT_FIELDS
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.search_index import FIELD_TYPES, IndexClient
@@ -15,36 +17,53 @@ EXPORT_STATUS = "seq bigint, status string, reason string"
 BULK_SIZE = 2000
 
 
-def index_results(
-    results: DataFrame, connect: Callable[[], IndexClient], index: str, bulk_size: int = BULK_SIZE
-) -> DataFrame:
+@dataclass(frozen=True)
+class IndexTarget:
+    """An index, how to open a client for it, and the name of the log that the results are from.
+
+    A document's key is ``<log>:<seq>``. So a retried task or a second export replaces documents
+    instead of doubling them, and several logs can share an index.
+    """
+
+    connect: Callable[[], IndexClient]
+    index: str
+    log: str
+
+    def ensure(self) -> None:
+        """Create the index with its field types, unless it exists."""
+        self.connect().ensure_index(self.index, FIELD_TYPES)
+
+
+def index_results(results: DataFrame, target: IndexTarget, bulk_size: int = BULK_SIZE) -> DataFrame:
     """The status of each result once it has been sent. Every evaluation sends them again.
 
-    Each task opens one client and sends bulk requests. A document's key is its log position, so
-    a retried task or a second export replaces documents instead of doubling them. The time goes
-    as it was received, since the index is the judge of it.
+    Each task opens one client and sends bulk requests. Results that still have their
+    ``raw_timestamp`` send the time as it was received, since the index is the judge of it.
     """
-    sent_as = {"timestamp": "raw_timestamp"}
-    document = F.struct(*[F.col(sent_as.get(name, name)).alias(name) for name in RESULT_FIELDS])
+    if "raw_timestamp" in results.columns:
+        timed = results.withColumn("timestamp", F.col("raw_timestamp"))
+    else:
+        timed = results.withColumn("timestamp", iso_timestamp("timestamp", offset=True))
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = connect()
+        client = target.connect()
         for batch in batches:
             for start in range(0, len(batch), bulk_size):
                 bulk = batch.iloc[start : start + bulk_size]
-                refusals = client.put(index, list(zip(bulk.seq.astype(str), bulk.document)))
+                keys = [f"{target.log}:{seq}" for seq in bulk.seq]
+                refusals = client.put(target.index, list(zip(keys, bulk.document)))
                 statuses = ["indexed" if reason is None else "refused" for reason in refusals]
                 yield pd.DataFrame({"seq": bulk.seq, "status": statuses, "reason": refusals})
 
-    encoded = F.to_json(document, {"ignoreNullFields": "false"}).alias("document")
-    return results.select("seq", encoded).mapInPandas(send, EXPORT_STATUS)
+    encoded = F.to_json(F.struct(*RESULT_FIELDS), {"ignoreNullFields": "false"}).alias("document")
+    return timed.select("seq", encoded).mapInPandas(send, EXPORT_STATUS)
 
 
 def export_results(
-    results: DataFrame, connect: Callable[[], IndexClient], index: str, status_path: str, load: str
+    results: DataFrame, target: IndexTarget, status_path: str, load: str
 ) -> BatchTable:
     """Create the index if it is absent, send the results, and append their statuses to a table."""
-    connect().ensure_index(index, FIELD_TYPES)
+    target.ensure()
     statuses = BatchTable(results.sparkSession, status_path, EXPORT_STATUS)
-    statuses.append(index_results(results, connect, index), load)
+    statuses.append(index_results(results, target), load)
     return statuses

@@ -1,19 +1,21 @@
 """Clients for the search index that results are exported to. They run inside Spark tasks."""
 
 import json
-import os
 import re
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from typing import Protocol
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.functions.times import TIME_STRING_PATTERN
 from tonewatch.operators.relational import latest_per_key
+from tonewatch.sources import files
 
 # How the index types the seven result fields.
 FIELD_TYPES = {
@@ -26,6 +28,9 @@ FIELD_TYPES = {
     "confidence": "float",
 }
 
+# The seconds to wait before each further attempt to send what an overloaded index put off.
+RETRY_PAUSES = (0.5, 1, 2, 4, 8, 16)
+
 _TIME_STRING = re.compile(TIME_STRING_PATTERN.replace(r"\z", r"\Z"), re.ASCII)
 
 
@@ -55,26 +60,37 @@ class ElasticsearchClient:
             self.cluster.indices.create(index=index, mappings={"properties": properties})
 
     def put(self, index: str, documents: Sequence[tuple[str, str]]) -> list[str | None]:
-        operations = []
-        for key, document in documents:
-            operations += [{"index": {"_id": key}}, document]
-        items = self.cluster.bulk(index=index, operations=operations)["items"]
-        outcomes = [item["index"] for item in items]
-        if any(outcome["status"] == 429 or outcome["status"] >= 500 for outcome in outcomes):
-            raise ConnectionError(f"The index {index} is overloaded or unavailable")
-        return [json.dumps(item["error"]) if "error" in item else None for item in outcomes]
+        refusals, waiting = [None] * len(documents), list(range(len(documents)))
+        for pause in (0, *RETRY_PAUSES):
+            time.sleep(pause)
+            operations = []
+            for key, document in (documents[place] for place in waiting):
+                operations += [{"index": {"_id": key}}, document]
+            items = self.cluster.bulk(index=index, operations=operations)["items"]
+            answers, waiting = zip(waiting, (item["index"] for item in items)), []
+            for place, answer in answers:
+                if answer["status"] == 429 or answer["status"] >= 500:
+                    waiting.append(place)
+                elif "error" in answer:
+                    refusals[place] = json.dumps(answer["error"])
+            if not waiting:
+                return refusals
+        raise ConnectionError(f"The index {index} is overloaded or unavailable")
 
 
 class FolderIndex:
     """A shared folder that stands in for an index, for runs without a search cluster.
 
     Each request becomes one file of JSON lines, and the newest line of a key is its document.
-    Like a real index it refuses a document whose date field does not hold a date.
+    Like a real index it refuses a document whose date field does not hold a date. ``root`` needs a
+    scheme, so that tasks and Spark's readers mean the same place; ``connector`` adds it.
     """
 
     def __init__(self, root: str):
-        self.root = root if ":/" in root else os.path.abspath(root)
-        self.storage, self.folder = fs.FileSystem.from_uri(self.root)
+        if ":/" not in root:
+            raise ValueError(f"{root} has no scheme, and might be a different folder on each machine")
+        self.root = root
+        self.storage, self.folder = fs.FileSystem.from_uri(quote(root, safe=":/@"))
 
     def ensure_index(self, index: str, field_types: Mapping[str, str]) -> None:
         self.storage.create_dir(f"{self.folder}/{index}")
@@ -118,6 +134,13 @@ class FolderIndex:
         self.storage.move(draft, path)
 
 
+def connector(spark: SparkSession, location: str) -> Callable[[], IndexClient]:
+    """A function that opens a client: for the cluster at a URL, or else for that folder."""
+    if location.startswith(("http://", "https://")):
+        return partial(ElasticsearchClient, location)
+    return partial(FolderIndex, files.qualify(spark, location))
+
+
 def _refusal(document: dict, date_fields: Sequence[str]) -> str | None:
     for name in date_fields:
         value = document.get(name)

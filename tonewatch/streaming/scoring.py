@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch import schemas
+from tonewatch.jobs.export import EXPORT_STATUS, IndexTarget, index_results
 from tonewatch.operators.results import (
     PREVIEW_ROWS,
     preview_lines,
@@ -18,6 +20,7 @@ from tonewatch.operators.results import (
 )
 from tonewatch.scoring.verdict import CONFIDENCE_THRESHOLD, Scorer
 from tonewatch.sources.batch_table import BatchTable
+from tonewatch.sources.result_catalog import NamedBatches
 from tonewatch.sources.tables import spread
 from tonewatch.streaming.runtime import start_batches
 from tonewatch.workspace import cached
@@ -26,11 +29,35 @@ logger = logging.getLogger(__name__)
 
 
 class ResultStore:
-    """``<path>/results`` and ``<path>/rejects``, created with their schemas if they are absent."""
+    """``<path>/results`` and ``<path>/rejects``, created with their schemas if they are absent.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With a ``table_name``, SQL can query the results by that name. With an ``index``, they are also
+    sent there, and ``<path>/refusals`` keeps what the index refuses, with its reason.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        table_name: str | None = None,
+        index: IndexTarget | None = None,
+    ):
         self.results = BatchTable(spark, f"{path}/results", schemas.LOGGED_RESULT)
         self.rejects = BatchTable(spark, f"{path}/rejects", schemas.REJECT)
+        self.named = NamedBatches(self.results, table_name) if table_name else None
+        self.index = index
+        if index:
+            index.ensure()
+            self.refusals = BatchTable(spark, f"{path}/refusals", EXPORT_STATUS)
+
+    def add(self, results: DataFrame, load: str) -> None:
+        """Store a load of results and pass it on. Offered again, it finishes what was left."""
+        self.results.append(results, load)
+        if self.named:
+            self.named.publish(load)
+        if self.index:
+            statuses = index_results(self.results.read_load(load), self.index)
+            self.refusals.append(statuses.where("status = 'refused'"), load)
 
     def documents(self) -> DataFrame:
         """The results as reports and searches take them: keyed by ``doc_no``, in storing order."""
@@ -69,7 +96,7 @@ def store_batch(
         if not counts["found"]:
             return None
         accepted, rejected = split_rejects(scored)
-        store.results.append(accepted, load)
+        store.add(accepted, load)
         if counts["write_errors"]:
             store.rejects.append(rejected, load)
         first = preview_lines(accepted.orderBy("seq").limit(PREVIEW_ROWS))
@@ -85,6 +112,7 @@ def start_scoring(
     available_now: bool = False,
     threshold: float = CONFIDENCE_THRESHOLD,
     on_report: Callable[[BatchReport], None] = log_report,
+    interval: timedelta | None = None,
 ) -> StreamingQuery:
     """Start scoring a stream of log records, or resume it if ``checkpoint`` has progress.
 
@@ -97,4 +125,4 @@ def start_scoring(
         if report:
             on_report(report)
 
-    return start_batches(records, handle, checkpoint, available_now)
+    return start_batches(records, handle, checkpoint, available_now, interval=interval)
