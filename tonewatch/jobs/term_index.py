@@ -1,54 +1,115 @@
 """A stored word index over the result texts, so that a search reads only its own words."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import distinct_tokens, tokenize
-from tonewatch.operators.relational import with_computed
+from tonewatch.operators import search
+from tonewatch.operators.relational import collect_if_small, sql_strings, with_computed
+from tonewatch.sources.batch_table import BatchTable
+from tonewatch.workspace import materialize
 
-ENTRY = "token string, doc_no bigint, positions array<int>, bucket int"
+ENTRY = "token string, doc_no bigint, positions array<int>"
+FIELDS = (
+    "doc_no bigint, id string, source string, timestamp timestamp, sentiment string, "
+    "confidence double"
+)
+FILE_RANGE = "file string, first_token string, last_token string"
 
-BUCKETS = 16
+MAX_SEARCHED_TOKENS = 100_000
 
 
 class TermIndex:
     """One entry per token and document, with the token's positions in that text from 0.
 
-    Entries lie in folders by a hash of the token and are sorted within each file, so a lookup
-    opens one folder per word and skips to that word's pages.
+    The entries of a load are sorted by token and document across its files, which also splits a
+    common word, and a small table tells which tokens each file spans. A rare word is therefore in
+    one file per load, however many tasks built it. The fields that searches filter on are kept
+    beside the entries, so no search reads a text.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-
-    def build(self, documents: DataFrame) -> None:
-        """Index the documents into a new folder.
-
-        Each task writes its own sorted files, so there is no shuffle, and no task gets more of a
-        common word than its own documents hold.
-        """
-        entries = _entries(documents).withColumn("bucket", _bucket(F.col("token")))
-        in_order = entries.sortWithinPartitions("bucket", "token")
-        in_order.write.parquet(self.path, partitionBy=["bucket"])
+        self.postings = BatchTable(spark, f"{path}/entries", ENTRY)
+        self.fields = BatchTable(spark, f"{path}/fields", FIELDS)
+        self.ranges = BatchTable(spark, f"{path}/ranges", FILE_RANGE)
+
+    def add(self, documents: DataFrame, load: str) -> bool:
+        """Index further documents, unless this load is in the index. Returns whether it was new."""
+        if self.ranges.has_load(load):
+            return False
+        self.fields.append(documents, load)
+        # Stored first, because choosing the ranges would otherwise tokenize every text again.
+        entries = materialize(_entries(documents), "entries").repartitionByRange("token", "doc_no")
+        self.postings.append(entries.sortWithinPartitions("token", "doc_no"), load)
+        ranges = self.postings.read_load(load).groupBy(F.col("_metadata.file_name").alias("name"))
+        folder = self.postings.batch(load).path.rpartition("/")[2]
+        ranges = ranges.agg(F.min("token").alias("first_token"), F.max("token").alias("last_token"))
+        # Searches find entries only through their ranges, so this makes the load searchable.
+        return self.ranges.append(ranges.withColumn("file", F.concat(F.lit(f"{folder}/"), "name")), load)
 
     def entries(self) -> DataFrame:
-        return self.spark.read.schema(ENTRY).parquet(self.path)
+        return self.postings.read()
 
     def lookup(self, tokens: Sequence[str]) -> DataFrame:
-        """The entries of the given tokens."""
-        buckets = [_bucket(F.lit(token)) for token in tokens]
-        found = self.entries().where(F.col("bucket").isin(buckets) & F.col("token").isin(*tokens))
-        return found.drop("bucket")
+        """The entries of the given tokens, from the files that span any of them."""
+        tokens = sorted(tokens)
+
+        def spans_any(first: str, last: str) -> bool:
+            place = bisect_left(tokens, first)
+            return place < len(tokens) and tokens[place] <= last
+
+        paths = [
+            f"{self.postings.path}/{file}"
+            for file, first, last in self.ranges.read().toLocalIterator()
+            if spans_any(first, last)
+        ]
+        if not paths:
+            return self.postings.scan([])
+        return self.spark.read.schema(ENTRY).parquet(*paths).where(f"token IN ({sql_strings(tokens)})")
+
+    def search(self, query: str, mode: Literal["any", "all"] = "any", **filters) -> DataFrame:
+        """The fields of the documents with any, or all, of the query's tokens.
+
+        Each comes with the number of tokens ``matched``, their ``occurrences``, and ``has_all``.
+        The ``filters`` are those of ``operators.search.filter_results``.
+        """
+        if mode not in ("any", "all"):
+            raise ValueError(f"mode is 'any' or 'all', not {mode!r}")
+        wish = self.spark.range(1).select(F.lit("").alias("search_name"), F.lit(query).alias("query"))
+        hits = self._hits(wish).drop("search_name").where("has_all" if mode == "all" else "true")
+        return search.filter_results(self.fields.read(), **filters).join(hits, "doc_no")
+
+    def saved_search_hits(self, searches: DataFrame) -> DataFrame:
+        """One row per saved search and document that it finds, as ``search`` gives them."""
+        hits = self._hits(searches).join(search.as_wishes(searches), "search_name")
+        hits = hits.where("has_all OR match_mode <> 'and'").join(self.fields.read(), "doc_no")
+        return hits.where(search.PASSES_FILTERS).select(
+            "search_name", *self.fields.schema.names, "matched", "occurrences", "has_all"
+        )
 
-    def search(self, query: str, mode: Literal["any", "all"] = "any") -> DataFrame:
-        """The documents with any, or all, of the query's tokens, and how many they ``matched``."""
-        tokens = self.spark.range(1).select(distinct_tokens(F.lit(query))).first()[0]
-        hits = self.lookup(tokens).groupBy("doc_no").agg(F.count("*").cast("int").alias("matched"))
-        return hits.where(F.col("matched") == len(tokens)) if mode == "all" else hits
+    def _hits(self, searches: DataFrame) -> DataFrame:
+        wanted = with_computed(searches, tokens=distinct_tokens("query")).select(
+            "search_name", F.size("tokens").alias("wanted"), F.explode("tokens").alias("token")
+        )
+        tokens = collect_if_small(wanted.select("token").distinct(), MAX_SEARCHED_TOKENS)
+        if tokens is None:
+            raise ValueError(f"Searches may name at most {MAX_SEARCHED_TOKENS} tokens at a time")
+        return (
+            self.lookup([token for (token,) in tokens])
+            .join(wanted, "token")
+            .groupBy("search_name", "doc_no", "wanted")
+            .agg(
+                F.count("*").cast("int").alias("matched"),
+                F.sum(F.size("positions")).alias("occurrences"),
+            )
+            .withColumn("has_all", F.col("matched") == F.col("wanted"))
+            .drop("wanted")
+        )
 
     def dictionary(self) -> DataFrame:
         """One row per token, summing up its entries."""
@@ -85,7 +146,3 @@ def _entries(documents: DataFrame) -> DataFrame:
             "slice(places, start + 1, get(edges, run + 1) - start) AS positions",
         )
     )
-
-
-def _bucket(token: Column) -> Column:
-    return F.pmod(F.hash(token), F.lit(BUCKETS))

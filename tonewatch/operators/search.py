@@ -21,6 +21,13 @@ from tonewatch.workspace import materialize
 BM25_K1 = 1.2
 BM25_B = 0.75
 
+# Whether a document passes the optional filters of a saved search; see ``as_wishes``.
+PASSES_FILTERS = """(only_source IS NULL OR source = only_source)
+    AND (only_sentiment IS NULL OR sentiment = only_sentiment)
+    AND (from_ts IS NULL OR timestamp >= from_ts)
+    AND (to_ts IS NULL OR timestamp < to_ts)
+    AND (min_confidence IS NULL OR confidence >= min_confidence)"""
+
 
 def filter_results(
     documents: DataFrame,
@@ -76,16 +83,15 @@ def match_topics(tweets: DataFrame, topics: DataFrame) -> DataFrame:
     return match_queries(tweets, topics.select("query"), need_all=F.lit(True))
 
 
+def as_wishes(searches: DataFrame) -> DataFrame:
+    """Saved searches with their filters renamed, so that they can stand beside a document."""
+    return searches.withColumnsRenamed({"source": "only_source", "sentiment": "only_sentiment"})
+
+
 def saved_search_hits(documents: DataFrame, searches: DataFrame) -> DataFrame:
     """The number, tone and latest time of each saved search's hits, zeros included."""
-    wishes = searches.withColumnsRenamed({"source": "only_source", "sentiment": "only_sentiment"})
-    hits = match_queries(documents, wishes, need_all=F.col("match_mode") == "and").where(
-        """(only_source IS NULL OR source = only_source)
-        AND (only_sentiment IS NULL OR sentiment = only_sentiment)
-        AND (from_ts IS NULL OR timestamp >= from_ts)
-        AND (to_ts IS NULL OR timestamp < to_ts)
-        AND (min_confidence IS NULL OR confidence >= min_confidence)"""
-    )
+    matches = match_queries(documents, as_wishes(searches), need_all=F.col("match_mode") == "and")
+    hits = matches.where(PASSES_FILTERS)
     counts = hits.groupBy("search_name").agg(
         F.count("*").alias("hits"),
         *label_counts("positive", "negative"),

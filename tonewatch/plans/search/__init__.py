@@ -4,8 +4,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonewatch.jobs.term_index import TermIndex
 from tonewatch.operators import search
-from tonewatch.sources.tables import read_spread, read_table
+from tonewatch.sources.tables import read_spread, read_table, spread_range
+from tonewatch.streaming.runtime import consecutive_ranges
+from tonewatch.workspace import new_folder
+
+_BATTERY_QUERY = "Battery charger, BATTERY!"
 
 
 def filter_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +26,30 @@ def filter_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages that mention a battery or a charger."""
     documents = read_table(spark, data_dir, "scored_archive")
-    hits = search.match_text(documents, "Battery charger, BATTERY!")
+    hits = search.match_text(documents, _BATTERY_QUERY)
     return hits.select("doc_no", "id", "sentiment", "matched", "has_all")
 
 
+def indexed_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``text_search``, found through a stored word index instead of the texts."""
+    index = TermIndex(spark, new_folder(spark, "terms"))
+    index.add(read_spread(spark, data_dir, "scored_archive"), "archive")
+    return index.search(_BATTERY_QUERY).select("doc_no", "id", "sentiment", "matched", "has_all")
+
+
+def indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the archive in three loads, and find each saved search's hits in that index.
+
+    The last load is offered twice, as a scheduler's retry would, and counts once.
+    """
+    index = TermIndex(spark, new_folder(spark, "terms"))
+    loads = consecutive_ranges(read_table(spark, data_dir, "scored_archive"), "doc_no", 3)
+    for number in (0, 1, 2, 2):
+        index.add(spread_range(loads[number]), f"range-{number}")
+    hits = index.saved_search_hits(read_table(spark, data_dir, "saved_searches"))
+    return hits.select("search_name", "doc_no", "id", "sentiment", "matched", "occurrences")
+
+
 def saved_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and tone of each saved search's hits."""
     searches = read_table(spark, data_dir, "saved_searches")

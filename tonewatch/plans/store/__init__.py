@@ -2,20 +2,19 @@
 
 import uuid
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.times import utc_day, utc_week
-from tonewatch.jobs.export import export_results
+from tonewatch.jobs.export import IndexTarget, export_results
 from tonewatch.jobs.store import CurrentResults, DailyRollup
 from tonewatch.jobs.term_index import TermIndex
 from tonewatch.operators.messages import arrived_between
 from tonewatch.operators.results import accepted_messages, score_messages, score_records
 from tonewatch.plans import inputs
 from tonewatch.sources.result_catalog import ensure_result_table, load_documents
-from tonewatch.sources.search_index import FolderIndex
+from tonewatch.sources.search_index import connector
 from tonewatch.sources.tables import read_spread, read_table, spread, spread_range
 from tonewatch.workspace import new_folder
 
@@ -67,23 +66,23 @@ def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the scored log to an index, resend its newest day, and tell what the index holds."""
-    folder, index = new_folder(spark, "export"), "results"
-    connect = partial(FolderIndex, f"{folder}/index")
+    folder = new_folder(spark, "export")
+    target = IndexTarget(connector(spark, f"{folder}/index"), "results", "messages")
     records = read_table(spark, data_dir, "stream_records")
     scorer = inputs.lexicon(spark, data_dir)
 
     def send(part: DataFrame, load: str):
         results = score_records(part, scorer)
-        return export_results(results, connect, index, f"{folder}/statuses", load)
+        return export_results(results, target, f"{folder}/statuses", load)
 
     statuses = send(spread(records), "all").read_load("all")
     newest_day = records.agg(utc_day(F.max("arrived_at"))).first()[0]
     send(spread_range(arrived_between(records, newest_day, newest_day)), "retry")
 
     held = (
-        connect()
-        .documents(spark, index)
-        .groupBy(F.col("key").cast("bigint").alias("seq"))
+        target.connect()
+        .documents(spark, target.index)
+        .groupBy(F.substring_index("key", ":", -1).cast("bigint").alias("seq"))
         .agg(
             F.count("*").alias("copies"),
             *[F.max(name).alias(name) for name in ("id", "sentiment", "confidence")],
@@ -95,5 +94,5 @@ def search_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a stored word index over the archive, and return its dictionary."""
     index = TermIndex(spark, new_folder(spark, "terms"))
-    index.build(read_spread(spark, data_dir, "scored_archive"))
+    index.add(read_spread(spark, data_dir, "scored_archive"), "archive")
     return index.dictionary()
