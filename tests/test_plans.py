@@ -24,6 +24,7 @@ def test_only_estimates_and_learnt_results_lack_sql():
         "approx_frequent_keywords",
         "review_sample",
         "discover_topics",
+        "pretrained_transformer_scoring",
         "train_sentiment_classifier",
         "distil_archive_model",
     }

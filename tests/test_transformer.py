@@ -7,7 +7,7 @@ import struct
 import pytest
 
 from tests.support import frame, rows
-from tonewatch.scoring.transformer import onnx_scorer
+from tonewatch.scoring.transformer import model_folder, onnx_scorer
 from tonewatch.scoring.verdict import score_sentiment
 
 tokenizers = pytest.importorskip("tokenizers")
@@ -60,11 +60,12 @@ def test_an_exported_model_labels_texts_and_its_failures_are_isolated(spark, tmp
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(tiny_model())
-    (tmp_path / "config.json").write_text(json.dumps({"id2label": {0: "NEGATIVE", 1: "POSITIVE"}}))
+    config = {"id2label": {0: "NEGATIVE", 1: "POSITIVE"}, "max_position_embeddings": 5}
+    (tmp_path / "config.json").write_text(json.dumps(config))
 
-    texts = ["good", "bad, so very bad", "good crash", "plain", " ", "x" * 512 + " good"]
+    texts = ["good", "bad, so very bad", "good crash", "plain", " ", "x" * 512 + " good", "good " * 6]
     df = frame(spark, "n int, text string", *[{"n": n, "text": t} for n, t in enumerate(texts)])
-    scored = score_sentiment(df.coalesce(1), onnx_scorer(str(tmp_path)))
+    scored = score_sentiment(df.coalesce(1), onnx_scorer(model_folder(spark, str(tmp_path))))
     assert rows(scored, "n", "sentiment", "confidence") == [
         (0, "positive", pytest.approx(1 / (1 + math.exp(-1)))),
         (1, "negative", pytest.approx(1 / (1 + math.exp(-4)))),
@@ -72,4 +73,5 @@ def test_an_exported_model_labels_texts_and_its_failures_are_isolated(spark, tmp
         (3, "neutral", 0.5),
         (4, "neutral", 0.0),
         (5, "neutral", 0.5),
+        (6, "error", 0.0),
     ]

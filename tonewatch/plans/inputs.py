@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.scoring.lexicon import LexiconScorer
 from tonewatch.scoring.model import ModelScorer
+from tonewatch.scoring.transformer import onnx_scorer
 from tonewatch.scoring.word_vectors import word_vector_scorer
 from tonewatch.sources.tables import read_table
 
@@ -16,5 +17,9 @@ def classifier(spark: SparkSession, data_dir: str) -> ModelScorer:
     return word_vector_scorer(read_table(spark, data_dir, "classifier_weights"))
 
 
+def transformer(spark: SparkSession, data_dir: str) -> ModelScorer:
+    return onnx_scorer(read_table(spark, data_dir, "transformer_files"))
+
+
 def default_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_topics").where("is_default")

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from tonewatch import schemas
 from tonewatch.functions.times import QUARTER_HOUR, period_start
 from tonewatch.jobs.backfill import DailyResults
+from tonewatch.jobs.rejects import repaired_results, replay_rejects
 from tonewatch.jobs.store import score_unseen
 from tonewatch.operators import results
 from tonewatch.operators.dashboard import sentiment_by_source
 from tonewatch.operators.messages import decode_messages
+from tonewatch.operators.relational import union_all
 from tonewatch.plans import inputs
 from tonewatch.scoring.verdict import Scorer, classify_text, label_sentiment
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.message_log import FolderLog
 from tonewatch.sources.tables import read_spread, read_table, table_path
-from tonewatch.streaming.scoring import ResultStore, start_scoring
+from tonewatch.streaming.scoring import ResultStore, start_scoring, store_batch
 from tonewatch.workspace import new_folder
 
 
@@ -35,6 +37,27 @@ def classifier_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_as_stream(spark, data_dir, inputs.classifier(spark, data_dir))
 
 
+def pretrained_transformer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged message as the exported transformer labels it, and whether it is rejected."""
+    records = read_spread(spark, data_dir, "stream_records")
+    scored = results.score_records(records, inputs.transformer(spark, data_dir))
+    return scored.select("seq", *schemas.RESULT_FIELDS, "rejected")
+
+
+def reject_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the scored log, repair what can be among its rejects, and tell each record's fate."""
+    store = ResultStore(spark, new_folder(spark, "replayed"))
+    records = read_table(spark, data_dir, "stream_records")
+    store_batch(records, inputs.lexicon(spark, data_dir), store, "log")
+    # The second run stands for the next scheduled one, and finds nothing to do.
+    replay_rejects(store)
+    replay_rejects(store)
+    repaired = repaired_results(store).select("seq", F.lit("repaired").alias("status"))
+    stored = store.results.read().join(repaired, "seq", "left").fillna({"status": "stored"})
+    both = union_all(stored, store.rejects.read().withColumn("status", F.lit("rejected")))
+    return both.select("seq", "status", "id", "text", "timestamp", "sentiment", "confidence")
+
+
 def scoring_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole log by arrival day, rebuild its newest day, and sum up the result table."""
     records = read_table(spark, data_dir, "stream_records")

@@ -56,6 +56,8 @@ LEXICON = "term string, weight int"
 
 MODEL_WEIGHTS = "name string, layer string, weights array<double>, bias double"
 
+MODEL_FILE = "file_name string, content binary"
+
 STOP_WORD = "word string"
 
 TOPIC = "query string, is_default boolean"

@@ -1,10 +1,12 @@
 """Scorers for pre-trained transformers. Their libraries are needed on the executors only."""
 
 import json
+from collections.abc import Mapping
 from functools import partial
-from pathlib import Path
 
 import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonewatch.scoring.model import Answer, Model, ModelScorer
 
@@ -14,14 +16,26 @@ DEFAULT_MODEL = "distilbert-base-uncased-finetuned-sst-2-english"
 # Texts reach the model sorted by length, so a small batch needs little padding.
 BATCH_SIZE = 32
 
+# The files of a sequence classifier that was exported to ONNX.
+ONNX_FILES = ("model.onnx", "tokenizer.json", "config.json")
 
-def onnx_scorer(model_dir: str) -> ModelScorer:
-    """A scorer for a sequence classifier exported to ONNX.
 
-    Every executor must find ``model.onnx``, ``tokenizer.json`` and ``config.json`` in
-    ``model_dir``, for example by shipping the folder with ``spark-submit --archives``.
+def onnx_scorer(model_files: DataFrame) -> ModelScorer:
+    """A scorer for an exported classifier, given as rows of ``file_name`` and ``content``.
+
+    The three ``ONNX_FILES`` are broadcast, so executors need no copy of their own. A text with
+    more pieces than the network has positions is an error of that text alone.
     """
-    return ModelScorer(partial(_load_onnx, model_dir), BATCH_SIZE)
+    wanted = model_files.where(F.col("file_name").isin(*ONNX_FILES)).dropDuplicates(["file_name"])
+    contents = {row.file_name: bytes(row.content) for row in wanted.collect()}
+    if missing := set(ONNX_FILES) - set(contents):
+        raise FileNotFoundError(f"The model lacks {', '.join(sorted(missing))}")
+    return ModelScorer(partial(_load_onnx, contents), BATCH_SIZE)
+
+
+def model_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder, as ``onnx_scorer`` takes them."""
+    return spark.read.load(folder, "binaryFile").select("_metadata.file_name", "content")
 
 
 def hub_scorer(model: str = DEFAULT_MODEL) -> ModelScorer:
@@ -29,23 +43,24 @@ def hub_scorer(model: str = DEFAULT_MODEL) -> ModelScorer:
     return ModelScorer(partial(_load_pipeline, model), BATCH_SIZE)
 
 
-def _load_onnx(model_dir: str) -> Model:
+def _load_onnx(contents: Mapping[str, bytes]) -> Model:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    folder = Path(model_dir)
-    config = json.loads((folder / "config.json").read_text())
-    tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
+    config = json.loads(contents["config.json"])
+    positions = config.get("max_position_embeddings", float("inf"))
+    tokenizer = Tokenizer.from_str(contents["tokenizer.json"].decode())
     tokenizer.no_truncation()
-    tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
+    tokenizer.no_padding()
     # Spark already runs one task per core.
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(str(folder / "model.onnx"), options)
+    session = onnxruntime.InferenceSession(contents["model.onnx"], options)
     input_names = [argument.name for argument in session.get_inputs()]
 
-    def classify(texts: list[str]) -> list[Answer]:
-        encoded = tokenizer.encode_batch(texts)
+    def run(encoded: list) -> list[Answer]:
+        for text in encoded:
+            text.pad(max(map(len, encoded)), pad_id=config.get("pad_token_id", 0))
         inputs = {
             "input_ids": [text.ids for text in encoded],
             "attention_mask": [text.attention_mask for text in encoded],
@@ -57,6 +72,13 @@ def _load_onnx(model_dir: str) -> Model:
         labels = [config["id2label"][str(best)] for best in logits.argmax(axis=1)]
         return list(zip(labels, scores))
 
+    def classify(texts: list[str]) -> list[Answer]:
+        encoded = [tokenizer.encode(text) for text in texts]
+        fitting = [text for text in encoded if len(text) <= positions]
+        answers = iter(run(fitting) if fitting else [])
+        too_long = ValueError(f"more than {positions} pieces")
+        return [next(answers) if len(text) <= positions else too_long for text in encoded]
+
     return classify
 
 

@@ -16,6 +16,7 @@ INPUT_SCHEMAS = {
     "stop_words": schemas.STOP_WORD,
     "stream_records": schemas.LOG_RECORD,
     "tone_lexicon": schemas.LEXICON,
+    "transformer_files": schemas.MODEL_FILE,
     "tweet_pages": schemas.TWEET_PAGE,
 }
 
