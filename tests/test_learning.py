@@ -126,6 +126,21 @@ def test_subjects_are_recovered_from_word_use(spark, stop_words):
     ]
 
 
+def test_a_subject_of_rare_words_is_found_behind_a_thousand_commoner_ones(spark, stop_words):
+    rng = random.Random(7)
+    common = [f"common{number}" for number in range(1200)]
+    planted = [f"rare{number}" for number in range(8)]
+    texts = [rng.sample(common, 8) for _ in range(9000)]
+    texts += [rng.sample(planted, 4) + rng.sample(common, 4) for _ in range(40)]
+    store = documents(spark, *[{"text": " ".join(words)} for words in texts])
+    found = rows(discover_subjects(store, stop_words, subjects=2, top_words=8), "docs", "top_words")
+    assert (40, planted) in [(docs, sorted((words or "").split())) for docs, words in found]
+
+
+def test_no_documents_have_no_subjects(spark, stop_words):
+    assert rows(discover_subjects(documents(spark), stop_words)) == []
+
+
 def test_subjects_of_the_archive_differ_and_cover_nearly_all_documents(spark):
     data = data_folder("sf0.01")
     found = rows(keywords.discover_topics(spark, data).where("topic > 0"), "top_words", "share")
