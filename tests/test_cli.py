@@ -1,8 +1,9 @@
 """The commands, run the way an operator would chain them."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import data_folder
+from tests.support import data_folder, posts, rows
 from tonewatch.cli import main
 from tonewatch.sources.batch_table import read_stored
 from tonewatch.sources.tables import table_path
@@ -27,9 +28,14 @@ def run(spark, capsys, tmp_path):
 def test_from_polls_to_the_dashboard(spark, run, tmp_path):
     run("ingest-forum --posts @forum_posts --log %log --communities movies gaming --limit 3")
     run("ingest-tweets --pages @tweet_pages --log %log --topics cryptocurrency --limit 2")
-    run("score --log %log --output %store --lexicon @tone_lexicon --start earliest --once")
+    run("score --log %log --output %store --lexicon @tone_lexicon --start earliest --once"
+        " --source-option maxFilesPerTrigger=99 --table tones --to %index --log-name all")
     published = read_stored(spark, str(tmp_path / "log")).count()
     assert published == read_stored(spark, str(tmp_path / "store/results")).count() > 0
+    assert published == spark.table("tones").count() == spark.read.json(str(tmp_path / "index/results")).count()
+    assert "Repaired 0" in run("replay --store %store")
+    run("index-words --results %store/results --word-index %words")
+    assert "twitter_" in run("search --word-index %words --where source=twitter Cryptocurrency")
 
     assert "reddit_" in run("peek --log %log")
     assert "batch=" in run("compact --results %store/results")
@@ -54,9 +60,11 @@ def test_landed_lines_are_loaded_and_ingested_once(spark, run, tmp_path):
 
 
 def test_a_range_of_days_is_backfilled_and_exported(run):
-    days = "--log @stream_records --first-day 2024-02-12 --last-day 2024-02-25"
-    assert "Rebuilt" in run(f"backfill {days} --output %days --weights @classifier_weights")
-    assert "indexed" in run(f"export {days} --to %index --output %sent --lexicon @tone_lexicon")
+    days = "--first-day 2024-02-12 --last-day 2024-02-25"
+    assert "Rebuilt" in run(
+        f"backfill --log @stream_records {days} --output %days --weights @classifier_weights"
+    )
+    assert "indexed" in run(f"export --results %days/table=results {days} --to %index --log-name a --output %sent")
 
 
 def test_a_plan_runs_by_its_name(run):
@@ -66,3 +74,20 @@ def test_a_plan_runs_by_its_name(run):
 def test_a_live_job_names_the_input_it_lacks(run):
     with pytest.raises(SystemExit, match="--results"):
         run("live sessions --output %live")
+
+
+def test_a_scorer_has_to_be_chosen(run):
+    with pytest.raises(SystemExit, match="Choose a scorer"):
+        run("score --log %log --output %store")
+
+
+def test_run_all_goes_on_past_a_damaged_file_and_makes_up_for_it(spark, run, tmp_path):
+    posts(spark, {"id": "a"}).write.parquet(str(tmp_path / "posts/movies"))
+    # A made-up broken file.
+    (tmp_path / "posts/gaming.parquet").write_text("cut short")
+    line = "run-all --posts %posts --pages %none --output %all --lexicon @tone_lexicon"
+    assert "gaming.parquet" in run(line)
+    pq.write_table(posts(spark, {"id": "b", "subreddit": "gaming"}).toArrow(), tmp_path / "posts/gaming.parquet")
+    assert "gaming.parquet" not in run(line)
+    stored = read_stored(spark, str(tmp_path / "all/store/results"))
+    assert rows(stored, "id") == [("reddit_a",), ("reddit_b",)]

@@ -3,17 +3,25 @@
 import os
 import signal
 import threading
+import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import START, at, documents, frame, pages, posts, record, rows
 from tonewatch import schemas
+from tonewatch.jobs.export import IndexTarget
+from tonewatch.jobs.ingest import forum_feed, published_messages
+from tonewatch.operators.relational import salted_join
+from tonewatch.scoring.lexicon import LexiconScorer
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.message_log import FolderLog
+from tonewatch.sources.search_index import connector
 from tonewatch.streaming.authors import AuthorSessions, NegativeStreaks
 from tonewatch.streaming.dedupe import DedupedResults
+from tonewatch.streaming.ingest import ScheduledIngest
 from tonewatch.streaming.links import SharedLinks
 from tonewatch.streaming.posts import CurrentPosts
 from tonewatch.streaming.runtime import run_until_stopped
@@ -44,6 +52,10 @@ class Stage:
     def log(self, *records: dict) -> None:
         self.add(frame(self.spark, schemas.LOG_RECORD, *records))
 
+    def backdate_last_load(self, days: int) -> None:
+        for file in Path(self.feeds[0].newest()[-1].path).glob("*.parquet"):
+            os.utime(file, (time.time() - days * 86400,) * 2)
+
     def run(self, job) -> None:
         streams = [feed.stream() for feed in self.feeds]
         job.start(*streams, checkpoint=self.checkpoint, available_now=True).awaitTermination()
@@ -262,7 +274,7 @@ def test_copies_are_suppressed_across_restarts_but_edits_pass(spark, stage, lexi
     )
     job = run()
     assert [seq for (seq,) in rows(job.read(), "seq")] == [1, 2, 3, 4, 6, 7, 10, 11]
-    assert rows(job.seen.read(), "id") == [("a",), ("b",)]
+    assert rows(job.seen.read(), "id") == [("a",), ("b",), ("old",)]
 
 
 def test_a_streak_spans_batches_and_alerts_once(spark, stage, lexicon):
@@ -342,3 +354,109 @@ def test_links_pair_whichever_side_comes_first(spark, lexicon, tmp_path):
         ("p", 5, 0, "positive"),
         ("q", 1, 86400, "positive"),
     ]
+
+
+@pytest.mark.parametrize("start, stored", [("earliest", [1, 2, 3]), ("latest", [2, 3])])
+def test_a_file_that_lands_with_an_old_date_is_scored(stage, lexicon, start, stored):
+    stage.log(record(1, {}))
+    stage.score(lexicon, start)
+    stage.log(record(2, {}))
+    stage.score(lexicon, start)
+    stage.log(record(3, {}))
+    stage.backdate_last_load(30)
+    assert [seq for (seq,) in rows(stage.score(lexicon, start).results.read(), "seq")] == stored
+
+
+def test_a_record_five_days_behind_counts_in_its_cloud(spark, stage, stop_words):
+    job = DailyWordCloud(spark, stage.output, stop_words)
+    job.counts.compact_every = 2
+    for seq, (text, day) in enumerate([("x", 0), ("y", 5), ("y", 5), ("x late", 0)]):
+        stage.log(record(seq, {"text": text}, at(days=day)))
+        stage.run(job)
+    stage.lose_last_commit()
+    stage.run(job)
+    assert rows(job.read(), "arrival_day", "keyword", "docs") == [
+        (START.date(), "late", 1), (START.date(), "x", 2), (at(days=5).date(), "y", 2)
+    ]
+
+
+def test_a_record_dated_far_ahead_lets_no_copy_through(spark, stage, lexicon):
+    job = DedupedResults(spark, stage.output, lexicon)
+    job.seen.compact_every = 1
+    stage.log(record(1, {"id": "a"}), record(2, {"id": "b"}, at(days=900)))
+    stage.run(job)
+    stage.log(record(3, {"id": "a"}, at(hours=1)))
+    stage.run(job)
+    assert rows(job.read(), "seq") == [(1,), (2,)]
+
+
+def test_live_jobs_run_with_a_large_lexicon(spark, tmp_path):
+    scorer = LexiconScorer(spark.range(50_000).selectExpr("'w' || id AS term", "int(id % 7 - 3) AS weight"))
+    hourly = Stage(spark, tmp_path / "hourly")
+    hourly.log(*[record(n, {"text": f"w{n}", "timestamp": written()}) for n in range(49_000, 49_007)])
+    hourly.run(job := HourlySentiment(spark, hourly.output, scorer))
+    assert rows(job.read(), "positive", "negative", "neutral") == [(2, 2, 3)]
+
+    polls = Stage(spark, tmp_path / "posts", schemas.POST)
+    polls.add(posts(spark, {"id": "p", "title": "never w49000"}))
+    polls.run(job := CurrentPosts(spark, polls.output, scorer))
+    assert rows(job.read(), "sentiment", "confidence") == [("positive", 5 / 7)]
+
+
+def test_limited_batches_of_one_publication_come_in_log_order(spark, tmp_path):
+    log = FolderLog(spark, str(tmp_path / "log"))
+    values = spark.range(12, numPartitions=6).selectExpr("binary(string(id)) AS value")
+    log.publish(values.selectExpr("value", "timestamp(null) AS fetched_at"), "load")
+    seen, checkpoint = [], str(tmp_path / "checkpoint")
+    writer = log.stream(checkpoint, "earliest", maxFilesPerTrigger="1").writeStream
+    writer = writer.foreachBatch(lambda batch, _: seen.extend(rows(batch, "seq", "value")))
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    assert [int(value) for _, value in seen] == list(range(12))
+
+
+def test_a_viral_link_is_paired_in_several_tasks(spark):
+    posted = spark.range(3).selectExpr("'viral' AS url", "id AS post")
+    tweeted = spark.range(4000).selectExpr("'viral' AS url", "id AS tweet")
+    pairs = salted_join(posted, tweeted, ["url"], 100)
+    loads = [n for _, n in rows(pairs.selectExpr("spark_partition_id() task").groupBy("task").count())]
+    assert sum(loads) == pairs.distinct().count() == 12_000 and max(loads) < 4000
+
+
+def test_each_batch_reaches_the_name_and_the_index_once(spark, stage, lexicon, tmp_path):
+    target = IndexTarget(connector(spark, str(tmp_path / "index")), "tone", "log")
+
+    def run():
+        store = ResultStore(spark, stage.output, "streamed", target)
+        records = stage.feeds[0].stream()
+        start_scoring(records, lexicon, store, stage.checkpoint, True).awaitTermination()
+        return rows(spark.sql("SELECT seq, sentiment FROM streamed"))
+
+    stage.log(record(1, {"text": "good", "timestamp": written()}), record(2, {"timestamp": "?"}))
+    assert run() == [(1, "positive")]
+    stage.lose_last_commit()
+    stage.log(record(3, None))
+    assert run() == [(1, "positive"), (3, "neutral")]
+    assert rows(spark.read.json(str(tmp_path / "index/tone")), "key", "document.timestamp") == [
+        ("log:1", written()), ("log:3", None)
+    ]
+
+
+def test_a_repaired_listing_is_published_once_even_across_a_crash(spark, tmp_path):
+    landing, log = tmp_path / "landing", FolderLog(spark, str(tmp_path / "log"))
+    ingest = ScheduledIngest(spark, log, str(tmp_path / "memory"))
+    posts(spark, {"id": "a"}).write.parquet(str(landing / "movies"))
+    # A made-up broken file.
+    (landing / "gaming.parquet").write_text("cut short")
+    report = ingest.run(forum_feed(), str(landing), "first")
+    [(path, reason)] = rows(ingest.damaged_files(), "path", "reason")
+    assert report.sent == 1 and report.damaged == {path: reason} and path.endswith("gaming.parquet")
+
+    repaired = posts(spark, {"id": "b", "subreddit": "gaming"}, {"id": "a"})
+    pq.write_table(repaired.toArrow(), landing / "gaming.parquet")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ingest.ledger, "append", lambda *_: 1 / 0)
+        ingest.run(forum_feed(), str(landing), "second")
+    repaired.write.parquet(str(landing / "landed twice"))
+    assert ingest.run(forum_feed(), str(landing), "third").sent == 0
+    assert rows(published_messages(forum_feed(), log), "id") == [("reddit_a",), ("reddit_b",)]
+    assert rows(ingest.damaged_files()) == []

@@ -1,7 +1,6 @@
 """Stored tables, and the batch jobs that keep them."""
 
 from datetime import date
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,15 +17,18 @@ from tests.support import (
 )
 from tonewatch import schemas
 from tonewatch.jobs.backfill import DailyResults
-from tonewatch.jobs.export import export_results
+from tonewatch.jobs.export import IndexTarget, export_results
+from tonewatch.jobs.rejects import ReplayReport, replay_rejects
 from tonewatch.jobs.store import CurrentResults, DailyRollup, compact_by_week, score_unseen
 from tonewatch.jobs.summaries import refresh_dashboard
 from tonewatch.jobs.term_index import TermIndex
 from tonewatch.operators.results import score_records
+from tonewatch.sources import batch_table, files
 from tonewatch.sources.batch_table import BatchTable, KeyedTable, read_stored
 from tonewatch.sources.result_catalog import ensure_result_table, load_documents
-from tonewatch.sources.search_index import FIELD_TYPES, FolderIndex
+from tonewatch.sources.search_index import FIELD_TYPES, FolderIndex, connector
 from tonewatch.sources.tables import read_table, spread
+from tonewatch.streaming.scoring import ResultStore, store_batch
 
 
 def numbers(spark, *values):
@@ -213,7 +215,7 @@ def test_a_refresh_replaces_the_panels(spark, stop_words, tmp_path):
 
 
 def test_an_export_keeps_refusals_and_resending_doubles_nothing(spark, lexicon, tmp_path):
-    connect = partial(FolderIndex, str(tmp_path / "index"))
+    connect = connector(spark, str(tmp_path / "my index"))
     log = log_records(
         spark,
         {"id": "a", "text": "good " * 200},
@@ -223,8 +225,10 @@ def test_an_export_keeps_refusals_and_resending_doubles_nothing(spark, lexicon,
     )
     for load in ("first", "again"):
         statuses = export_results(
-            score_records(log, lexicon), connect, "tone", str(tmp_path / "s"), load
+            score_records(log, lexicon), IndexTarget(connect, "tone", "x"), str(tmp_path / "s"), load
         )
+    other = score_records(log_records(spark, {"id": "other"}), lexicon)
+    export_results(other, IndexTarget(connect, "tone", "y"), str(tmp_path / "s"), "other")
 
     assert connect().field_types("tone") == FIELD_TYPES
     assert rows(statuses.read_load("again")) == [
@@ -235,16 +239,111 @@ def test_an_export_keeps_refusals_and_resending_doubles_nothing(spark, lexicon,
     ]
     held = connect().documents(spark, "tone").select("key", "id", F.length("text"), "sentiment")
     assert rows(held) == [
-        ("1", "a", 500, "positive"), ("2", "a", 0, "neutral"), ("4", None, 0, "neutral")
+        ("x:1", "a", 500, "positive"),
+        ("x:2", "a", 0, "neutral"),
+        ("x:4", None, 0, "neutral"),
+        ("y:1", "other", 0, "neutral"),
     ]
+    with pytest.raises(ValueError, match="scheme"):
+        FolderIndex(str(tmp_path))
 
 
 def test_the_term_index_answers_lookups_from_few_files(spark, tmp_path):
     index = TermIndex(spark, str(tmp_path / "terms"))
-    index.build(documents(spark, {"text": "To be, or not TO be"}, {"text": "..."}, {"text": "be"}))
+    texts = documents(spark, {"text": "To be, or not TO be"}, {"text": "..."}, {"text": "be"})
+    assert index.add(texts.where("doc_no < 3"), "a") and index.add(texts.where("doc_no = 3"), "b")
+    assert not index.add(texts, "b")
     assert rows(index.lookup(["be"])) == [("be", 1, [1, 5]), ("be", 3, [0])]
-    assert rows(index.search("BE to")) == [(1, 2), (3, 1)]
-    assert rows(index.search("BE to", "all")) == [(1, 2)]
-    assert rows(index.search("?!")) == []
-    plan = physical_plan(index.lookup(["be"]))
-    assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(token,be)" in plan
+    assert rows(index.search("BE to"), "doc_no", "matched", "occurrences") == [(1, 2, 4), (3, 1, 1)]
+    assert rows(index.search("BE to", "all"), "doc_no", "matched") == [(1, 2)]
+    assert rows(index.search("?!")) == rows(index.search("be", terms={"source": ["x"]})) == []
+    assert "EqualTo(token,be)" in physical_plan(index.lookup(["be"]))
+
+
+def test_a_lookup_opens_one_file_however_many_tasks_built_the_index(spark, tmp_path):
+    many = spark.range(4000, numPartitions=40).selectExpr("id AS doc_no", "'w' || id % 100 AS text")
+    many = many.join(documents(spark, {}).drop("doc_no", "text"))
+    index = TermIndex(spark, str(tmp_path))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        index.add(many, "all")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = index.lookup(["w0"])
+    assert (len(index.entries().inputFiles()), len(found.inputFiles()), found.count()) == (8, 1, 40)
+
+
+@pytest.mark.parametrize(
+    "time, valid",
+    [
+        ("2024-02-12T00:00:00+18:00", True),
+        ("2024-02-12T00:00:00+19:00", False),
+        ("2024-02-12T00:00:00-18:01", False),
+        ("0000-01-01T00:00:00", False),
+        ("0001-01-01T00:00:00", True),
+    ],
+)
+def test_the_store_and_the_index_take_the_same_times(spark, lexicon, tmp_path, time, valid):
+    index = connector(spark, str(tmp_path))()
+    index.ensure_index("tone", FIELD_TYPES)
+    [refusal] = index.put("tone", [("key", f'{{"timestamp": "{time}"}}')])
+    [(rejected,)] = rows(score_records(log_records(spark, {"timestamp": time}), lexicon), "rejected")
+    assert (refusal is None) == (not rejected) == valid
+
+
+def test_a_commit_lists_no_history(spark, tmp_path, monkeypatch):
+    for number in range(200):
+        (tmp_path / f"batch={number:08d}-old{number}").mkdir()
+    table = BatchTable(spark, str(tmp_path), "n bigint")
+    table.append(numbers(spark, 1), "first")
+    table.replace(numbers(spark, 2))
+
+    monkeypatch.setattr(files, "list_names", lambda *_: pytest.fail("listed a folder"))
+    reopened = BatchTable(spark, str(tmp_path))
+    assert reopened.append(numbers(spark, 3), "next") and not reopened.append(numbers(spark, 4), "first")
+    assert (reopened.next_number(), rows(reopened.read())) == (202, [(2,), (3,)])
+
+
+def test_a_crash_just_before_the_rename_commits_nothing(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), "n bigint")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "move_into_place", lambda *_: 1 / 0)
+        table.append(numbers(spark, 1), "a")
+    assert table.append(numbers(spark, 2), "b") and rows(table.read()) == [(2,)]
+    assert table.append(numbers(spark, 1), "a") and rows(table.read()) == [(1,), (2,)]
+
+
+def test_only_a_few_of_its_own_snapshots_are_kept(spark, tmp_path):
+    BatchTable(spark, str(tmp_path), "n bigint").replace(numbers(spark, 0))
+    table = BatchTable(spark, str(tmp_path))
+    for number in (1, 2, 3):
+        table.replace(numbers(spark, number), keep=1)
+    assert rows(table.read()) == [(3,)]
+    assert [rows(spark.read.parquet(path)) for path in table.superseded()] == [[(0,)]]
+
+
+def test_reading_a_few_keys_does_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "BUCKET_ROWS", 100)
+
+    def rows_opened(size: int) -> int:
+        table = KeyedTable(spark, str(tmp_path / str(size)), "n bigint, twice bigint", ["n"], 1)
+        table.upsert(spark.range(size).selectExpr("id AS n", "2 * id AS twice"), "history")
+        found = table.read(frame(spark, "n int", {"n": 7}, {"n": -1}))
+        assert rows(found) == [(7, 14)] and table.read().count() == size
+        return spark.read.parquet(*found.inputFiles()).count()
+
+    assert rows_opened(9_000) < 3 * rows_opened(90)
+
+
+def test_an_interrupted_replay_of_rejects_loses_and_doubles_nothing(spark, lexicon, tmp_path):
+    times = ["2024-02-12 01:00:00+01:00", "13/02/2024 00:30", "30/02/2024 00:00", " 2024-02-12T00:00:00"]
+    store = ResultStore(spark, str(tmp_path))
+    store_batch(log_records(spark, *[{"text": "bad", "timestamp": t} for t in times]), lexicon, store, "a")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store.rejects, "replace", lambda *_: 1 / 0)
+        replay_rejects(store)
+    assert (replay_rejects(store), replay_rejects(store)) == (ReplayReport(2, 2), ReplayReport(0, 2))
+    assert rows(store.results.read(), "seq", "timestamp", "sentiment") == [
+        (1, at(), "negative"), (2, at(days=1, minutes=30), "negative")
+    ]
+    assert rows(store.rejects.read(), "seq") == [(3,), (4,)]

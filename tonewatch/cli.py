@@ -5,8 +5,7 @@ import inspect
 import logging
 import uuid
 from collections.abc import Sequence
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,26 +13,27 @@ from tonewatch import schemas
 from tonewatch.jobs import landing
 from tonewatch.jobs.backfill import DailyResults
 from tonewatch.jobs.end_to_end import run_end_to_end
-from tonewatch.jobs.export import export_results
-from tonewatch.jobs.ingest import Feed, forum_feed, run_ingest, tweet_feed
+from tonewatch.jobs.export import IndexTarget, export_results
+from tonewatch.jobs.ingest import Feed, forum_feed, ingest_files, run_ingest, tweet_feed
+from tonewatch.jobs.rejects import replay_rejects
 from tonewatch.jobs.store import compact_by_week
 from tonewatch.jobs.summaries import refresh_dashboard
+from tonewatch.jobs.term_index import TermIndex
 from tonewatch.jobs.training import train_on_ratings
 from tonewatch.operators import ingest
 from tonewatch.operators.dashboard import sentiment_by_source
 from tonewatch.operators.messages import arrived_between, peek_messages
-from tonewatch.operators.results import score_records
 from tonewatch.operators.search import match_text
 from tonewatch.plans import all_plans
 from tonewatch.scoring.lexicon import LexiconScorer
 from tonewatch.scoring.trained import TrainedScorer
-from tonewatch.scoring.transformer import DEFAULT_MODEL, hub_scorer, onnx_scorer
+from tonewatch.scoring.transformer import DEFAULT_MODEL, hub_scorer, model_folder, onnx_scorer
 from tonewatch.scoring.verdict import CONFIDENCE_THRESHOLD, Scorer
 from tonewatch.scoring.word_vectors import word_vector_scorer
 from tonewatch.sources import files, landed
 from tonewatch.sources.batch_table import BatchTable, read_stored
-from tonewatch.sources.message_log import open_log
-from tonewatch.sources.search_index import ElasticsearchClient, FolderIndex
+from tonewatch.sources.message_log import MessageLog, limited_batches, open_log
+from tonewatch.sources.search_index import connector
 from tonewatch.streaming.authors import AuthorSessions, NegativeStreaks
 from tonewatch.streaming.dedupe import DedupedResults
 from tonewatch.streaming.ingest import ScheduledIngest
@@ -90,7 +90,7 @@ def ingest_new(spark: SparkSession, args: argparse.Namespace) -> None:
     forum = forum_feed(args.communities, args.limit)
     tweets = tweet_feed(ingest.topic_table(spark, args.topics), args.limit)
     for feed, folder in ((forum, args.posts), (tweets, args.pages)):
-        scheduled.run(feed, folder, args.load, args.format, args.skip_damaged)
+        scheduled.run(feed, folder, args.load, args.format)
 
 
 def load_landed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,18 +102,26 @@ def load_landed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the message log into the result store, until stopped."""
-    log, checkpoint = open_log(spark, args.log), f"{args.output}/checkpoint"
+    checkpoint = f"{args.output}/checkpoint"
+    scorer = _scorer(spark, args)
     query = start_scoring(
-        log.stream(checkpoint, args.start, **(_pairs(args.source_option) or log.batch_limit())),
-        _scorer(spark, args),
-        ResultStore(spark, args.output),
+        _follow_log(open_log(spark, args.log), args, checkpoint),
+        scorer,
+        _store(spark, args, args.output),
         checkpoint,
         available_now=args.once,
         threshold=args.threshold,
+        interval=timedelta(seconds=args.interval),
     )
     run_until_stopped(query)
 
 
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the rejects whose time can be repaired into the results. Stop scoring first."""
+    report = replay_rejects(_store(spark, args, args.store))
+    print(f"Repaired {report.repaired} rejects; {report.still_rejected} remain")
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a range of arrival days in batch, replacing those days of the output."""
     days = DailyResults(spark, args.output).rebuild(
@@ -128,10 +136,12 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest both feeds, score them, and show the tone of each platform."""
-    topics = ingest.topic_table(spark, args.topics)
-    posts = forum_feed().read(spark, args.posts, args.format)
-    pages = tweet_feed(topics).read(spark, args.pages, args.format)
-    report = run_end_to_end(posts, pages, topics, _scorer(spark, args), args.output, args.load)
+    topics, scorer = ingest.topic_table(spark, args.topics), _scorer(spark, args)
+    report = run_end_to_end(
+        spark, args.posts, args.pages, topics, scorer, args.output, args.load, args.format
+    )
+    for path, reason in report.damaged_files.items():
+        print(f"Still owed: {path}: {reason}")
     _show(sentiment_by_source(report.store.documents()).orderBy("source", "sentiment"))
 
 
@@ -139,18 +149,23 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one of the live tables current, until stopped."""
 
     def follow(option: str, schema: str) -> DataFrame:
-        return files.stream_files(spark, _needed(args, option), schema)
+        options = {**limited_batches(spark), **_pairs(args.source_option)}
+        return files.stream_files(spark, _needed(args, option), schema, **options)
+
+    def follow_log() -> DataFrame:
+        log = open_log(spark, _needed(args, "log"))
+        return _follow_log(log, args, checkpoint).withColumn("turn", log.turn())
 
     path, checkpoint = f"{args.output}/table", f"{args.output}/checkpoint"
     if args.job in _LOG_JOBS:
         job = _LOG_JOBS[args.job](spark, path, _scorer(spark, args))
-        streams = [_follow_log(spark, args, checkpoint)]
+        streams = [follow_log()]
     elif args.job in _RESULT_JOBS:
         job = _RESULT_JOBS[args.job](spark, path)
         streams = [follow("results", schemas.RESULT)]
     elif args.job == "cloud":
         job = DailyWordCloud(spark, path, spark.read.parquet(_needed(args, "stop_words")))
-        streams = [_follow_log(spark, args, checkpoint)]
+        streams = [follow_log()]
     elif args.job == "posts":
         job = CurrentPosts(spark, path, _scorer(spark, args))
         streams = [follow("posts", schemas.POST)]
@@ -169,12 +184,9 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score a range of arrival days and send them to a search index."""
-    is_cluster = args.to.startswith(("http://", "https://"))
-    connect = partial(ElasticsearchClient if is_cluster else FolderIndex, args.to)
-    records = arrived_between(open_log(spark, args.log).read(), args.first_day, args.last_day)
-    results = score_records(records, _scorer(spark, args), args.threshold)
-    statuses = export_results(results, connect, args.index, args.output, args.load)
+    """Send a range of arrival days of the stored results to a search index."""
+    results = arrived_between(read_stored(spark, args.results), args.first_day, args.last_day)
+    statuses = export_results(results, _index_target(spark, args), args.output, args.load)
     _show(statuses.read_load(args.load).groupBy("status").count())
 
 
@@ -201,9 +213,20 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(read_stored(spark, args.table))
 
 
+def index_words(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the batches of a result table that it still lacks to a word index."""
+    results, index = BatchTable(spark, args.results), TermIndex(spark, args.word_index)
+    for batch in results.batches():
+        index.add(results.scan([batch]).withColumnRenamed("seq", "doc_no"), batch.name)
+
+
 def search(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show stored results that contain any, or all, of a query's words."""
-    _show(match_text(read_stored(spark, args.results), args.query, args.mode))
+    """Show results that contain any, or all, of a query's words, from a word index if given."""
+    if args.word_index is None:
+        _show(match_text(read_stored(spark, _needed(args, "results")), args.query, args.mode))
+        return
+    terms = {field: [value] for field, value in _pairs(args.where).items()}
+    _show(TermIndex(spark, args.word_index).search(args.query, args.mode, terms=terms))
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -216,13 +239,23 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace, feed: Feed, path: str) -> None:
-    polls = feed.read(spark, path, args.format, args.skip_damaged)
-    run_ingest(feed, polls, open_log(spark, args.log), args.load)
+    log = open_log(spark, args.log)
+    if args.format == "json":
+        run_ingest(feed, feed.read(spark, path, args.format), log, args.load)
+    else:
+        ingest_files(spark, feed, path, log, args.load)
+
+
+def _follow_log(log: MessageLog, args: argparse.Namespace, checkpoint: str) -> DataFrame:
+    return log.stream(checkpoint, args.start, **{**log.batch_limit(), **_pairs(args.source_option)})
+
+
+def _store(spark: SparkSession, args: argparse.Namespace, path: str) -> ResultStore:
+    return ResultStore(spark, path, args.table, _index_target(spark, args) if args.to else None)
 
 
-def _follow_log(spark: SparkSession, args: argparse.Namespace, checkpoint: str) -> DataFrame:
-    log = open_log(spark, _needed(args, "log"))
-    return log.stream(checkpoint, args.start, **_pairs(args.source_option))
+def _index_target(spark: SparkSession, args: argparse.Namespace) -> IndexTarget:
+    return IndexTarget(connector(spark, args.to), args.index, _needed(args, "log_name"))
 
 
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
@@ -232,7 +265,11 @@ def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
         return word_vector_scorer(spark.read.parquet(args.weights))
     if args.trained:
         return TrainedScorer.load(spark, args.trained)
-    return onnx_scorer(args.onnx) if args.onnx else hub_scorer(args.hub)
+    if args.onnx:
+        return onnx_scorer(model_folder(spark, args.onnx))
+    if args.hub:
+        return hub_scorer(args.hub)
+    raise SystemExit("Choose a scorer: --lexicon, --weights, --trained, --onnx or --hub")
 
 
 def _needed(args: argparse.Namespace, option: str) -> str:
@@ -262,8 +299,13 @@ _OPTIONS = {
     "--output": {"help": "the folder to write to"},
     "--to": {"help": "the URL of an Elasticsearch cluster, or a folder that stands in for one"},
     "--index": {"default": "results", "help": "the name of the search index"},
+    "--log-name": {"help": "tells this log's documents from those of others in the index"},
+    "--table": {"help": "a name under which SQL can query the results"},
+    "--store": {"help": "the output folder of the score command"},
+    "--word-index": {"help": "the folder of a word index"},
+    "--where": {"default": [], "action": "append", "metavar": "FIELD=VALUE", "help": "with an index"},
+    "--interval": {"default": 0, "type": float, "help": "the least seconds between batches"},
     "--format": {"default": "parquet", "choices": ["parquet", "json"], "help": "of the polls"},
-    "--skip-damaged": {"default": False, "action": "store_true", "help": "pass over broken files"},
     "--communities": {"default": ingest.COMMUNITIES, "nargs": "+"},
     "--topics": {"default": ingest.TOPICS, "nargs": "+"},
     "--limit": {"default": ingest.PER_POLL_LIMIT, "type": int, "help": "per poll and listing"},
@@ -299,24 +341,27 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     following, days = "--start --once --source-option", "--first-day --last-day"
-    publishing = "--log --limit --format --skip-damaged --load"
+    publishing = "--log --limit --format --load"
     add(ingest_forum, f"--posts --communities {publishing}")
     add(ingest_tweets, f"--pages --topics {publishing}")
     add(ingest_new, f"--posts --pages --state --communities --topics {publishing}")
     add(load_landed, "--lines --output --load").add_argument("feed", choices=["posts", "tweets"])
-    add(score, f"--log --output {following} --threshold", scores=True)
+    outlets = "--table --to --index --log-name"
+    add(score, f"--log --output {following} --interval --threshold", outlets, scores=True)
+    add(replay, "--store", outlets)
     add(backfill, f"--log --output {days} --threshold", scores=True)
     add(run_all, "--posts --pages --output --topics --format --load", scores=True)
     add(
         live, f"--output {following}", "--log --results --posts --pages --stop-words", scores=True
     ).add_argument("job", choices=[*_LOG_JOBS, *_RESULT_JOBS, "cloud", "posts", "links"])
     add(dashboard, "--results --stop-words --output")
-    add(export, f"--log --to --index --output {days} --threshold --load", scores=True)
+    add(export, f"--results --to --index --log-name --output {days} --load")
     add(compact, "--results")
     add(train, "--examples --output")
     add(peek, "--log")
     add(show, "").add_argument("table")
-    add(search, "--results --mode").add_argument("query")
+    add(index_words, "--results --word-index")
+    add(search, "--mode --where", "--results --word-index").add_argument("query")
     add(report, "--data", "--output").add_argument("plan", choices=all_plans())
     return parser
 
@@ -326,5 +371,5 @@ def _add_scorer_options(command: argparse.ArgumentParser) -> None:
     choice.add_argument("--lexicon", help="a table of terms and weights")
     choice.add_argument("--weights", help="a table of word-vector weights")
     choice.add_argument("--trained", help="the folder of a model that was trained here")
-    choice.add_argument("--onnx", help="the folder, on every executor, of an exported transformer")
-    choice.add_argument("--hub", default=DEFAULT_MODEL, help="a transformer (default: %(default)s)")
+    choice.add_argument("--onnx", help="the folder of an exported transformer")
+    choice.add_argument("--hub", help=f"a transformer by name, such as {DEFAULT_MODEL}")
