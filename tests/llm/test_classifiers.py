@@ -60,6 +60,7 @@ def test_a_sample_is_bounded_even_and_repeatable(spark):
     assert counts == {"rare": 7, "usual": 4990}
     assert rows(sample.groupBy("label").count()) == [("rare", 7), ("usual", 50)]
     assert rows(balanced_sample(labelled.repartition(3), "id", 100)[0]) == rows(sample)
+    assert balanced_sample(labelled.withColumn("id", F.lit(1)), "id", 20_000)[0].count() == 2
 
 
 @pytest.mark.parametrize("count", [2, 4, 6, 7, 40])

@@ -58,12 +58,12 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, max_rows: int = 4000) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_rows`` documents.
 
-    The sample is drawn by ``doc_id`` and shared evenly among the languages. Each text is used
+    The sample is shared evenly among the languages, and copies count once. Each text is used
     whole and through a few short excerpts, which teach the model to judge short texts. Rows
     without a ``lang`` or without a letter teach nothing; with no others the model is empty.
     """
-    labelled = docs.select("doc_id", readable().alias("text"), F.col("lang").alias("label"))
-    sample, _ = balanced_sample(labelled, "doc_id", max_rows)
+    labelled = docs.select(readable().alias("text"), F.col("lang").alias("label"))
+    sample, _ = balanced_sample(labelled, "text", max_rows)
     featurize = value_udf(docs.sparkSession, _packed_examples, "array<binary>")
     rows = sample.repartition(8).select("label", featurize("text").alias("examples")).collect()
     packed = sorted((row.label, bytes(example)) for row in rows for example in row.examples)

@@ -9,8 +9,9 @@ from tonewatch.operators.relational import collect_if_small, top_per_group
 def balanced_sample(labelled: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, dict]:
     """At most ``max_rows`` rows, shared evenly among the values of ``label``, and their counts.
 
-    Rows are drawn by a hash of ``key``, so reruns agree. Rows without a label are left out. The
-    counts, sorted by label, are those of the whole input. More labels than ``max_rows`` raise.
+    Rows are drawn by a hash of ``key``, so reruns agree, and a label gets each key only once. Rows
+    without a label are left out. The counts are those of the whole input. More labels than
+    ``max_rows`` raise an error.
     """
     labelled = labelled.where(F.isnotnull("label"))
     counted = collect_if_small(labelled.groupBy("label").count(), max_rows)
@@ -25,5 +26,5 @@ def balanced_sample(labelled: DataFrame, key: str, max_rows: int) -> tuple[DataF
     draw = F.xxhash64(key, F.lit("sample"))
     odds = [(label, (1.1 * quota + 100) / count) for label, count in counts.items()]
     chance = F.create_map(*[F.lit(value) for pair in odds for value in pair])[F.col("label")]
-    drawn = labelled.where(draw / 2.0**64 + 0.5 <= chance)
+    drawn = labelled.where(draw / 2.0**64 + 0.5 <= chance).dropDuplicates(["label", key])
     return top_per_group(drawn, ["label"], [draw], quota).drop("rank"), counts
