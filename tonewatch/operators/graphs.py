@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tonewatch.operators.relational import broadcast_if_small
-from tonewatch.workspace import checkpoint, materialize
+from tonewatch.workspace import Checkpoints, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,6 +71,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ranks, stranded = nodes.select("number", F.lit(even).alias("rank")), dead_ends * even
     received = F.sum(F.col("rank") * F.col("share"))
     stranded_next = F.sum(F.when(F.col("dead_end"), F.col("rank")))
+    checkpoints = Checkpoints()
     for _ in range(iterations):
         base = (1 - damping + damping * stranded) * even
         senders = broadcast_if_small(ranks.selectExpr("number AS sender", "rank"), node_count)
@@ -80,7 +81,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             .agg((base + damping * received).alias("rank"), F.bool_or("dead_end").alias("dead_end"))
         )
         measured = Observation()
-        ranks = checkpoint(totals.observe(measured, stranded_next.alias("stranded")))
+        ranks = checkpoints.advance(totals.observe(measured, stranded_next.alias("stranded")))
         stranded = measured.get["stranded"] or 0.0
     return nodes.join(ranks, "number").select("node", "rank")
 

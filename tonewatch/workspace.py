@@ -42,16 +42,38 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration's result with a reliable checkpoint in the shared folder.
+@contextmanager
+def materialized(df: DataFrame, label: str = "stage") -> Iterator[DataFrame]:
+    """``materialize`` for the actions in a block, after which the table is removed."""
+    path = new_folder(df.sparkSession, label)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        files.remove(df.sparkSession, path)
 
-    This is quicker than ``materialize``, but the optimizer does not learn the result's size.
+
+class Checkpoints:
+    """Cuts the lineage of an iteration with reliable checkpoints in the shared folder.
+
+    This is quicker than ``materialize``, but the optimizer does not learn a result's size. Each
+    checkpoint replaces the one before it, and the last one lasts until the application ends.
     """
-    context = df.sparkSession.sparkContext
-    folder = shared_folder(df.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
+
+    def __init__(self):
+        self._last = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        folder = shared_folder(spark)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(folder)
+        stored = df.checkpoint()
+        if self._last:
+            files.remove(spark, self._last)
+        self._last = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        files.remove_at_exit(spark, self._last)
+        return stored
 
 
 @contextmanager
