@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from tests.support import (
 )
 from tonewatch import schemas
 from tonewatch.jobs.backfill import DailyResults
+from tonewatch.jobs.erasure import erase_results
 from tonewatch.jobs.export import IndexTarget, export_results
 from tonewatch.jobs.rejects import ReplayReport, replay_rejects
 from tonewatch.jobs.store import CurrentResults, DailyRollup, compact_by_week, score_unseen
@@ -347,3 +349,32 @@ def test_an_interrupted_replay_of_rejects_loses_and_doubles_nothing(spark, lexic
         (1, at(), "negative"), (2, at(days=1, minutes=30), "negative")
     ]
     assert rows(store.rejects.read(), "seq") == [(3,), (4,)]
+
+
+def test_an_erasure_leaves_no_trace_and_survives_an_interruption(spark, tmp_path):
+    store = documents(
+        spark,
+        {"id": "a", "user_id": "kim", "text": "secret", "timestamp": at(days=-9)},
+        {"id": "a", "text": "secret copy"},
+        {"user_id": "kim", "text": "secret too"},
+        {"id": "b", "text": "secret old", "timestamp": at(microseconds=-1)},
+        {"id": "b", "text": "stays", "timestamp": at(), "user_id": "Kim"},
+        {"text": "stays too"},
+    )
+    results = BatchTable(spark, str(tmp_path / "results"), schemas.DOCUMENT)
+    index = TermIndex(spark, str(tmp_path / "terms"))
+    results.append(store, "all")
+    index.add(store, "all")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(results, "replace", lambda *_: 1 / 0)
+        erase_results(results, index, at(), ["kim"])
+    report = erase_results(results, index, at(), ["kim"])
+
+    assert (report.erased, report.kept, report.left_over) == (4, 2, [])
+    assert rows(index.search("secret stays"), "doc_no") == [(5,), (6,)]
+    stored = [str(pq.read_table(file).to_pylist()) for file in tmp_path.rglob("*.parquet")]
+    assert stored and not any("secret" in content for content in stored)
+
+    # A later run did not write the folders that it supersedes, so it only names them.
+    later = erase_results(BatchTable(spark, results.path), TermIndex(spark, str(tmp_path / "terms")), at(days=1))
+    assert later.erased == 1 and len(later.left_over) == 4

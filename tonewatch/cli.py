@@ -5,7 +5,7 @@ import inspect
 import logging
 import uuid
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from tonewatch import schemas
 from tonewatch.jobs import landing
 from tonewatch.jobs.backfill import DailyResults
 from tonewatch.jobs.end_to_end import run_end_to_end
+from tonewatch.jobs.erasure import erase_results
 from tonewatch.jobs.export import IndexTarget, export_results
 from tonewatch.jobs.ingest import Feed, forum_feed, ingest_files, run_ingest, tweet_feed
 from tonewatch.jobs.rejects import replay_rejects
@@ -197,6 +198,15 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print("\n".join(table.superseded()))
 
 
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite results and their word index without old rows and given authors' messages."""
+    before = args.before and datetime.combine(args.before, time(), UTC)
+    results, index = BatchTable(spark, args.results), TermIndex(spark, args.word_index)
+    report = erase_results(results, index, before, args.authors, key="seq")
+    print(f"Erased {report.erased} rows and kept {report.kept}. Remove these folders to finish:")
+    print("\n".join(report.left_over))
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a scorer on rated messages. Use it with --trained OUTPUT/model."""
     train_on_ratings(spark.read.schema(schemas.RATED_MESSAGE).parquet(args.examples), args.output)
@@ -316,6 +326,8 @@ _OPTIONS = {
     "--threshold": {"default": CONFIDENCE_THRESHOLD, "type": float},
     "--first-day": {"default": None, "type": date.fromisoformat},
     "--last-day": {"default": None, "type": date.fromisoformat},
+    "--before": {"default": None, "type": date.fromisoformat, "help": "the first day to keep"},
+    "--authors": {"default": [], "nargs": "+"},
     "--mode": {"default": "any", "choices": ["any", "all"]},
     "--conf": {"default": [], "action": "append", "metavar": "KEY=VALUE", "help": "for Spark"},
 }
@@ -357,6 +369,7 @@ def _parser() -> argparse.ArgumentParser:
     add(dashboard, "--results --stop-words --output")
     add(export, f"--results --to --index --log-name --output {days} --load")
     add(compact, "--results")
+    add(erase, "--results --word-index --before --authors")
     add(train, "--examples --output")
     add(peek, "--log")
     add(show, "").add_argument("table")

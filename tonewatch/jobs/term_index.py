@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tonewatch.functions.text import distinct_tokens, tokenize
 from tonewatch.operators import search
 from tonewatch.operators.relational import collect_if_small, sql_strings, with_computed
-from tonewatch.sources.batch_table import BatchTable
-from tonewatch.workspace import materialize
+from tonewatch.sources.batch_table import BatchTable, Folder
+from tonewatch.workspace import materialized
 
 ENTRY = "token string, doc_no bigint, positions array<int>"
 FIELDS = (
@@ -44,13 +44,20 @@ class TermIndex:
             return False
         self.fields.append(documents, load)
         # Stored first, because choosing the ranges would otherwise tokenize every text again.
-        entries = materialize(_entries(documents), "entries").repartitionByRange("token", "doc_no")
-        self.postings.append(entries.sortWithinPartitions("token", "doc_no"), load)
-        ranges = self.postings.read_load(load).groupBy(F.col("_metadata.file_name").alias("name"))
-        folder = self.postings.batch(load).path.rpartition("/")[2]
-        ranges = ranges.agg(F.min("token").alias("first_token"), F.max("token").alias("last_token"))
+        with materialized(_entries(documents), "entries") as entries:
+            self.postings.append(_in_order(entries), load)
         # Searches find entries only through their ranges, so this makes the load searchable.
-        return self.ranges.append(ranges.withColumn("file", F.concat(F.lit(f"{folder}/"), "name")), load)
+        return self.ranges.append(self._ranges_of(self.postings.batch(load)), load)
+
+    def remove(self, doc_nos: DataFrame) -> None:
+        """Rewrite the index as one load, without the documents of these ``doc_no``."""
+        self.postings.replace(_in_order(self.entries().join(doc_nos, "doc_no", "left_anti")))
+        self.ranges.replace(self._ranges_of(self.postings.current()[0]))
+        self.fields.replace(self.fields.read().join(doc_nos, "doc_no", "left_anti"))
+
+    def purge(self) -> list[str]:
+        """``BatchTable.purge`` for all of the index."""
+        return [path for table in (self.postings, self.ranges, self.fields) for path in table.purge()]
 
     def entries(self) -> DataFrame:
         return self.postings.read()
@@ -92,6 +99,14 @@ class TermIndex:
             "search_name", *self.fields.schema.names, "matched", "occurrences", "has_all"
         )
 
+    def _ranges_of(self, folder: Folder) -> DataFrame:
+        within = F.lit(f"{folder.path.removeprefix(self.postings.path).lstrip('/')}/")
+        return (
+            self.postings.scan([folder])
+            .groupBy(F.concat(within, "_metadata.file_name").alias("file"))
+            .agg(F.min("token").alias("first_token"), F.max("token").alias("last_token"))
+        )
+
     def _hits(self, searches: DataFrame) -> DataFrame:
         wanted = with_computed(searches, tokens=distinct_tokens("query")).select(
             "search_name", F.size("tokens").alias("wanted"), F.explode("tokens").alias("token")
@@ -127,6 +142,10 @@ class TermIndex:
         )
 
 
+def _in_order(entries: DataFrame) -> DataFrame:
+    return entries.repartitionByRange("token", "doc_no").sortWithinPartitions("token", "doc_no")
+
+
 def _entries(documents: DataFrame) -> DataFrame:
     """Sorting a text's tokens with their positions makes each entry a run of that array."""
     placed = F.transform(

@@ -1,18 +1,21 @@
 """Creating, merging, exporting and indexing the result store."""
 
 import uuid
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch import schemas
 from tonewatch.functions.times import utc_day, utc_week
+from tonewatch.jobs.erasure import erase_results
 from tonewatch.jobs.export import IndexTarget, export_results
 from tonewatch.jobs.store import CurrentResults, DailyRollup
 from tonewatch.jobs.term_index import TermIndex
 from tonewatch.operators.messages import arrived_between
 from tonewatch.operators.results import accepted_messages, score_messages, score_records
 from tonewatch.plans import inputs
+from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.result_catalog import ensure_result_table, load_documents
 from tonewatch.sources.search_index import connector
 from tonewatch.sources.tables import read_spread, read_table, spread, spread_range
@@ -96,3 +99,18 @@ def term_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     index = TermIndex(spark, new_folder(spark, "terms"))
     index.add(read_spread(spark, data_dir, "scored_archive"), "archive")
     return index.dictionary()
+
+
+def result_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and index the archive, erase its first week and one author, and tell what is left."""
+    folder = new_folder(spark, "erasure")
+    results = BatchTable(spark, f"{folder}/results", schemas.DOCUMENT)
+    index = TermIndex(spark, f"{folder}/terms")
+    results.append(read_spread(spark, data_dir, "scored_archive"), "archive")
+    index.add(results.read(), "archive")
+    # The second run stands for the next scheduled one, and finds nothing to do.
+    for _ in range(2):
+        erase_results(results, index, datetime(2024, 1, 8, tzinfo=UTC), ["wirefeed_bot"])
+    tokens = index.entries().groupBy("doc_no").agg(F.count("*").cast("int").alias("index_tokens"))
+    left = results.read().drop("source", "confidence").join(tokens, "doc_no", "full")
+    return left.fillna(0, ["index_tokens"])

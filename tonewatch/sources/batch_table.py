@@ -16,6 +16,7 @@ lists nothing and costs the same however long the history is. A table has one wr
 import json
 import re
 import uuid
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ _SCHEMA_FILE = "_schema.json"
 _KEYS_FILE = "_keys.json"
 _HEAD_FILE = "_head.json"
 _HEAD_FOLDERS = 64
+_REMEMBERED_FOLDERS = 10_000
 _FOLDER_NAME = re.compile(r"(?:batch=)?(\d+)-([\w.-]+)")
 
 # A keyed table's snapshot is cut into buckets of about so many rows, and into at most so many.
@@ -66,7 +68,7 @@ class BatchTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = self._settle_schema(schema)
-        self._own_snapshots = []
+        self._own_folders = deque(maxlen=_REMEMBERED_FOLDERS)
 
     def batches(self) -> list[Folder]:
         """The committed batches, oldest first."""
@@ -100,20 +102,18 @@ class BatchTable:
         self._commit(draft, self.path, f"batch={number}-{load}")
         return True
 
-    def replace(
-        self, rows: DataFrame, keep: int | None = None, **partition_by: Column
-    ) -> None:
+    def replace(self, rows: DataFrame, keep: int | None = None, **partition_by: Column) -> None:
         """Make the rows the table's whole content, laid out by the given derived columns.
 
-        With ``keep``, only that many of the snapshots which this object wrote stay stored.
+        With ``keep``, only that many of the folders which this object wrote stay stored.
         """
         number = self.next_number()
         rows = self._conform(rows)
         if partition_by:
             rows = rows.withColumns(partition_by).hint("rebalance", *partition_by)
         self._commit_snapshot(self._stage(rows, list(partition_by)), number)
-        while keep and len(self._own_snapshots) > keep:
-            files.remove(self.spark, self._own_snapshots.pop(0))
+        while keep and len(self._own_folders) > keep:
+            files.remove(self.spark, self._own_folders.popleft())
 
     def compact(self, **partition_by: Column) -> Compaction:
         """Rewrite the table into few files, laid out by the given derived columns.
@@ -180,6 +180,19 @@ class BatchTable:
         needed = {snapshot, *later}
         return [folder.path for folder in stored if folder not in needed]
 
+    def purge(self) -> list[str]:
+        """Remove the superseded folders that this object wrote.
+
+        Returns those that others wrote, and the drafts of failed writes, for their owner to remove.
+        """
+        left, staging = [], f"{self.path}/_staging"
+        for path in self.superseded():
+            if path in self._own_folders:
+                files.remove(self.spark, path)
+            else:
+                left.append(path)
+        return left + [f"{staging}/{name}" for name in files.list_names(self.spark, staging)]
+
     def next_number(self) -> int:
         snapshot = max(self.newest(f"{self.path}/_snapshots"), default=None)
         return max(_number_after(snapshot, []), _number_after(None, self.newest()))
@@ -227,13 +240,12 @@ class BatchTable:
         head = json.dumps([*names, name][-_HEAD_FOLDERS:])
         files.write_text(self.spark, f"{parent}/{_HEAD_FILE}", head, replace=True)
         files.move_into_place(self.spark, draft, f"{parent}/{name}")
+        self._own_folders.append(f"{parent}/{name}")
 
     def _commit_snapshot(self, draft: str, number: int) -> None:
         parent = f"{self.path}/_snapshots"
         generation = max((int(snapshot.name) for snapshot in self.newest(parent)), default=0) + 1
-        name = f"{number:08d}-{generation:08d}"
-        self._commit(draft, parent, name)
-        self._own_snapshots.append(f"{parent}/{name}")
+        self._commit(draft, parent, f"{number:08d}-{generation:08d}")
 
     def _snapshots(self) -> list[Folder]:
         return self._folders(f"{self.path}/_snapshots")
