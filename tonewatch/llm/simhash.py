@@ -2,17 +2,19 @@
 
 By the triangle inequality, two fingerprints are at least as far apart as their distances to any
 reference fingerprint (a pivot) differ. So each fingerprint gets a row of distances to many pivots,
-and a pair is discarded if any coordinate differs by more than the allowed distance. This is done
-twice: the first coordinates divide the fingerprints into cells, so that most pairs never meet, and
-the others discard pairs inside a cell. The survivors are verified. No link is lost at either step.
+and a pair is discarded if any coordinate differs by more than the allowed distance. The survivors
+are verified.
+
+Pairs are never listed to be discarded. If the bits are split into one part more than the allowed
+distance, linked fingerprints are equal on some part, so their distances to pivots on that part do
+not differ at all. Those coordinates therefore name cells, and only the rows of a cell meet.
 """
 
 import math
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
-from statistics import NormalDist
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +31,10 @@ _SEED = 42
 _WINDOW_BYTES = 1 << 18
 _WHITE_SPACE = re.compile(rb"\s")
 
-_PIVOTS = np.random.default_rng(_SEED).integers(0, 2**64, 64, dtype=np.uint64)
-_CELL_PIVOTS, _TABLE_PIVOTS = _PIVOTS[:40], _PIVOTS[40:]
+_PIVOTS = np.random.default_rng(_SEED).integers(0, 2**64, 40, dtype=np.uint64)
+_CELL_PIVOTS, _TABLE_PIVOTS = _PIVOTS[:16], _PIVOTS[16:]
 _DENSE_COORDINATES = 6
-_STRIP_ROWS = 256
+_STRIP_ROWS = 128
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -49,7 +51,7 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, cell_rows: int = 2048
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, cell_rows: int = 4096
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` (long) and ``component_id``, the smallest id that
     links of at most ``max_distance`` bits reach from it.
@@ -64,7 +66,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, cell_rows: int = 2048
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, cell_rows: int = 4096
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, that with the smallest id, as it came."""
     firsts = _grouped(docs, shingle_words, max_distance, cell_rows).where("key = first")
@@ -87,7 +89,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, cell_rows: int
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_rows: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, with the key of the ``first`` row of its group."""
-    simhash = value_udf(docs.sparkSession, partial(fingerprint, shingle_words=shingle_words), "long")
+    hash_text = partial(fingerprint, shingle_words=shingle_words)
+    simhash = value_udf(docs.sparkSession, hash_text, "long")
     text = F.col("text").cast("string").cast("binary")
     rows = materialize(
         docs.select(document_key().alias("key"), simhash(text).alias("fingerprint")), "fingerprints"
@@ -120,28 +123,22 @@ def _shingle_hashes(text: bytes, size: int) -> Iterator[np.ndarray]:
 
 
 def _in_cells(fingerprints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
-    """Each fingerprint once for every ``cell`` that it lies in; linked ones share a cell.
-
-    Each pivot halves the cells at its mean distance. A fingerprint that lies within
-    ``max_distance`` below the cut goes to both halves.
-    """
-    distances = [f"bit_count(fingerprint ^ {pivot}L)" for pivot in _CELL_PIVOTS.view(np.int64)]
-    count, *means = fingerprints.selectExpr("count(*)", *[f"avg({d})" for d in distances]).first()
-
-    # The distance between random fingerprints has a standard deviation of 4 bits. A cut is only
-    # made if its two overlapping halves together hold fewer pairs than the whole.
-    half = NormalDist(sigma=4).cdf(max_distance / 2)
-    worthwhile = count > cell_rows and 2 * half**2 < 1
-    cuts = math.ceil(math.log(cell_rows / count, half)) if worthwhile else 0
-
-    cells = fingerprints.withColumn("cell", F.lit(0).cast("long"))
-    for distance, mean in zip(distances[:cuts], means):
-        cut = math.floor(mean + max_distance / 2)
-        halves = f"""CASE WHEN {distance} > {cut} THEN array(1)
-            WHEN {distance} > {cut - max_distance} THEN array(0, 1) ELSE array(0) END"""
-        cells = cells.selectExpr("fingerprint", "cell", f"explode({halves}) AS half")
-        cells = cells.selectExpr("fingerprint", "2 * cell + half AS cell")
-    return cells
+    """Each fingerprint with its ``cell`` on each part of the bits; linked ones share a cell."""
+    parts = max_distance + 1
+    # Two random fingerprints are equally far from a pivot with about this chance, so that many
+    # coordinates bring the usual cell down to ``cell_rows``.
+    chance = min(1 / math.sqrt(math.pi * 64 / parts), 0.5)
+    coordinates = math.ceil(math.log(cell_rows / max(fingerprints.count(), cell_rows), chance))
+
+    cells = []
+    for low, high in pairwise(64 * part // parts for part in range(parts + 1)):
+        mask = np.uint64((1 << high) - (1 << low)).view(np.int64)
+        distances = [
+            F.bit_count(F.col("fingerprint").bitwiseXOR(pivot).bitwiseAND(int(mask)))
+            for pivot in _CELL_PIVOTS[:coordinates].view(np.int64).tolist()
+        ]
+        cells.append(F.xxhash64(F.lit(low), *distances))
+    return fingerprints.withColumn("cell", F.explode(F.array_distinct(F.array(*cells))))
 
 
 def _spanning_links(values: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
