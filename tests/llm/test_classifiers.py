@@ -55,7 +55,9 @@ def test_ngrams_stay_within_words_wherever_windows_end(monkeypatch):
 
 
 def test_a_sample_is_bounded_even_and_repeatable(spark):
-    labelled = spark.range(5000).selectExpr("id", "if(id < 7, 'rare', if(id > 9, 'usual', null)) label")
+    labelled = spark.range(5000).selectExpr(
+        "id", "if(id < 7, 'rare', if(id > 9, 'usual', null)) label"
+    )
     sample, counts = balanced_sample(labelled, "id", 100)
     assert counts == {"rare": 7, "usual": 4990}
     assert rows(sample.groupBy("label").count()) == [("rare", 7), ("usual", 50)]
@@ -82,10 +84,14 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_an_untrusted_one():
 
 
 def test_unseen_short_texts_get_their_language(spark, languages):
-    unseen = [{"text": prose(n, 4, lang), "lang": lang} for lang in SYLLABLES for n in range(50, 80)]
+    unseen = [
+        {"text": prose(n, 4, lang), "lang": lang} for lang in SYLLABLES for n in range(50, 80)
+    ]
     judged = identify_language(docs(spark, *unseen), languages)
     assert languages.languages == tuple(SYLLABLES)
-    assert judged.where("lang = lang_pred AND score BETWEEN 0.5 AND 1 AND NOT ambiguous").count() == 90
+    assert judged.where(
+        "lang = lang_pred AND score BETWEEN 0.5 AND 1 AND NOT ambiguous"
+    ).count() == 90
     assert "Exchange" not in physical_plan(judged)
 
 

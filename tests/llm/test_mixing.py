@@ -34,7 +34,9 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_above(spark):
     assert sorted(set(rows(usage, "source_size", "target"))) == [
         (10, 20.0), (100, 200.0), (290, 580.0), (800, 700.0)
     ]
-    assert rows(usage.groupBy("source").sum("taken")) == [(None, 580), ("a", 20), ("b", 700), ("c", 200)]
+    assert rows(usage.groupBy("source").sum("taken")) == [
+        (None, 580), ("a", 20), ("b", 700), ("c", 200)
+    ]
 
 
 def test_every_source_meets_its_target_and_no_document_its_limit(mix):

@@ -20,13 +20,19 @@ SCORES = dict(MODEL.scores.values())
 def best_score(text: str) -> float:
     best = [0.0]
     for end in range(1, len(text) + 1):
-        endings = [(start, MODEL.scores.get(text[start:end])) for start in range(max(end - 16, 0), end)]
+        endings = [
+            (start, MODEL.scores.get(text[start:end])) for start in range(max(end - 16, 0), end)
+        ]
         best.append(max(best[start] + piece[1] for start, piece in endings if piece))
     return best[-1]
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["the", "r", "e", "in", "ation", " ", "=", "=" * 40, "é"]), max_size=80))
+@given(
+    st.lists(
+        st.sampled_from(["the", "r", "e", "in", "ation", " ", "=", "=" * 40, "é"]), max_size=80
+    )
+)
 def test_commits_never_leave_the_best_path(parts):
     text = "".join(parts)
     ids = MODEL.encode(text).tolist()
@@ -50,7 +56,9 @@ def test_ids_mean_the_same_to_the_sentencepiece_library():
 def test_the_window_stays_small_in_a_text_without_spaces(monkeypatch):
     held, meeting_point = [], pieces._meeting_point
     monkeypatch.setattr(
-        pieces, "_meeting_point", lambda paths, n: held.append(len(paths)) or meeting_point(paths, n)
+        pieces, "_meeting_point", lambda paths, n: held.append(
+            len(paths)
+        ) or meeting_point(paths, n)
     )
     text = prose(1, 5000).replace(" ", "")
     assert MODEL.decode(list(MODEL.stream(text))) == text

@@ -33,14 +33,18 @@ def test_a_query_answers_for_every_row(spark, query, table, rule):
 
 def test_held_out_documents_get_their_language(spark):
     data = data_folder("sf0.01")
-    judged = queries.document_languages(spark, data).join(queries.read(spark, data, "documents"), "doc_id")
+    judged = queries.document_languages(spark, data).join(
+        queries.read(spark, data, "documents"), "doc_id"
+    )
     outcomes = Counter(rows(judged.where("held_out").selectExpr("lang = lang_pred")))
     assert outcomes[True,] > 0.98 * outcomes.total()
 
 
 def test_held_out_toxic_documents_are_caught(spark):
     data = data_folder("sf0.1")
-    scored = queries.toxicity_scores(spark, data).join(queries.read(spark, data, "labels"), "doc_id")
+    scored = queries.toxicity_scores(spark, data).join(
+        queries.read(spark, data, "labels"), "doc_id"
+    )
     outcomes = Counter(rows(scored.where("held_out"), "toxic", "predicted"))
     assert outcomes[1, 1] > 10 * (outcomes[1, 0] + outcomes[0, 1])
 
@@ -86,7 +90,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert texts == dict(rows(distinct, "doc_id", "text")) | {36: prose(36, 200)}
     assert Counter(ids(mixed))[1] == 2 and ids(encoded.where("round_trip")) == ids(mixed)
     size = sum(len(text.split()) for text in texts.values())
-    assert sum(len(text.split()) for (text,) in rows(mixed, "text")) == pytest.approx(1.5 * size, abs=2)
+    assert sum(len(text.split()) for (text,) in rows(mixed, "text")) == pytest.approx(
+        1.5 * size, abs=2
+    )
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

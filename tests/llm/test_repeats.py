@@ -46,7 +46,9 @@ def test_spans_are_offsets_into_the_original_text(spark):
         remove_repeats(docs(spark, line, text)), "doc_id", "text", "removed_spans"
     )
     assert edited == "😊 é\nkept.\n\nend"
-    assert [text[span["start"] : span["end"]] for span in spans] == [f"{line.upper()}\n", f" {line}"]
+    assert [text[span["start"] : span["end"]] for span in spans] == [
+        f"{line.upper()}\n", f" {line}"
+    ]
 
 
 def test_paragraphs_as_units(spark):

@@ -72,7 +72,9 @@ def test_groups_of_odd_rows(spark):
     ]
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
-    assert rows(kept, "doc_id", "text") == [(1, other), (2, text.upper()), (2, "two words"), (4, None)]
+    assert rows(kept, "doc_id", "text") == [
+        (1, other), (2, text.upper()), (2, "two words"), (4, None)
+    ]
 
 
 def test_no_documents(spark):

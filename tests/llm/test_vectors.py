@@ -42,7 +42,9 @@ def test_links_of_pairs_saturated_lists_and_crowds_equal_brute_force(spark):
     vectors = np.concatenate([vectors, vectors[:50], 3 * vectors[:5]])
     labels = (vectors[:, 0] * 1000).astype(int) % 2
     descent = Descent(neighbours=3, max_neighbours=12, window=48, tile_rows=50)
-    found = near_duplicate_vectors(embeddings(spark, vectors.tolist(), labels.tolist()), 0.98, descent)
+    found = near_duplicate_vectors(
+        embeddings(spark, vectors.tolist(), labels.tolist()), 0.98, descent
+    )
     assert rows(found, *RESULT) == brute_force(vectors, labels)
 
 
@@ -66,7 +68,9 @@ def test_odd_vectors(spark):
     usable = [[1e300, 0.0], [1e-300, 0.0], [0.98001, 0.19894], [0.97999, -0.19905], [1.0, 0.0, 0.0]]
     table = embeddings(spark, [*unusable, *usable, *[[1.0, 0.0]] * 3], [1] * 17 + [None, None, 2])
     twin = {"vec_id": None, "embedding": [1.0, 0.0], "label": 2}
-    found = near_duplicate_vectors(with_clashes(table.union(frame(spark, EMBEDDING, twin)), "space"))
+    found = near_duplicate_vectors(
+        with_clashes(table.union(frame(spark, EMBEDDING, twin)), "space")
+    )
     linked = {12: (2, 12), 13: (2, 12), 14: (2, 12), 19: (1, 19), None: (1, 19)}
     assert {row[0]: row[1:] for row in rows(found, *RESULT)} == {
         n: (*linked.get(n, (0, n)), linked.get(n, (0, n))[1] == n) for n in [None, *range(20)]
@@ -75,7 +79,9 @@ def test_odd_vectors(spark):
 
 
 def code_table(spark, codes: dict):
-    return frame(spark, "id long, code array<long>", *[{"id": n, "code": c} for n, c in codes.items()])
+    return frame(
+        spark, "id long, code array<long>", *[{"id": n, "code": c} for n, c in codes.items()]
+    )
 
 
 @pytest.mark.parametrize("words, block_rows", [(1, 40), (2, 8192)])

@@ -33,8 +33,9 @@ PAGES = {
         "Hi",
     ),
     "furniture inside the article": (
-        f"<article><header><h1>Title</h1></header>{PARAGRAPHS}<ul>{LINKS}</ul><form>Your name</form>"
-        f"<p hidden>No<section class=comments><article>{PARAGRAPHS}</article></section></article>",
+        f"<article><header><h1>Title</h1></header>{PARAGRAPHS}<ul>{LINKS}</ul>"
+        "<form>Your name</form><p hidden>No"
+        f"<section class=comments><article>{PARAGRAPHS}</article></section></article>",
         f"Title {WHOLE}",
     ),
     "markup, references and white space": (
@@ -42,7 +43,9 @@ PAGES = {
         "<p>un<b>bro</b>ken &amp;\n&lt;b&gt;&nbsp; &#233;<br>next<!-- no --><p><a href=x>link</a>",
         "unbroken & <b> é next link",
     ),
-    "a form around the page": (f"<form><div class=has-sidebar><h1>A</h1>{PARAGRAPHS}", f"A {WHOLE}"),
+    "a form around the page": (
+        f"<form><div class=has-sidebar><h1>A</h1>{PARAGRAPHS}", f"A {WHOLE}"
+    ),
     "nothing but furniture": ("<nav>Home</nav><article></article><div class=ad>Buy</div>", ""),
     "cut inside a tag": ("<![odd]><p>Text &amp more<a href='x", "Text & more"),
     "plain text": ("1 < 2", "1 < 2"),
@@ -56,7 +59,9 @@ def test_main_text(case):
     assert main_text(html) == expected
 
 
-@given(st.lists(st.sampled_from("<p> </p> <a> </a> <li> </div> <b <![ <!-- &# < x <nav> <td>".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <a> </a> <li> </div> <b <![ <!-- &# < x <nav> <td>".split()))
+)
 def test_broken_markup_never_raises(parts):
     assert "  " not in main_text("".join(parts))
 
@@ -92,7 +97,9 @@ def test_trees_judge_unseen_urls_without_python_or_a_shuffle(spark):
 
 
 def test_trees_as_sql_equal_the_fitted_model(spark):
-    table = spark.range(300).selectExpr("id % 17 / 1e5 AS x", "-id % 7 AS y", "id * id % 3 AS label")
+    table = spark.range(300).selectExpr(
+        "id % 17 / 1e5 AS x", "-id % 7 AS y", "id * id % 3 AS label"
+    )
     table = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(table)
     fitted = GBTClassifier(maxIter=3, maxDepth=3).fit(table)
     risk = F.expr(f"1 / (1 + exp(-2 * ({trees_as_sql(fitted, ['x', 'y'])})))")
@@ -105,7 +112,13 @@ def test_rules_and_odd_urls(spark):
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
         ("a.net/x", "", "", None, "allow"),
-        ("ftp://A.Example.NET/en/x?to=http://b#c", "a.example.net", "/en/x", "example.net/en/", "allow"),
+        (
+            "ftp://A.Example.NET/en/x?to=http://b#c",
+            "a.example.net",
+            "/en/x",
+            "example.net/en/",
+            "allow",
+        ),
         ("http://a.net", "a.net", "", None, "allow"),
         ("http://a.net?x=/", "a.net", "", None, "allow"),
         ("http://a.org/fr/\n" + "x" * 50_000, "a.org", "/fr/\n" + "x" * 50_000, "org/fr/", "allow"),
@@ -114,7 +127,9 @@ def test_rules_and_odd_urls(spark):
         ("http://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
         ("http://É.internet/", "É.internet", "/", None, "allow"),
     ]
-    table = with_clashes(url_table(spark, *[url for url, *_ in expected] * 2), "host", "query", "risk")
+    table = with_clashes(
+        url_table(spark, *[url for url, *_ in expected] * 2), "host", "query", "risk"
+    )
     model = train_url_model(weak_labels(url_table(spark)))
     judged = judge_urls(table, model, URL_RULES)
     assert rows(judged, "url", "host", "path", "rule", "verdict")[::2] == expected

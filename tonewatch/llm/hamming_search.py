@@ -29,7 +29,8 @@ def sign_code(vector: Column) -> Column:
     """A bit per component, set if it is above 0, packed into longs. Null for a null vector."""
 
     def word(number: Column) -> Column:
-        positive = F.transform(F.slice(vector, number * 64 + 1, 64), lambda x: (x > 0) & ~F.isnan(x))
+        components = F.slice(vector, number * 64 + 1, 64)
+        positive = F.transform(components, lambda x: (x > 0) & ~F.isnan(x))
         bits = F.transform(
             positive, lambda on, bit: F.call_function("shiftleft", on.cast("long"), bit)
         )

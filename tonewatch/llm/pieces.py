@@ -62,7 +62,7 @@ class PieceModel:
         return np.frombuffer(b"".join(ids), np.int32)
 
     def decode(self, ids: list[int]) -> str:
-        """The text of the ids. Control ids give nothing; unknown ids and broken bytes give marks."""
+        """The text of the ids. Control ids give nothing, unknown ids and bad bytes a mark."""
         surfaces = self._surfaces
         if ids and not 0 <= min(ids) <= max(ids) < len(surfaces):
             ids = [id if 0 <= id < len(surfaces) else self._processor.unk_id() for id in ids]

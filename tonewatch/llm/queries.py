@@ -72,7 +72,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_sign_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the ten whose sign bits differ least from its own."""
     code = hamming_search.sign_code(F.col("embedding"))
-    codes = read(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), code.alias("code"))
+    codes = read(spark, data_dir, "embeddings").select("vec_id", code).toDF("id", "code")
     return hamming_search.nearest_codes(codes.where("id % 50 = 0"), codes, k=10)
 
 
@@ -90,7 +90,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page as plain text."""
     extracted = web_text.extract_main_text(spread(read(spark, data_dir, "pages")))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

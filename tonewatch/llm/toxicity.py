@@ -84,7 +84,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """Add the ``score`` of each whole ``text``, from 0 to 1, and ``predicted``: 1 from the threshold.
+    """Add each whole ``text``'s ``score`` from 0 to 1, and ``predicted``: 1 from the threshold.
 
     A null or empty text has the zero vector and so the score of the bias. Each row is judged on
     its own, without a shuffle, so repeated rows stay and an empty table gives an empty one.

@@ -50,7 +50,7 @@ class UrlModel:
 
 
 def url_parts() -> dict[str, Column]:
-    """The ``host`` (A to Z lower-cased), ``path`` and ``query`` of ``url``; empty if it has none."""
+    """The ``host`` (A to Z lower-cased), ``path`` and ``query`` of ``url``, empty if absent."""
     host, path, query = (F.regexp_extract(_url(), _PARTS, group) for group in (1, 2, 3))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return {"host": host, "path": path, "query": query}
@@ -62,9 +62,7 @@ def matching_rule(rules: Sequence[Rule]) -> Column:
     Of equally long rules that with the longer host wins, and then a block.
     """
     match = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
-    for verdict, host, path in sorted(
-        rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK)
-    ):
+    for verdict, host, path in sorted(rules, key=_precedence, reverse=True):
         fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(path)
         named = F.struct(F.lit(host + path).alias("name"), F.lit(verdict).alias("verdict"))
         match = match.when(fits, named)
@@ -114,8 +112,9 @@ def train_url_model(
     features = _features(suffix_rates, usual)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     examples = assembler.transform(sample.withColumns(features))
+    examples = materialize(examples.select("features", "label", "weight"), "url-features")
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, weightCol="weight", seed=0)
-    fitted = learner.fit(materialize(examples.select("features", "label", "weight"), "url-features"))
+    fitted = learner.fit(examples)
     return UrlModel(trees_as_sql(fitted, list(features)), suffix_rates, usual)
 
 
@@ -162,6 +161,10 @@ def trees_as_sql(model: GBTClassificationModel, features: Sequence[str]) -> str:
     )
 
 
+def _precedence(rule: Rule) -> tuple:
+    return len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK
+
+
 def _features(suffix_rates: dict[str, float], usual_rate: float) -> dict[str, Column]:
     url, host, path = _url(), F.col("host"), F.col("path")
     rates = F.create_map(*[F.lit(value) for pair in suffix_rates.items() for value in pair])
