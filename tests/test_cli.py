@@ -32,7 +32,9 @@ def test_from_polls_to_the_dashboard(spark, run, tmp_path):
         " --source-option maxFilesPerTrigger=99 --table tones --to %index --log-name all")
     published = read_stored(spark, str(tmp_path / "log")).count()
     assert published == read_stored(spark, str(tmp_path / "store/results")).count() > 0
-    assert published == spark.table("tones").count() == spark.read.json(str(tmp_path / "index/results")).count()
+    assert published == spark.table("tones").count() == spark.read.json(
+        str(tmp_path / "index/results")
+    ).count()
     assert "Repaired 0" in run("replay --store %store")
     run("index-words --results %store/results --word-index %words")
     assert "twitter_" in run("search --word-index %words --where source=twitter Cryptocurrency")
@@ -64,7 +66,9 @@ def test_a_range_of_days_is_backfilled_and_exported(run):
     assert "Rebuilt" in run(
         f"backfill --log @stream_records {days} --output %days --weights @classifier_weights"
     )
-    assert "indexed" in run(f"export --results %days/table=results {days} --to %index --log-name a --output %sent")
+    assert "indexed" in run(
+        f"export --results %days/table=results {days} --to %index --log-name a --output %sent"
+    )
 
 
 def test_a_plan_runs_by_its_name(run):
@@ -87,7 +91,10 @@ def test_run_all_goes_on_past_a_damaged_file_and_makes_up_for_it(spark, run, tmp
     (tmp_path / "posts/gaming.parquet").write_text("cut short")
     line = "run-all --posts %posts --pages %none --output %all --lexicon @tone_lexicon"
     assert "gaming.parquet" in run(line)
-    pq.write_table(posts(spark, {"id": "b", "subreddit": "gaming"}).toArrow(), tmp_path / "posts/gaming.parquet")
+    pq.write_table(
+        posts(spark, {"id": "b", "subreddit": "gaming"}).toArrow(),
+        tmp_path / "posts/gaming.parquet",
+    )
     assert "gaming.parquet" not in run(line)
     stored = read_stored(spark, str(tmp_path / "all/store/results"))
     assert rows(stored, "id") == [("reddit_a",), ("reddit_b",)]

@@ -37,7 +37,7 @@ def connector(spark):
                 yield topic_partition, offset, datetime(2024, 2, 12), self.value, None
 
     class UnevenTopic(DataSourceStreamReader):
-        """One id with texts a, b, b, a in time; the second b is resent. Partition 0 is far ahead."""
+        """One id says a, b, b, a; the second b is resent. Partition 0 is far ahead."""
 
         def initialOffset(self):
             return {"read": 0}
@@ -60,7 +60,9 @@ def connector(spark):
             self.path = Path(options["kafka.bootstrap.servers"], options["topic"])
 
         def write(self, records):
-            self.path.write_text(json.dumps([record.asDict(True) for record in records], default=bytes.decode))
+            self.path.write_text(
+                json.dumps([record.asDict(True) for record in records], default=bytes.decode)
+            )
             return WriterCommitMessage()
 
     class StandIn(DataSource):

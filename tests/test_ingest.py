@@ -3,7 +3,13 @@
 import json
 
 from tests.support import START, at, pages, posts, rows
-from tonewatch.jobs.ingest import forum_feed, ingest_files, published_messages, run_ingest, tweet_feed
+from tonewatch.jobs.ingest import (
+    forum_feed,
+    ingest_files,
+    published_messages,
+    run_ingest,
+    tweet_feed,
+)
 from tonewatch.jobs.landing import load_posts, load_tweets
 from tonewatch.operators.ingest import forum_messages, topic_table, tweet_messages
 from tonewatch.sources.landed import read_lines

@@ -391,9 +391,13 @@ def test_a_record_dated_far_ahead_lets_no_copy_through(spark, stage, lexicon):
 
 
 def test_live_jobs_run_with_a_large_lexicon(spark, tmp_path):
-    scorer = LexiconScorer(spark.range(50_000).selectExpr("'w' || id AS term", "int(id % 7 - 3) AS weight"))
+    scorer = LexiconScorer(
+        spark.range(50_000).selectExpr("'w' || id AS term", "int(id % 7 - 3) AS weight")
+    )
     hourly = Stage(spark, tmp_path / "hourly")
-    hourly.log(*[record(n, {"text": f"w{n}", "timestamp": written()}) for n in range(49_000, 49_007)])
+    hourly.log(
+        *[record(n, {"text": f"w{n}", "timestamp": written()}) for n in range(49_000, 49_007)]
+    )
     hourly.run(job := HourlySentiment(spark, hourly.output, scorer))
     assert rows(job.read(), "positive", "negative", "neutral") == [(2, 2, 3)]
 
@@ -418,7 +422,9 @@ def test_a_viral_link_is_paired_in_several_tasks(spark):
     posted = spark.range(3).selectExpr("'viral' AS url", "id AS post")
     tweeted = spark.range(4000).selectExpr("'viral' AS url", "id AS tweet")
     pairs = salted_join(posted, tweeted, ["url"], 100)
-    loads = [n for _, n in rows(pairs.selectExpr("spark_partition_id() task").groupBy("task").count())]
+    loads = [
+        n for _, n in rows(pairs.selectExpr("spark_partition_id() task").groupBy("task").count())
+    ]
     assert sum(loads) == pairs.distinct().count() == 12_000 and max(loads) < 4000
 
 

@@ -227,7 +227,10 @@ def test_an_export_keeps_refusals_and_resending_doubles_nothing(spark, lexicon,
     )
     for load in ("first", "again"):
         statuses = export_results(
-            score_records(log, lexicon), IndexTarget(connect, "tone", "x"), str(tmp_path / "s"), load
+            score_records(log, lexicon),
+            IndexTarget(connect, "tone", "x"),
+            str(tmp_path / "s"),
+            load,
         )
     other = score_records(log_records(spark, {"id": "other"}), lexicon)
     export_results(other, IndexTarget(connect, "tone", "y"), str(tmp_path / "s"), "other")
@@ -289,7 +292,9 @@ def test_the_store_and_the_index_take_the_same_times(spark, lexicon, tmp_path, t
     index = connector(spark, str(tmp_path))()
     index.ensure_index("tone", FIELD_TYPES)
     [refusal] = index.put("tone", [("key", f'{{"timestamp": "{time}"}}')])
-    [(rejected,)] = rows(score_records(log_records(spark, {"timestamp": time}), lexicon), "rejected")
+    [(rejected,)] = rows(
+        score_records(log_records(spark, {"timestamp": time}), lexicon), "rejected"
+    )
     assert (refusal is None) == (not rejected) == valid
 
 
@@ -302,7 +307,9 @@ def test_a_commit_lists_no_history(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(files, "list_names", lambda *_: pytest.fail("listed a folder"))
     reopened = BatchTable(spark, str(tmp_path))
-    assert reopened.append(numbers(spark, 3), "next") and not reopened.append(numbers(spark, 4), "first")
+    assert reopened.append(numbers(spark, 3), "next") and not reopened.append(
+        numbers(spark, 4), "first"
+    )
     assert (reopened.next_number(), rows(reopened.read())) == (202, [(2,), (3,)])
 
 
@@ -338,13 +345,19 @@ def test_reading_a_few_keys_does_not_grow_with_the_table(spark, tmp_path, monkey
 
 
 def test_an_interrupted_replay_of_rejects_loses_and_doubles_nothing(spark, lexicon, tmp_path):
-    times = ["2024-02-12 01:00:00+01:00", "13/02/2024 00:30", "30/02/2024 00:00", " 2024-02-12T00:00:00"]
+    times = [
+        "2024-02-12 01:00:00+01:00", "13/02/2024 00:30", "30/02/2024 00:00", " 2024-02-12T00:00:00"
+    ]
     store = ResultStore(spark, str(tmp_path))
-    store_batch(log_records(spark, *[{"text": "bad", "timestamp": t} for t in times]), lexicon, store, "a")
+    store_batch(
+        log_records(spark, *[{"text": "bad", "timestamp": t} for t in times]), lexicon, store, "a"
+    )
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(store.rejects, "replace", lambda *_: 1 / 0)
         replay_rejects(store)
-    assert (replay_rejects(store), replay_rejects(store)) == (ReplayReport(2, 2), ReplayReport(0, 2))
+    assert (replay_rejects(store), replay_rejects(store)) == (
+        ReplayReport(2, 2), ReplayReport(0, 2)
+    )
     assert rows(store.results.read(), "seq", "timestamp", "sentiment") == [
         (1, at(), "negative"), (2, at(days=1, minutes=30), "negative")
     ]
@@ -376,5 +389,7 @@ def test_an_erasure_leaves_no_trace_and_survives_an_interruption(spark, tmp_path
     assert stored and not any("secret" in content for content in stored)
 
     # A later run did not write the folders that it supersedes, so it only names them.
-    later = erase_results(BatchTable(spark, results.path), TermIndex(spark, str(tmp_path / "terms")), at(days=1))
+    later = erase_results(
+        BatchTable(spark, results.path), TermIndex(spark, str(tmp_path / "terms")), at(days=1)
+    )
     assert later.erased == 1 and len(later.left_over) == 4

@@ -63,7 +63,9 @@ def test_an_exported_model_labels_texts_and_its_failures_are_isolated(spark, tmp
     config = {"id2label": {0: "NEGATIVE", 1: "POSITIVE"}, "max_position_embeddings": 5}
     (tmp_path / "config.json").write_text(json.dumps(config))
 
-    texts = ["good", "bad, so very bad", "good crash", "plain", " ", "x" * 512 + " good", "good " * 6]
+    texts = [
+        "good", "bad, so very bad", "good crash", "plain", " ", "x" * 512 + " good", "good " * 6
+    ]
     df = frame(spark, "n int, text string", *[{"n": n, "text": t} for n, t in enumerate(texts)])
     scored = score_sentiment(df.coalesce(1), onnx_scorer(model_folder(spark, str(tmp_path))))
     assert rows(scored, "n", "sentiment", "confidence") == [

@@ -24,7 +24,7 @@ from tonewatch.jobs.training import train_on_ratings
 from tonewatch.operators import ingest
 from tonewatch.operators.dashboard import sentiment_by_source
 from tonewatch.operators.messages import arrived_between, peek_messages
-from tonewatch.operators.search import match_text
+from tonewatch.operators.search import filter_results, match_text
 from tonewatch.plans import all_plans
 from tonewatch.scoring.lexicon import LexiconScorer
 from tonewatch.scoring.trained import TrainedScorer
@@ -232,11 +232,12 @@ def index_words(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show results that contain any, or all, of a query's words, from a word index if given."""
-    if args.word_index is None:
-        _show(match_text(read_stored(spark, _needed(args, "results")), args.query, args.mode))
-        return
     terms = {field: [value] for field, value in _pairs(args.where).items()}
-    _show(TermIndex(spark, args.word_index).search(args.query, args.mode, terms=terms))
+    if args.word_index:
+        _show(TermIndex(spark, args.word_index).search(args.query, args.mode, terms=terms))
+    else:
+        results = filter_results(read_stored(spark, _needed(args, "results")), terms)
+        _show(match_text(results, args.query, args.mode))
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -313,7 +314,7 @@ _OPTIONS = {
     "--table": {"help": "a name under which SQL can query the results"},
     "--store": {"help": "the output folder of the score command"},
     "--word-index": {"help": "the folder of a word index"},
-    "--where": {"default": [], "action": "append", "metavar": "FIELD=VALUE", "help": "with an index"},
+    "--where": {"default": [], "action": "append", "metavar": "FIELD=VALUE"},
     "--interval": {"default": 0, "type": float, "help": "the least seconds between batches"},
     "--format": {"default": "parquet", "choices": ["parquet", "json"], "help": "of the polls"},
     "--communities": {"default": ingest.COMMUNITIES, "nargs": "+"},

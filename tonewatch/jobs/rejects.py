@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.times import parse_timestamp
+from tonewatch.sources.batch_table import Folder
 from tonewatch.streaming.scoring import ResultStore
 
 logger = logging.getLogger(__name__)
@@ -63,5 +64,5 @@ def repaired_results(store: ResultStore) -> DataFrame:
     return store.results.scan(_repair_batches(store))
 
 
-def _repair_batches(store: ResultStore) -> list:
+def _repair_batches(store: ResultStore) -> list[Folder]:
     return [batch for batch in store.results.batches() if batch.name.startswith(_LOAD_PREFIX)]

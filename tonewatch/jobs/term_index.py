@@ -57,7 +57,7 @@ class TermIndex:
 
     def purge(self) -> list[str]:
         """``BatchTable.purge`` for all of the index."""
-        return [path for table in (self.postings, self.ranges, self.fields) for path in table.purge()]
+        return self.postings.purge() + self.ranges.purge() + self.fields.purge()
 
     def entries(self) -> DataFrame:
         return self.postings.read()
@@ -77,7 +77,8 @@ class TermIndex:
         ]
         if not paths:
             return self.postings.scan([])
-        return self.spark.read.schema(ENTRY).parquet(*paths).where(f"token IN ({sql_strings(tokens)})")
+        entries = self.spark.read.schema(ENTRY).parquet(*paths)
+        return entries.where(f"token IN ({sql_strings(tokens)})")
 
     def search(self, query: str, mode: Literal["any", "all"] = "any", **filters) -> DataFrame:
         """The fields of the documents with any, or all, of the query's tokens.
@@ -87,7 +88,7 @@ class TermIndex:
         """
         if mode not in ("any", "all"):
             raise ValueError(f"mode is 'any' or 'all', not {mode!r}")
-        wish = self.spark.range(1).select(F.lit("").alias("search_name"), F.lit(query).alias("query"))
+        wish = self.spark.range(1).withColumns({"search_name": F.lit(""), "query": F.lit(query)})
         hits = self._hits(wish).drop("search_name").where("has_all" if mode == "all" else "true")
         return search.filter_results(self.fields.read(), **filters).join(hits, "doc_no")
 

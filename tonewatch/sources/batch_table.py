@@ -363,7 +363,8 @@ class KeyedTable:
             return [snapshot]
         numbers = matching.select(self._bucket(int(layout.partition("=")[2]))).distinct().collect()
         parent = f"{snapshot.path}/{layout}"
-        names = {f"bucket_={number}" for (number,) in numbers} & set(files.list_names(spark, parent))
+        names = {f"bucket_={number}" for (number,) in numbers}
+        names &= set(files.list_names(spark, parent))
         return [Folder(snapshot.number, name, f"{parent}/{name}") for name in sorted(names)]
 
     def _versioned(self, rows: DataFrame, deleted: Column | None) -> DataFrame:

@@ -46,8 +46,10 @@ class NamedBatches:
     def publish(self, load: str) -> None:
         """Make a stored load visible under the name. Doing so again changes nothing."""
         partition = _literal(self.table.batch(load).path.rpartition("/batch=")[2])
-        statement = f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION (batch = {partition})"
-        self.table.spark.sql(statement, {"name": self.name})
+        self.table.spark.sql(
+            f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION (batch = {partition})",
+            {"name": self.name},
+        )
 
 
 def _literal(text: str) -> str:

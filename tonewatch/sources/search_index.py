@@ -88,7 +88,7 @@ class FolderIndex:
 
     def __init__(self, root: str):
         if ":/" not in root:
-            raise ValueError(f"{root} has no scheme, and might be a different folder on each machine")
+            raise ValueError(f"{root} has no scheme, so each machine might read it differently")
         self.root = root
         self.storage, self.folder = fs.FileSystem.from_uri(quote(root, safe=":/@"))
 

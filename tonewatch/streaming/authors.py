@@ -35,7 +35,8 @@ class AuthorSessions:
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
-        self.table = KeyedTable(spark, path, SESSION, ["user_id", "session_start"], lookup=["user_id"])
+        keys = ["user_id", "session_start"]
+        self.table = KeyedTable(spark, path, SESSION, keys, lookup=["user_id"])
         self.gap = gap
 
     def start(

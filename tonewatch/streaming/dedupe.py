@@ -60,7 +60,7 @@ class DedupedResults:
         fresh = sightings.withColumn("fresh", F.lit(True))
         remembered = self.seen.read(sightings.select("id").distinct())
         compared = with_neighbours(
-            fresh.unionByName(remembered.withColumns({"fresh": F.lit(False), "turn": F.col("seq")})),
+            fresh.unionByName(remembered.selectExpr("*", "false AS fresh", "seq AS turn")),
             keys=["id"],
             order=["fresh", "turn", "seq"],
             slices=slices,

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tonewatch.jobs.ingest import Feed, IngestReport, publish_messages
 from tonewatch.jobs.landing import QUARANTINED_LINE
 from tonewatch.operators.relational import join_on_keys, latest_per_key, union_all
 from tonewatch.sources import damage, files, landed
-from tonewatch.sources.batch_table import BatchTable
+from tonewatch.sources.batch_table import BatchTable, Folder
 from tonewatch.sources.message_log import MessageLog
 from tonewatch.streaming.runtime import start_batches
 from tonewatch.workspace import cached
@@ -50,8 +51,9 @@ class ScheduledIngest:
             return IngestReport(0, {})
         ingest = self._ingest_lines if file_format == "json" else self._ingest_files
         report = ingest(feed, landing, run)
-        failed = len(report.damaged)
-        logger.info("Run %s sent %d %s messages; %d files failed", run, report.sent, feed.source, failed)
+        logger.info("Run %s sent %d %s messages", run, report.sent, feed.source)
+        for path, reason in report.damaged.items():
+            logger.warning("Run %s could not read %s: %s", run, path, reason)
         return report
 
     def quarantine(self) -> BatchTable:
@@ -71,7 +73,8 @@ class ScheduledIngest:
         )
 
     def sent_per_run(self) -> DataFrame:
-        return self.ledger.read().groupBy("run", "source").agg(F.sum(F.size("ids")).alias("messages"))
+        messages = F.sum(F.size("ids")).alias("messages")
+        return self.ledger.read().groupBy("run", "source").agg(messages)
 
     def _ingest_lines(self, feed: Feed, landing: str, run: str) -> IngestReport:
         sent = []
@@ -107,7 +110,7 @@ class ScheduledIngest:
     def _states(self, feed: Feed) -> DataFrame:
         return self.file_states.read().where(F.col("source") == feed.source)
 
-    def _unfinished(self, feed: Feed) -> list:
+    def _unfinished(self, feed: Feed) -> list[Folder]:
         """The feed's last load, if a crash came between assigning its files and recording it."""
         for listing in (self.file_states.newest, self.file_states.batches):
             own = [batch for batch in listing() if batch.name.startswith(f"{feed.source}-")]
@@ -116,14 +119,14 @@ class ScheduledIngest:
         return []
 
     def _send_files(self, feed: Feed, run: str, load: str) -> int:
-        failed = self._states(feed).where(F.isnotnull("reason")).select("path", F.lit(True).alias("owed"))
-        readable = self.file_states.read_load(load).where(F.isnull("reason")).select("path")
-        paths = dict(readable.join(failed.distinct(), "path", "left").collect())
+        readable = self.file_states.read_load(load).where(F.isnull("reason"))
+        failed_once = self._states(feed).where(F.isnotnull("reason"))
         new, repaired = (
-            damage.read_files(self.spark, [p for p in paths if bool(paths[p]) == owed], feed.poll_schema)
-            for owed in (False, True)
+            [row.path for row in readable.join(failed_once, "path", how).select("path").collect()]
+            for how in ("left_anti", "left_semi")
         )
-        return self._publish(feed, new, run, load, repaired if any(paths.values()) else None)
+        read = partial(damage.read_files, self.spark, schema=feed.poll_schema)
+        return self._publish(feed, read(new), run, load, read(repaired) if repaired else None)
 
     def _publish(
         self, feed: Feed, polls: DataFrame, run: str, load: str, repaired: DataFrame | None = None
@@ -140,7 +143,8 @@ class ScheduledIngest:
         unsent = feed.to_messages(polls.drop("listing"))
         if repaired is not None:
             # A listing that was spread over several files may have been sent in part.
-            earlier = done.selectExpr("fetched_at", f"channel AS {feed.channel}", "explode(ids) AS id")
+            earlier = done.select("fetched_at", "channel", F.explode("ids"))
+            earlier = earlier.toDF("fetched_at", feed.channel, "id")
             unsent = join_on_keys(unsent, earlier, earlier.columns, "anti")
 
         with cached(unsent) as messages:

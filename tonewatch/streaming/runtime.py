@@ -46,7 +46,7 @@ def start_batches(
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif interval:
-        writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
+        writer = writer.trigger(processingTime=f"{interval.total_seconds():f} seconds")
     return writer.start(checkpointLocation=checkpoint)
 
 
