@@ -99,7 +99,7 @@ class FolderLog:
             raise ValueError(f"start is 'earliest' or 'latest', not {start!r}")
         note = f"{checkpoint}/log_start.json"
         if files.exists(self.spark, note):
-            return json.loads(files.read_text(self.spark, note))["last_skipped"]
+            return json.loads(files.read_text(self.spark, note)).get("last_skipped")
         backlog_end = self.read().agg(F.max("seq")).first()[0] if start == "latest" else None
         files.write_text(self.spark, note, json.dumps({"last_skipped": backlog_end}))
         return backlog_end
