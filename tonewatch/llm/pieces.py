@@ -13,12 +13,14 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +32,15 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _WORD = re.compile(r" *[^ \n]+|\n| +")
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 690_000
 _CACHED_WORD_CHARS = 40
 
+# The last piece of a path: its length, its log probability, and its id, or None if it is unknown.
+Step = tuple[int, float, int | None]
+
 
 class PieceModel:
-    """The vocabulary of a SentencePiece model file, which is read on the driver.
+    """The vocabulary of a SentencePiece model file, which executors need no copy of.
 
     ``path`` defaults to a file in the folder that ``TOKENIZER_DIR`` names. With byte fallback and
     no normalisation in the model, decoding restores every text exactly, even a literal U+2581.
@@ -61,51 +66,54 @@ class PieceModel:
             start = end
         return np.frombuffer(b"".join(ids), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Sequence[int]) -> str:
         """The text of the ids. Control ids give nothing, unknown ids and bad bytes a mark."""
-        surfaces = self._surfaces
-        if ids and not 0 <= min(ids) <= max(ids) < len(surfaces):
-            ids = [id if 0 <= id < len(surfaces) else self._processor.unk_id() for id in ids]
-        text = b"".join(map(surfaces.__getitem__, ids)).decode(errors="replace")
-        return text.removeprefix(self._prefix)
+        ids = np.asarray(ids, np.int64)
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._processor.unk_id())
+        parts = self._surfaces.take(ids)
+        joined = memoryview(parts.buffers()[2])[: parts.total_values_length]
+        return str(joined, "utf-8", "replace").removeprefix(self._prefix)
 
     def stream(self, text: str) -> Iterator[int]:
-        """The ids of a normalised text, each as soon as no later character can change it."""
-        window, unknown_score = self._longest, self._unknown_score
-        # For each boundary since the last commit: the best path's score, last boundary and id.
-        origin, paths, due = 0, [(0.0, 0, None)], 2 * window
-
-        def reach(boundary: int) -> None:
-            """Extend the paths to a boundary, at worst by treating characters as unknown."""
-            for place in range(len(paths), boundary + 1):
-                paths.append((paths[-1][0] + unknown_score, 1, None))
-
-        for last, (length, score, id) in self._automaton.iter(text):
-            end = last + 1 - origin
-            if end >= len(paths):
-                reach(end - 1)
-                if end > due:
-                    meeting = _meeting_point(paths, window)
-                    yield from self._trace(paths, meeting, text, origin)
-                    del paths[:meeting]
-                    origin, end = origin + meeting, end - meeting
-                    due = end + max(window, end // 2)
-                paths.append((paths[-1][0] + unknown_score, 1, None))
-            score += paths[end - length][0]
-            if score > paths[end][0]:
-                paths[end] = score, length, id
-        reach(len(text) - origin)
-        yield from self._trace(paths, len(paths) - 1, text, origin)
-
-    def _trace(self, paths: list[tuple], boundary: int, text: str, origin: int) -> list[int]:
+        """The ids of a normalised text, each let go once no later character can change it."""
+        origin, held = 0, self._longest
+        while (end := origin + held + max(held, 2 * self._longest)) < len(text):
+            window = text[origin:end]
+            steps = self._best_steps(window)
+            meeting = _meeting_point(steps, self._longest)
+            yield from self._trace(steps, meeting, window)
+            origin, held = origin + meeting, len(window) - meeting
+        yield from self.finish(text[origin:])
+
+    def finish(self, rest: str) -> list[int]:
+        """The ids of the short rest of a text, from a boundary that all paths pass through."""
+        return self._trace(self._best_steps(rest), len(rest), rest)
+
+    def _best_steps(self, window: str) -> list[Step | None]:
+        """For each boundary in the window, the last step of the best path from its start."""
+        matches = self._automaton.iter(window)
+        if not self._characters.issuperset(window):
+            step = 1, self._unknown_score, None
+            unknown = [(at, step) for at, c in enumerate(window) if c not in self._characters]
+            matches = sorted([*matches, *unknown], key=itemgetter(0))
+        best, steps = [0.0] + [-math.inf] * len(window), [None] * (len(window) + 1)
+        for end, step in matches:
+            end += 1
+            score = best[end - step[0]] + step[1]
+            if score > best[end]:
+                best[end] = score
+                steps[end] = step
+        return steps
+
+    def _trace(self, steps: list[Step | None], boundary: int, window: str) -> list[int]:
         ids = []
         while boundary:
-            _, length, id = paths[boundary]
+            length, _, id = steps[boundary]
             boundary -= length
             if id is not None:
                 ids.append(id)
             elif self._byte_ids:
-                ids += [self._byte_ids[byte] for byte in text[origin + boundary].encode()[::-1]]
+                ids += [self._byte_ids[byte] for byte in window[boundary].encode()[::-1]]
             else:
                 ids.append(self._processor.unk_id())
         return ids[::-1]
@@ -142,6 +150,10 @@ class PieceModel:
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _characters(self) -> frozenset[str]:
+        return frozenset(piece for piece in self.scores if len(piece) == 1)
+
     @cached_property
     def _longest(self) -> int:
         return max(map(len, self.scores))
@@ -156,14 +168,14 @@ class PieceModel:
         return ids if all(map(self._processor.is_byte, ids)) else []
 
     @cached_property
-    def _surfaces(self) -> list[bytes]:
+    def _surfaces(self) -> pa.BinaryArray:
         surfaces = [b""] * len(self._processor)
         surfaces[self._processor.unk_id()] = " ⁇ ".encode()
         for piece, (id, _) in self.scores.items():
             surfaces[id] = piece.encode()
         for byte, id in enumerate(self._byte_ids):
             surfaces[id] = bytes([byte])
-        return surfaces
+        return pa.array(surfaces, pa.binary())
 
     @cached_property
     def _prefix(self) -> str:
@@ -190,21 +202,21 @@ class _KnownWords(dict):
         self.model = model
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i", self.model.stream(word)).tobytes()
+        if len(word) > _CACHED_WORD_CHARS:
+            return array("i", self.model.stream(word)).tobytes()
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        if len(word) <= _CACHED_WORD_CHARS:
-            self[word] = ids
+        ids = self[word] = array("i", self.model.finish(word)).tobytes()
         return ids
 
 
-def _meeting_point(paths: list[tuple], window: int) -> int:
+def _meeting_point(steps: list[Step | None], window: int) -> int:
     """The latest boundary that the best paths to all of the last ``window`` boundaries share."""
-    alive = set(range(max(len(paths) - window, 0), len(paths)))
+    alive = set(range(max(len(steps) - window, 0), len(steps)))
     while len(alive) > 1:
         latest = max(alive)
         alive.remove(latest)
-        alive.add(latest - paths[latest][1])
+        alive.add(latest - steps[latest][0])
     return alive.pop()
 
 
@@ -220,7 +232,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
         if text is None:
             return None, True
         ids = model.encode(text)
-        return ids, model.decode(ids.tolist()) == text if verify else None
+        return ids, model.decode(ids) == text if verify else None
 
     encoded = value_udf(docs.sparkSession, encode, "ids array<int>, round_trip boolean")(readable())
     return with_fields(docs, encoded, ["ids", "round_trip"] if verify else ["ids"])
