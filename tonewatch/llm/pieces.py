@@ -4,18 +4,19 @@ The encoder reads a text once from left to right. A piece that is still to come
 than the longest piece's length back, so only the best paths to the boundaries in that window
 survive. Whenever they all pass through one boundary, the ids up to it are final and are let go.
 
-A unigram model brings the log probabilities that Viterbi needs. A BPE model has only merge ranks,
-which Zipf's law turns into log probabilities. Its ids then decode to the same text as those of
-merging pair by pair, and are no more numerous on the whole, but they are not always the same ids.
+A unigram model scores a path by its pieces' log probabilities. A BPE model scores the steps between
+pieces instead: one may follow another only if merging their joint text gives just those two. Exactly
+one path to each boundary takes no forbidden step, and it is the one that merging the whole text
+would give (Berglund and van der Merwe, 2023). So both kinds of model get their usual ids.
 """
 
 import math
 import os
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
-from operator import itemgetter
+from operator import add, itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -34,9 +35,11 @@ _UNKNOWN_PENALTY = 10.0
 _WORD = re.compile(r" *[^ \n]+|\n| +")
 _CACHED_WORDS = 690_000
 _CACHED_WORD_CHARS = 40
+_CACHED_PAIRS = 690_000
 
-# The last piece of a path: its length, its log probability, and its id, or None if it is unknown.
-Step = tuple[int, float, int | None]
+# The last piece of a path: its length, its score, its id (None if it is unknown) and its text.
+Step = tuple[int, float, int | None, str]
+_START = 0, 0.0, None, ""
 
 
 class PieceModel:
@@ -53,7 +56,7 @@ class PieceModel:
         return {"proto": self.proto}
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of the most probable segmentation; none for an empty text."""
+        """The ids of the best segmentation; none for an empty text."""
         text = self._normalise(text)
         if not self._words_stand_alone:
             return np.fromiter(self.stream(text), np.int32)
@@ -81,39 +84,37 @@ class PieceModel:
             window = text[origin:end]
             steps = self._best_steps(window)
             meeting = _meeting_point(steps, self._longest)
-            yield from self._trace(steps, meeting, window)
+            yield from self._trace(steps, meeting)
             origin, held = origin + meeting, len(window) - meeting
         yield from self.finish(text[origin:])
 
     def finish(self, rest: str) -> list[int]:
         """The ids of the short rest of a text, from a boundary that all paths pass through."""
-        return self._trace(self._best_steps(rest), len(rest), rest)
+        return self._trace(self._best_steps(rest), len(rest))
 
-    def _best_steps(self, window: str) -> list[Step | None]:
+    def _best_steps(self, window: str) -> list[Step]:
         """For each boundary in the window, the last step of the best path from its start."""
         matches = self._automaton.iter(window)
         if not self._characters.issuperset(window):
-            step = 1, self._unknown_score, None
-            unknown = [(at, step) for at, c in enumerate(window) if c not in self._characters]
+            unknown = [
+                (at, (1, self._unknown_score, None, character))
+                for at, character in enumerate(window)
+                if character not in self._characters
+            ]
             matches = sorted([*matches, *unknown], key=itemgetter(0))
-        best, steps = [0.0] + [-math.inf] * len(window), [None] * (len(window) + 1)
-        for end, step in matches:
-            end += 1
-            score = best[end - step[0]] + step[1]
-            if score > best[end]:
-                best[end] = score
-                steps[end] = step
-        return steps
-
-    def _trace(self, steps: list[Step | None], boundary: int, window: str) -> list[int]:
+        if self._is_bpe:
+            return _allowed_steps(matches, len(window), self._may_follow)
+        return _likeliest_steps(matches, len(window))
+
+    def _trace(self, steps: list[Step], boundary: int) -> list[int]:
         ids = []
         while boundary:
-            length, _, id = steps[boundary]
+            length, _, id, piece = steps[boundary]
             boundary -= length
             if id is not None:
                 ids.append(id)
             elif self._byte_ids:
-                ids += [self._byte_ids[byte] for byte in window[boundary].encode()[::-1]]
+                ids += [self._byte_ids[byte] for byte in piece.encode()[::-1]]
             else:
                 ids.append(self._processor.unk_id())
         return ids[::-1]
@@ -125,16 +126,12 @@ class PieceModel:
 
     @cached_property
     def scores(self) -> dict[str, tuple[int, float]]:
-        """The id and the log probability of each ordinary piece, with real spaces in it."""
+        """The id and the score of each ordinary piece, with real spaces in it."""
         model = self._processor
         special = model.is_control, model.is_unknown, model.is_unused, model.is_byte
         ids = [id for id in range(len(model)) if not any(test(id) for test in special)]
-        scores = [model.get_score(id) for id in ids]
-        if all(score.is_integer() for score in scores):
-            total = math.log(sum(1 / rank for rank in range(256, len(ids) + 256)))
-            scores = [-math.log(rank + 256) - total for rank in range(len(ids))]
         # On this grid sums are exact, so a tie falls the same way wherever in a text it lies.
-        scores = [round(score * 2**20) / 2**20 for score in scores]
+        scores = [round(model.get_score(id) * 2**20) / 2**20 for id in ids]
         pieces = [model.id_to_piece(id).replace(_SPACE_MARK, " ") for id in ids]
         return dict(zip(pieces, zip(ids, scores)))
 
@@ -146,10 +143,19 @@ class PieceModel:
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for piece, (id, score) in self.scores.items():
-            automaton.add_word(piece, (len(piece), score, id))
+            automaton.add_word(piece, (len(piece), score, id, piece))
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _is_bpe(self) -> bool:
+        """A BPE model's scores are merge ranks, and so whole numbers."""
+        return all(score.is_integer() for _, score in self.scores.values())
+
+    @cached_property
+    def _may_follow(self) -> dict[tuple[str, str], bool]:
+        return _AllowedPairs({piece: score for piece, (_, score) in self.scores.items()})
+
     @cached_property
     def _characters(self) -> frozenset[str]:
         return frozenset(piece for piece in self.scores if len(piece) == 1)
@@ -210,7 +216,48 @@ class _KnownWords(dict):
         return ids
 
 
-def _meeting_point(steps: list[Step | None], window: int) -> int:
+class _AllowedPairs(dict):
+    """Whether BPE can put two pieces next to each other. It starts afresh when it is full."""
+
+    def __init__(self, ranks: dict[str, float]):
+        self.ranks = ranks
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= _CACHED_PAIRS:
+            self.clear()
+        allowed = self[pair] = self._merged("".join(pair)) == [piece for piece in pair if piece]
+        return allowed
+
+    def _merged(self, text: str) -> list[str]:
+        symbols = list(text)
+        while True:
+            ranks = [self.ranks.get(both, -math.inf) for both in map(add, symbols, symbols[1:])]
+            if (best := max(ranks, default=-math.inf)) == -math.inf:
+                return symbols
+            at = ranks.index(best)
+            symbols[at] += symbols.pop(at + 1)
+
+
+def _likeliest_steps(matches: Iterable[tuple[int, Step]], size: int) -> list[Step]:
+    best, steps = [0.0] + [-math.inf] * size, [_START] * (size + 1)
+    for end, step in matches:
+        end += 1
+        score = best[end - step[0]] + step[1]
+        if score > best[end]:
+            best[end] = score
+            steps[end] = step
+    return steps
+
+
+def _allowed_steps(matches: Iterable[tuple[int, Step]], size: int, may_follow: dict) -> list[Step]:
+    steps, settled = [_START] * (size + 1), -1
+    for last, step in matches:
+        if last != settled and may_follow[steps[last + 1 - step[0]][3], step[3]]:
+            steps[last + 1], settled = step, last
+    return steps
+
+
+def _meeting_point(steps: list[Step], window: int) -> int:
     """The latest boundary that the best paths to all of the last ``window`` boundaries share."""
     alive = set(range(max(len(steps) - window, 0), len(steps)))
     while len(alive) > 1:
@@ -224,8 +271,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
     """Add the ``ids`` of each whole ``text``, and with ``verify`` whether they decode to it.
 
     A null text has null ``ids`` and an empty text none; both pass the ``round_trip``. Of equally
-    probable segmentations, that with the longer last piece wins. Each row is encoded on its own,
-    without a shuffle, so repeated rows stay and an empty table gives an empty one.
+    probable segmentations that with the longer last piece wins, and of equal merges the leftmost.
+    Each row is encoded on its own, without a shuffle, so repeated rows stay and an empty table
+    gives an empty one.
     """
 
     def encode(text: str | None) -> tuple[np.ndarray | None, bool | None]:
