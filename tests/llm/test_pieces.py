@@ -1,4 +1,4 @@
-"""Streaming Viterbi against a whole-lattice search, and round trips."""
+"""Streaming Viterbi against a whole-lattice search and the library, and round trips."""
 
 import math
 
@@ -14,32 +14,53 @@ from tonewatch.llm.pieces import PieceModel, decode_pieces, encode_pieces
 
 MODEL = PieceModel()
 LIBRARY = sentencepiece.SentencePieceProcessor(model_proto=MODEL.proto)
-SCORES = dict(MODEL.scores.values())
+
+# A made-up unigram model: the same pieces, with log probabilities by Zipf's law.
+UNIGRAM = PieceModel()
+UNIGRAM.scores = {
+    piece: (id, round(-math.log(5 * id) * 2**20) / 2**20) for piece, (id, _) in MODEL.scores.items()
+}
+SCORES = dict(UNIGRAM.scores.values())
+
+PARTS = st.lists(
+    st.sampled_from(["the", "r", "e", "in", "ation", " ", " " * 20, "=", "=" * 40, "é"]),
+    max_size=80,
+)
 
 
 def best_score(text: str) -> float:
     best = [0.0]
     for end in range(1, len(text) + 1):
         endings = [
-            (start, MODEL.scores.get(text[start:end])) for start in range(max(end - 16, 0), end)
+            (start, UNIGRAM.scores.get(text[start:end])) for start in range(max(end - 16, 0), end)
         ]
         best.append(max(best[start] + piece[1] for start, piece in endings if piece))
     return best[-1]
 
 
 @settings(deadline=None)
-@given(
-    st.lists(
-        st.sampled_from(["the", "r", "e", "in", "ation", " ", "=", "=" * 40, "é"]), max_size=80
-    )
-)
+@given(PARTS)
 def test_commits_never_leave_the_best_path(parts):
     text = "".join(parts)
-    ids = MODEL.encode(text).tolist()
-    assert ids == list(MODEL.stream(text and f" {text}"))
+    ids = UNIGRAM.encode(text).tolist()
+    assert ids == list(UNIGRAM.stream(text and f" {text}"))
     assert math.isclose(sum(map(SCORES.get, ids)), best_score(text and f" {text}"))
 
 
+@settings(deadline=None, max_examples=300)
+@given(PARTS.map("".join) | st.text(st.characters(codec="utf-8", exclude_characters="▁")))
+def test_a_bpe_model_gets_the_ids_of_the_library(text):
+    assert MODEL.encode(text).tolist() == LIBRARY.encode(text)
+    assert list(MODEL.stream(text and f" {text}")) == LIBRARY.encode(text)
+
+
+def test_full_caches_change_no_id(monkeypatch):
+    monkeypatch.setattr(pieces, "_CACHED_WORDS", 5)
+    monkeypatch.setattr(pieces, "_CACHED_PAIRS", 5)
+    text = f"{prose(1, 300, 'bb')}\n{prose(2, 300, 'cc').replace(' ', '')}"
+    assert PieceModel().encode(text).tolist() == LIBRARY.encode(text)
+
+
 @settings(deadline=None)
 @given(st.text() | st.text(" \n\t▁a😊\x00<s>"))
 def test_any_text_comes_back(text):
@@ -53,15 +74,17 @@ def test_ids_mean_the_same_to_the_sentencepiece_library():
     assert MODEL.encode(plain).tolist() == LIBRARY.encode(plain)
 
 
-def test_the_window_stays_small_in_a_text_without_spaces(monkeypatch):
+@pytest.mark.parametrize("model", [MODEL, UNIGRAM], ids=["bpe", "unigram"])
+def test_the_window_stays_small_in_a_text_without_spaces(monkeypatch, model):
     held, meeting_point = [], pieces._meeting_point
-    monkeypatch.setattr(
-        pieces, "_meeting_point", lambda paths, n: held.append(
-            len(paths)
-        ) or meeting_point(paths, n)
-    )
+
+    def watched(steps: list, window: int) -> int:
+        held.append(len(steps))
+        return meeting_point(steps, window)
+
+    monkeypatch.setattr(pieces, "_meeting_point", watched)
     text = prose(1, 5000).replace(" ", "")
-    assert MODEL.decode(list(MODEL.stream(text))) == text
+    assert model.decode(list(model.stream(text))) == text
     assert len(held) > 1000 and max(held) < 100
 
 

@@ -5,7 +5,7 @@ than the longest piece's length back, so only the best paths to the boundaries i
 survive. Whenever they all pass through one boundary, the ids up to it are final and are let go.
 
 A unigram model scores a path by its pieces' log probabilities. A BPE model scores the steps between
-pieces instead: one may follow another only if merging their joint text gives just those two. Exactly
+pieces instead: one may follow another only if merging their joint text gives just those two. Just
 one path to each boundary takes no forbidden step, and it is the one that merging the whole text
 would give (Berglund and van der Merwe, 2023). So both kinds of model get their usual ids.
 """
