@@ -2,7 +2,7 @@
 
 import random
 
-from tests.llm.corpus import docs, prose, with_clashes
+from tests.llm.corpus import docs, prose, with_clashes, words
 from tests.support import rows
 from tonewatch.llm import repeats
 from tonewatch.llm.repeats import remove_repeats, repeated_spans
@@ -39,6 +39,31 @@ def test_a_passage_inside_lines_stays_only_where_it_came_first(spark):
     assert third == hosts[2].replace(passage, opening)
 
 
+def test_a_passage_is_found_however_it_is_punctuated(spark):
+    rng, texts, planted = random.Random(2), [], []
+    for case in range(60):
+        marks = rng.choice([0, 0, 0.02, 0.05, 0.2])
+        passage = [
+            f"p{case}w{at}" + "," * (rng.random() < marks) for at in range(rng.randint(60, 150))
+        ]
+        hosts = [[words(rng, rng.randint(0, 50)) for _ in "ab"] for _ in "ab"]
+        texts += [" ".join([*before, *passage, *after]) for before, after in hosts]
+        planted.append((passage, *hosts[1]))
+
+    edited = texts_after(docs(spark, *texts))
+    assert edited[::2] == texts[::2]
+    for text, (passage, before, after) in zip(edited[1::2], planted):
+        left = text.split()
+        assert [word for word in left if word not in passage] == before + after
+        assert not set(left) & set(passage[19:-38])
+        assert len(set(passage) - set(left)) >= 20
+
+
+def test_a_run_of_one_word_gives_few_units():
+    units = repeats._units("la " * 10_000, repeats._UNIT_ENDS["line"], 20, True)
+    assert len(list(units)) < 10_000 / 19
+
+
 def test_spans_are_offsets_into_the_original_text(spark):
     line = prose(1, 24)
     text = f"😊 é\n{line.upper()}\nkept. {line}\n\nend"

@@ -5,7 +5,9 @@ earliest occurrence of each stays, and the others are cut out by their original
 
 The units are lines, or paragraphs. A passage that was pasted into the middle of a line never
 makes that line equal another, so the stretches between punctuation marks are units as well, each
-taken together with as many of the following ones as it needs to be long enough.
+taken together with as many of the following ones as it needs to be long enough. A stretch that is
+longer than that by itself also gives its first and last words, and runs of words that are chosen
+by their content alone, so that two documents choose alike (Schleimer et al., 2003).
 """
 
 import re
@@ -23,6 +25,7 @@ from tonewatch.llm.columns import document_key, keyed, readable, value_udf, with
 
 _UNIT_ENDS = {"line": re.compile(r"\n\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 _CLAUSE_END = re.compile(r"[.!?;:,]\s+|\n\s*")
+_WORD = re.compile(r"\S+")
 
 _OCCURRENCE = "high long, low int, doc_id long, variant int, start int, end int, beaten boolean"
 _BLOCK_UNITS = 200_000
@@ -78,7 +81,9 @@ def remove_repeats(
 
     ``unit`` is ``line`` or ``paragraph``. Units are equal if they differ only in case and white
     space. Those under ``min_words`` words stay, since short phrases recur by chance; with 1, every
-    repeated line goes. ``inside_lines`` also finds passages that begin or end within a line.
+    repeated line goes. ``inside_lines`` also finds passages that begin or end within a line: always
+    from three times ``min_words`` words on, with or without punctuation, and most shorter ones.
+    Of such a passage, under ``min_words`` words may stay at the start and twice that at the end.
 
     The occurrence that stays is the first in the document with the smallest ``doc_id``, null ids
     last. Spans are half-open ranges of code points in the original text, in order and apart.
@@ -107,6 +112,7 @@ def _units(
     text: str, unit_end: re.Pattern, min_words: int, inside_lines: bool
 ) -> Iterator[tuple[str, Span]]:
     """Each unit that is long enough, normalised, with its span and the white space after it."""
+    size = max(min_words, 1)
     ends = (_CLAUSE_END if inside_lines else unit_end).finditer(text)
     bounds = [0, *[match.end() for match in ends]]
     if bounds[-1] < len(text):
@@ -116,13 +122,56 @@ def _units(
 
     # Ranges of parts: first the whole units, then the shortest long enough run from each part.
     breaks = [0, *[bisect_left(bounds, match.end()) for match in unit_end.finditer(text)]]
-    ranges = set(pairwise([*breaks, len(parts)]))
-    if inside_lines:
-        ranges.update((at, bisect_left(words, words[at] + min_words)) for at in range(len(parts)))
+    ranges, long_clauses = set(pairwise([*breaks, len(parts)])), {}
+    for first in range(len(parts) if inside_lines else 0):
+        last = bisect_left(words, words[first] + size)
+        if last <= len(parts) and words[last] - words[last - 1] > size:
+            long_clauses.setdefault(last, first)
+        else:
+            ranges.add((first, last))
     for first, last in ranges:
-        if last <= len(parts) and words[last] - words[first] >= max(min_words, 1):
+        if last <= len(parts) and words[last] - words[first] >= size:
             yield " ".join(parts[first:last]).strip(), (bounds[first], bounds[last])
 
+    # Runs that would end with a long clause are cut short, since a passage may end within it.
+    for last, first in long_clauses.items():
+        starts = [word.start() for word in _WORD.finditer(text, bounds[first], bounds[last])]
+        starts.append(bounds[last])
+        clause_starts = [count - words[first] for count in words[first:last]]
+        for at, run in _runs_of_words(" ".join(parts[first:last]).split(), clause_starts, size):
+            yield run, (starts[at], starts[at + size])
+
+
+def _runs_of_words(
+    words: list[str], clause_starts: list[int], size: int
+) -> Iterator[tuple[int, str]]:
+    """Runs of ``size`` words with their places: one from each clause, and a cover of the last.
+
+    Two clauses that have twice ``size`` consecutive words in common choose one of those runs alike.
+    """
+
+    def run(at: int) -> str:
+        return " ".join(words[at : at + size])
+
+    places = range(clause_starts[-1], len(words) - size + 1)
+    chosen = {*clause_starts, places[-1]}
+    if len(places) >= size:
+        hashes = [xxhash.xxh3_64_intdigest(run(at)) for at in places]
+        chosen.update(places[at] for at in _window_minima(hashes, size))
+    return ((at, run(at)) for at in chosen)
+
+
+def _window_minima(values: list[int], width: int) -> Iterator[int]:
+    """The place of a least value of every ``width`` consecutive ones; ties add no places."""
+    least = -1
+    for end in range(width - 1, len(values)):
+        if least <= end - width:
+            least = min(range(end, end - width, -1), key=values.__getitem__)
+            yield least
+        elif values[end] < values[least]:
+            least = end
+            yield least
+
 
 def _ranked_block(
     batch: pa.RecordBatch, rows: list[int], digests: list[bytes], spans: list[int]
