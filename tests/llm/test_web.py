@@ -46,6 +46,15 @@ PAGES = {
     "a form around the page": (
         f"<form><div class=has-sidebar><h1>A</h1>{PARAGRAPHS}", f"A {WHOLE}"
     ),
+    "names around the only article": (
+        "<div class='page sidebar-left'><div class=sidebar>Links</div>"
+        f"<article class=comments-open><h1>A</h1>{PARAGRAPHS}<div class=comments>No</div>",
+        f"A {WHOLE}",
+    ),
+    "a teaser beside the article": (
+        f"<div class=related><article><h1>No</h1>{PARAGRAPHS}</article></div><article>Yes",
+        "Yes",
+    ),
     "nothing but furniture": ("<nav>Home</nav><article></article><div class=ad>Buy</div>", ""),
     "cut inside a tag": ("<![odd]><p>Text &amp more<a href='x", "Text & more"),
     "plain text": ("1 < 2", "1 < 2"),

@@ -5,6 +5,7 @@ in all and per block, than those on other paths. These four figures are summed p
 over neighbouring paths so that a heading is judged with its paragraphs, fused into one value, and
 held against a share of the page's best value. Markup that declares itself to be a menu, advert or
 the like is believed, because on a page with a short article such parts have the better ratios.
+Only a name that would take the page's one article with it, as ``sidebar-left`` can, is overruled.
 """
 
 import re
@@ -46,6 +47,7 @@ _FURNITURE = set(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+_BY_MARKUP, _BY_NAME = "markup", "name"
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -81,9 +83,8 @@ def main_text(html: str | None, threshold: float = 0.2) -> str:
 class _Path:
     """The block elements from the root to a block. Equal paths of a page are one object."""
 
-    def __init__(self, parent: "_Path | None", tag: str, furniture: bool):
-        self.parent, self.tag, self.children = parent, tag, {}
-        self.furniture = furniture or bool(parent and parent.furniture)
+    def __init__(self, parent: "_Path | None", tag: str, mark: str | None):
+        self.parent, self.tag, self.mark, self.children = parent, tag, mark, {}
         self.in_article = tag in _ARTICLE or bool(parent and parent.in_article)
         # Headings, paragraphs and lists belong to the container around them.
         nested = parent and (tag in _PROSE or parent.container.tag == "article")
@@ -97,7 +98,7 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.paths, self.blocks = [_Path(None, "", False)], []
+        self.paths, self.blocks = [_Path(None, "", None)], []
         self._open, self._open_tags = [("", self.paths[0])], Counter()
         self._text, self._linked, self._in_link = [], 0, False
 
@@ -107,7 +108,7 @@ class _Page(HTMLParser):
             self._text.append("" if tag in _INLINE else " ")
             return
         named = dict(attrs)
-        if tag in _INLINE and not _is_furniture(tag, named, True):
+        if tag in _INLINE and not _furniture_mark(tag, named, True):
             if self._open_tags[tag] and self._open[-1][0] == tag:
                 self._push(tag, self._open[-1][1])
             return
@@ -116,10 +117,10 @@ class _Page(HTMLParser):
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS_UNCLOSED.get(tag, ()):
                 self._pop()
         parent = self._open[-1][1]
-        furniture = _is_furniture(tag, named, parent.in_article)
-        step = tag, None if tag in _PROSE else named.get("class") or named.get("id"), furniture
+        mark = _furniture_mark(tag, named, parent.in_article)
+        step = tag, None if tag in _PROSE else named.get("class") or named.get("id"), mark
         if step not in parent.children:
-            parent.children[step] = _Path(parent, tag, furniture)
+            parent.children[step] = _Path(parent, tag, mark)
             self.paths.append(parent.children[step])
         if parent.form and tag in ("h1", *_ARTICLE):
             parent.form.wraps_page = True
@@ -163,14 +164,37 @@ class _Page(HTMLParser):
         self._text, self._linked = [], 0
 
 
-def _is_furniture(tag: str, attrs: dict, in_article: bool) -> bool:
+def _furniture_mark(tag: str, attrs: dict, in_article: bool) -> str | None:
+    """What shows an element to be no content, if anything does."""
     if tag in _NEVER_CONTENT or (tag == "header" and not in_article):
-        return True
+        return _BY_MARKUP
     if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or ""):
-        return True
+        return _BY_MARKUP
     names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
     words = {word.lower() for word in _NAME_PART.findall(_LAYOUT_CLASS.sub("", names))}
-    return bool(words & _FURNITURE) or ("header" in words and not in_article)
+    return _BY_NAME if words & _FURNITURE or ("header" in words and not in_article) else None
+
+
+def _furniture(page: _Page) -> set[_Path]:
+    """The paths that are marked as no content, or lie within one that is."""
+
+    def marked(overruled: set[_Path]) -> set[_Path]:
+        found = set()
+        for path in page.paths:
+            if path.parent in found or (path.mark and path not in overruled):
+                found.add(path)
+        return found
+
+    furniture = marked(set())
+    if any(path.tag in _ARTICLE and path not in furniture for path in page.paths):
+        return furniture
+    headlines = (p for p in page.paths if p.tag == "main" or (p.tag == "h1" and p.in_article))
+    path, around = next(headlines, None), set()
+    while path:
+        if path.mark == _BY_NAME:
+            around.add(path)
+        path = path.parent
+    return marked(around)
 
 
 def _path_values(page: _Page) -> dict[_Path, float]:
@@ -183,9 +207,9 @@ def _path_values(page: _Page) -> dict[_Path, float]:
 
     # Per container: text and punctuation in all, and per block.
     ratios = {path: [0.0] * 4 for path in page.paths if path.container is path}
-    weights = {}
+    weights, furniture = {}, _furniture(page)
     for path, (blocks, chars, marks, links) in sums.items():
-        excluded = path.furniture or (path.form and not path.form.wraps_page)
+        excluded = path in furniture or (path.form and not path.form.wraps_page)
         weights[path] = 0 if excluded else max(1 - links / chars, 0.01)
         weights[path] *= 1 if path.in_article else _OUTSIDE_ARTICLE
         figures = chars, chars / blocks, marks + 1, (marks + 1) / blocks
