@@ -15,7 +15,6 @@ from tonewatch.plans import (
     dashboard,
     ingest,
     keywords,
-    live,
     log,
     models,
     scoring,
@@ -25,7 +24,7 @@ from tonewatch.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (ingest, log, scoring, store, dashboard, search, keywords, communities, live, models)
+AREAS = (ingest, log, scoring, store, dashboard, search, keywords, communities, models)
 
 
 def all_plans() -> dict[str, Plan]:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.jobs.term_index import TermIndex
 from tonewatch.operators import search
+from tonewatch.operators.ordered import consecutive_ranges
 from tonewatch.sources.tables import read_spread, read_table, spread_range
-from tonewatch.streaming.runtime import consecutive_ranges
 from tonewatch.workspace import new_folder
 
 _BATTERY_QUERY = "Battery charger, BATTERY!"

@@ -1,4 +1,4 @@
-"""Starting, stopping and replaying micro-batch jobs."""
+"""Starting and stopping micro-batch jobs."""
 
 import logging
 import signal
@@ -11,17 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators.ordered import even_slices
-from tonewatch.sources import files
-from tonewatch.sources.batch_table import BatchTable, KeyedTable
-from tonewatch.sources.tables import spread_range
-from tonewatch.workspace import new_folder
+from tonewatch.sources.batch_table import KeyedTable
 
 logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, str], object]
 
-REPLAY_LOADS = 3
-
 
 def start_batches(
     stream: DataFrame,
@@ -89,38 +84,3 @@ def run_until_stopped(query: StreamingQuery) -> None:
         query.stop()
         for number, handler in previous.items():
             signal.signal(number, handler)
-
-
-def replay(
-    start: Callable[..., StreamingQuery],
-    *tables: tuple[DataFrame, Column | str],
-    loads: int = REPLAY_LOADS,
-) -> None:
-    """Run stored history through a live job, to build up its state and its tables.
-
-    Each table comes with the whole-number column that gives its order, and is fed in ``loads``
-    consecutive ranges of it. After each, ``start(*streams, checkpoint=..., available_now=True)``
-    runs until it has caught up.
-    """
-    spark = tables[0][0].sparkSession
-    folder = new_folder(spark, "replay")
-    feeds = [BatchTable(spark, f"{folder}/{n}", rows.schema) for n, (rows, _) in enumerate(tables)]
-    for feed in feeds:
-        files.remove_at_exit(spark, feed.path)
-    ranges = [consecutive_ranges(rows, order, loads) for rows, order in tables]
-    for number, parts in enumerate(zip(*ranges)):
-        for feed, part in zip(feeds, parts):
-            feed.append(spread_range(part), f"range-{number}")
-        streams = [feed.stream() for feed in feeds]
-        start(*streams, checkpoint=f"{folder}/checkpoint", available_now=True).awaitTermination()
-
-
-def consecutive_ranges(rows: DataFrame, order: Column | str, count: int) -> list[DataFrame]:
-    """All the rows, split into ``count`` equally wide ranges of a whole-number column."""
-    position = F.col(order) if isinstance(order, str) else order
-    lowest, highest = rows.agg(F.min(position), F.max(position)).first()
-    if lowest is None:
-        return [rows] + [rows.limit(0)] * (count - 1)
-    cuts = [lowest + (highest - lowest) * part // count for part in range(1, count + 1)]
-    ranges = [rows.where(position.isNull() | (position <= cuts[0]))]
-    return ranges + [rows.where((position > a) & (position <= b)) for a, b in zip(cuts, cuts[1:])]
