@@ -117,3 +117,16 @@ def test_page_rank_equals_power_iteration(spark, monkeypatch, broadcast_rows):
         }
     table = frame(spark, "src string, dst string", *[{"src": a, "dst": b} for a, b in edges])
     assert dict(rows(page_rank(table, iterations=3))) == pytest.approx(ranks)
+
+
+def test_consecutive_ranges_hold_every_row_once_and_in_order(spark):
+    def ranges(values: list) -> list[Counter]:
+        table = spark.createDataFrame([(value,) for value in values], "n long")
+        parts = ordered.consecutive_ranges(table, "n", 3)
+        return [Counter(row.n for row in part.collect()) for part in parts]
+
+    assert ranges([9, 3, None, 0, 4, 6, 4]) == [{None: 1, 0: 1, 3: 1}, {4: 2, 6: 1}, {9: 1}]
+    assert ranges([-(2**63), 0, 2**63 - 1]) == [{-(2**63): 1}, {0: 1}, {2**63 - 1: 1}]
+    assert ranges([5, 5]) == [{5: 2}, {}, {}]
+    assert ranges([None]) == [{None: 1}, {}, {}]
+    assert ranges([]) == [{}, {}, {}]
