@@ -34,9 +34,8 @@ def test_a_passage_inside_lines_stays_only_where_it_came_first(spark):
     clean = f"{prose(7, 200)}\nAll rights reserved."
     first, second, third, *others = texts_after(docs(spark, *hosts, clean, "All rights reserved."))
     assert first == hosts[0] and others == [clean, "All rights reserved."]
-    opening = " ".join(passage.split()[:6])
-    assert second == hosts[1].replace(passage, opening)
-    assert third == hosts[2].replace(passage, opening)
+    assert second == hosts[1].replace(f"{passage} ", "")
+    assert third == hosts[2].replace(f"{passage} ", "")
 
 
 def test_a_passage_is_found_however_it_is_punctuated(spark):
@@ -53,10 +52,29 @@ def test_a_passage_is_found_however_it_is_punctuated(spark):
     edited = texts_after(docs(spark, *texts))
     assert edited[::2] == texts[::2]
     for text, (passage, before, after) in zip(edited[1::2], planted):
-        left = text.split()
-        assert [word for word in left if word not in passage] == before + after
-        assert not set(left) & set(passage[19:-38])
-        assert len(set(passage) - set(left)) >= 20
+        assert text.split() == before + after
+
+
+def test_passages_of_39_to_59_words_go_to_their_last_word(spark):
+    rng, texts, expected = random.Random(3), [], []
+    for length in range(39, 60):
+        for marks in [(), (16, 34), rng.sample(range(length), 5)]:
+            passage = [f"p{len(texts)}w{at}" + "," * (at in marks) for at in range(length)]
+            for copy in range(2):
+                before = [f"b{len(texts)}w{at}" for at in range(rng.randint(0, 30))]
+                after = [f"a{len(texts)}w{at}" for at in range(rng.choice([1, 2, 3, 30]))]
+                texts.append(f"{' '.join(before + passage + after)}.")
+                expected.append(f"{' '.join(before + after)}." if copy else texts[-1])
+    assert texts_after(docs(spark, *texts).repartition(3)) == expected
+
+
+def test_a_passage_goes_whole_when_its_parts_came_first_elsewhere(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_BLOCK_UNITS", 7)
+    passage = [f"w{at}" + "," * (at % 9 == 8) for at in range(55)]
+    parts = [" ".join(passage[at : at + 20]) for at in (9, 18, 27)]
+    hosts = [f"before{n} {' '.join(passage)} after{n}" for n in range(3)]
+    edited = texts_after(docs(spark, *parts, *hosts).repartition(2))
+    assert edited[:3] == parts and edited[4:] == ["before1 after1", "before2 after2"]
 
 
 def test_a_run_of_one_word_gives_few_units():

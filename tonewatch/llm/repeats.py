@@ -4,34 +4,39 @@ Every unit of text is normalised and hashed, the digests are grouped over the wh
 earliest occurrence of each stays, and the others are cut out by their original offsets.
 
 The units are lines, or paragraphs. A passage that was pasted into the middle of a line never
-makes that line equal another, so the stretches between punctuation marks are units as well, each
-taken together with as many of the following ones as it needs to be long enough. A stretch that is
-longer than that by itself also gives its first and last words, and runs of words that are chosen
-by their content alone, so that two documents choose alike (Schleimer et al., 2003).
+makes that line equal another, so runs of words are units as well. These anchors are chosen by
+their content, so that two documents choose alike (Schleimer et al., 2003), and each is hashed a
+second time with the words around it. Where those agree too, all of them are a repeat. Where they
+differ, a passage ends nearby, and a second pass hashes every run there to find the very word.
 """
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.llm.columns import document_key, keyed, readable, value_udf, with_fields
 
 _UNIT_ENDS = {"line": re.compile(r"\n\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
-_CLAUSE_END = re.compile(r"[.!?;:,]\s+|\n\s*")
+_CLAUSE_ENDS = ".!?;:,"
 _WORD = re.compile(r"\S+")
 
-_OCCURRENCE = "high long, low int, doc_id long, variant int, start int, end int, beaten boolean"
+_OCCURRENCE = (
+    "high long, low long, doc_id long, variant int, start int, end int, "
+    "beaten boolean, varied boolean, leads boolean"
+)
 _BLOCK_UNITS = 200_000
 _SPANS = "array<struct<start: int, end: int>>"
 
 Span = tuple[int, int]
+# Two digests, a span, and whether it is already known to be a repeat.
+Unit = tuple[int, int, int, int, bool]
 
 
 def repeated_spans(
@@ -41,36 +46,25 @@ def repeated_spans(
 
     Spans may overlap. See ``remove_repeats`` for the arguments.
     """
-    unit_end = _UNIT_ENDS[unit]
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, digests, spans = [], [], []
-            for row, text in enumerate(batch["text"]):
-                for normalised, span in _units(text.as_py(), unit_end, min_words, inside_lines):
-                    rows.append(row)
-                    digests.append(xxhash.xxh3_128_digest(normalised))
-                    spans += span
-                    if len(rows) == _BLOCK_UNITS:
-                        yield _ranked_block(batch, rows, digests, spans)
-                        rows, digests, spans = [], [], []
-            if rows:
-                yield _ranked_block(batch, rows, digests, spans)
-
+    unit_end, size = _UNIT_ENDS[unit], max(min_words, 1)
     texts = docs.where(F.isnotnull("text")).select(document_key().alias("key"), readable())
-    found = texts.toDF("key", "text").select("key.*", "text").mapInArrow(occurrences, _OCCURRENCE)
-
-    # Only each block's earliest occurrence competes under its digest. The others are known to be
-    # repeats and scatter by their place, so a line in a third of all documents is no hot key.
-    scatter = F.when(F.col("beaten"), F.hash("doc_id", "variant", "start"))
-    order = F.asc_nulls_last("doc_id"), "variant", "start"
-    place = F.dense_rank().over(Window.partitionBy("high", "low", "scatter").orderBy(*order))
+    texts = texts.toDF("key", "text").select("key.*", "text")
+    units = partial(_units, unit_end=unit_end, size=size, inside_lines=inside_lines)
+    marks = _marks(_occurrences(texts, units))
+    mark = F.struct("start", "end", "sure")
+    marks = marks.groupBy(_key()).agg(F.collect_set(mark).alias("marks"))
+
+    # Taking the text out of the whole row lets this join share its shuffle with that of the cuts.
+    marked = keyed(docs).join(marks.hint("shuffle_hash"), "key")
+    text = F.when(F.size("marks") > 0, F.col("row"))["text"]
+    marked = marked.select("key.*", text.alias("text"), "marks").withColumn("text", readable())
+    found = _occurrences(marked, partial(_marked_units, size=size))
+    alike = Window.partitionBy("high", "low", "scatter").orderBy(*_order())
     return (
-        found.withColumn("scatter", scatter)
-        .drop("beaten")
-        .withColumn("place", place)
+        found.select("high", "low", "doc_id", "variant", "start", "end", _scatter(F.col("beaten")))
+        .withColumn("place", F.dense_rank().over(alike))
         .where("place > 1 OR scatter IS NOT NULL")
-        .select(F.struct("doc_id", "variant").alias("key"), "start", "end")
+        .select(_key(), "start", "end")
     )
 
 
@@ -82,8 +76,9 @@ def remove_repeats(
     ``unit`` is ``line`` or ``paragraph``. Units are equal if they differ only in case and white
     space. Those under ``min_words`` words stay, since short phrases recur by chance; with 1, every
     repeated line goes. ``inside_lines`` also finds passages that begin or end within a line: always
-    from three times ``min_words`` words on, with or without punctuation, and most shorter ones.
-    Of such a passage, under ``min_words`` words may stay at the start and twice that at the end.
+    from twice ``min_words`` words on, however they are punctuated, and from ``min_words`` on if so
+    many follow a punctuation mark. A passage that is found is cut from its first word to its last,
+    so of a phrase that is said over and over in a row, one saying stays.
 
     The occurrence that stays is the first in the document with the smallest ``doc_id``, null ids
     last. Spans are half-open ranges of code points in the original text, in order and apart.
@@ -108,57 +103,112 @@ def remove_repeats(
     return edited.select(row.alias("row")).select("row.*")
 
 
-def _units(
-    text: str, unit_end: re.Pattern, min_words: int, inside_lines: bool
-) -> Iterator[tuple[str, Span]]:
-    """Each unit that is long enough, normalised, with its span and the white space after it."""
-    size = max(min_words, 1)
-    ends = (_CLAUSE_END if inside_lines else unit_end).finditer(text)
-    bounds = [0, *[match.end() for match in ends]]
-    if bounds[-1] < len(text):
-        bounds.append(len(text))
-    parts = [" ".join(text[start:end].casefold().split()) for start, end in pairwise(bounds)]
-    words = [0, *accumulate(part.count(" ") + bool(part) for part in parts)]
-
-    # Ranges of parts: first the whole units, then the shortest long enough run from each part.
-    breaks = [0, *[bisect_left(bounds, match.end()) for match in unit_end.finditer(text)]]
-    ranges, long_clauses = set(pairwise([*breaks, len(parts)])), {}
-    for first in range(len(parts) if inside_lines else 0):
-        last = bisect_left(words, words[first] + size)
-        if last <= len(parts) and words[last] - words[last - 1] > size:
-            long_clauses.setdefault(last, first)
-        else:
-            ranges.add((first, last))
-    for first, last in ranges:
-        if last <= len(parts) and words[last] - words[first] >= size:
-            yield " ".join(parts[first:last]).strip(), (bounds[first], bounds[last])
-
-    # Runs that would end with a long clause are cut short, since a passage may end within it.
-    for last, first in long_clauses.items():
-        starts = [word.start() for word in _WORD.finditer(text, bounds[first], bounds[last])]
-        starts.append(bounds[last])
-        clause_starts = [count - words[first] for count in words[first:last]]
-        for at, run in _runs_of_words(" ".join(parts[first:last]).split(), clause_starts, size):
-            yield run, (starts[at], starts[at + size])
-
-
-def _runs_of_words(
-    words: list[str], clause_starts: list[int], size: int
-) -> Iterator[tuple[int, str]]:
-    """Runs of ``size`` words with their places: one from each clause, and a cover of the last.
-
-    Two clauses that have twice ``size`` consecutive words in common choose one of those runs alike.
+def _key() -> Column:
+    return F.struct("doc_id", "variant").alias("key")
+
+
+def _order() -> list[Column]:
+    return [F.asc_nulls_last("doc_id"), F.asc("variant"), F.asc("start")]
+
+
+def _scatter(settled: Column) -> Column:
+    """Spreads what its block has settled, so a line in a third of all documents is no hot key."""
+    return F.when(settled, F.hash("doc_id", "variant", "start")).alias("scatter")
+
+
+def _marks(found: DataFrame) -> DataFrame:
+    """The ranges of words that are ``sure`` repeats, and those in which a repeat may end.
+
+    The latter surround an anchor that has several surroundings. They include its first occurrence,
+    and all others, since the one that shares most with a later one need not be the first.
     """
+    alike = Window.partitionBy("high", "scatter").orderBy(*_order())
+    whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    varied = F.max("varied").over(whole) | (F.min("low").over(whole) != F.max("low").over(whole))
+    later = F.dense_rank().over(alike) > 1
+    sure = F.when(F.col("beaten"), True).when(varied, False).when(later, True)
+    return (
+        found.select("*", _scatter(~F.col("leads")))
+        .select("doc_id", "variant", "start", "end", sure.alias("sure"))
+        .where(F.isnotnull("sure"))
+    )
 
-    def run(at: int) -> str:
-        return " ".join(words[at : at + size])
 
-    places = range(clause_starts[-1], len(words) - size + 1)
-    chosen = {*clause_starts, places[-1]}
-    if len(places) >= size:
-        hashes = [xxhash.xxh3_64_intdigest(run(at)) for at in places]
-        chosen.update(places[at] for at in _window_minima(hashes, size))
-    return ((at, run(at)) for at in chosen)
+def _occurrences(texts: DataFrame, units: Callable[..., Iterable[Unit]]) -> DataFrame:
+    """The ``units`` of the columns after ``doc_id`` and ``variant``, ranked within blocks."""
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [], []
+            for row, values in enumerate(zip(*batch.columns[2:])):
+                for unit in units(*[value.as_py() for value in values]):
+                    rows.append(row)
+                    found += unit
+                    if len(rows) == _BLOCK_UNITS:
+                        yield _ranked_block(batch, rows, found)
+                        rows, found = [], []
+            if rows:
+                yield _ranked_block(batch, rows, found)
+
+    return texts.mapInArrow(occurrences, _OCCURRENCE)
+
+
+def _whole_units(folded: str, unit_end: re.Pattern) -> Iterator[tuple[list[str], int, int]]:
+    """The words of each line or paragraph, and their range among the words of the text."""
+    start = 0
+    for part in unit_end.split(folded):
+        if words := part.split():
+            yield words, start, start + len(words)
+            start += len(words)
+
+
+def _units(text: str, unit_end: re.Pattern, size: int, inside_lines: bool) -> Iterator[Unit]:
+    """Each unit that is long enough, hashed alone and with its surroundings, whose words it spans.
+
+    Every run of a shared passage lies within ``size - 1`` words of an anchor that both copies have.
+    """
+    folded, words, digest = text.casefold(), [], xxhash.xxh3_64_intdigest
+    for part, start, end in _whole_units(folded, unit_end):
+        words += part
+        if len(part) >= size:
+            normalised = " ".join(part)
+            yield digest(normalised, 1), digest(normalised, 2), start, end, False
+    for at in _anchors(folded, words, size) if inside_lines else ():
+        start, end = max(at - size + 1, 0), min(at + 2 * size - 1, len(words))
+        run, around = " ".join(words[at : at + size]), " ".join(words[start:end])
+        yield digest(run), digest(around, 2), start, end, False
+
+
+def _anchors(text: str, words: list[str], size: int) -> list[int]:
+    """Where the runs of ``size`` words begin that stand for a text.
+
+    Any ``size`` consecutive runs hold one that their own words select: one after a punctuation
+    mark, or else the one with the least hash. The edges of lines and of long clauses are added for
+    the sake of shorter passages.
+    """
+    runs = len(words) - size + 1
+    clauses = [0, *[at for at, word in enumerate(words, 1) if word[-1] in _CLAUSE_ENDS]]
+    edges = sorted({*clauses, *accumulate(len(line.split()) for line in text.split("\n"))})
+    chosen = {*edges, *[end - size for start, end in pairwise(edges) if end - start > size]}
+    for start, end in pairwise([*clauses, len(words)]):
+        if end - start >= size:
+            places = range(start, min(end, runs))
+            hashes = [xxhash.xxh3_64_intdigest(" ".join(words[at : at + size])) for at in places]
+            chosen.update(places[at] for at in _window_minima(hashes, size))
+    return [at for at in chosen if at < runs]
+
+
+def _marked_units(text: str, marks: list[dict], size: int) -> Iterator[Unit]:
+    """The sure repeats and every run of the other marks, with the white space after them."""
+    words = text.casefold().split()
+    starts = [0, *[word.start() for word in _WORD.finditer(text)][1:], len(text)]
+    for start, end in _merged((mark["start"], mark["end"]) for mark in marks if mark["sure"]):
+        yield 0, 0, starts[start], starts[end], True
+    unsure = ((mark["start"], mark["end"] - size + 1) for mark in marks if not mark["sure"])
+    for at in chain.from_iterable(range(*places) for places in _merged(unsure)):
+        run = " ".join(words[at : at + size])
+        high, low = xxhash.xxh3_64_intdigest(run), xxhash.xxh32_intdigest(run)
+        yield high, low, starts[at], starts[at + size], False
 
 
 def _window_minima(values: list[int], width: int) -> Iterator[int]:
@@ -173,14 +223,14 @@ def _window_minima(values: list[int], width: int) -> Iterator[int]:
             yield least
 
 
-def _ranked_block(
-    batch: pa.RecordBatch, rows: list[int], digests: list[bytes], spans: list[int]
-) -> pa.RecordBatch:
-    """Occurrences with 96-bit digests, marked ``beaten`` if the block holds an earlier one."""
-    digest = np.frombuffer(b"".join(digests), [("high", "<i8"), ("low", "<i4"), ("unused", "<i4")])
-    places = np.array(spans, np.int32).reshape(-1, 2)
+def _ranked_block(batch: pa.RecordBatch, rows: list[int], units: list[int]) -> pa.RecordBatch:
+    """Occurrences, marked ``beaten`` if the block holds an earlier one with both their digests.
+
+    Those with one ``high`` digest are ``varied`` if their ``low`` ones differ. One ``leads`` them.
+    """
+    high, low, *span, known = np.array(units, np.uint64).view(np.int64).reshape(-1, 5).T
+    places = np.array(span, np.int32).T
     owners = batch.select(["doc_id", "variant"]).take(rows)
-    high, low = digest["high"], digest["low"]
     rank = [
         places[:, 0],
         owners["variant"].to_numpy(),
@@ -195,29 +245,35 @@ def _ranked_block(
     def as_before(*columns: np.ndarray) -> np.ndarray:
         return np.all([column[order[1:]] == column[order[:-1]] for column in columns], axis=0)
 
-    beaten, repeated_row = np.zeros((2, len(rows)), bool)
+    beaten, follows, repeated_row = np.zeros((3, len(rows)), bool)
     beaten[order[1:]] = as_before(high, low)
+    follows[order[1:]] = as_before(high)
     repeated_row[order[1:]] = as_before(high, low, *rank)
+    varied = np.isin(high, high[follows & ~beaten])
     block = pa.record_batch(
-        [high, low, *owners.columns, places[:, 0], places[:, 1], beaten],
-        names=["high", "low", "doc_id", "variant", "start", "end", "beaten"],
+        [high, low, *owners.columns, *places.T, beaten | (known > 0), varied, ~follows],
+        names=["high", "low", "doc_id", "variant", "start", "end", "beaten", "varied", "leads"],
     )
     return block.filter(~repeated_row)
 
 
-def _cut(work: dict | None) -> tuple[str | None, list[Span]]:
-    """A text without its spans. Of the white space around a cut, the stronger break stays."""
-    if work is None:
-        return None, []
-    text, merged = work["text"], []
-    for start, end in sorted((span["start"], span["end"]) for span in work["spans"]):
+def _merged(spans: Iterable[Span]) -> list[list[int]]:
+    """The spans in order, with those that overlap or touch made one."""
+    merged = []
+    for start, end in sorted(spans):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([start, end])
+    return merged
 
-    removed = []
-    for start, end in merged:
+
+def _cut(work: dict | None) -> tuple[str | None, list[Span]]:
+    """A text without its spans. Of the white space around a cut, the stronger break stays."""
+    if work is None:
+        return None, []
+    text, removed = work["text"], []
+    for start, end in _merged((span["start"], span["end"]) for span in work["spans"]):
         before, after = _skip_space_back(text, start), _skip_space_back(text, end)
         breaks_after = text.count("\n", after, end) > text.count("\n", before, start)
         if end == len(text):
