@@ -77,6 +77,17 @@ def test_a_passage_goes_whole_when_its_parts_came_first_elsewhere(spark, monkeyp
     assert edited[:3] == parts and edited[4:] == ["before1 after1", "before2 after2"]
 
 
+def test_short_lines_go_if_they_are_far_commoner_than_chance(spark):
+    # Made-up notices, one of them without spaces, between lines that no other text has.
+    notices = ["This work is shared under the usual terms.", "Read more", "本站内容未经许可不得转载" * 3]
+    own = [[f"word{n}", prose(n, 8), "Yes." if n % 10 == 0 else f"No{n}."] for n in range(40)]
+    texts = ["\n".join(line for pair in zip(lines, notices) for line in pair) for lines in own]
+    twice = {"doc_id": 50, "text": "Thanks a lot.\nSee you."}
+    no_id = {"doc_id": None, "text": "Hello\nREAD  more"}
+    edited = texts_after(docs(spark, *texts, *[twice] * 20, twice["text"], no_id).repartition(3))
+    assert edited == ["Hello", texts[0], *map("\n".join, own[1:]), *[twice["text"]] * 21]
+
+
 def test_a_run_of_one_word_gives_few_units():
     units = repeats._units("la " * 10_000, repeats._UNIT_ENDS["line"], 20, True)
     assert len(list(units)) < 10_000 / 19

@@ -8,12 +8,15 @@ makes that line equal another, so runs of words are units as well. These anchors
 their content, so that two documents choose alike (Schleimer et al., 2003), and each is hashed a
 second time with the words around it. Where those agree too, all of them are a repeat. Where they
 differ, a passage ends nearby, and a second pass hashes every run there to find the very word.
+
+Short lines recur by chance, so they are counted, and cut only if chance cannot explain the count.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.llm.columns import document_key, keyed, readable, value_udf, with_fields
+from tonewatch.workspace import materialize
 
 _UNIT_ENDS = {"line": re.compile(r"\n\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 _CLAUSE_ENDS = ".!?;:,"
@@ -32,11 +36,18 @@ _OCCURRENCE = (
     "beaten boolean, varied boolean, leads boolean"
 )
 _BLOCK_UNITS = 200_000
+_MULTIPLIERS = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPANS = "array<struct<start: int, end: int>>"
+_SHORT_UNITS = "array<struct<digest: binary, length: int, start: int, end: int>>"
+
+# Even the commonest word of a language is at most about a tenth of a text. A line without spaces
+# is as long as if it had a word for every so many characters.
+_WORD_CHANCE = 0.1
+_WORD_CHARS = 10
+_FAR_ABOVE_CHANCE = 1e-6
 
 Span = tuple[int, int]
-# Two digests, a span, and whether it is already known to be a repeat.
-Unit = tuple[int, int, int, int, bool]
 
 
 def repeated_spans(
@@ -51,13 +62,13 @@ def repeated_spans(
     texts = texts.toDF("key", "text").select("key.*", "text")
     units = partial(_units, unit_end=unit_end, size=size, inside_lines=inside_lines)
     marks = _marks(_occurrences(texts, units))
+    if size > 1:
+        marks = marks.unionByName(_boilerplate_marks(texts, unit_end, size))
     mark = F.struct("start", "end", "sure")
     marks = marks.groupBy(_key()).agg(F.collect_set(mark).alias("marks"))
 
-    # Taking the text out of the whole row lets this join share its shuffle with that of the cuts.
-    marked = keyed(docs).join(marks.hint("shuffle_hash"), "key")
-    text = F.when(F.size("marks") > 0, F.col("row"))["text"]
-    marked = marked.select("key.*", text.alias("text"), "marks").withColumn("text", readable())
+    marked = keyed(docs).join(_stored(marks, "repeat-marks").hint("shuffle_hash"), "key")
+    marked = marked.select("key.*", readable("row.text").alias("text"), "marks")
     found = _occurrences(marked, partial(_marked_units, size=size))
     alike = Window.partitionBy("high", "low", "scatter").orderBy(*_order())
     return (
@@ -74,11 +85,14 @@ def remove_repeats(
     """The documents with every repeat cut from ``text``, and the cuts as ``removed_spans``.
 
     ``unit`` is ``line`` or ``paragraph``. Units are equal if they differ only in case and white
-    space. Those under ``min_words`` words stay, since short phrases recur by chance; with 1, every
-    repeated line goes. ``inside_lines`` also finds passages that begin or end within a line: always
-    from twice ``min_words`` words on, however they are punctuated, and from ``min_words`` on if so
-    many follow a punctuation mark. A passage that is found is cut from its first word to its last,
-    so of a phrase that is said over and over in a row, one saying stays.
+    space. From ``min_words`` words on, every later copy goes; with 1, that is every repeated line.
+    The later copies of a shorter unit go if the corpus has far more of them than chance would give
+    at its length: among a thousand lines as long, 8 words need 3 copies and 2 words about 30.
+
+    ``inside_lines`` also finds passages that begin or end within a line: always from twice
+    ``min_words`` words on, however they are punctuated, and from ``min_words`` on if so many follow
+    a punctuation mark. A passage that is found is cut from its first word to its last, so of a
+    phrase that is said over and over in a row, one saying stays.
 
     The occurrence that stays is the first in the document with the smallest ``doc_id``, null ids
     last. Spans are half-open ranges of code points in the original text, in order and apart.
@@ -91,7 +105,7 @@ def remove_repeats(
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
-    joined = keyed(docs).join(spans.hint("shuffle_hash"), "key", "left")
+    joined = keyed(docs).join(_stored(spans, "repeat-spans").hint("shuffle_hash"), "key", "left")
     work = F.when(F.isnotnull("spans"), F.struct(readable("row.text").alias("text"), "spans"))
     cut = value_udf(docs.sparkSession, _cut, f"text string, removed_spans {_SPANS}")(work)
     edited = with_fields(joined, cut, ["text", "removed_spans"])
@@ -103,6 +117,17 @@ def remove_repeats(
     return edited.select(row.alias("row")).select("row.*")
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``materialize``, after which Spark frees that pass's shuffles to make room for the next."""
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(df, label)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
+
+
 def _key() -> Column:
     return F.struct("doc_id", "variant").alias("key")
 
@@ -134,21 +159,50 @@ def _marks(found: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(texts: DataFrame, units: Callable[..., Iterable[Unit]]) -> DataFrame:
+def _boilerplate_marks(texts: DataFrame, unit_end: re.Pattern, size: int) -> DataFrame:
+    """``sure`` marks on the later copies of the short units that are far commoner than chance."""
+    short = partial(_short_units, unit_end=unit_end, size=size)
+    found = value_udf(texts.sparkSession, short, _SHORT_UNITS)("text")
+    units = texts.select("doc_id", "variant", F.inline(found)).distinct()
+    units = materialize(units, "short-units")
+    place = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "variant", "start")
+    counted = units.groupBy("digest", "length").agg(
+        (F.count("*") - 1).alias("copies"), F.min(place).alias("first")
+    )
+    lengths = units.groupBy("length").agg(F.count("*").alias("peers"))
+
+    # Chernoff's bound on the chance of so many copies, in logarithms so that nothing underflows.
+    copies = F.col("copies")
+    log_expected = F.log("peers") + F.col("length") * math.log(_WORD_CHANCE)
+    log_chance = copies * (log_expected - F.log(copies) + 1) - F.exp(log_expected)
+    common = counted.join(F.broadcast(lengths), "length").where(
+        (copies > F.exp(log_expected)) & (log_chance < math.log(_FAR_ABOVE_CHANCE))
+    )
+    return (
+        units.join(common.select("digest", "first"), "digest")
+        .where(place != F.col("first"))
+        .select("doc_id", "variant", "start", "end", F.lit(True).alias("sure"))
+    )
+
+
+def _occurrences(texts: DataFrame, units: Callable[..., np.ndarray]) -> DataFrame:
     """The ``units`` of the columns after ``doc_id`` and ``variant``, ranked within blocks."""
 
+    def blocks(batch: pa.RecordBatch, first: int, found: list) -> Iterator[pa.RecordBatch]:
+        rows = np.repeat(np.arange(first, first + len(found)), list(map(len, found)))
+        joined = np.concatenate(found)
+        for at in range(0, len(rows), _BLOCK_UNITS):
+            yield _ranked_block(batch, rows[at : at + _BLOCK_UNITS], joined[at : at + _BLOCK_UNITS])
+
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
-            for row, values in enumerate(zip(*batch.columns[2:])):
-                for unit in units(*[value.as_py() for value in values]):
-                    rows.append(row)
-                    found += unit
-                    if len(rows) == _BLOCK_UNITS:
-                        yield _ranked_block(batch, rows, found)
-                        rows, found = [], []
-            if rows:
-                yield _ranked_block(batch, rows, found)
+            found, count = [], 0
+            for end, values in enumerate(zip(*batch.columns[2:]), start=1):
+                found.append(units(*[value.as_py() for value in values]))
+                count += len(found[-1])
+                if count >= _BLOCK_UNITS or end == len(batch):
+                    yield from blocks(batch, end - len(found), found)
+                    found, count = [], 0
 
     return texts.mapInArrow(occurrences, _OCCURRENCE)
 
@@ -162,53 +216,85 @@ def _whole_units(folded: str, unit_end: re.Pattern) -> Iterator[tuple[list[str],
             start += len(words)
 
 
-def _units(text: str, unit_end: re.Pattern, size: int, inside_lines: bool) -> Iterator[Unit]:
+def _short_units(text: str, unit_end: re.Pattern, size: int) -> list[tuple[bytes, int, int, int]]:
+    """The digest, length and range of words of each unit that has under ``size`` words."""
+    found = []
+    for words, start, end in _whole_units(text.casefold(), unit_end):
+        if len(words) < size:
+            normalised = " ".join(words)
+            length = max(len(words), len(normalised) // _WORD_CHARS)
+            found.append((xxhash.xxh3_128_digest(normalised), length, start, end))
+    return found
+
+
+def _units(text: str, unit_end: re.Pattern, size: int, inside_lines: bool) -> np.ndarray:
     """Each unit that is long enough, hashed alone and with its surroundings, whose words it spans.
 
     Every run of a shared passage lies within ``size - 1`` words of an anchor that both copies have.
     """
-    folded, words, digest = text.casefold(), [], xxhash.xxh3_64_intdigest
+    folded, words, whole = text.casefold(), [], []
     for part, start, end in _whole_units(folded, unit_end):
         words += part
         if len(part) >= size:
-            normalised = " ".join(part)
-            yield digest(normalised, 1), digest(normalised, 2), start, end, False
-    for at in _anchors(folded, words, size) if inside_lines else ():
-        start, end = max(at - size + 1, 0), min(at + 2 * size - 1, len(words))
-        run, around = " ".join(words[at : at + size]), " ".join(words[start:end])
-        yield digest(run), digest(around, 2), start, end, False
+            whole.append((*divmod(xxhash.xxh3_128_intdigest(" ".join(part)), 2**64), start, end, 0))
+    if not inside_lines or len(words) < size:
+        return _table(whole)
+    digest = _range_hasher(_word_hashes(words), _MULTIPLIERS[0])
+    runs = digest(slice(None, -size), slice(size, None))
+    at = np.array(_anchors(folded, words, runs, size))
+    start, end = np.maximum(at - size + 1, 0), np.minimum(at + 2 * size - 1, len(words))
+    return _table(whole, runs[at], digest(start, end), start, end)
 
 
-def _anchors(text: str, words: list[str], size: int) -> list[int]:
-    """Where the runs of ``size`` words begin that stand for a text.
+def _anchors(text: str, words: list[str], runs: np.ndarray, size: int) -> list[int]:
+    """Which of the hashed ``runs`` of ``size`` words stand for a text.
 
     Any ``size`` consecutive runs hold one that their own words select: one after a punctuation
     mark, or else the one with the least hash. The edges of lines and of long clauses are added for
     the sake of shorter passages.
     """
-    runs = len(words) - size + 1
     clauses = [0, *[at for at, word in enumerate(words, 1) if word[-1] in _CLAUSE_ENDS]]
     edges = sorted({*clauses, *accumulate(len(line.split()) for line in text.split("\n"))})
     chosen = {*edges, *[end - size for start, end in pairwise(edges) if end - start > size]}
     for start, end in pairwise([*clauses, len(words)]):
         if end - start >= size:
-            places = range(start, min(end, runs))
-            hashes = [xxhash.xxh3_64_intdigest(" ".join(words[at : at + size])) for at in places]
-            chosen.update(places[at] for at in _window_minima(hashes, size))
-    return [at for at in chosen if at < runs]
+            chosen.update(start + at for at in _window_minima(runs[start:end].tolist(), size))
+    return [at for at in chosen if at < len(runs)]
 
 
-def _marked_units(text: str, marks: list[dict], size: int) -> Iterator[Unit]:
+def _marked_units(text: str, marks: list[dict], size: int) -> np.ndarray:
     """The sure repeats and every run of the other marks, with the white space after them."""
-    words = text.casefold().split()
-    starts = [0, *[word.start() for word in _WORD.finditer(text)][1:], len(text)]
-    for start, end in _merged((mark["start"], mark["end"]) for mark in marks if mark["sure"]):
-        yield 0, 0, starts[start], starts[end], True
-    unsure = ((mark["start"], mark["end"] - size + 1) for mark in marks if not mark["sure"])
-    for at in chain.from_iterable(range(*places) for places in _merged(unsure)):
-        run = " ".join(words[at : at + size])
-        high, low = xxhash.xxh3_64_intdigest(run), xxhash.xxh32_intdigest(run)
-        yield high, low, starts[at], starts[at + size], False
+    starts = np.array([0, *[word.start() for word in _WORD.finditer(text)][1:], len(text)])
+    sure = _merged((mark["start"], mark["end"]) for mark in marks if mark["sure"])
+    unsure = _merged((mark["start"], mark["end"] - size + 1) for mark in marks if not mark["sure"])
+    known = [(0, 0, starts[start], starts[end], 1) for start, end in sure]
+    if not unsure:
+        return _table(known)
+    at = np.concatenate([np.arange(*places) for places in unsure])
+    hashes = _word_hashes(text.casefold().split())
+    high, low = (_range_hasher(hashes, multiplier)(at, at + size) for multiplier in _MULTIPLIERS)
+    return _table(known, high, low >> np.uint64(32), starts[at], starts[at + size])
+
+
+def _table(rows: list[tuple], *columns: np.ndarray) -> np.ndarray:
+    """Units given as rows and as columns: two digests, a span, and 1 for a known repeat."""
+    table = np.zeros((len(rows) + (len(columns[0]) if columns else 0), 5), np.uint64)
+    table[: len(rows)] = np.array(rows, np.uint64).reshape(-1, 5)
+    for place, column in enumerate(columns):
+        table[len(rows) :, place] = column
+    return table
+
+
+def _word_hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _range_hasher(hashes: np.ndarray, multiplier: int) -> Callable[..., np.ndarray]:
+    """A rolling hash: gives the digests of any ranges of words from their starts and ends."""
+    powers = np.full(len(hashes), multiplier, np.uint64).cumprod()
+    inverses = np.full(len(hashes) + 1, pow(multiplier, -1, 2**64), np.uint64).cumprod()
+    sums = np.append(np.uint64(0), (hashes * powers).cumsum())
+    return lambda start, end: (sums[end] - sums[start]) * inverses[start]
 
 
 def _window_minima(values: list[int], width: int) -> Iterator[int]:
@@ -223,12 +309,12 @@ def _window_minima(values: list[int], width: int) -> Iterator[int]:
             yield least
 
 
-def _ranked_block(batch: pa.RecordBatch, rows: list[int], units: list[int]) -> pa.RecordBatch:
+def _ranked_block(batch: pa.RecordBatch, rows: np.ndarray, units: np.ndarray) -> pa.RecordBatch:
     """Occurrences, marked ``beaten`` if the block holds an earlier one with both their digests.
 
     Those with one ``high`` digest are ``varied`` if their ``low`` ones differ. One ``leads`` them.
     """
-    high, low, *span, known = np.array(units, np.uint64).view(np.int64).reshape(-1, 5).T
+    high, low, *span, known = units.view(np.int64).T
     places = np.array(span, np.int32).T
     owners = batch.select(["doc_id", "variant"]).take(rows)
     rank = [
