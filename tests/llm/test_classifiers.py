@@ -1,6 +1,7 @@
 """Language identification and toxicity, judged on rows that they were not trained on."""
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -120,6 +121,19 @@ def test_unseen_misspellings_are_toxic_and_clean_texts_are_not(spark, toxicity):
     assert scored.where(F.col("predicted") == F.col("doc_id") % 2).count() >= 98
 
 
+def test_every_insult_of_a_large_vocabulary_is_learnt(spark):
+    # Random letters, made up to stand in for insults.
+    rng = random.Random(4)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(300)]
+    toxic = [f"{prose(n, 40)} {' '.join(insults[n % 30 :: 30])}" for n in range(300)]
+    clean = [prose(n, 50) for n in range(300, 1200)]
+    labels = [{"doc_id": n + 1, "toxic": int(n < 300)} for n in range(1200)]
+    model = train_toxicity_model(docs(spark, *toxic, *clean), frame(spark, LABEL, *labels))
+    unseen = docs(spark, *[prose(2000, 40) + f" {insult}" * 10 for insult in insults])
+    assert len(model.subwords) > 6000
+    assert score_toxicity(unseen, model).where("predicted = 1").count() == 300
+
+
 def test_toxicity_of_odd_rows(spark, toxicity):
     toxic_end = f"{prose(1, 30_000)} {' '.join(INSULTS * 600)}"
     table = with_clashes(docs(spark, None, "", toxic_end, {"doc_id": None, "text": ""}), "score")

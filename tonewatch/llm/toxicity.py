@@ -46,13 +46,12 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 16_000,
-    max_subwords: int = 2048,
     dimensions: int = 8,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_rows`` of the ``labels`` (doc_id, toxic 0 or 1).
 
-    The sample is shared evenly between the classes, and weighted back to their true shares. Only
-    the ``max_subwords`` subwords that occur most unevenly in the classes get a vector; the others
+    The sample is shared evenly between the classes, and weighted back to their true shares. Every
+    subword that occurs more unevenly in the classes than chance explains gets a vector; the others
     count as zero vectors. Null labels and labels without a document teach nothing, and an id with
     both labels is toxic. With nothing to learn from, every text scores the smoothed share of toxic
     labels, or 0 if there are no labels at all.
@@ -73,7 +72,7 @@ def train_toxicity_model(
     counted = sample.coalesce(_TRAINING_TASKS).mapInArrow(_count_subwords, "counts binary")
     for row in counted.collect():
         seen += np.frombuffer(row.counts, np.int32).reshape(2, -1)
-    subwords, contrast = _telling_subwords(seen, max_subwords)
+    subwords, contrast = _telling_subwords(seen)
 
     featurize = value_udf(docs.sparkSession, _Averager(subwords), "binary")
     rows = sorted(sample.select("doc_id", "label", featurize("text")).collect())
@@ -115,13 +114,12 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"counts": [seen.tobytes()]})
 
 
-def _telling_subwords(seen: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords with the highest likelihood-ratio statistic, and their log ratios of rates."""
+def _telling_subwords(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All subwords that pass the likelihood-ratio test, and their log ratios of rates."""
     mass = seen.sum(axis=1, keepdims=True) + 1
     expected = seen.sum(axis=0) * mass / mass.sum()
     evidence = 2 * (seen * np.log(seen.clip(1e-9) / expected.clip(1e-9))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:limit]
-    best = np.sort(best[evidence[best] >= _MIN_EVIDENCE])
+    [best] = np.nonzero(evidence >= _MIN_EVIDENCE)
     rates = (seen[:, best] + 2 * mass / mass.sum()) / mass
     return best, np.abs(np.log(rates[1] / rates[0]))
 
@@ -166,19 +164,21 @@ def _fit(
     parameters = vectors, output, bias
     moments = [(np.zeros_like(value), np.zeros_like(value)) for value in parameters]
     for step, batch in enumerate(draws, start=1):
-        weights = np.zeros((_BATCH_ROWS, len(contrast)), np.float32)
-        for row, drawn in zip(weights, batch):
-            row[bags[drawn][0]] = bags[drawn][1]
-        weights *= scale
-        averages = weights @ vectors.astype(np.float32)
-        logits = averages @ output + bias
+        # A batch holds only the subwords of its texts, so the vectors are projected first.
+        places = np.concatenate([bags[drawn][0] for drawn in batch], dtype=np.intp)
+        weights = np.concatenate([bags[drawn][1] for drawn in batch]) * scale[places]
+        rows = np.repeat(np.arange(_BATCH_ROWS), [len(bags[drawn][0]) for drawn in batch])
+        pulls = [weights * pull[places] for pull in (vectors @ output).T]
+        logits = np.stack([np.bincount(rows, pull, _BATCH_ROWS) for pull in pulls], axis=1) + bias
         errors = np.exp(logits - np.logaddexp(logits[:, :1], logits[:, 1:]))
         errors[np.arange(_BATCH_ROWS), toxic[batch]] -= 1
         errors /= _BATCH_ROWS
+        # The errors of the two classes are each other's negatives.
+        blame = np.outer(np.bincount(places, weights * errors[:, 1][rows], len(vectors)), [-1, 1])
         decay = 1 / len(bags)
         gradients = (
-            weights.T @ (errors @ output.T).astype(np.float32) + decay * vectors,
-            averages.T @ errors + decay * output,
+            blame @ output.T + decay * vectors,
+            vectors.T @ blame + decay * output,
             errors.sum(axis=0),
         )
         rate = 0.01 * min(1, 2 - 2 * step / (_STEPS + 1))
