@@ -278,6 +278,24 @@ def test_a_lookup_opens_one_file_however_many_tasks_built_the_index(spark, tmp_p
     assert (len(index.entries().inputFiles()), len(found.inputFiles()), found.count()) == (8, 1, 40)
 
 
+def test_a_lookup_fetches_only_the_ranges_that_span_its_tokens(spark, tmp_path, monkeypatch):
+    index = TermIndex(spark, str(tmp_path))
+    index.add(documents(spark, {"doc_no": 1, "text": "it's é"}), "wanted")
+    others = spark.range(500).selectExpr("'x' || id AS file", "'a' first_token", "'b' last_token")
+    index.ranges.append(others, "others")
+    fetched, collect = [], type(others).collect
+
+    def noted(df):
+        fetched.extend(found := collect(df))
+        return found
+
+    for method in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(type(others), method, noted)
+    found = index.lookup(["é", "it's"])
+    assert len(fetched) == len(found.inputFiles()) and found.count() == 2
+    assert index.lookup([]).count() == index.lookup(["c"]).count() == 0
+
+
 @pytest.mark.parametrize(
     "time, valid",
     [

@@ -1,6 +1,5 @@
 """A stored word index over the result texts, so that a search reads only its own words."""
 
-from bisect import bisect_left
 from collections.abc import Sequence
 from typing import Literal
 
@@ -64,17 +63,12 @@ class TermIndex:
 
     def lookup(self, tokens: Sequence[str]) -> DataFrame:
         """The entries of the given tokens, from the files that span any of them."""
-        tokens = sorted(tokens)
-
-        def spans_any(first: str, last: str) -> bool:
-            place = bisect_left(tokens, first)
-            return place < len(tokens) and tokens[place] <= last
-
-        paths = [
-            f"{self.postings.path}/{file}"
-            for file, first, last in self.ranges.read().toLocalIterator()
-            if spans_any(first, last)
-        ]
+        if not tokens:
+            return self.postings.scan([])
+        spanning = self.ranges.read().where(
+            f"exists(array({sql_strings(tokens)}), t -> t >= first_token AND t <= last_token)"
+        )
+        paths = [f"{self.postings.path}/{file}" for (file,) in spanning.select("file").collect()]
         if not paths:
             return self.postings.scan([])
         entries = self.spark.read.schema(ENTRY).parquet(*paths)
