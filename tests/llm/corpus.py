@@ -1,11 +1,15 @@
 """Made-up texts for the tests of the corpus operators."""
 
 import random
+from collections.abc import Callable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, rows
+from tonewatch.plans.plain_sql import plain_sql
+from tonewatch.sources.tables import table_path
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -50,3 +54,15 @@ def components(nodes: list, links: list[tuple]) -> dict:
                 smallest[a] = smallest[b] = min(smallest[a], smallest[b])
                 changed = True
     return smallest
+
+
+def assert_equals_its_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
+    """The query gives the columns, the types and the rows of the SQL that lies beside it."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "labels", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        expected = connection.sql(plain_sql(query)).to_arrow_table()
+    result = query(spark, data_dir)
+    stated = spark.createDataFrame(expected)
+    assert expected.num_rows and result.dtypes == stated.dtypes
+    assert rows(result) == rows(stated)

@@ -1,20 +1,24 @@
 """Each operator applied to the whole tables of a data folder, as functions of (spark, data_dir).
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet. Where SQL can
-state a result, a ``.sql`` file of the query's name lies beside this module.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as Parquet.
+Where SQL can state a result, a ``.sql`` file of the query's name lies beside this module.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.llm import (
+    filter_audit,
     hamming_search,
     language,
+    lexical_search,
     mixing,
     nn_descent,
     pieces,
+    pre_tokens,
     repeats,
     simhash,
+    token_counts,
     toxicity,
     urls,
     web_text,
@@ -101,6 +105,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    return token_counts.count_tokens(_texts(spark, data_dir), pre_tokens.load_counter(), limit=4096)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best."""
+    index = lexical_search.build_index(_texts(spark, data_dir))
+    return lexical_search.search(index, read(spark, data_dir, "benchmark"), k=10)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in each of their 120 orders."""
+    docs = spread(read(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    return filter_audit.audit_filters(docs, read(spark, data_dir, "labels"))
+
+
 def token_table(docs: DataFrame) -> DataFrame:
     """doc_id, ids, n_tokens and round_trip under the default SentencePiece model."""
     encoded = pieces.encode_pieces(docs, pieces.PieceModel(), verify=True)
