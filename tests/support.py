@@ -5,6 +5,7 @@ import io
 import json
 import math
 import os
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -54,6 +55,28 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def plan_nodes(df: DataFrame) -> Iterator:
+    """The operators of the plan that ``df`` runs, with their metrics once it has been collected."""
+    waiting = [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (node := waiting.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.initialPlan())
+        children = node.children()
+        waiting += map(children.apply, range(children.size()))
+
+
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def record(seq: int, message: dict | bytes | None, arrived_at: datetime = START) -> dict:
     value = json.dumps(message).encode() if isinstance(message, dict) else message
     return {"seq": seq, "arrived_at": arrived_at, "value": value}

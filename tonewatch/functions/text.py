@@ -10,6 +10,9 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # the regex engine's stack.
 TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:'[\p{L}\p{N}]++)*+"
 
+# The scripts of Chinese and Japanese, which put no spaces between words.
+UNSPACED_SCRIPTS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+
 HASHTAG_PATTERN = r"#([\p{L}\p{N}_]+)"
 MENTION_PATTERN = r"(?<![a-z0-9_-])u/(?=([a-z0-9_-]+))"
 LINK_PATTERN = f"(?<![^{WHITE_SPACE}])https?://[^{WHITE_SPACE}]*"
@@ -40,9 +43,15 @@ def split_pieces(text: Column | str, piece_chars: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{piece_chars}}}"), 0)
 
 
-def tokenize(text: Column | str) -> Column:
-    """The lower-cased words of the text, in order. Null text has none."""
-    return _find_all(F.lower(text), TOKEN_PATTERN, 0)
+def tokenize(text: Column | str, by_script: bool = False) -> Column:
+    """The lower-cased words of the text, in order. Null text has none.
+
+    With ``by_script``, each character of a script without spaces is cut out as a unit of its own.
+    """
+    tokens = _find_all(F.lower(text), TOKEN_PATTERN, 0)
+    if not by_script:
+        return tokens
+    return _find_all(F.array_join(tokens, " "), f"[{UNSPACED_SCRIPTS}]|[^ {UNSPACED_SCRIPTS}]++", 0)
 
 
 def distinct_tokens(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import distinct_tokens, tokenize
-from tonewatch.operators import search
+from tonewatch.operators import fuzzy, search
 from tonewatch.operators.relational import collect_if_small, sql_strings, with_computed
 from tonewatch.sources.batch_table import BatchTable, Folder
 from tonewatch.workspace import materialized
@@ -48,6 +48,19 @@ class TermIndex:
         # Searches find entries only through their ranges, so this makes the load searchable.
         return self.ranges.append(self._ranges_of(self.postings.batch(load)), load)
 
+    def catch_up(self, results: BatchTable, key: str = "doc_no") -> None:
+        """Index the current rows of a table that the index lacks, and never an erased one."""
+        snapshot, later = results.current()
+        if snapshot:
+            stored = results.scan([snapshot]).withColumnRenamed(key, "doc_no")
+            load = f"snapshot-{snapshot.name}"
+            if not self.ranges.has_load(load):
+                # The fields are stored first, and tell a retry which documents this load is for.
+                self.fields.append(stored.join(self.fields.read(), "doc_no", "left_anti"), load)
+                self.add(stored.join(self.fields.read_load(load), "doc_no", "left_semi"), load)
+        for batch in later:
+            self.add(results.scan([batch]).withColumnRenamed(key, "doc_no"), batch.name)
+
     def remove(self, doc_nos: DataFrame) -> None:
         """Rewrite the index as one load, without the documents of these ``doc_no``."""
         self.postings.replace(_in_order(self.entries().join(doc_nos, "doc_no", "left_anti")))
@@ -86,6 +99,24 @@ class TermIndex:
         hits = self._hits(wish).drop("search_name").where("has_all" if mode == "all" else "true")
         return search.filter_results(self.fields.read(), **filters).join(hits, "doc_no")
 
+    def fuzzy_search(
+        self,
+        query: str,
+        mode: Literal["any", "all"] = "any",
+        max_edits: int | None = None,
+        **filters,
+    ) -> DataFrame:
+        """The fields of the documents that ``operators.fuzzy.match_fuzzy`` finds.
+
+        Of all entries only the tokens are read, and whole ones only for the similar tokens.
+        """
+        dictionary = self.entries().select("token").distinct()
+        wish = search.one_search(self.spark, query, mode)
+        widened = fuzzy.widen_searches(wish, dictionary, max_edits)
+        documents = search.filter_results(self.fields.read(), **filters)
+        words = self._entries_of(widened).join(documents, "doc_no")
+        return fuzzy.hits_of_words(words, widened, documents.columns).drop("search_name")
+
     def saved_search_hits(self, searches: DataFrame) -> DataFrame:
         """One row per saved search and document that it finds, as ``search`` gives them."""
         hits = self._hits(searches).join(search.as_wishes(searches), "search_name")
@@ -102,15 +133,18 @@ class TermIndex:
             .agg(F.min("token").alias("first_token"), F.max("token").alias("last_token"))
         )
 
+    def _entries_of(self, wanted: DataFrame) -> DataFrame:
+        tokens = collect_if_small(wanted.select("token").distinct(), MAX_SEARCHED_TOKENS)
+        if tokens is None:
+            raise ValueError(f"Searches may name at most {MAX_SEARCHED_TOKENS} tokens at a time")
+        return self.lookup([token for (token,) in tokens])
+
     def _hits(self, searches: DataFrame) -> DataFrame:
         wanted = with_computed(searches, tokens=distinct_tokens("query")).select(
             "search_name", F.size("tokens").alias("wanted"), F.explode("tokens").alias("token")
         )
-        tokens = collect_if_small(wanted.select("token").distinct(), MAX_SEARCHED_TOKENS)
-        if tokens is None:
-            raise ValueError(f"Searches may name at most {MAX_SEARCHED_TOKENS} tokens at a time")
         return (
-            self.lookup([token for (token,) in tokens])
+            self._entries_of(wanted)
             .join(wanted, "token")
             .groupBy("search_name", "doc_no", "wanted")
             .agg(

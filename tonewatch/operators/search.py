@@ -9,9 +9,11 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from tonewatch import schemas
 from tonewatch.functions.fields import label_counts
 from tonewatch.functions.text import distinct_tokens, tokenize
 from tonewatch.operators.relational import top_per_group, with_computed
@@ -83,6 +85,17 @@ def match_topics(tweets: DataFrame, topics: DataFrame) -> DataFrame:
     return match_queries(tweets, topics.select("query"), need_all=F.lit(True))
 
 
+def one_search(spark: SparkSession, query: str, mode: Literal["any", "all"]) -> DataFrame:
+    """A table of saved searches that holds just this one, without a name or filters."""
+    if mode not in ("any", "all"):
+        raise ValueError(f"mode is 'any' or 'all', not {mode!r}")
+    given = {"query": query, "match_mode": "and" if mode == "all" else "or"}
+    fields = DataType.fromDDL(schemas.SAVED_SEARCH)
+    return spark.range(1).select(
+        *[F.lit(given.get(field.name)).cast(field.dataType).alias(field.name) for field in fields]
+    )
+
+
 def as_wishes(searches: DataFrame) -> DataFrame:
     """Saved searches with their filters renamed, so that they can stand beside a document."""
     return searches.withColumnsRenamed({"source": "only_source", "sentiment": "only_sentiment"})
@@ -100,17 +113,42 @@ def saved_search_hits(documents: DataFrame, searches: DataFrame) -> DataFrame:
     return searches.select("search_name").join(counts, "search_name", "left").fillna(0)
 
 
-def phrase_counts(documents: DataFrame, topics: DataFrame) -> DataFrame:
-    """How often each topic occurs as an exact run of tokens, and in documents of which tone."""
-    phrases = with_computed(topics.select("query"), phrase=tokenize("query"))
-    ends = [F.array_contains("_tokens", F.try_element_at("phrase", F.lit(at))) for at in (1, -1)]
-    pairs = _pair_by_token(documents, phrases, _anchor("phrase")).where(ends[0] & ends[1])
-    starts = F.filter(
-        "_tokens",
-        lambda word, at: (word == F.get("phrase", 0))
-        & (F.slice("_tokens", at + 1, F.size("phrase")) == F.col("phrase")),
+def match_phrases(documents: DataFrame, queries: DataFrame, by_script: bool = False) -> DataFrame:
+    """One row per document and ``query`` whose tokens it holds in a row, with the columns of both.
+
+    ``occurrences`` counts overlapping ones too, and ``first_position`` is that of the first among
+    the text's tokens, from 0. ``by_script`` finds words inside Chinese and Japanese sentences, as
+    runs of their characters; see ``tokenize``.
+    """
+    phrases = with_computed(queries, _phrase=tokenize("query", by_script))
+    ends = [F.array_contains("_tokens", F.try_element_at("_phrase", F.lit(at))) for at in (1, -1)]
+    pairs = _pair_by_token(documents, phrases, _anchor("_phrase"), by_script)
+
+    def start_of_phrase(word: Column, at: Column) -> Column:
+        run = F.slice("_tokens", at + 1, F.size("_phrase"))
+        return F.when((word == F.get("_phrase", 0)) & (run == F.col("_phrase")), at)
+
+    starts = F.array_compact(F.transform("_tokens", start_of_phrase))
+    found = with_computed(pairs.where(ends[0] & ends[1]), _starts=starts)
+    return found.where(F.size("_starts") > 0).select(
+        *documents.columns,
+        *queries.columns,
+        F.size("_starts").cast("bigint").alias("occurrences"),
+        F.get("_starts", 0).alias("first_position"),
     )
-    found = with_computed(pairs, occurrences=F.size(starts)).where("occurrences > 0")
+
+
+def match_phrase(documents: DataFrame, query: str, by_script: bool = False) -> DataFrame:
+    """The documents that hold one phrase; see ``match_phrases``."""
+    # A substring test is far cheaper than tokenizing, and rules out most documents.
+    holds = F.forall(tokenize(F.lit(query), by_script), lambda unit: F.lower("text").contains(unit))
+    phrase = documents.sparkSession.range(1).select(F.lit(query).alias("query"))
+    return match_phrases(documents.where(holds), phrase, by_script).drop("query")
+
+
+def phrase_counts(documents: DataFrame, topics: DataFrame, by_script: bool = False) -> DataFrame:
+    """How often each topic occurs as an exact run of tokens, and in documents of which tone."""
+    found = match_phrases(documents, topics.select("query"), by_script)
     counts = found.groupBy("query").agg(
         F.count("*").alias("docs"),
         F.sum("occurrences").alias("occurrences"),
@@ -167,7 +205,9 @@ def _anchor(tokens: str) -> Column:
     return F.array_compact(F.array(F.array_max(by_length)["word"]))
 
 
-def _pair_by_token(documents: DataFrame, queries: DataFrame, entry_tokens: Column) -> DataFrame:
-    tokenized = with_computed(documents, _tokens=tokenize("text"))
+def _pair_by_token(
+    documents: DataFrame, queries: DataFrame, entry_tokens: Column, by_script: bool = False
+) -> DataFrame:
+    tokenized = with_computed(documents, _tokens=tokenize("text", by_script))
     words = tokenized.withColumn("_token", F.explode(F.array_distinct("_tokens")))
     return words.join(queries.withColumn("_token", F.explode(entry_tokens)), "_token")
