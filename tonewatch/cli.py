@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +17,18 @@ from tonewatch.jobs.end_to_end import run_end_to_end
 from tonewatch.jobs.erasure import erase_results
 from tonewatch.jobs.export import IndexTarget, export_results
 from tonewatch.jobs.ingest import Feed, forum_feed, ingest_files, run_ingest, tweet_feed
+from tonewatch.jobs.reconcile import reconcile_results
 from tonewatch.jobs.rejects import replay_rejects
-from tonewatch.jobs.store import compact_by_week
+from tonewatch.jobs.rescore import ErrorRetry
+from tonewatch.jobs.store import CurrentResults, DailyRollup, compact_by_week
 from tonewatch.jobs.summaries import refresh_dashboard
 from tonewatch.jobs.term_index import TermIndex
 from tonewatch.jobs.training import train_on_ratings
 from tonewatch.operators import ingest
 from tonewatch.operators.dashboard import sentiment_by_source
-from tonewatch.operators.messages import arrived_between, peek_messages
-from tonewatch.operators.search import filter_results, match_text
+from tonewatch.operators.fuzzy import match_fuzzy
+from tonewatch.operators.messages import arrived_between
+from tonewatch.operators.search import filter_results, match_phrase, match_text
 from tonewatch.plans import all_plans
 from tonewatch.scoring.lexicon import LexiconScorer
 from tonewatch.scoring.trained import TrainedScorer
@@ -32,14 +36,22 @@ from tonewatch.scoring.transformer import DEFAULT_MODEL, hub_scorer, model_folde
 from tonewatch.scoring.verdict import CONFIDENCE_THRESHOLD, Scorer
 from tonewatch.scoring.word_vectors import word_vector_scorer
 from tonewatch.sources import files, landed
-from tonewatch.sources.batch_table import BatchTable, read_stored
+from tonewatch.sources.keyed_table import open_keyed, read_stored
 from tonewatch.sources.message_log import MessageLog, limited_batches, open_log
+from tonewatch.sources.result_table import LOOKUP_FIELDS, ResultTable
 from tonewatch.sources.search_index import connector
 from tonewatch.streaming.authors import AuthorSessions, NegativeStreaks
 from tonewatch.streaming.dedupe import DedupedResults
 from tonewatch.streaming.ingest import ScheduledIngest
 from tonewatch.streaming.links import SharedLinks
 from tonewatch.streaming.posts import CurrentPosts
+from tonewatch.streaming.progress import (
+    ScoringProgress,
+    read_events,
+    read_progress,
+    recording_events,
+)
+from tonewatch.streaming.resends import without_resends
 from tonewatch.streaming.runtime import run_until_stopped
 from tonewatch.streaming.scoring import ResultStore, start_scoring
 from tonewatch.streaming.totals import (
@@ -105,16 +117,20 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the message log into the result store, until stopped."""
     checkpoint = f"{args.output}/checkpoint"
     scorer = _scorer(spark, args)
-    query = start_scoring(
-        _follow_log(open_log(spark, args.log), args, checkpoint),
-        scorer,
-        _store(spark, args, args.output),
-        checkpoint,
-        available_now=args.once,
-        threshold=args.threshold,
-        interval=timedelta(seconds=args.interval),
-    )
-    run_until_stopped(query)
+    log, store = open_log(spark, args.log), _store(spark, args, args.output)
+    figures = ScoringProgress(f"{args.output}/progress", log, store)
+    with recording_events(spark, figures.path):
+        query = start_scoring(
+            _follow_log(log, args, checkpoint),
+            scorer,
+            store,
+            checkpoint,
+            available_now=args.once,
+            threshold=args.threshold,
+            on_report=figures.record,
+            interval=timedelta(seconds=args.interval),
+        )
+        run_until_stopped(query)
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,10 +139,43 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Repaired {report.repaired} rejects; {report.still_rejected} remain")
 
 
+def progress(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the latest batches of the score command or of a live job, also while it runs."""
+    path = f"{args.output}/progress"
+    _show(read_progress(spark, path).orderBy("batch_no", ascending=False).drop("query_id"))
+    _show(read_events(spark, path).orderBy("started_at", ascending=False).drop("query_id"))
+
+
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the records that the results miss, and drop doubled results. Stop scoring first.
+
+    Repeat --before and --authors of any erasure, or its rows count as missing.
+    """
+    records = open_log(spark, args.log).read(args.first_day, args.last_day)
+    store, scorer = _store(spark, args, args.store), _scorer(spark, args)
+    report = reconcile_results(records, store, scorer, *_erasure(args))
+    print(", ".join(f"{count} {finding}" for finding, count in sorted(report.counts.items())))
+
+
+def rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the results that are stored as errors again. Stop scoring first."""
+    rollup = DailyRollup(spark, args.rollup) if args.rollup else None
+    results = ResultStore(spark, args.store).results
+    retry = ErrorRetry(results, rollup, f"{args.store}/corrections", key="seq")
+    report = retry.run(_scorer(spark, args))
+    print(f"Recovered {report.recovered} results; {report.still_failing} still fail")
+
+
+def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a range of arrival days into a table that has one current result per message id."""
+    records = open_log(spark, args.log).read(args.first_day, args.last_day)
+    CurrentResults(spark, args.output, args.buckets).merge(records, _scorer(spark, args), args.load)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a range of arrival days in batch, replacing those days of the output."""
     days = DailyResults(spark, args.output).rebuild(
-        open_log(spark, args.log).read(),
+        open_log(spark, args.log).read(args.first_day, args.last_day),
         _scorer(spark, args),
         args.first_day,
         args.last_day,
@@ -155,7 +204,7 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
 
     def follow_log() -> DataFrame:
         log = open_log(spark, _needed(args, "log"))
-        return _follow_log(log, args, checkpoint).withColumn("turn", log.turn())
+        return without_resends(_follow_log(log, args, checkpoint)).withColumn("turn", log.turn())
 
     path, checkpoint = f"{args.output}/table", f"{args.output}/checkpoint"
     if args.job in _LOG_JOBS:
@@ -173,7 +222,8 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         job = SharedLinks(spark, path, _scorer(spark, args))
         streams = [follow("posts", schemas.POST), follow("pages", schemas.TWEET_PAGE)]
-    run_until_stopped(job.start(*streams, checkpoint=checkpoint, available_now=args.once))
+    with recording_events(spark, f"{args.output}/progress"):
+        run_until_stopped(job.start(*streams, checkpoint=checkpoint, available_now=args.once))
     _show(job.read())
 
 
@@ -192,17 +242,20 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a result table into few files by week, and list the folders that this frees."""
-    table = BatchTable(spark, args.results)
-    compact_by_week(table)
+    """Rewrite results, or a table of upserts, into few files, and list the folders this frees."""
+    if keyed := open_keyed(spark, args.results):
+        table = keyed.versions
+        keyed.compact()
+    else:
+        table = ResultTable(spark, args.results)
+        compact_by_week(table)
     print("\n".join(table.superseded()))
 
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite results and their word index without old rows and given authors' messages."""
-    before = args.before and datetime.combine(args.before, time(), UTC)
-    results, index = BatchTable(spark, args.results), TermIndex(spark, args.word_index)
-    report = erase_results(results, index, before, args.authors, key="seq")
+    index = TermIndex(spark, args.word_index) if args.word_index else None
+    report = erase_results(ResultTable(spark, args.results), index, *_erasure(args), key="seq")
     print(f"Erased {report.erased} rows and kept {report.kept}. Remove these folders to finish:")
     print("\n".join(report.left_over))
 
@@ -214,7 +267,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def peek(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first records of the message log."""
-    first = peek_messages(open_log(spark, args.log).read())
+    first = open_log(spark, args.log).peek()
     _show(first.withColumn("value", first.value.cast("string")))
 
 
@@ -224,22 +277,35 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def index_words(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the batches of a result table that it still lacks to a word index."""
-    results, index = BatchTable(spark, args.results), TermIndex(spark, args.word_index)
-    for batch in results.batches():
-        index.add(results.scan([batch]).withColumnRenamed("seq", "doc_no"), batch.name)
+    """Add the current rows of a result table that it still lacks to a word index."""
+    TermIndex(spark, args.word_index).catch_up(ResultTable(spark, args.results), key="seq")
 
 
 def search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show results that contain any, or all, of a query's words, from a word index if given."""
     terms = {field: [value] for field, value in _pairs(args.where).items()}
-    if args.word_index:
-        _show(TermIndex(spark, args.word_index).search(args.query, args.mode, terms=terms))
+    forgiving = args.fuzzy or args.edits is not None
+    if args.phrase and forgiving:
+        raise SystemExit("A phrase is matched exactly; leave out --fuzzy and --edits")
+    if args.word_index and not args.phrase:
+        index = TermIndex(spark, args.word_index)
+        find = partial(index.fuzzy_search, max_edits=args.edits) if forgiving else index.search
+        _show(find(args.query, args.mode, terms=terms))
+        return
+    results = filter_results(read_stored(spark, _needed(args, "results")), terms)
+    if args.phrase:
+        _show(match_phrase(results, args.query, by_script=True))
+    elif forgiving:
+        _show(match_fuzzy(results, args.query, args.mode, args.edits))
     else:
-        results = filter_results(read_stored(spark, _needed(args, "results")), terms)
         _show(match_text(results, args.query, args.mode))
 
 
+def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show all results of some message ids or authors, without reading the whole table."""
+    _show(ResultTable(spark, args.results).lookup(args.field, *args.values))
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan on a data folder, and show or write its result."""
     result = all_plans()[args.plan](spark, args.data)
@@ -257,6 +323,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace, feed: Feed, path: str
         ingest_files(spark, feed, path, log, args.load)
 
 
+def _erasure(args: argparse.Namespace) -> tuple[datetime | None, list[str]]:
+    return args.before and datetime.combine(args.before, time(), UTC), args.authors
+
+
 def _follow_log(log: MessageLog, args: argparse.Namespace, checkpoint: str) -> DataFrame:
     return log.stream(checkpoint, args.start, **{**log.batch_limit(), **_pairs(args.source_option)})
 
@@ -330,6 +400,11 @@ _OPTIONS = {
     "--before": {"default": None, "type": date.fromisoformat, "help": "the first day to keep"},
     "--authors": {"default": [], "nargs": "+"},
     "--mode": {"default": "any", "choices": ["any", "all"]},
+    "--fuzzy": {"default": False, "action": "store_true", "help": "forgive typing errors"},
+    "--edits": {"type": int, "help": "errors forgiven per word; by default 0 to 2 by its length"},
+    "--phrase": {"default": False, "action": "store_true", "help": "in order, in any script"},
+    "--rollup": {"help": "a daily rollup of the results, to correct with them"},
+    "--buckets": {"type": int, "help": "of a new table; about one per gigabyte that it will hold"},
     "--conf": {"default": [], "action": "append", "metavar": "KEY=VALUE", "help": "for Spark"},
 }
 
@@ -342,7 +417,7 @@ def _parser() -> argparse.ArgumentParser:
         """An option in ``options`` is required unless it has a default."""
         purpose = inspect.getdoc(run)
         command = commands.add_parser(
-            run.__name__.replace("_", "-"), help=purpose, description=purpose
+            run.__name__.replace("_", "-"), help=purpose.splitlines()[0], description=purpose
         )
         for name in options.split():
             command.add_argument(name, required="default" not in _OPTIONS[name], **_OPTIONS[name])
@@ -362,6 +437,10 @@ def _parser() -> argparse.ArgumentParser:
     outlets = "--table --to --index --log-name"
     add(score, f"--log --output {following} --interval --threshold", outlets, scores=True)
     add(replay, "--store", outlets)
+    add(progress, "--output")
+    add(reconcile, f"--log --store {days} --before --authors", outlets, scores=True)
+    add(rescore, "--store", "--rollup", scores=True)
+    add(upsert, f"--log --output {days} --load", "--buckets", scores=True)
     add(backfill, f"--log --output {days} --threshold", scores=True)
     add(run_all, "--posts --pages --output --topics --format --load", scores=True)
     add(
@@ -370,12 +449,16 @@ def _parser() -> argparse.ArgumentParser:
     add(dashboard, "--results --stop-words --output")
     add(export, f"--results --to --index --log-name --output {days} --load")
     add(compact, "--results")
-    add(erase, "--results --word-index --before --authors")
+    add(erase, "--results --before --authors", "--word-index")
     add(train, "--examples --output")
     add(peek, "--log")
     add(show, "").add_argument("table")
     add(index_words, "--results --word-index")
-    add(search, "--mode --where", "--results --word-index").add_argument("query")
+    searching = add(search, "--mode --where --fuzzy --phrase", "--results --word-index --edits")
+    searching.add_argument("query")
+    looking_up = add(lookup, "--results")
+    looking_up.add_argument("field", choices=LOOKUP_FIELDS)
+    looking_up.add_argument("values", nargs="+")
     add(report, "--data", "--output").add_argument("plan", choices=all_plans())
     return parser
 

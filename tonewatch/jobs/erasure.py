@@ -26,24 +26,27 @@ class ErasureReport:
 
 def erase_results(
     results: BatchTable,
-    index: TermIndex,
+    index: TermIndex | None,
     before: datetime | None = None,
     authors: Sequence[str] = (),
     key: str = "doc_no",
 ) -> ErasureReport:
     """Erase what was written ``before`` a time, and every copy of each message of the ``authors``.
 
-    ``key`` is the column that the index knows as ``doc_no``. Both are rewritten without those
-    rows, the index first, so an interrupted run finds the same rows again. Old folders that this
-    run wrote are removed; the library never deletes others, and lists them in the report instead.
+    ``key`` tells the rows apart, and is what the ``index``, if any, knows as ``doc_no``. Both are
+    rewritten without those rows, the index first, so an interrupted run finds the same rows again.
+    A load that is offered again does not bring them back. Old folders that this run wrote are
+    removed; the library never deletes others, and lists them in the report instead.
     """
     doomed = rows_to_erase(results.read(), before, authors).select(key)
     with materialized(doomed, "erased") as doomed:
         erased = doomed.count()
-        if erased:
+        if erased and index:
             index.remove(doomed.toDF("doc_no"))
+        if erased:
             results.replace(results.read().join(doomed, key, "left_anti"))
-    report = ErasureReport(erased, results.read().count(), results.purge() + index.purge())
+    left_over = results.purge() + (index.purge() if index else [])
+    report = ErasureReport(erased, results.read().count(), left_over)
     logger.info("Erased %d rows and kept %d", report.erased, report.kept)
     return report
 

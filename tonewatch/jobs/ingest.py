@@ -102,9 +102,9 @@ def ingest_files(
 
     This keeps no memory. ``streaming.ingest.ScheduledIngest`` also makes up for repaired files.
     """
-    paths = [row.path for row in damage.landed_files(spark, path).collect()]
+    found = damage.landed_files(spark, path).collect()
     publish = partial(run_ingest, feed, log=log, load=load)
-    report = IngestReport(*damage.without_damaged(spark, paths, feed.poll_schema, publish))
+    report = IngestReport(*damage.without_damaged(spark, found, feed.poll_schema, publish))
     for damaged, reason in report.damaged.items():
         logger.warning("Left out %s: %s", damaged, reason)
     return report

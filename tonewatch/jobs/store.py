@@ -7,53 +7,90 @@ from pyspark.sql import functions as F
 
 from tonewatch import schemas
 from tonewatch.functions.times import utc_day, utc_week
-from tonewatch.operators.relational import latest_per_key, top_per_group
+from tonewatch.operators.relational import (
+    join_on_keys,
+    latest_per_key,
+    shuffle_partitions,
+    top_per_group,
+    union_all,
+)
 from tonewatch.operators.results import accepted_messages, score_messages
 from tonewatch.scoring.verdict import Scorer
-from tonewatch.sources.batch_table import BatchTable, Compaction, KeyedTable
+from tonewatch.sources.batch_table import BatchTable, Compaction
+from tonewatch.sources.keyed_table import KeyedTable
+from tonewatch.sources.result_table import ResultTable
 from tonewatch.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 
 class CurrentResults:
-    """One current result per message id. ``action`` tells how the row last got there."""
+    """One current result per message id. ``action`` tells how the row last got there.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, f"{schemas.RESULT}, action string", ["id"])
+    The table is bucketed by id, so a merge shuffles only its changes. ``buckets`` is settled when
+    the table is created, by default as the session's number of shuffle partitions.
+    """
 
-    def start_from(self, documents: DataFrame) -> None:
-        """Fill the table with the last stored document of each id."""
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        schema = f"{schemas.RESULT}, action string"
+        self.table = KeyedTable(spark, path, schema, ["id"], buckets or _usual_buckets(spark))
+
+    def start_from(self, documents: DataFrame) -> bool:
+        """Fill a new table with the last stored document of each id, unless that was done."""
         latest = latest_per_key(documents.where(F.isnotnull("id")), ["id"], ["doc_no"])
-        self.table.replace(latest.withColumn("action", F.lit("kept")))
+        return self.table.upsert(latest.withColumn("action", F.lit("kept")), "start")
 
-    def merge(self, records: DataFrame, scorer: Scorer, load: str) -> bool:
-        """Score the last accepted record of each id, and let it replace or add that id's row."""
+    def changes(self, records: DataFrame, scorer: Scorer) -> DataFrame:
+        """The last accepted record of each id as a result, with its ``action`` on the table."""
         messages = accepted_messages(records).where(F.isnotnull("id"))
-        changes = score_messages(latest_per_key(messages, ["id"], ["seq"]), scorer)
+        latest = self.table.versions.alongside(latest_per_key(messages, ["id"], ["seq"]))
         present = self.table.read().select("id", F.lit("updated").alias("action"))
-        marked = changes.join(present, "id", "left").fillna({"action": "inserted"})
-        return self.table.upsert(marked, load)
+        marked = score_messages(latest, scorer).join(present, "id", "left")
+        return marked.fillna({"action": "inserted"})
+
+    def merge(self, records: DataFrame, scorer: Scorer, load: str) -> bool:
+        """Let the ``changes`` replace or add their ids' rows, unless this load was merged."""
+        return self.table.upsert(self.changes(records, scorer), load)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def score_unseen(
-    records: DataFrame, archive: DataFrame, results: BatchTable, scorer: Scorer, load: str
-) -> int:
-    """Score and append the first record of each id that neither store has. Returns their number.
+class FirstResults:
+    """Results for the messages that were never scored, here or in an archive that it knows of.
 
-    Known ids are removed before the scorer runs, so it is never spent on them.
+    The results and the archives' ids are bucketed alike, so a run shuffles only its own records.
+    ``buckets`` is as for ``CurrentResults``.
     """
-    messages = accepted_messages(records).where(F.isnotnull("id"))
-    first = top_per_group(messages, ["id"], ["seq"], 1)
-    known = archive.select("id").union(results.read().select("id")).distinct()
-    if not results.append(score_messages(first.join(known, "id", "left_anti"), scorer), load):
-        return 0
-    added = results.read_load(load).count()
-    logger.info("Scored %d unseen messages", added)
-    return added
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        buckets = buckets or _usual_buckets(spark)
+        self.results = ResultTable(spark, f"{path}/results", schemas.LOGGED_RESULT, buckets=buckets)
+        self.archived = ResultTable(
+            spark, f"{path}/archived", "id string", buckets=self.results.buckets
+        )
+
+    def know(self, archive: DataFrame, load: str) -> bool:
+        """Remember the ids of results that are stored elsewhere, unless this load is known."""
+        return self.archived.append(archive.select("id").where(F.isnotnull("id")).distinct(), load)
+
+    def unseen(self, records: DataFrame) -> DataFrame:
+        """The first accepted message of each id that is not known yet."""
+        messages = accepted_messages(records).where(F.isnotnull("id"))
+        first = self.results.alongside(top_per_group(messages, ["id"], ["seq"], 1))
+        for known in (self.archived, self.results):
+            # Spark would move an anti join down to before the log is reduced and dealt out.
+            marks = known.read().select("id", F.lit(True).alias("known"))
+            first = first.join(marks, "id", "left").where(F.isnull("known")).drop("known")
+        return first
+
+    def score_unseen(self, records: DataFrame, scorer: Scorer, load: str) -> int:
+        """Score and append only the ``unseen`` messages. Returns their number."""
+        if not self.results.append(score_messages(self.unseen(records), scorer), load):
+            return 0
+        added = self.results.read_load(load).count()
+        logger.info("Scored %d unseen messages", added)
+        return added
 
 
 class DailyRollup:
@@ -64,25 +101,37 @@ class DailyRollup:
     """
 
     KEYS = ("day", "source", "sentiment")
+    COMPACT_EVERY = 32
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "day date, source string, sentiment string, docs bigint, confidence_sum double"
         self.table = KeyedTable(spark, path, schema, self.KEYS)
 
-    def merge(self, results: DataFrame, load: str) -> bool:
-        """Add the results, unless this load was merged before."""
-        sums = (
-            results.withColumn("day", utc_day("timestamp"))
-            .groupBy(*self.KEYS)
-            .agg(F.count("*").alias("docs"), F.sum("confidence").alias("confidence_sum"))
-        )
-        with cached(sums):
-            return self.table.add(sums, load)
+    def merge(self, results: DataFrame, load: str, withdrawn: DataFrame | None = None) -> bool:
+        """Add the results and take out the ``withdrawn`` ones, unless this load was merged before.
+
+        A group that is left without documents is removed.
+        """
+        signed = results.withColumn("docs", F.lit(1))
+        if withdrawn is not None:
+            signed = union_all(signed, withdrawn.withColumn("docs", F.lit(-1)))
+        amounts = {"day": utc_day("timestamp"), "confidence_sum": F.expr("docs * confidence")}
+        with cached(self._sums(signed.withColumns(amounts))) as sums:
+            stored = join_on_keys(self.table.read(), sums, self.KEYS, "left_semi")
+            totals = self._sums(union_all(stored, sums))
+            merged = self.table.upsert(totals, load, deleted=F.col("docs") == 0)
+        if len(self.table.versions.current()[1]) >= self.COMPACT_EVERY:
+            self.table.compact()
+        return merged
 
     def read(self) -> DataFrame:
-        mean = (F.col("confidence_sum") / F.col("docs")).alias("mean_confidence")
+        mean = F.try_divide("confidence_sum", "docs").alias("mean_confidence")
         return self.table.read().select(*self.KEYS, "docs", mean)
 
+    def _sums(self, amounts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("docs", "confidence_sum")]
+        return amounts.groupBy(*self.KEYS).agg(*sums)
+
 
 def compact_by_week(results: BatchTable) -> Compaction:
     """Rewrite a table of many small appends into few files per week of ``timestamp``."""
@@ -104,3 +153,7 @@ def weekly_census(documents: DataFrame) -> DataFrame:
         F.sum(F.length("text")).alias("text_chars"),
         F.avg("confidence").alias("mean_confidence"),
     )
+
+
+def _usual_buckets(spark: SparkSession) -> int:
+    return shuffle_partitions(spark.range(0))

@@ -45,12 +45,18 @@ def decode_platform_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def day_bounds(first_day: date | None, last_day: date | None) -> tuple[datetime | None, ...]:
+    """The instants at which the first UTC day begins and the last one ends."""
+    next_day = last_day and last_day + timedelta(days=1)
+    return tuple(day and datetime.combine(day, time(), UTC) for day in (first_day, next_day))
+
+
 def arrived_between(records: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
     """The records that arrived on those UTC days, by a filter that reaches the scan."""
-    if first_day:
-        records = records.where(F.col("arrived_at") >= datetime.combine(first_day, time(), UTC))
-    if last_day:
-        end = datetime.combine(last_day + timedelta(days=1), time(), UTC)
+    start, end = day_bounds(first_day, last_day)
+    if start:
+        records = records.where(F.col("arrived_at") >= start)
+    if end:
         records = records.where(F.col("arrived_at") < end)
     return records
 

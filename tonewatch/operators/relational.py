@@ -63,26 +63,6 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
-    """An inner join in which about ``rows`` right rows of a key, at most, meet in one task.
-
-    A key with more is cut into that many parts, and its left rows are sent to each. Adaptive
-    execution would not do this for a key whose input is small and only its output large.
-    """
-    parts = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows).cast("int").alias("_parts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-    own_salt = F.pmod(F.hash(*right.columns), "_parts")
-    # Both sides are dealt out, so the work stays spread whichever of them may be broadcast.
-    left, right = (
-        side.join(parts, list(keys))
-        .withColumn("_salt", salt)
-        .drop("_parts")
-        .repartition(shuffle_partitions(side), *keys, "_salt")
-        for side, salt in ((left, every_salt), (right, own_salt))
-    )
-    return left.join(right, [*keys, "_salt"]).drop("_salt")
-
-
 def union_all(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.fields import format_excerpt, format_preview
@@ -16,6 +16,9 @@ from tonewatch.scoring.verdict import CONFIDENCE_THRESHOLD, Scorer, score_sentim
 STORED_TEXT_CHARS = 500
 PREVIEW_ROWS = 3
 
+_LABELS = ("positive", "neutral", "negative")
+BATCH_COUNTS = ("found", "indexed", *_LABELS, "blank", "score_errors", "write_errors", "errors")
+
 REJECT_REASON = "timestamp is not an ISO 8601 date and time"
 
 
@@ -61,26 +64,28 @@ def split_rejects(results: DataFrame) -> tuple[DataFrame, DataFrame]:
     return results.where(~F.col("rejected")), rejects
 
 
-def summarize_batches(results: DataFrame, *batch: str) -> DataFrame:
-    """What became of the records of each batch.
+def batch_counts() -> list[Column]:
+    """Aggregates, named as in ``BATCH_COUNTS``, for what became of the records of a batch.
 
     Labels are counted whether or not the result could be stored. Blank texts are stored as
     neutral but counted on their own, and a record that fails twice is two ``errors``.
     """
-    scored = ~F.col("is_blank")
-    labels = [
-        F.count_if(scored & (F.col("sentiment") == label)).alias(label)
-        for label in ("positive", "neutral", "negative")
-    ]
-    counts = results.groupBy(*batch).agg(
-        F.count("*").alias("found"),
-        F.count_if(~F.col("rejected")).alias("indexed"),
-        *labels,
-        F.count_if("is_blank").alias("blank"),
-        F.count_if(F.col("sentiment") == "error").alias("score_errors"),
-        F.count_if("rejected").alias("write_errors"),
+    sentiment, blank, rejected = F.col("sentiment"), F.col("is_blank"), F.col("rejected")
+    failures = F.count_if(sentiment == "error"), F.count_if(rejected)
+    counts = (
+        F.count("*"),
+        F.count_if(~rejected),
+        *[F.count_if(~blank & (sentiment == label)) for label in _LABELS],
+        F.count_if(blank),
+        *failures,
+        failures[0] + failures[1],
     )
-    return counts.withColumn("errors", F.col("score_errors") + F.col("write_errors"))
+    return [count.alias(name) for count, name in zip(counts, BATCH_COUNTS, strict=True)]
+
+
+def summarize_batches(results: DataFrame, *batch: str) -> DataFrame:
+    """The ``batch_counts`` of each batch."""
+    return results.groupBy(*batch).agg(*batch_counts())
 
 
 def first_of_batches(accepted: DataFrame, batch: str, n: int = PREVIEW_ROWS) -> DataFrame:

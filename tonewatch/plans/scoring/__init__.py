@@ -7,7 +7,7 @@ from tonewatch import schemas
 from tonewatch.functions.times import QUARTER_HOUR, period_start
 from tonewatch.jobs.backfill import DailyResults
 from tonewatch.jobs.rejects import repaired_results, replay_rejects
-from tonewatch.jobs.store import score_unseen
+from tonewatch.jobs.store import FirstResults
 from tonewatch.operators import results
 from tonewatch.operators.dashboard import sentiment_by_source
 from tonewatch.operators.messages import decode_messages
@@ -79,15 +79,11 @@ def scoring_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unseen_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and store only the messages whose id the archive has never seen."""
-    table = BatchTable(spark, new_folder(spark, "unseen"), schemas.LOGGED_RESULT)
-    score_unseen(
-        read_spread(spark, data_dir, "stream_records"),
-        read_table(spark, data_dir, "scored_archive"),
-        table,
-        inputs.lexicon(spark, data_dir),
-        load="log",
-    )
-    return table.read().select("id", "seq", "source", "sentiment", "confidence")
+    store = FirstResults(spark, new_folder(spark, "unseen"))
+    store.know(read_table(spark, data_dir, "scored_archive"), "archive")
+    records = read_spread(spark, data_dir, "stream_records")
+    store.score_unseen(records, inputs.lexicon(spark, data_dir), "log")
+    return store.results.read().select("id", "seq", "source", "sentiment", "confidence")
 
 
 def result_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,27 +17,21 @@ import json
 import re
 import uuid
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tonewatch.operators.relational import join_on_keys, latest_per_key, union_all
 from tonewatch.sources import files
 
 _SCHEMA_FILE = "_schema.json"
-_KEYS_FILE = "_keys.json"
 _HEAD_FILE = "_head.json"
 _HEAD_FOLDERS = 64
-_REMEMBERED_FOLDERS = 10_000
+_ABSORBED = " absorbed"
 _FOLDER_NAME = re.compile(r"(?:batch=)?(\d+)-([\w.-]+)")
 
-# A keyed table's snapshot is cut into buckets of about so many rows, and into at most so many.
-BUCKET_ROWS = 100_000
-MAX_BUCKETS = 1 << 16
-
 
 @dataclass(frozen=True, order=True)
 class Folder:
@@ -68,22 +62,24 @@ class BatchTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = self._settle_schema(schema)
-        self._own_folders = deque(maxlen=_REMEMBERED_FOLDERS)
+        self._own_folders = deque()
 
     def batches(self) -> list[Folder]:
         """The committed batches, oldest first."""
         return self._folders(self.path)
 
     def batch(self, load: str) -> Folder | None:
-        """The batch that a load added, if it did."""
-        note = f"{self.path}/_loads/{load}"
-        if not files.exists(self.spark, note):
+        """The batch that a load added, if it did and that is still stored."""
+        number = self._load_note(load).removesuffix(_ABSORBED)
+        if not number:
             return None
-        folder = _folder(self.path, f"batch={files.read_text(self.spark, note)}-{load}")
+        folder = _folder(self.path, f"batch={number}-{load}")
         return folder if files.exists(self.spark, folder.path) else None
 
     def has_load(self, load: str) -> bool:
-        return self.batch(load) is not None
+        """Whether the load was ever taken, even if its rows have been erased since."""
+        note = self._load_note(load)
+        return bool(note) and (note.endswith(_ABSORBED) or self.batch(load) is not None)
 
     def append(self, rows: DataFrame, load: str, in_order: bool = False) -> bool:
         """Add the rows unless this load is already in the table. Returns whether it was new.
@@ -134,6 +130,12 @@ class BatchTable:
         self._commit_snapshot(draft, _number_after(snapshot, later))
         return report
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by what ``change`` makes of them. Loads that come meanwhile stay."""
+        snapshot, later = self.current()
+        draft = self._stage(self._conform(change(self._rows(snapshot, later))))
+        self._commit_snapshot(draft, _number_after(snapshot, later))
+
     def read(self, partition_filter: Column | None = None) -> DataFrame:
         """The current rows.
 
@@ -171,8 +173,7 @@ class BatchTable:
     def superseded(self) -> list[str]:
         """Folders that ``read`` no longer needs, for a retention policy to expire.
 
-        Keep a batch for as long as a stream may still have to read it or its load may be retried:
-        the table forgets a load together with its folder.
+        Keep a batch for as long as a stream may still have to read it.
         """
         # Listed first, so that a batch which is appended meanwhile cannot pass for an old one.
         stored = self.batches() + self._snapshots()
@@ -185,9 +186,9 @@ class BatchTable:
 
         Returns those that others wrote, and the drafts of failed writes, for their owner to remove.
         """
-        left, staging = [], f"{self.path}/_staging"
+        left, staging, own = [], f"{self.path}/_staging", set(self._own_folders)
         for path in self.superseded():
-            if path in self._own_folders:
+            if path in own:
                 files.remove(self.spark, path)
             else:
                 left.append(path)
@@ -231,9 +232,16 @@ class BatchTable:
 
     def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         draft = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        rows.write.parquet(draft, partitionBy=list(partition_by) or None)
+        self._write(rows, draft, partition_by)
         return draft
 
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+
+    def _load_note(self, load: str) -> str:
+        note = f"{self.path}/_loads/{load}"
+        return files.read_text(self.spark, note) if files.exists(self.spark, note) else ""
+
     def _commit(self, draft: str, parent: str, name: str) -> None:
         """The head is written first, so its last entry counts only once that folder exists."""
         names = [folder.path.rpartition("/")[2] for folder in self.newest(parent)]
@@ -243,6 +251,11 @@ class BatchTable:
         self._own_folders.append(f"{parent}/{name}")
 
     def _commit_snapshot(self, draft: str, number: int) -> None:
+        # The batches that it stands in for may be removed, so their notes must vouch for them.
+        for batch in self.current()[1]:
+            if batch.number < number:
+                note = f"{self.path}/_loads/{batch.name}"
+                files.write_text(self.spark, note, f"{batch.number:08d}{_ABSORBED}", replace=True)
         parent = f"{self.path}/_snapshots"
         generation = max((int(snapshot.name) for snapshot in self.newest(parent)), default=0) + 1
         self._commit(draft, parent, f"{number:08d}-{generation:08d}")
@@ -255,6 +268,10 @@ class BatchTable:
         return sorted(_folder(parent, name) for name in names)
 
 
+def is_batch_table(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/{_SCHEMA_FILE}")
+
+
 def _folder(parent: str, name: str) -> Folder:
     number, rest = _FOLDER_NAME.fullmatch(name).groups()
     return Folder(int(number), rest, f"{parent}/{name}")
@@ -264,123 +281,3 @@ def _number_after(snapshot: Folder | None, later: list[Folder]) -> int:
     if later:
         return later[-1].number + 1
     return snapshot.number if snapshot else 0
-
-
-class KeyedTable:
-    """A table with one current row per key, kept by upserts.
-
-    An upsert writes only the changed rows, so its cost does not grow with the table. Readers lay
-    the changes over the last snapshot, and every ``compact_every`` upserts they are folded into
-    a new one. A snapshot is partitioned by a hash of the ``lookup`` columns, by default the keys,
-    into more buckets as it grows, so reading the rows of a few keys does not grow with it either.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_every: int = 32,
-        lookup: Sequence[str] | None = None,
-    ):
-        self.keys = list(keys)
-        self.lookup = list(lookup or keys)
-        self.compact_every = compact_every
-        self.versions = BatchTable(spark, path, f"{schema}, _version bigint, _deleted boolean")
-        self.columns = self.versions.schema.names[:-2]
-        note = f"{self.versions.path}/{_KEYS_FILE}"
-        if not files.exists(spark, note):
-            declared = {"schema": schema, "keys": self.keys, "lookup": self.lookup}
-            files.write_text(spark, note, json.dumps(declared))
-
-    def has_load(self, load: str) -> bool:
-        return self.versions.has_load(load)
-
-    def upsert(self, changes: DataFrame, load: str, deleted: Column | None = None) -> bool:
-        """Insert or replace one row per key, or remove it where ``deleted`` is true.
-
-        Returns False, and changes nothing, if this load was applied before.
-        """
-        if not self.versions.append(self._versioned(changes, deleted), load):
-            return False
-        if len(self.versions.current()[1]) >= self.compact_every:
-            self.compact()
-        return True
-
-    def add(self, amounts: DataFrame, load: str) -> bool:
-        """Add to the stored values of a table of totals, whose other columns are all sums."""
-        sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
-        stored = self.read(amounts.select(*self.keys).distinct())
-        return self.upsert(union_all(stored, amounts).groupBy(*self.keys).agg(*sums), load)
-
-    def changes(self, load: str) -> DataFrame:
-        """The rows that one load inserted or replaced."""
-        return self.versions.read_load(load).where(~F.col("_deleted")).select(*self.columns)
-
-    def replace(self, rows: DataFrame, expected_rows: int = 0) -> None:
-        """Make the rows, one per key, the table's whole content."""
-        buckets = min(expected_rows // BUCKET_ROWS + 1, MAX_BUCKETS)
-        layout = {"buckets_": F.lit(buckets), "bucket_": self._bucket(buckets)}
-        self.versions.replace(self._versioned(rows, None), **(layout if buckets > 1 else {}))
-
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot."""
-        self.replace(self.read().hint("rebalance"), self.versions.read().count())
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with ``matching`` in its columns.
-
-        Those are some of the keys, with all of ``lookup`` among them.
-        """
-        snapshot, later = self.versions.current()
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return join_on_keys(rows, matching, matching.columns, "left_semi")
-
-        current = changes = wanted(self.versions.scan(later))
-        if len(later) > 1:
-            current = latest_per_key(changes, self.keys, ["_version"])
-        if snapshot:
-            stored = self.versions.scan(self._buckets_of(snapshot, matching))
-            stored = wanted(stored.select(*self.versions.schema.names))
-            current = current.unionByName(join_on_keys(stored, changes, self.keys, "left_anti"))
-        return current.where(~F.col("_deleted")).select(*self.columns)
-
-    def _bucket(self, buckets: int) -> Column:
-        types = self.versions.schema
-        typed = [F.col(name).cast(types[name].dataType) for name in self.lookup]
-        return F.pmod(F.xxhash64(*typed), F.lit(buckets))
-
-    def _buckets_of(self, snapshot: Folder, matching: DataFrame | None) -> list[Folder]:
-        """The folders of a snapshot that can hold rows which agree with ``matching``."""
-        spark = self.versions.spark
-        layouts = [] if matching is None else files.list_names(spark, snapshot.path)
-        layout = next((name for name in layouts if name.startswith("buckets_=")), None)
-        if layout is None:
-            return [snapshot]
-        numbers = matching.select(self._bucket(int(layout.partition("=")[2]))).distinct().collect()
-        parent = f"{snapshot.path}/{layout}"
-        names = {f"bucket_={number}" for (number,) in numbers}
-        names &= set(files.list_names(spark, parent))
-        return [Folder(snapshot.number, name, f"{parent}/{name}") for name in sorted(names)]
-
-    def _versioned(self, rows: DataFrame, deleted: Column | None) -> DataFrame:
-        return rows.withColumns(
-            {
-                "_version": F.lit(self.versions.next_number()).cast("bigint"),
-                "_deleted": F.lit(False) if deleted is None else deleted,
-            }
-        )
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a ``KeyedTable``, a ``BatchTable`` or any other Parquet table."""
-    if files.exists(spark, f"{path}/{_KEYS_FILE}"):
-        declared = json.loads(files.read_text(spark, f"{path}/{_KEYS_FILE}"))
-        return KeyedTable(spark, path, **declared).read()
-    if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
-        return BatchTable(spark, path).read()
-    return spark.read.parquet(path)

@@ -9,16 +9,27 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 Result = TypeVar("Result")
 
+EMPTY_FILE = "The file is empty"
+
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE.*? reading file (\S+)\. .*")
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each data file at or below a folder. No file is opened."""
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup="true").select("path")
+    """The ``path`` of each data file at or below a folder, and whether it is ``empty``.
+
+    No file is opened. A scan passes over empty files in silence, and only its listing names them.
+    """
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup="true")
+    listed = pa.table({"path": pa.array(map(_as_path, scan.inputFiles()), pa.string())})
+    filled = scan.select("path", F.lit(False).alias("empty"))
+    return spark.createDataFrame(listed).join(filled, "path", "left").fillna({"empty": True})
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
@@ -29,45 +40,73 @@ def read_files(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFr
 
 
 def without_damaged(
-    spark: SparkSession, paths: Sequence[str], schema: str, work: Callable[[DataFrame], Result]
+    spark: SparkSession, landed: Sequence[Row], schema: str, work: Callable[[DataFrame], Result]
 ) -> tuple[Result, dict[str, str]]:
-    """Do ``work`` on the rows of the readable files, and say why each other one was left out.
+    """Do ``work`` on the readable ones of some ``landed_files``, and say why each other is not.
 
     Files are examined only once a read has failed, so sound input costs nothing extra. The work
     is then repeated, and so must be safe to retry. Any other kind of failure is raised.
     """
-    damaged, examined = {}, False
+    paths = [file.path for file in landed if not file.empty]
+    damaged, examined = {file.path: EMPTY_FILE for file in landed if file.empty}, False
     while True:
         try:
             return work(read_files(spark, [p for p in paths if p not in damaged], schema)), damaged
         except (Py4JJavaError, PySparkException) as failure:
             report = _READ_FAILURE.search(str(failure))
-            culprit = report and unquote(report[1]).replace(":///", ":/")
+            culprit = report and _as_path(report[1])
             if culprit not in paths or culprit in damaged:
                 raise
             if not examined:
-                damaged, examined = _examine(spark, paths), True
-            # A file can also be sound Parquet with the wrong types, which only Spark notices.
+                damaged, examined = damaged | _examine(spark, paths, schema), True
+            # Finer mismatches, such as of a number's width, are noticed only by Spark.
             damaged.setdefault(culprit, report[0])
 
 
-def _examine(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
-    """Decode every file on the executors, which finds all broken ones in one pass."""
+def _examine(spark: SparkSession, paths: Sequence[str], schema: str) -> dict[str, str]:
+    """Decode every file on the executors, which finds all broken and mistyped ones in one pass."""
+    wanted = dict(_kinds("", to_arrow_type(DataType.fromDDL(schema))))
+
+    def fault(content: pa.Buffer) -> str | None:
+        try:
+            file = pq.ParquetFile(pa.BufferReader(content))
+            for name, kind in _kinds("", pa.struct(file.schema_arrow)):
+                if file.metadata.num_rows and wanted.get(name, kind) != kind:
+                    return f"The column {name[1:]} holds {kind}, not {wanted[name]}"
+            for _ in file.iter_batches():
+                pass
+        except (pa.ArrowException, OSError) as error:
+            return str(error)
+        return None
 
     def broken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                try:
-                    for _ in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
-                        pass
-                except (pa.ArrowException, OSError) as error:
-                    yield pa.record_batch({"path": [path.as_py()], "reason": [str(error)]})
+                if reason := fault(content.as_buffer()):
+                    yield pa.record_batch({"path": [path.as_py()], "reason": [reason]})
 
     contents = spark.read.load(_literally(paths), "binaryFile", recursiveFileLookup="true")
     found = contents.select("path", "content").mapInArrow(broken, "path string, reason string")
     return dict(found.collect())
 
 
+def _kinds(name: str, column: pa.DataType) -> Iterator[tuple[str, str]]:
+    """The innermost columns that hold text or numbers. Spark never reads one as the other."""
+    if pa.types.is_struct(column):
+        for field in column:
+            yield from _kinds(f"{name}.{field.name}", field.type)
+    elif pa.types.is_list(column):
+        yield from _kinds(name, column.value_type)
+    elif pa.types.is_string(column) or pa.types.is_large_string(column):
+        yield name, "text"
+    elif pa.types.is_primitive(column) and not pa.types.is_null(column):
+        yield name, "numbers"
+
+
+def _as_path(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def _literally(paths: Sequence[str]) -> list[str]:
     """Spark takes a path as a pattern."""
     escapes = {ord(character): f"\\{character}" for character in "\\{}[]*?"}

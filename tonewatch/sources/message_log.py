@@ -1,18 +1,23 @@
 """The message log between the ingests and the scoring jobs: a Kafka topic or a folder.
 
-Both kinds hand out ``schemas.LOG_RECORD`` rows, so every job runs on either.
+Both kinds hand out ``schemas.LOG_RECORD`` rows, so every job runs on either. A stream's records
+also have a ``cursor`` in a folder, and a ``publication`` in a topic.
 """
 
 import json
+import time
+from datetime import date, datetime
 from typing import Literal, Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch import schemas
+from tonewatch.operators.messages import arrived_between, day_bounds, peek_messages
 from tonewatch.sources import files
 from tonewatch.sources.batch_table import BatchTable
+from tonewatch.workspace import new_folder
 
 Start = Literal["earliest", "latest"]
 
@@ -22,9 +27,11 @@ MAX_KAFKA_PARTITIONS = 1 << 16
 BATCH_BYTES_PER_CORE = 64 << 20
 BATCH_RECORDS_PER_CORE = 500_000
 
-# The Kafka header that names a message's publication, and for how long a stream remembers it.
+# The Kafka header that names a message's publication.
 PUBLICATION_HEADER = "publication"
-RESEND_MEMORY = "1 day"
+
+# The offset of each partition of a topic.
+Offsets = dict[int, int]
 
 
 class MessageLog(Protocol):
@@ -34,8 +41,14 @@ class MessageLog(Protocol):
     def publish(self, records: DataFrame, load: str) -> int:
         """Append ``value`` of each record, without a key, and return how many were sent."""
 
-    def read(self) -> DataFrame:
-        """Everything in the log."""
+    def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The records that arrived on those UTC days, without reading the others; or all."""
+
+    def peek(self, n: int = 5) -> DataFrame:
+        """The first ``n`` records with their size, without reading the others."""
+
+    def backlog(self, cursor: tuple | None) -> int | None:
+        """How many records a stream has yet to read after this cursor, if the log can tell."""
 
     def stream(self, checkpoint: str, start: Start = "latest", **options: str) -> DataFrame:
         """The log as a stream. ``start`` applies only while ``checkpoint`` has no progress."""
@@ -78,14 +91,25 @@ class FolderLog:
         table.append(placed, load, in_order=True)
         return table.read_load(load).count()
 
-    def read(self) -> DataFrame:
+    def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         reader = self.spark.read.schema(self.SCHEMA).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path)
+        return arrived_between(reader.parquet(self.path), first_day, last_day)
+
+    def peek(self, n: int = 5) -> DataFrame:
+        return peek_messages(self.read(), n)
+
+    def backlog(self, cursor: tuple | None) -> int | None:
+        """A stream takes files in the order of their times, so older ones need not be opened."""
+        if cursor is None:
+            return None
+        newer = self.read().where(self._written_at() >= cursor[0])
+        return newer.where((self._written_at() > cursor[0]) | (F.col("seq") > cursor[1])).count()
 
     def stream(self, checkpoint: str, start: Start = "latest", **options: str) -> DataFrame:
         if not files.exists(self.spark, self.path):
             self.create()
         records = files.stream_files(self.spark, self.path, schemas.LOG_RECORD, **options)
+        records = records.withColumn("cursor", F.array(self._written_at(), "seq"))
         backlog_end = self._backlog_end(checkpoint, start)
         return records if backlog_end is None else records.where(F.col("seq") > backlog_end)
 
@@ -104,6 +128,10 @@ class FolderLog:
         files.write_text(self.spark, note, json.dumps({"last_skipped": backlog_end}))
         return backlog_end
 
+    @staticmethod
+    def _written_at() -> Column:
+        return F.unix_millis("_metadata.file_modification_time")
+
     @staticmethod
     def _next_seq(table: BatchTable) -> int:
         for listing in (table.newest, table.batches):
@@ -118,8 +146,8 @@ class KafkaLog:
     """A Kafka topic; needs Spark's Kafka connector. The broker creates the topic on first use.
 
     Kafka has no memory of loads, so a retried task or run sends its messages again. Each therefore
-    carries a header that is the same on every attempt, by which readers drop the repeats. A stream
-    remembers headers for ``RESEND_MEMORY`` of its own running time, so no record is ever too late.
+    carries a header that is the same on every attempt. ``read`` drops the repeats within its
+    range. A stream holds no state and leaves that to its job; see ``streaming.resends``.
     """
 
     def __init__(self, spark: SparkSession, servers: str, topic: str, connector: str = "kafka"):
@@ -134,33 +162,61 @@ class KafkaLog:
 
     def publish(self, records: DataFrame, load: str) -> int:
         content = F.sha2(F.to_json(F.struct(*records.columns)), 256)
-        copy = F.row_number().over(Window.partitionBy("content").orderBy("content"))
-        publication = F.concat_ws("/", F.lit(load), "content", copy).cast("binary")
+        publication = F.concat_ws("/", F.lit(load), "content", "copy").cast("binary")
         header = F.struct(F.lit(PUBLICATION_HEADER).alias("key"), publication.alias("value"))
         sent = Observation()
         values = (
-            records.select("value", content.alias("content"))
+            records.groupBy("value", content.alias("content"))
+            .count()
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
             .select("value", F.array(header).alias("headers"))
             .observe(sent, F.count("*").alias("messages"))
         )
         values.write.save(format=self.connector, mode="append", topic=self.topic, **self.connection)
         return sent.get["messages"]
 
-    def read(self) -> DataFrame:
-        reader = self.spark.read.format(self.connector).options(**self._subscription("earliest"))
+    def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The broker finds the days' offsets. That needs times which rise: ``LogAppendTime``."""
+        start, end = day_bounds(first_day, last_day)
+        bounds = {"startingOffsets": "earliest"}
+        if start:
+            # A partition that has had no message since then is simply empty.
+            bounds = {
+                "startingTimestamp": _epoch_millis(start),
+                "startingOffsetsByTimestampStrategy": "latest",
+            }
+        if end:
+            bounds["endingTimestamp"] = _epoch_millis(end)
+        ranged = arrived_between(self._read(**bounds), first_day, last_day)
         first = F.min(F.struct("arrived_at", "seq", "value")).alias("record")
-        records = self._as_records(reader.load()).groupBy("publication").agg(first)
+        records = ranged.groupBy("publication").agg(first)
         return records.select("record.seq", "record.arrived_at", "record.value")
 
+    def read_offsets(self, start: Offsets | None = None, end: Offsets | None = None) -> DataFrame:
+        """The records from ``start`` up to ``end`` as they were sent, repeats included.
+
+        Either names every partition, or is left out for that end of the topic.
+        """
+        bounds = {
+            "startingOffsets": json.dumps({self.topic: start}) if start else "earliest",
+            "endingOffsets": json.dumps({self.topic: end}) if end else "latest",
+        }
+        return self._read(**bounds).drop("publication")
+
+    def peek(self, n: int = 5) -> DataFrame:
+        """Asks each partition for ``n`` records at most."""
+        # With a limit of one, a batch gets the first record of each partition that has any.
+        seconds = self._first_batch_end("earliest", maxOffsetsPerTrigger="1")
+        latest = self._first_batch_end("latest")
+        ends = {part: min(seconds.get(part, end) + n - 1, end) for part, end in latest.items()}
+        return peek_messages(self.read_offsets(end=ends), n)
+
+    def backlog(self, cursor: tuple | None) -> None:
+        """Only Spark's source knows, and tells in its progress events."""
+
     def stream(self, checkpoint: str, start: Start = "latest", **options: str) -> DataFrame:
-        settings = {**self._subscription(start), **options}
-        return (
-            self._as_records(self.spark.readStream.load(format=self.connector, **settings))
-            .withColumn("read_at", F.current_timestamp())
-            .withWatermark("read_at", RESEND_MEMORY)
-            .dropDuplicatesWithinWatermark(["publication"])
-            .drop("publication", "read_at")
-        )
+        settings = {**self._subscription(), "startingOffsets": start, **options}
+        return self._as_records(self.spark.readStream.load(format=self.connector, **settings))
 
     def batch_limit(self) -> dict[str, str]:
         """Also splits a topic with few partitions, so that every core has some of each batch."""
@@ -170,11 +226,34 @@ class KafkaLog:
             "minPartitions": str(cores),
         }
 
-    def _subscription(self, start: Start) -> dict[str, str]:
+    def _read(self, **bounds: str) -> DataFrame:
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        settings = {**self._subscription(), "minPartitions": cores, **bounds}
+        return self._as_records(self.spark.read.load(format=self.connector, **settings))
+
+    def _first_batch_end(self, start: Start, **options: str) -> Offsets:
+        """Where a new stream's first batch would end. It is planned but not read.
+
+        That is how the connector tells a topic's offsets, so no Kafka client is needed.
+        """
+        scratch = new_folder(self.spark, "offsets")
+        writer = self.stream(scratch, start, **options).writeStream.foreachBatch(lambda *_: None)
+        query = writer.trigger(processingTime="3650 days").start(checkpointLocation=scratch)
+        try:
+            while not query.recentProgress and query.isActive:
+                time.sleep(0.05)
+            if not query.recentProgress:
+                raise query.exception() or RuntimeError(f"Got no offsets for {self.topic}")
+            [source] = json.loads(query.recentProgress[0].json)["sources"]
+        finally:
+            query.stop()
+            files.remove(self.spark, scratch)
+        return {int(part): offset for part, offset in source["endOffset"][self.topic].items()}
+
+    def _subscription(self) -> dict[str, str]:
         return {
             **self.connection,
             "subscribe": self.topic,
-            "startingOffsets": start,
             "failOnDataLoss": "false",
             "includeHeaders": "true",
         }
@@ -184,7 +263,7 @@ class KafkaLog:
         """Positions are unique in the topic, and in arrival order within each partition."""
         seq = F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")
         named = F.filter("headers", lambda header: header["key"] == PUBLICATION_HEADER)
-        publication = F.coalesce(F.get(named, 0)["value"], seq.cast("string").cast("binary"))
+        publication = F.coalesce(F.get(named, 0)["value"].cast("string"), seq.cast("string"))
         return entries.select(
             seq.alias("seq"),
             F.col("timestamp").alias("arrived_at"),
@@ -193,6 +272,10 @@ class KafkaLog:
         )
 
 
+def _epoch_millis(instant: datetime) -> str:
+    return str(round(1000 * instant.timestamp()))
+
+
 def limited_batches(spark: SparkSession) -> dict[str, str]:
     """Options for a stream of files that keep each batch small enough for the cluster to cache."""
     return {"maxBytesPerTrigger": str(spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)}

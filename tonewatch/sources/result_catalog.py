@@ -1,11 +1,12 @@
-"""The result store as a named table in the session's catalog, for people who query it in SQL."""
+"""A plain catalog table of documents, which SQL may also write to.
+
+A table that jobs append to, compact and erase from is a ``sources.result_table.ResultTable``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from tonewatch import schemas
-from tonewatch.sources import files
-from tonewatch.sources.batch_table import BatchTable
 
 
 def ensure_result_table(spark: SparkSession, name: str, path: str) -> bool:
@@ -21,36 +22,3 @@ def load_documents(documents: DataFrame, name: str) -> None:
     """Append documents to the named table, matching columns by name."""
     columns = documents.sparkSession.table(name).columns
     documents.select(*columns).write.insertInto(name)
-
-
-class NamedBatches:
-    """A ``BatchTable`` under a name, with each of its batches as a partition ``batch``.
-
-    The name is created if it is absent, and then also shows the batches that are already stored.
-    It does not follow compactions, so keep the batches of a table that is queried by name.
-    """
-
-    def __init__(self, table: BatchTable, name: str):
-        self.table = table
-        self.name = name
-        spark = table.spark
-        if not spark.catalog.tableExists(name):
-            spark.sql(
-                f"""CREATE TABLE IDENTIFIER(:name) ({table.schema.toDDL()}, batch string)
-                USING parquet PARTITIONED BY (batch)
-                LOCATION {_literal(files.qualify(spark, table.path))}""",
-                {"name": name},
-            )
-            spark.catalog.recoverPartitions(name)
-
-    def publish(self, load: str) -> None:
-        """Make a stored load visible under the name. Doing so again changes nothing."""
-        partition = _literal(self.table.batch(load).path.rpartition("/batch=")[2])
-        self.table.spark.sql(
-            f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION (batch = {partition})",
-            {"name": self.name},
-        )
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -23,6 +23,9 @@ INPUT_SCHEMAS = {
 # About a thousand compressed messages.
 MIN_BYTES_PER_TASK = 96 << 10
 
+# Several splits. A source whose size Spark cannot tell, such as a topic, counts as larger.
+_MANY_BYTES_PER_CORE = 1 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -46,7 +49,10 @@ def spread(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
     so are inputs too small to be worth several tasks and several output files.
     """
     cores = min(scan.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(scan))
-    tasks = min(cores, _estimated_bytes(scan) // MIN_BYTES_PER_TASK)
+    size = _estimated_bytes(scan)
+    if size > cores * _MANY_BYTES_PER_CORE:
+        return scan
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
     too_few = tasks > 1 and scan.rdd.getNumPartitions() <= splits_per_core * tasks
     return scan.repartition(tasks) if too_few else scan
 

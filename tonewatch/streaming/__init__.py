@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each resumes from its checkpoint without losing or doubling rows.
 
-Totals live in Spark's state store, where they are pre-aggregated before the shuffle. State that
-depends on the order of a key's records lives in tables instead: a stateful function would get
-all of a busy author's records in one task, whereas batch operators can split them.
+All state lives in Spark's state store, in RocksDB where it grows with the data, so a batch costs
+as much as its own keys. Each job reduces a key's records before they meet, so that a busy author
+or id never fills one task. There are no watermarks: nothing is too late, and nothing is forgotten.
 """

@@ -1,140 +1,150 @@
 """Live views of single authors: their bursts of activity, and their runs of negative messages."""
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from functools import partial
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tonewatch.functions.fields import is_named_author, label_counts
-from tonewatch.functions.times import period_number
-from tonewatch.operators.ordered import number_bursts, with_neighbours
-from tonewatch.operators.relational import top_per_group, union_all
+from tonewatch.functions.fields import is_named_author
+from tonewatch.functions.times import micros, period_number
 from tonewatch.operators.results import accepted_messages
 from tonewatch.scoring.verdict import Scorer, score_sentiment
-from tonewatch.sources.batch_table import BatchTable, KeyedTable
-from tonewatch.sources.tables import spread
-from tonewatch.streaming.runtime import log_order_slices, start_batches, with_turn
-from tonewatch.workspace import cached
+from tonewatch.sources.batch_table import BatchTable
+from tonewatch.sources.keyed_table import KeyedTable
+from tonewatch.streaming.recent import recent_records, with_turn
+from tonewatch.streaming.runtime import start_stateful
 
 SESSION = (
     "user_id string, session_start timestamp, session_end timestamp, "
     "docs bigint, positive bigint, negative bigint"
 )
 STREAK_ALERT = "alert_seq bigint, user_id string, first_seq bigint, alert_at timestamp"
-RECENT_MESSAGES = (
-    "user_id string, recent array<struct<turn: bigint, seq: bigint, id: string, negative: boolean>>"
-)
+
+# A session or a part of one: its first and last microsecond, its docs, positive and negative.
+Span = tuple[int, int, int, int, int]
+
+_SPAN_PARTS = [("at", "min"), ("at", "max"), ("at", "count"), ("good", "sum"), ("bad", "sum")]
+_SPAN_COLUMNS = [f"{column}_{function}" for column, function in _SPAN_PARTS]
 
 
 class AuthorSessions:
     """Each author's results in sessions, which end at a pause of more than ``gap``.
 
     No session is ever final: a late result may extend one or join two, which a session window
-    with a watermark would not allow. A batch rewrites only the sessions that it touches.
+    with a watermark would not allow. So an author's state is all their sessions, five numbers
+    each. A task sends on one span per author and period of ``gap``, however busy the author is.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
-        keys = ["user_id", "session_start"]
-        self.table = KeyedTable(spark, path, SESSION, keys, lookup=["user_id"])
+        self.table = KeyedTable(spark, path, SESSION, ["user_id", "session_start"])
         self.gap = gap
 
     def start(
         self, results: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
         written = results.where(F.isnotnull("timestamp") & is_named_author(F.col("user_id")))
-        needed = written.select("user_id", "timestamp", "sentiment")
-        return start_batches(needed, self._add_batch, checkpoint, available_now)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _add_batch(self, results: DataFrame, load: str) -> None:
-        spans = results.groupBy("user_id", period_number("timestamp", self.gap)).agg(
-            F.min("timestamp").alias("session_start"),
-            F.max("timestamp").alias("session_end"),
-            F.count("*").alias("docs"),
-            *label_counts("positive", "negative"),
-        )
-        stored = self.table.read(results.select("user_id").distinct())
-        pieces = union_all(
-            spans.select(*self.table.columns),
-            stored.withColumn("stored_as", F.col("session_start")),
+        events = written.select(
+            F.make_valid_utf8("user_id").alias("user_id"),
+            period_number("timestamp", self.gap).alias("period"),
+            F.unix_micros("timestamp").alias("at"),
+            F.expr("bigint(sentiment <=> 'positive') AS good"),
+            F.expr("bigint(sentiment <=> 'negative') AS bad"),
         )
-        sessions = (
-            number_bursts(pieces, ["user_id"], "session_start", "session_end", self.gap)
-            .groupBy("user_id", "burst")
-            .agg(
-                F.min("session_start").alias("start"),
-                F.max("session_end").alias("session_end"),
-                *[F.sum(name).alias(name) for name in ("docs", "positive", "negative")],
-                F.collect_list("stored_as").alias("absorbed"),
-                F.bool_or(F.isnull("stored_as")).alias("touched"),
+        reduced = ", ".join(["user_id string", *[f"{name} bigint" for name in _SPAN_COLUMNS]])
+        changes = (
+            events.mapInArrow(_spans, reduced)
+            .select("user_id", F.array(*_SPAN_COLUMNS).alias("span"))
+            .groupBy("user_id")
+            .applyInPandasWithState(
+                partial(_changed_sessions, gap=micros(self.gap)),
+                "user_id string, span array<bigint>",
+                "sessions array<array<bigint>>",
+                "update",
+                GroupStateTimeout.NoTimeout,
+            )
+            .selectExpr(
+                "user_id",
+                "timestamp_micros(span[0]) AS session_start",
+                "timestamp_micros(span[1]) AS session_end",
+                "span[2] AS docs",
+                "span[3] AS positive",
+                "span[4] AS negative",
             )
-            .where("touched")
         )
-        # A session is stored under its start, and the other starts that it absorbed are removed.
-        keys = F.explode(F.array_union(F.array("start"), "absorbed"))
-        changes = sessions.withColumn("session_start", keys)
-        self.table.upsert(changes, load, deleted=F.col("session_start") != F.col("start"))
+        store = partial(self.table.upsert, deleted=F.col("docs") == 0)
+        return start_stateful(changes, store, checkpoint, available_now, "update")
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 class NegativeStreaks:
     """One alert for each run of ``length`` or more negative messages by one author.
 
-    A record that repeats the id of its author's previous one is passed over. All that has to be
-    remembered of an author is their last ``length`` messages. Batches must come in log order.
+    A record that repeats the id of its author's previous one is passed over. The state of an
+    author is their last ``length`` messages. Batches must come in log order.
     """
 
     def __init__(self, spark: SparkSession, path: str, scorer: Scorer, length: int = 3):
         self.alerts = BatchTable(spark, f"{path}/alerts", STREAK_ALERT)
-        self.memory = KeyedTable(spark, f"{path}/authors", RECENT_MESSAGES, ["user_id"])
         self.scorer = scorer
         self.length = length
 
     def start(
         self, records: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
-        return start_batches(with_turn(records), self._add_batch, checkpoint, available_now)
+        messages = accepted_messages(with_turn(records), ("id", "text", "timestamp", "user_id"))
+        named = messages.where(F.isnotnull("id") & is_named_author(F.col("user_id")))
+        verdicts = score_sentiment(named, self.scorer).withColumn(
+            "negative", F.col("sentiment") == "negative"
+        )
+        columns = ["user_id", "seq", "arrived_at", "negative"]
+        windows = recent_records(verdicts, "user_id", columns, self.length, skip_repeats_of="id")
+        last, first, before = (F.get("recent", back) for back in (0, self.length - 1, self.length))
+        unbroken = F.array_min(F.slice("recent.negative", 1, self.length)) & first["negative"]
+        alerts = windows.where(unbroken & ~before["negative"].eqNullSafe(True)).select(
+            last["seq"].alias("alert_seq"),
+            last["user_id"].alias("user_id"),
+            first["seq"].alias("first_seq"),
+            last["arrived_at"].alias("alert_at"),
+        )
+        return start_stateful(alerts, self.alerts.append, checkpoint, available_now, "append")
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _add_batch(self, records: DataFrame, load: str) -> None:
-        # The memory is written last, so a batch that is redone still sees it as it was before.
-        if self.memory.has_load(load):
-            return
-        named = accepted_messages(spread(records), ("id", "text", "timestamp", "user_id")).where(
-            F.isnotnull("id") & is_named_author(F.col("user_id"))
-        )
-        verdicts = score_sentiment(named, self.scorer).selectExpr(
-            "user_id", "turn", "seq", "arrived_at", "id", "sentiment = 'negative' AS negative"
-        )
-        in_order = (["user_id"], ["fresh", "turn", "seq"], log_order_slices(records))
-        with cached(verdicts):
-            remembered = self.memory.read(verdicts.select("user_id").distinct())
-            both = union_all(
-                verdicts.withColumn("fresh", F.lit(True)),
-                remembered.selectExpr("user_id", "inline(recent)", "false AS fresh"),
-            )
-            compared = with_neighbours(both, *in_order, {"last_id": ("id", -1)})
-            with cached(compared.where("NOT id <=> last_id").drop("last_id")) as messages:
-                self.alerts.append(self._alerts(messages, in_order), load)
-                self.memory.upsert(self._recent(messages), load)
-
-    def _alerts(self, messages: DataFrame, in_order: tuple) -> DataFrame:
-        earlier = {f"negative_{back}": ("negative", -back) for back in range(1, self.length + 1)}
-        *in_streak, before_streak = earlier
-        looked_back = with_neighbours(
-            messages, *in_order, {**earlier, "first_seq": ("seq", 1 - self.length)}
-        )
-        completes = " AND ".join(["fresh", "negative", *in_streak, f"{before_streak} IS NOT TRUE"])
-        return looked_back.where(completes).selectExpr(
-            "seq AS alert_seq", "user_id", "first_seq", "arrived_at AS alert_at"
-        )
 
-    def _recent(self, messages: DataFrame) -> DataFrame:
-        newest_first = [F.desc("fresh"), F.desc("turn"), F.desc("seq")]
-        last = top_per_group(messages, ["user_id"], newest_first, self.length)
-        recent = F.collect_list(F.struct("turn", "seq", "id", "negative"))
-        return last.groupBy("user_id").agg(recent.alias("recent"))
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """No session can end inside a period as long as the gap, so its events are one span."""
+    for batch in batches:
+        periods = pa.table(batch).group_by(["user_id", "period"], use_threads=False)
+        yield from periods.aggregate(_SPAN_PARTS).select(["user_id", *_SPAN_COLUMNS]).to_batches()
+
+
+def _changed_sessions(
+    author: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState, gap: int
+) -> Iterator[pd.DataFrame]:
+    """The sessions that new spans add or alter. One that lost its start comes with no docs."""
+    before = set(map(tuple, state.get[0])) if state.exists else set()
+    new = [tuple(span.tolist()) for frame in frames for span in frame["span"]]
+    sessions = _merged([*before, *new], gap)
+    state.update((sessions,))
+    lost = {session[0] for session in before} - {session[0] for session in sessions}
+    changes = [*(set(sessions) - before), *[(start, start, 0, 0, 0) for start in lost]]
+    yield pd.DataFrame({"user_id": author[0], "span": changes})
+
+
+def _merged(spans: Iterable[Span], gap: int) -> list[Span]:
+    sessions = []
+    for span in sorted(spans):
+        if sessions and span[0] - sessions[-1][1] <= gap:
+            start, end, *counts = sessions.pop()
+            span = (start, max(end, span[1]), *map(sum, zip(counts, span[2:])))
+        sessions.append(span)
+    return sessions

@@ -2,69 +2,55 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch import schemas
 from tonewatch.functions.text import text_digest
 from tonewatch.functions.times import DAY, micros, micros_between
-from tonewatch.operators.ordered import with_neighbours
-from tonewatch.operators.relational import latest_per_key
+from tonewatch.operators.relational import latest_per_key, union_all
 from tonewatch.operators.results import accepted_messages, score_messages
 from tonewatch.scoring.verdict import Scorer
-from tonewatch.sources.batch_table import BatchTable, KeyedTable
-from tonewatch.sources.tables import spread
-from tonewatch.streaming.runtime import log_order_slices, start_batches, with_turn
-from tonewatch.workspace import cached
-
-LAST_SIGHTING = "id string, seq bigint, arrived_at timestamp, digest binary"
+from tonewatch.sources.result_table import ResultTable
+from tonewatch.streaming.recent import recent_records, with_turn
+from tonewatch.streaming.runtime import start_stateful
 
 
 class DedupedResults:
     """Results without the records that repeat their id's previous text within ``horizon``.
 
-    The horizon runs on arrival time, so an old post that enters a listing is not lost. Copies
-    are dropped before scoring, and only a SHA-256 digest of each text is shuffled and remembered.
-    No id is ever forgotten, whatever the log's clock does, and a batch reads only the buckets of
-    the memory that hold its own ids. Batches must come in log order.
+    The horizon runs on arrival time, so an old post that enters a listing is not lost. Copies are
+    dropped before scoring. The state is each id's last arrival and a SHA-256 digest of its text.
+    No id is ever forgotten, whatever the log's clock does. Batches must come in log order.
     """
 
     def __init__(self, spark: SparkSession, path: str, scorer: Scorer, horizon: timedelta = DAY):
-        self.results = BatchTable(spark, f"{path}/results", schemas.LOGGED_RESULT)
-        self.seen = KeyedTable(spark, f"{path}/seen", LAST_SIGHTING, ["id"])
+        self.results = ResultTable(spark, f"{path}/results", schemas.LOGGED_RESULT)
         self.scorer = scorer
         self.horizon = horizon
 
     def start(
         self, records: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
-        return start_batches(with_turn(records), self._add_batch, checkpoint, available_now)
+        # The texts go around the stateful step, and meet its verdicts again in each batch.
+        marked = union_all(records.select("seq", "arrived_at", "value"), self._repeats(records))
+        return start_stateful(marked, self._store, checkpoint, available_now, "append")
 
     def read(self) -> DataFrame:
         return self.results.read()
 
-    def _add_batch(self, records: DataFrame, load: str) -> None:
-        # The memory is written last, so a batch that is redone still sees it as it was before.
-        if self.seen.has_load(load):
-            return
-        accepted = accepted_messages(spread(records)).drop("value")
-        with cached(accepted.withColumn("digest", text_digest("text"))) as messages:
-            sightings = messages.where(F.isnotnull("id")).select(*self.seen.columns, "turn")
-            repeats = self._repeats(sightings, log_order_slices(records))
-            passing = messages.join(repeats, "seq", "left_anti")
-            self.results.append(score_messages(passing, self.scorer), load)
-            self.seen.upsert(latest_per_key(sightings, ["id"], ["turn", "seq"]), load)
-
-    def _repeats(self, sightings: DataFrame, slices: Column) -> DataFrame:
-        fresh = sightings.withColumn("fresh", F.lit(True))
-        remembered = self.seen.read(sightings.select("id").distinct())
-        compared = with_neighbours(
-            fresh.unionByName(remembered.selectExpr("*", "false AS fresh", "seq AS turn")),
-            keys=["id"],
-            order=["fresh", "turn", "seq"],
-            slices=slices,
-            neighbours={"last_digest": ("digest", -1), "last_at": ("arrived_at", -1)},
+    def _repeats(self, records: DataFrame) -> DataFrame:
+        messages = accepted_messages(with_turn(records), ("id", "text", "timestamp"))
+        sightings = messages.withColumn("digest", text_digest("text"))
+        this, last = F.get("recent", 0), F.get("recent", 1)
+        soon = micros_between(last["arrived_at"], this["arrived_at"]) <= micros(self.horizon)
+        return (
+            recent_records(sightings, "id", ["seq", "arrived_at", "digest"], depth=1)
+            .where(soon & this["digest"].eqNullSafe(last["digest"]))
+            .select(this["seq"].alias("seq"), F.lit(True).alias("repeat"))
         )
-        soon = micros_between("last_at", "arrived_at") <= micros(self.horizon)
-        return compared.where(soon & F.col("digest").eqNullSafe(F.col("last_digest"))).select("seq")
+
+    def _store(self, marked: DataFrame, load: str) -> bool:
+        passing = latest_per_key(marked, ["seq"], ["repeat"]).where(F.isnull("repeat"))
+        return self.results.append(score_messages(accepted_messages(passing), self.scorer), load)

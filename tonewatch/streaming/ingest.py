@@ -11,22 +11,20 @@ from tonewatch.jobs.ingest import Feed, IngestReport, publish_messages
 from tonewatch.jobs.landing import QUARANTINED_LINE
 from tonewatch.operators.relational import join_on_keys, latest_per_key, union_all
 from tonewatch.sources import damage, files, landed
-from tonewatch.sources.batch_table import BatchTable, Folder
+from tonewatch.sources.batch_table import BatchTable, Folder, is_batch_table
+from tonewatch.sources.ledger import Ledger
 from tonewatch.sources.message_log import MessageLog
 from tonewatch.streaming.runtime import start_batches
 from tonewatch.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-# The ids that were sent for one channel of a poll. A listing that gave none has a row too.
-SENT = (
-    "run string, source string, fetched_at timestamp, listing string, channel string, "
-    "ids array<string>"
-)
-
 # What a run made of a file: the load that publishes it, or the reason why it is unreadable.
 FILE_STATE = "entry bigint, run string, source string, path string, load string, reason string"
 
+# The states of so many runs are folded into few files, so that a run opens no more as they add up.
+_COMPACT_EVERY = 32
+
 
 class ScheduledIngest:
     """The ingest's memory, kept under ``path``, and the runs that add to it.
@@ -41,8 +39,10 @@ class ScheduledIngest:
         self.spark = spark
         self.log = log
         self.path = path
-        self.ledger = BatchTable(spark, f"{path}/ledger", SENT)
+        self.ledger = Ledger(spark, f"{path}/sent")
         self.file_states = BatchTable(spark, f"{path}/files", FILE_STATE)
+        if is_batch_table(spark, f"{path}/ledger"):
+            self._take_over(BatchTable(spark, f"{path}/ledger"))
 
     def run(self, feed: Feed, landing: str, run: str, file_format: str = "parquet") -> IngestReport:
         """Publish the new polls in ``landing``, a folder of Parquet files or of JSON lines."""
@@ -76,6 +76,12 @@ class ScheduledIngest:
         messages = F.sum(F.size("ids")).alias("messages")
         return self.ledger.read().groupBy("run", "source").agg(messages)
 
+    def _take_over(self, undated: BatchTable) -> None:
+        """Copy a ledger of version 0.1, which had no folders by day, once."""
+        if not all(self.ledger.has_load(batch.name) for batch in undated.newest()[-1:]):
+            for batch in undated.batches():
+                self.ledger.append(undated.scan([batch]), batch.name)
+
     def _ingest_lines(self, feed: Feed, landing: str, run: str) -> IngestReport:
         sent = []
 
@@ -93,18 +99,19 @@ class ScheduledIngest:
         """Files are assigned to a load before it is sent, so a retry sends just the same ones."""
         sent = sum(self._send_files(feed, run, batch.name) for batch in self._unfinished(feed))
         taken = self._states(feed).where(F.isnull("reason"))
-        new = damage.landed_files(self.spark, landing).join(taken, "path", "left_anti")
-        paths = [row.path for row in new.collect()]
-        if not paths:
+        new = damage.landed_files(self.spark, landing).join(taken, "path", "left_anti").collect()
+        if not new:
             return IngestReport(sent, {})
 
         def read_through(polls: DataFrame) -> None:
             polls.write.save(format="noop", mode="append")
 
-        _, damaged = damage.without_damaged(self.spark, paths, feed.poll_schema, read_through)
+        _, damaged = damage.without_damaged(self.spark, new, feed.poll_schema, read_through)
         load, entry = f"{feed.source}-{uuid.uuid4().hex}", self.file_states.next_number()
-        states = [(entry, run, feed.source, path, load, damaged.get(path)) for path in paths]
+        states = [(entry, run, feed.source, path, load, damaged.get(path)) for path, _ in new]
         self.file_states.append(self.spark.createDataFrame(states, FILE_STATE).coalesce(1), load)
+        if len(self.file_states.current()[1]) >= _COMPACT_EVERY:
+            self.file_states.compact()
         return IngestReport(sent + self._send_files(feed, run, load), damaged)
 
     def _states(self, feed: Feed) -> DataFrame:
@@ -136,7 +143,8 @@ class ScheduledIngest:
             return 0
         unit = ["fetched_at", "listing"]
         listing = F.col(feed.listing) if feed.listing else F.lit(None).cast("string")
-        done = self.ledger.read().where(F.col("source") == feed.source)
+        offered = polls if repaired is None else polls.unionByName(repaired)
+        done = self.ledger.before(load, offered).where(F.col("source") == feed.source)
         polls = join_on_keys(polls.withColumn("listing", listing), done.select(*unit), unit, "anti")
         if repaired is not None:
             polls = polls.unionByName(repaired.withColumn("listing", listing))

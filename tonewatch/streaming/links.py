@@ -9,88 +9,43 @@ from pyspark.sql.streaming import StreamingQuery
 from tonewatch.functions.text import links
 from tonewatch.functions.times import DAY, from_epoch_seconds, micros, micros_between, period_number
 from tonewatch.operators.ingest import flatten_tweets
-from tonewatch.operators.relational import join_on_keys, salted_join, union_all
 from tonewatch.scoring.verdict import Scorer, score_sentiment
-from tonewatch.sources.batch_table import KeyedTable
-from tonewatch.streaming.runtime import start_batches
-from tonewatch.workspace import cached
+from tonewatch.sources.batch_table import BatchTable
+from tonewatch.streaming.runtime import start_stateful
 
-SIGHTING = (
-    "url string, period bigint, written_at timestamp, post_id string, tweet_id bigint, "
-    "sentiment string"
-)
 PAIR = "post_id string, tweet_id bigint, url string, delay_seconds bigint, tweet_sentiment string"
 
-# The most tweets of one link and period that are paired in one task.
-TWEETS_PER_TASK = 500
-
-_PAIRED = ["post_id", "tweet_id"]
-
 
 class SharedLinks:
     """Pairs of a post and a tweet that has its link and was written up to ``within`` after it.
 
-    Either side may arrive first, however late, so every distinct sighting of a link is kept in a
-    table. A batch pairs only its new sightings, and reads only those of the same links in the
-    same and the adjoining periods of ``within``.
+    This is a stream-stream join without a watermark, so either side may arrive first, however
+    late. Repeated polls are dropped before it and add nothing to its state.
+
+    A link is joined period by period, and a viral one's tweets are split among ``salts`` tasks.
+    Each post is remembered once per salt. Keep ``within`` and ``salts`` for a checkpoint's life.
     """
 
-    def __init__(self, spark: SparkSession, path: str, scorer: Scorer, within: timedelta = DAY):
-        self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR, _names(PAIR), lookup=_PAIRED)
-        self.sightings = KeyedTable(
-            spark, f"{path}/sightings", SIGHTING, _names(SIGHTING), lookup=["url", "period"]
-        )
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        scorer: Scorer,
+        within: timedelta = DAY,
+        salts: int = 8,
+    ):
+        self.pairs = BatchTable(spark, f"{path}/pairs", PAIR)
         self.scorer = scorer
         self.within = within
+        self.salts = salts
 
     def start(
         self, posts: DataFrame, pages: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
-        posted = posts.select(
-            "url",
-            from_epoch_seconds(F.col("created_utc")).alias("written_at"),
-            F.col("id").alias("post_id"),
-        )
-        tweeted = flatten_tweets(pages).select(
-            F.explode(links("text")).alias("url"),
-            F.col("created_at").alias("written_at"),
-            F.col("id").alias("tweet_id"),
-            "text",
-        )
-        both = union_all(posted, tweeted).where("url IS NOT NULL AND written_at IS NOT NULL")
-        return start_batches(both, self._add_batch, checkpoint, available_now)
-
-    def read(self) -> DataFrame:
-        return self.pairs.read()
-
-    def _add_batch(self, batch: DataFrame, load: str) -> None:
-        # Sightings are written last, so a batch that is redone finds the same ones to be new.
-        if self.sightings.has_load(load):
-            return
-        columns = self.sightings.columns
-        dated = batch.withColumn("period", period_number("written_at", self.within))
-        with cached(score_sentiment(dated, self.scorer).select(*columns).distinct()) as seen:
-            around = F.expr("explode(sequence(period - 1, period + 1))").alias("period")
-            known = self.sightings.read(seen.select("url", around).distinct())
-            new = join_on_keys(seen, known, columns, "left_anti").withColumn("new", F.lit(True))
-            with cached(union_all(new, known.withColumn("new", F.lit(False)))) as sightings:
-                with cached(self._pair(sightings).distinct()) as found:
-                    paired = self.pairs.read(found.select(*_PAIRED).distinct())
-                    self.pairs.upsert(found.join(paired, found.columns, "left_anti"), load)
-                self.sightings.upsert(sightings.where("new"), load)
-
-    def _pair(self, sightings: DataFrame) -> DataFrame:
-        """The pairs with a ``new`` side. A link is split by period, and a viral one further."""
-        posts = (
-            sightings.where(F.isnotnull("post_id"))
-            .withColumn("period", F.expr("explode(array(period, period + 1))"))
-            .withColumn("new", F.expr("explode(if(new, array(true, false), array(true)))"))
-            .select("url", "period", "new", "post_id", F.col("written_at").alias("posted_at"))
-        )
-        tweets = sightings.where(F.isnotnull("tweet_id")).drop("post_id")
-        return (
-            salted_join(posts, tweets, ["url", "period", "new"], TWEETS_PER_TASK)
-            .withColumn("delay", micros_between("posted_at", "written_at"))
+        pairs = (
+            self._posted(posts)
+            .join(self._tweeted(pages), ["url", "period", "salt"])
+            .withColumn("delay", micros_between("posted_at", "created_at"))
             .where(F.col("delay").between(0, micros(self.within)))
             .selectExpr(
                 "post_id",
@@ -99,8 +54,32 @@ class SharedLinks:
                 "delay div 1000000 AS delay_seconds",
                 "sentiment AS tweet_sentiment",
             )
+            .dropDuplicates()
         )
+        return start_stateful(pairs, self.pairs.append, checkpoint, available_now, "append")
+
+    def read(self) -> DataFrame:
+        return self.pairs.read()
 
+    def _posted(self, posts: DataFrame) -> DataFrame:
+        posted_at = from_epoch_seconds(F.col("created_utc")).alias("posted_at")
+        return (
+            posts.select("url", F.col("id").alias("post_id"), posted_at)
+            .where("url IS NOT NULL AND post_id IS NOT NULL AND posted_at IS NOT NULL")
+            .dropDuplicates()
+            .withColumn("period", period_number("posted_at", self.within))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+        )
 
-def _names(schema: str) -> list[str]:
-    return [field.split()[0] for field in schema.split(",")]
+    def _tweeted(self, pages: DataFrame) -> DataFrame:
+        """A tweet can follow the posts of its own period and of the one before."""
+        tweets = flatten_tweets(pages).where("created_at IS NOT NULL AND contains(text, '://')")
+        period = period_number("created_at", self.within)
+        return (
+            score_sentiment(tweets, self.scorer)
+            .withColumn("url", F.explode(links("text")))
+            .select("url", F.col("id").alias("tweet_id"), "created_at", "sentiment")
+            .dropDuplicates()
+            .withColumn("period", F.explode(F.array(period - 1, period)))
+            .withColumn("salt", F.pmod(F.hash("tweet_id"), F.lit(self.salts)))
+        )

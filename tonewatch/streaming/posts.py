@@ -5,25 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions.fields import compose_text
-from tonewatch.operators.relational import union_all
 from tonewatch.scoring.verdict import Scorer, score_sentiment
-from tonewatch.sources.batch_table import KeyedTable
-from tonewatch.streaming.runtime import start_batches
-from tonewatch.workspace import cached
+from tonewatch.sources.keyed_table import KeyedTable
+from tonewatch.streaming.runtime import start_stateful
 
 POST_STATE = (
     "id string, subreddit string, author string, score bigint, num_comments bigint, "
     "first_seen timestamp, last_seen timestamp, best_rank int, sentiment string, confidence double"
 )
 
-_COUNTERS = ("subreddit", "author", "score", "num_comments")
+_FROM_LATEST_POLL = ("subreddit", "author", "score", "num_comments", "sentiment", "confidence")
 
 
 class CurrentPosts:
     """One row per post: its latest counters and tone, when it was seen, and its best rank.
 
-    The state is made of minima and maxima only, so order and repeats cannot change it. The table
-    is the only state. A batch scores each post's latest copy, and reads just its own posts' rows.
+    The state is a streaming aggregate of minima and maxima, so order and repeats cannot change it.
+    Polls are scored where they are read, so no text is shuffled or remembered.
     """
 
     def __init__(self, spark: SparkSession, path: str, scorer: Scorer):
@@ -33,34 +31,18 @@ class CurrentPosts:
     def start(
         self, polls: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
-        return start_batches(polls, self._add_batch, checkpoint, available_now)
+        posts = (
+            score_sentiment(polls.withColumn("text", compose_text()), self.scorer)
+            .groupBy("id")
+            .agg(
+                F.max_by(F.struct(*_FROM_LATEST_POLL), "fetched_at").alias("latest"),
+                F.min("fetched_at").alias("first_seen"),
+                F.max("fetched_at").alias("last_seen"),
+                F.min("listing_rank").alias("best_rank"),
+            )
+            .select("id", "latest.*", "first_seen", "last_seen", "best_rank")
+        )
+        return start_stateful(posts, self.table.upsert, checkpoint, available_now, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-    def _add_batch(self, polls: DataFrame, load: str) -> None:
-        copies = polls.withColumns(
-            {
-                "text": compose_text(),
-                "first_seen": F.col("fetched_at"),
-                "last_seen": F.col("fetched_at"),
-                "best_rank": F.col("listing_rank"),
-            }
-        )
-        scored = score_sentiment(_merged(copies, "text"), self.scorer).select(*self.table.columns)
-        with cached(scored) as polled:
-            both = union_all(polled, self.table.read(polled.select("id")))
-            self.table.upsert(_merged(both, "sentiment", "confidence"), load)
-
-
-def _merged(states: DataFrame, *also_latest: str) -> DataFrame:
-    return (
-        states.groupBy("id")
-        .agg(
-            F.max_by(F.struct(*_COUNTERS, *also_latest), "last_seen").alias("latest"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.min("best_rank").alias("best_rank"),
-        )
-        .select("id", "latest.*", "first_seen", "last_seen", "best_rank")
-    )

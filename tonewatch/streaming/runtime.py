@@ -3,20 +3,29 @@
 import logging
 import signal
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tonewatch.operators.ordered import even_slices
-from tonewatch.sources.batch_table import KeyedTable
-
 logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+# State on the executors' disks, of which a batch uploads only what it changed. A join keeps both
+# of its sides in one database.
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+_starting = threading.Lock()
+
 
 def start_batches(
     stream: DataFrame,
@@ -35,7 +44,7 @@ def start_batches(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        handle(batch, load_name(query_id, batch_id))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     if available_now:
@@ -45,27 +54,30 @@ def start_batches(
     return writer.start(checkpointLocation=checkpoint)
 
 
-def upsert_into(
-    table: KeyedTable, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> BatchHandler:
-    """A handler that stores the rows which an aggregate in update mode has changed."""
-
-    def handle(changes: DataFrame, load: str) -> None:
-        if not table.upsert(prepare(changes), load):
-            # Already stored, but the aggregate saves its state only if the batch is computed.
-            changes.write.save(format="noop", mode="append")
+def start_stateful(
+    stream: DataFrame,
+    store: Callable[[DataFrame, str], bool],
+    checkpoint: str,
+    available_now: bool,
+    output_mode: str,
+    settings: Mapping[str, str] = ROCKSDB,
+) -> StreamingQuery:
+    """``start_batches`` for a stream with state. The session's own ``settings`` take precedence.
 
-    return handle
+    ``store`` returns False if it did not compute the batch, because it had that load already.
+    """
 
+    def handle(batch: DataFrame, load: str) -> None:
+        if not store(batch, load):
+            # The state is saved only if the batch is computed.
+            batch.write.save(format="noop", mode="append")
 
-def log_order_slices(records: DataFrame) -> Column:
-    """Slices of a batch by ``turn``, after one for the remembered rows that are not ``fresh``."""
-    return F.when(F.col("fresh"), even_slices(records, F.col("turn"))).otherwise(-1)
+    with _defaults_while_starting(stream.sparkSession, settings):
+        return start_batches(stream, handle, checkpoint, available_now, output_mode)
 
 
-def with_turn(records: DataFrame) -> DataFrame:
-    """Records with the ``turn`` that their log orders them by; ``seq`` if they bring none."""
-    return records if "turn" in records.columns else records.withColumn("turn", F.col("seq"))
+def load_name(query_id: object, batch_id: int) -> str:
+    return f"{query_id}-{batch_id}"
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
@@ -84,3 +96,17 @@ def run_until_stopped(query: StreamingQuery) -> None:
         query.stop()
         for number, handler in previous.items():
             signal.signal(number, handler)
+
+
+@contextmanager
+def _defaults_while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies its session's settings when it starts, which is the only way to give any."""
+    with _starting:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

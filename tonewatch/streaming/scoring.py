@@ -1,32 +1,39 @@
 """The main job: consume the message log, label each message, and append it to the results."""
 
+import json
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch import schemas
 from tonewatch.jobs.export import EXPORT_STATUS, IndexTarget, index_results
 from tonewatch.operators.results import (
+    BATCH_COUNTS,
     PREVIEW_ROWS,
+    batch_counts,
     preview_lines,
     score_records,
     split_rejects,
-    summarize_batches,
 )
 from tonewatch.scoring.verdict import CONFIDENCE_THRESHOLD, Scorer
 from tonewatch.sources.batch_table import BatchTable
-from tonewatch.sources.result_catalog import NamedBatches
+from tonewatch.sources.result_table import ResultTable
 from tonewatch.sources.tables import spread
+from tonewatch.streaming.resends import first_deliveries
 from tonewatch.streaming.runtime import start_batches
 from tonewatch.workspace import cached
 
 logger = logging.getLogger(__name__)
 
+# The name of the stream's own metrics in Spark's progress events.
+ARRIVALS = "arrivals"
+
 
 class ResultStore:
     """``<path>/results`` and ``<path>/rejects``, created with their schemas if they are absent.
@@ -42,9 +49,9 @@ class ResultStore:
         table_name: str | None = None,
         index: IndexTarget | None = None,
     ):
-        self.results = BatchTable(spark, f"{path}/results", schemas.LOGGED_RESULT)
+        self.results = ResultTable(spark, f"{path}/results", schemas.LOGGED_RESULT, table_name)
         self.rejects = BatchTable(spark, f"{path}/rejects", schemas.REJECT)
-        self.named = NamedBatches(self.results, table_name) if table_name else None
+        self.deliveries = f"{path}/deliveries"
         self.index = index
         if index:
             index.ensure()
@@ -53,8 +60,6 @@ class ResultStore:
     def add(self, results: DataFrame, load: str) -> None:
         """Store a load of results and pass it on. Offered again, it finishes what was left."""
         self.results.append(results, load)
-        if self.named:
-            self.named.publish(load)
         if self.index:
             statuses = index_results(self.results.read_load(load), self.index)
             self.refusals.append(statuses.where("status = 'refused'"), load)
@@ -66,11 +71,17 @@ class ResultStore:
 
 @dataclass(frozen=True)
 class BatchReport:
-    """The counts of ``summarize_batches`` for one stored batch, and its first results."""
+    """The ``batch_counts`` of one stored batch, its first results, where it ends and its time.
+
+    ``cursor`` is the highest of the records' own, if their log gives them one.
+    """
 
     load: str
     counts: dict[str, int]
     preview: list[tuple[str, str]]
+    last_seq: int
+    cursor: tuple | None
+    duration_ms: int
 
 
 def log_report(report: BatchReport) -> None:
@@ -91,17 +102,29 @@ def store_batch(
 
     Storing the same load again adds nothing, even if only one table was written the first time.
     """
+    started, seen = time.monotonic(), Observation()
+    cursor = F.col("cursor") if "cursor" in records.columns else F.lit(None).cast("array<bigint>")
+    ends = F.max("seq").alias("last_seq"), F.to_json(F.max(cursor)).alias("cursor")
     with cached(score_records(spread(records), scorer, threshold)) as scored:
-        counts = summarize_batches(scored).collect()[0].asDict()
-        if not counts["found"]:
+        # One pass scores the batch, counts it and finds its first results.
+        observed, _ = split_rejects(scored.observe(seen, *batch_counts(), *ends))
+        first = preview_lines(observed.orderBy("seq").limit(PREVIEW_ROWS))
+        preview = [tuple(row) for row in first.select("headline", "excerpt").collect()]
+        figures = seen.get
+        if not figures["found"]:
             return None
         accepted, rejected = split_rejects(scored)
         store.add(accepted, load)
-        if counts["write_errors"]:
+        if figures["write_errors"]:
             store.rejects.append(rejected, load)
-        first = preview_lines(accepted.orderBy("seq").limit(PREVIEW_ROWS))
-        preview = [tuple(row) for row in first.select("headline", "excerpt").collect()]
-    return BatchReport(load, counts, preview)
+    return BatchReport(
+        load,
+        {name: figures[name] for name in BATCH_COUNTS},
+        preview,
+        figures["last_seq"],
+        figures["cursor"] and tuple(json.loads(figures["cursor"])),
+        round(1000 * (time.monotonic() - started)),
+    )
 
 
 def start_scoring(
@@ -116,13 +139,17 @@ def start_scoring(
 ) -> StreamingQuery:
     """Start scoring a stream of log records, or resume it if ``checkpoint`` has progress.
 
-    The job keeps no state and drops nothing: late, repeated and malformed records are all stored.
-    ``on_report`` is called for each non-empty batch, after it is stored.
+    The stream holds no state. Late, repeated and malformed records are all stored; only what a
+    retried publication sent twice is not. ``on_report`` is called for each non-empty batch, after
+    it is stored and before the stream saves its position.
     """
 
     def handle(batch: DataFrame, load: str) -> None:
-        report = store_batch(batch, scorer, store, load, threshold)
+        with first_deliveries(batch, store.deliveries) as delivered:
+            report = store_batch(delivered, scorer, store, load, threshold)
         if report:
             on_report(report)
 
-    return start_batches(records, handle, checkpoint, available_now, interval=interval)
+    oldest = F.min(F.unix_micros("arrived_at")).alias("oldest")
+    observed = records.observe(ARRIVALS, F.count("*").alias("records"), oldest)
+    return start_batches(observed, handle, checkpoint, available_now, interval=interval)

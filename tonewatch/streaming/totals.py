@@ -17,18 +17,21 @@ from tonewatch.functions.times import (
     utc_day,
 )
 from tonewatch.operators.keywords import CLOUD_SIZE, document_keywords
-from tonewatch.operators.relational import top_per_group
+from tonewatch.operators.relational import top_per_group, union_all
 from tonewatch.operators.results import accepted_messages, project_results, read_messages
 from tonewatch.scoring.verdict import Scorer, score_sentiment
-from tonewatch.sources.batch_table import BatchTable, KeyedTable
-from tonewatch.sources.tables import spread
-from tonewatch.streaming.runtime import start_batches, upsert_into
+from tonewatch.sources.batch_table import BatchTable
+from tonewatch.sources.keyed_table import KeyedTable
+from tonewatch.streaming.runtime import start_batches, start_stateful
 from tonewatch.workspace import cached
 
 _SCORED_FIELDS = ("text", "source", "timestamp")
 
-# Older states of the dashboard stay this many batches, for readers that are still on them.
-_DASHBOARD_STATES = 16
+# Older states of a small table stay this many batches, for readers that are still on them.
+_KEPT_STATES = 16
+
+# A few rows per platform and hour fit into Spark's default state store, which commits sooner.
+_SMALL_STATE = {}
 
 
 class LiveDashboard:
@@ -50,7 +53,7 @@ class LiveDashboard:
         )
 
         def store(rows: DataFrame, load: str) -> None:
-            self.table.replace(rows, keep=_DASHBOARD_STATES)
+            self.table.replace(rows, keep=_KEPT_STATES)
 
         return start_batches(totals, store, checkpoint, available_now, "complete")
 
@@ -82,7 +85,8 @@ class HourlySentiment:
             .groupBy(period_start("timestamp", HOUR).alias("hour_start"), "source")
             .agg(F.count("*").alias("docs"), *label_counts("positive", "negative", "neutral"))
         )
-        return start_batches(counts, upsert_into(self.table), checkpoint, available_now, "update")
+        store = self.table.upsert
+        return start_stateful(counts, store, checkpoint, available_now, "update", _SMALL_STATE)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -91,47 +95,42 @@ class HourlySentiment:
 class DailyWordCloud:
     """The commonest keywords of each arrival day.
 
-    Every word's count is kept in a table that is partitioned by day, so a record counts however
-    late it comes, and a batch reads only its own days. Counts only ever rise, so a day's new cloud
-    lies within its old cloud and the words that the batch changed.
+    Every word's count is a streaming aggregate, so a record counts however late it comes. Counts
+    only ever rise, so a day's new cloud lies within its old cloud and the words that the batch
+    changed. The table holds just the clouds, and each batch replaces it in one step.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, stop_words: DataFrame, size: int = CLOUD_SIZE
     ):
-        counts, day = "arrival_day date, keyword string, docs bigint", ["arrival_day"]
-        self.table = KeyedTable(spark, path, f"{counts}, rank int", [*day, "rank"], lookup=day)
-        self.counts = KeyedTable(spark, f"{path}/_counts", counts, [*day, "keyword"], lookup=day)
+        schema = "arrival_day date, keyword string, docs bigint, rank int"
+        self.table = BatchTable(spark, path, schema)
         self.stop_words = stop_words
         self.size = size
 
     def start(
         self, records: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
-        return start_batches(records, self._add_batch, checkpoint, available_now)
+        stored = project_results(accepted_messages(records, ("text", "timestamp")))
+        dated = stored.select(utc_day("arrived_at").alias("arrival_day"), "text")
+        words = document_keywords(dated, self.stop_words, ["arrival_day"])
+        counts = words.groupBy("arrival_day", "keyword").agg(F.count("*").alias("docs"))
+        return start_stateful(counts, self._refresh, checkpoint, available_now, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _add_batch(self, records: DataFrame, load: str) -> None:
-        stored = project_results(accepted_messages(spread(records), ("text", "timestamp")))
-        dated = stored.select(utc_day("arrived_at").alias("arrival_day"), "text")
-        words = document_keywords(dated, self.stop_words, ["arrival_day"])
-        with cached(words.groupBy("arrival_day", "keyword").agg(F.count("*").alias("docs"))) as new:
-            self.counts.add(new, load)
-        self.table.upsert(self._changed_places(self.counts.changes(load)), load)
-
-    def _changed_places(self, changed: DataFrame) -> DataFrame:
+    def _refresh(self, changed: DataFrame, load: str) -> bool:
         order = [F.desc("docs"), "keyword"]
-        contenders = top_per_group(changed, ["arrival_day"], order, self.size).drop("rank")
-        before = self.table.read(changed.select("arrival_day").distinct())
         merged = (
-            contenders.unionByName(before, allowMissingColumns=True)
+            top_per_group(changed, ["arrival_day"], order, self.size)
+            .unionByName(self.table.read())
+            .repartition("arrival_day")
             .groupBy("arrival_day", "keyword")
-            .agg(F.max("docs").alias("docs"), F.max(F.struct("rank", "docs")).alias("before"))
+            .agg(F.max("docs").alias("docs"))
         )
-        cloud = top_per_group(merged, ["arrival_day"], order, self.size)
-        return cloud.where("NOT struct(rank, docs) <=> before")
+        self.table.replace(top_per_group(merged, ["arrival_day"], order, self.size), _KEPT_STATES)
+        return True
 
 
 class NegativeShareAlerts:
@@ -162,29 +161,30 @@ class NegativeShareAlerts:
     def start(
         self, records: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
-        return start_batches(records, self._add_batch, checkpoint, available_now)
-
-    def read(self) -> DataFrame:
-        docs, negative = F.col("docs"), F.col("negative")
-        alert = (docs >= self.min_docs) & (2 * negative > docs)
-        return self.windows.read().withColumns({"negative_share": negative / docs, "alert": alert})
-
-    def _add_batch(self, records: DataFrame, load: str) -> None:
         lag = micros_between("timestamp", "arrived_at")
         reason = (
             F.when(lag.isNull(), "no valid time")
             .when(lag < 0, "ahead of its arrival")
             .when(lag > micros(self.patience), "too late")
         )
-        judged = read_messages(spread(records), _SCORED_FIELDS).withColumn("reason", reason)
-        untimely = F.isnotnull("reason")
-        with cached(judged.withColumn("value", F.when(untimely, F.col("value")))) as messages:
-            self.set_aside.append(messages.where(untimely), load)
-            quarters = (
-                score_sentiment(messages.where(~untimely), self.scorer)
-                .groupBy(period_start("timestamp", QUARTER_HOUR).alias("quarter"), "source")
-                .agg(F.count("*").alias("docs"), *label_counts("negative"))
-            )
-            window_start = F.window("quarter", "1 hour", "15 minutes")["start"]
-            with cached(quarters.withColumn("window_start", window_start)) as windows:
-                self.windows.add(windows, load)
+        judged = read_messages(records, _SCORED_FIELDS).withColumn("reason", reason)
+        quarter = period_start("timestamp", QUARTER_HOUR)
+        windows = (
+            score_sentiment(judged.where(F.isnull("reason")), self.scorer)
+            .withColumn("window_start", F.window(quarter, "1 hour", "15 minutes")["start"])
+            .groupBy("window_start", "source")
+            .agg(F.count("*").alias("docs"), *label_counts("negative"))
+        )
+        untimely = judged.where(F.isnotnull("reason")).select(*self.set_aside.schema.names)
+        both = union_all(windows, untimely)
+        return start_stateful(both, self._store, checkpoint, available_now, "update", _SMALL_STATE)
+
+    def read(self) -> DataFrame:
+        docs, negative = F.col("docs"), F.col("negative")
+        alert = (docs >= self.min_docs) & (2 * negative > docs)
+        return self.windows.read().withColumns({"negative_share": negative / docs, "alert": alert})
+
+    def _store(self, both: DataFrame, load: str) -> bool:
+        with cached(both):
+            self.set_aside.append(both.where(F.isnotnull("reason")), load)
+            return self.windows.upsert(both.where(F.isnull("reason")), load)
