@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import data_folder, posts, rows
 from tonewatch.cli import main
-from tonewatch.sources.batch_table import read_stored
+from tonewatch.sources.keyed_table import read_stored
 from tonewatch.sources.tables import table_path
 
 
@@ -46,6 +46,26 @@ def test_from_polls_to_the_dashboard(spark, run, tmp_path):
     panels = run("dashboard --results %store/results --stop-words @stop_words --output %panels")
     assert f"|{published}|" in panels.replace(" ", "")
     assert "keyword" in run("show %panels")
+    assert f"|{published}|0|" in run("progress --output %store").replace(" ", "")
+    assert "twitter_" in run("search --word-index %words --fuzzy Cryptocurrnecy")
+    assert "twitter_" in run("search --results %store/results --phrase Cryptocurrency")
+
+
+def test_a_store_is_mended_looked_into_and_erased_from(spark, run):
+    log, lexicon = "--log @stream_records", "--lexicon @tone_lexicon"
+    run(f"score {log} --output %store {lexicon} --once --table mended")
+    assert "missing" in run(f"reconcile {log} --store %store --weights @classifier_weights")
+    assert "; 0 still fail" in run(f"rescore --store %store {lexicon}")
+    assert "wirefeed_bot" in run("lookup --results %store/results user_id wirefeed_bot")
+
+    before = spark.table("mended").count()
+    run("erase --results %store/results --authors wirefeed_bot")
+    assert "missing" not in run(f"reconcile {log} --store %store {lexicon} --authors wirefeed_bot")
+    assert 0 < spark.table("mended").count() < before
+    assert spark.table("mended").where("user_id = 'wirefeed_bot'").isEmpty()
+
+    run(f"upsert {log} --output %current {lexicon} --buckets 2")
+    assert "batch=" in run("compact --results %current") and "inserted" in run("show %current")
 
 
 def test_landed_lines_are_loaded_and_ingested_once(spark, run, tmp_path):

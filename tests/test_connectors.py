@@ -1,143 +1,13 @@
-"""The Kafka and Elasticsearch adapters, against stand-ins that show what they are asked."""
+"""The Elasticsearch adapter, against a stand-in that shows what it is asked."""
 
-import json
 import sys
-from datetime import datetime
-from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pytest
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceReader,
-    DataSourceStreamReader,
-    DataSourceWriter,
-    InputPartition,
-    WriterCommitMessage,
-)
 
-from tests.support import log_records, rows
 from tonewatch.sources import search_index
-from tonewatch.sources.message_log import FolderLog, KafkaLog, open_log
 from tonewatch.sources.search_index import FIELD_TYPES, ElasticsearchClient
-from tonewatch.streaming.dedupe import DedupedResults
-
-
-@pytest.fixture(scope="module")
-def connector(spark):
-    """A source that yields its own options as records, and a sink that writes what it is sent."""
-
-    class Reader(DataSourceReader):
-        def __init__(self, options):
-            self.value = json.dumps(dict(options)).encode()
-
-        def read(self, partition):
-            for topic_partition, offset in ((1, 0), (0, 1), (0, 0)):
-                yield topic_partition, offset, datetime(2024, 2, 12), self.value, None
-
-    class UnevenTopic(DataSourceStreamReader):
-        """One id says a, b, b, a; the second b is resent. Partition 0 is far ahead."""
-
-        def initialOffset(self):
-            return {"read": 0}
-
-        def latestOffset(self):
-            return {"read": 1}
-
-        def partitions(self, start, end):
-            return [InputPartition(0)]
-
-        def read(self, partition):
-            entries = [(0, 900, 0, "a"), (1, 1, 1, "b"), (0, 901, 2, "b"), (1, 2, 3, "a")]
-            for topic_partition, offset, minute, text in [*entries, (0, 902, 2, "b")]:
-                value = json.dumps({"id": "x", "text": text}).encode()
-                headers = [("publication", str(minute).encode())]
-                yield topic_partition, offset, datetime(2024, 2, 12, 0, minute), value, headers
-
-    class Writer(DataSourceWriter):
-        def __init__(self, options):
-            self.path = Path(options["kafka.bootstrap.servers"], options["topic"])
-
-        def write(self, records):
-            self.path.write_text(
-                json.dumps([record.asDict(True) for record in records], default=bytes.decode)
-            )
-            return WriterCommitMessage()
-
-    class StandIn(DataSource):
-        def schema(self):
-            return (
-                "partition int, offset bigint, timestamp timestamp, value binary, "
-                "headers array<struct<key: string, value: binary>>"
-            )
-
-        def streamReader(self, schema):
-            return UnevenTopic()
-
-        def reader(self, schema):
-            return Reader(self.options)
-
-        def writer(self, schema, overwrite):
-            return Writer(self.options)
-
-    spark.dataSource.register(StandIn)
-    return StandIn.name()
-
-
-def test_a_location_names_a_topic_or_a_folder(spark):
-    topic = open_log(spark, "kafka://a:9092,b:9092/messages")
-    assert (topic.connection["kafka.bootstrap.servers"], topic.topic) == (
-        "a:9092,b:9092", "messages"
-    )
-    assert isinstance(open_log(spark, "hdfs://cluster/log"), FolderLog)
-
-
-def test_topic_entries_become_log_records(spark, connector):
-    records = KafkaLog(spark, "broker:9092", "messages", connector).read()
-    assert records.columns == ["seq", "arrived_at", "value"]
-    positions, values = zip(*rows(records, "seq", "value"))
-    assert positions == (0, 1, 1 << 16)
-    assert json.loads(values[0]) == {
-        "kafka.bootstrap.servers": "broker:9092",
-        "subscribe": "messages",
-        "startingoffsets": "earliest",
-        "failondataloss": "false",
-        "includeheaders": "true",
-    }
-
-
-def test_a_topic_is_followed_from_its_end_unless_told_otherwise(spark):
-    session = MagicMock()
-    KafkaLog(session, "broker:9092", "messages").stream("checkpoint", maxOffsetsPerTrigger="10")
-    asked = session.readStream.load.call_args.kwargs
-    assert (asked["format"], asked["startingOffsets"]) == ("kafka", "latest")
-    assert (asked["failOnDataLoss"], asked["maxOffsetsPerTrigger"]) == ("false", "10")
-
-
-def test_messages_go_without_a_key_and_with_the_same_header_on_a_retry(spark, connector, tmp_path):
-    topic = KafkaLog(spark, str(tmp_path), "messages", connector)
-    attempts = []
-    for load in ("load", "load", "other"):
-        assert topic.publish(log_records(spark, {}, {}).select("value").coalesce(1), load) == 2
-        sent = json.loads((tmp_path / "messages").read_text())
-        assert [list(message) for message in sent] == [["value", "headers"]] * 2
-        attempts.append({message["headers"][0]["value"] for message in sent})
-    assert len(attempts[0]) == 2 and attempts[0] == attempts[1] and not attempts[0] & attempts[2]
-
-
-def test_uneven_partitions_are_read_by_time_and_without_resent_copies(
-    spark, connector, lexicon, tmp_path
-):
-    topic = KafkaLog(spark, "broker:9092", "messages", connector)
-    job = DedupedResults(spark, str(tmp_path / "out"), lexicon)
-    counts = []
-    records = topic.stream("unused").withColumn("turn", topic.turn())
-    add_batch = job._add_batch
-    job._add_batch = lambda batch, load: counts.append(batch.count()) or add_batch(batch, load)
-    job.start(records, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
-    assert sum(counts) == 4
-    assert [text for _, text in rows(job.read(), "arrived_at", "text")] == ["a", "b", "a"]
 
 
 @pytest.fixture

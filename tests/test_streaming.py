@@ -3,20 +3,20 @@
 import os
 import signal
 import threading
-import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.stage import Stage
 from tests.support import START, at, documents, frame, pages, posts, record, rows
 from tonewatch import schemas
 from tonewatch.jobs.export import IndexTarget
 from tonewatch.jobs.ingest import forum_feed, published_messages
-from tonewatch.operators.relational import salted_join
 from tonewatch.scoring.lexicon import LexiconScorer
 from tonewatch.sources.batch_table import BatchTable
+from tonewatch.sources.ledger import SENT
 from tonewatch.sources.message_log import FolderLog
 from tonewatch.sources.search_index import connector
 from tonewatch.streaming.authors import AuthorSessions, NegativeStreaks
@@ -34,46 +34,6 @@ from tonewatch.streaming.totals import (
 )
 
 
-class Stage:
-    """Folders that feed a job, and a checkpoint whose last commit can be lost."""
-
-    def __init__(self, spark, folder: Path, *feed_schemas: str):
-        self.spark = spark
-        self.output = str(folder / "output")
-        self.checkpoint = str(folder / "checkpoint")
-        self.feeds = [
-            BatchTable(spark, str(folder / f"feed-{number}"), schema)
-            for number, schema in enumerate(feed_schemas or [schemas.LOG_RECORD])
-        ]
-
-    def add(self, df, feed: int = 0) -> None:
-        self.feeds[feed].append(df.coalesce(1), f"load-{self.feeds[feed].next_number()}")
-
-    def log(self, *records: dict) -> None:
-        self.add(frame(self.spark, schemas.LOG_RECORD, *records))
-
-    def backdate_last_load(self, days: int) -> None:
-        for file in Path(self.feeds[0].newest()[-1].path).glob("*.parquet"):
-            os.utime(file, (time.time() - days * 86400,) * 2)
-
-    def run(self, job) -> None:
-        streams = [feed.stream() for feed in self.feeds]
-        job.start(*streams, checkpoint=self.checkpoint, available_now=True).awaitTermination()
-
-    def lose_last_commit(self) -> None:
-        """As if the job had died after writing its output: the next run redoes that batch."""
-        commits = Path(self.checkpoint, "commits")
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-    def score(self, scorer, start="earliest", checkpoint=None, **options) -> ResultStore:
-        store, checkpoint = ResultStore(self.spark, self.output), checkpoint or self.checkpoint
-        records = FolderLog(self.spark, self.feeds[0].path).stream(checkpoint, start)
-        start_scoring(records, scorer, store, checkpoint, True, **options).awaitTermination()
-        return store
-
-
 @pytest.fixture
 def stage(spark, tmp_path):
     return Stage(spark, tmp_path)
@@ -253,7 +213,6 @@ def test_only_timely_records_count_in_their_four_windows(spark, stage, lexicon):
 def test_copies_are_suppressed_across_restarts_but_edits_pass(spark, stage, lexicon):
     def run():
         job = DedupedResults(spark, stage.output, lexicon)
-        job.seen.compact_every = 2
         stage.run(job)
         return job
 
@@ -274,7 +233,8 @@ def test_copies_are_suppressed_across_restarts_but_edits_pass(spark, stage, lexi
     )
     job = run()
     assert [seq for (seq,) in rows(job.read(), "seq")] == [1, 2, 3, 4, 6, 7, 10, 11]
-    assert rows(job.seen.read(), "id") == [("a",), ("b",), ("old",)]
+    state = spark.read.load(stage.checkpoint, "statestore")
+    assert rows(state, "key.route") == [("key a",), ("key b",), ("key old",)]
 
 
 def test_a_streak_spans_batches_and_alerts_once(spark, stage, lexicon):
@@ -369,7 +329,6 @@ def test_a_file_that_lands_with_an_old_date_is_scored(stage, lexicon, start, sto
 
 def test_a_record_five_days_behind_counts_in_its_cloud(spark, stage, stop_words):
     job = DailyWordCloud(spark, stage.output, stop_words)
-    job.counts.compact_every = 2
     for seq, (text, day) in enumerate([("x", 0), ("y", 5), ("y", 5), ("x late", 0)]):
         stage.log(record(seq, {"text": text}, at(days=day)))
         stage.run(job)
@@ -382,7 +341,6 @@ def test_a_record_five_days_behind_counts_in_its_cloud(spark, stage, stop_words)
 
 def test_a_record_dated_far_ahead_lets_no_copy_through(spark, stage, lexicon):
     job = DedupedResults(spark, stage.output, lexicon)
-    job.seen.compact_every = 1
     stage.log(record(1, {"id": "a"}), record(2, {"id": "b"}, at(days=900)))
     stage.run(job)
     stage.log(record(3, {"id": "a"}, at(hours=1)))
@@ -418,16 +376,6 @@ def test_limited_batches_of_one_publication_come_in_log_order(spark, tmp_path):
     assert [int(value) for _, value in seen] == list(range(12))
 
 
-def test_a_viral_link_is_paired_in_several_tasks(spark):
-    posted = spark.range(3).selectExpr("'viral' AS url", "id AS post")
-    tweeted = spark.range(4000).selectExpr("'viral' AS url", "id AS tweet")
-    pairs = salted_join(posted, tweeted, ["url"], 100)
-    loads = [
-        n for _, n in rows(pairs.selectExpr("spark_partition_id() task").groupBy("task").count())
-    ]
-    assert sum(loads) == pairs.distinct().count() == 12_000 and max(loads) < 4000
-
-
 def test_each_batch_reaches_the_name_and_the_index_once(spark, stage, lexicon, tmp_path):
     target = IndexTarget(connector(spark, str(tmp_path / "index")), "tone", "log")
 
@@ -466,3 +414,44 @@ def test_a_repaired_listing_is_published_once_even_across_a_crash(spark, tmp_pat
     assert ingest.run(forum_feed(), str(landing), "third").sent == 0
     assert rows(published_messages(forum_feed(), log), "id") == [("reddit_a",), ("reddit_b",)]
     assert rows(ingest.damaged_files()) == []
+
+
+def test_an_empty_file_is_owed_until_it_is_filled(spark, tmp_path):
+    landing, log = tmp_path / "land ing", FolderLog(spark, str(tmp_path / "log"))
+    ingest = ScheduledIngest(spark, log, str(tmp_path / "memory"))
+    posts(spark, {"id": "a"}).write.parquet(str(landing / "movies"))
+    (landing / "gaming 100%.parquet").touch()
+    report = ingest.run(forum_feed(), str(landing), "first")
+    assert report.sent == 1 and list(report.damaged.values()) == ["The file is empty"]
+    assert dict(rows(ingest.damaged_files(), "path", "reason")) == report.damaged
+
+    filled = posts(spark, {"id": "b", "subreddit": "gaming"})
+    pq.write_table(filled.toArrow(), landing / "gaming 100%.parquet")
+    assert [ingest.run(forum_feed(), str(landing), run).sent for run in "23"] == [1, 0]
+    assert rows(published_messages(forum_feed(), log), "id") == [("reddit_a",), ("reddit_b",)]
+
+
+def test_a_run_reads_only_the_ledger_days_of_its_own_polls(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tonewatch.streaming.ingest._COMPACT_EVERY", 1)
+    landing, log = tmp_path / "landing", FolderLog(spark, str(tmp_path / "log"))
+    ingest = ScheduledIngest(spark, log, str(tmp_path / "memory"))
+    tuesday = {"id": "b", "fetched_at": at(days=1)}
+    posts(spark, {"id": "a"}, tuesday).write.parquet(str(landing / "first"))
+    assert ingest.run(forum_feed(), str(landing), "first").sent == 2
+
+    # Deliberately broken, so that a run which read Monday would fail.
+    [monday] = tmp_path.glob("memory/sent/poll_day=2024-02-12/*/*.parquet")
+    monday.write_text("not Parquet")
+    wednesday = {"id": "c", "fetched_at": at(days=2)}
+    posts(spark, tuesday, wednesday).write.parquet(str(landing / "next"))
+    assert ingest.run(forum_feed(), str(landing), "second").sent == 1
+
+
+def test_a_ledger_without_days_is_taken_over(spark, tmp_path):
+    sent = {"run": "old", "source": "reddit", "fetched_at": START, "listing": "movies"}
+    undated = BatchTable(spark, str(tmp_path / "ledger"), SENT)
+    undated.append(frame(spark, SENT, sent, ids=["a"]), "reddit-1")
+    ingest = ScheduledIngest(spark, FolderLog(spark, str(tmp_path / "log")), str(tmp_path))
+    posts(spark, {"id": "a"}).write.parquet(str(tmp_path / "landing"))
+    assert ingest.run(forum_feed(), str(tmp_path / "landing"), "new").sent == 0
+    assert rows(ingest.sent_per_run()) == [("old", "reddit", 1)]

@@ -21,12 +21,13 @@ from tonewatch.jobs.backfill import DailyResults
 from tonewatch.jobs.erasure import erase_results
 from tonewatch.jobs.export import IndexTarget, export_results
 from tonewatch.jobs.rejects import ReplayReport, replay_rejects
-from tonewatch.jobs.store import CurrentResults, DailyRollup, compact_by_week, score_unseen
+from tonewatch.jobs.store import CurrentResults, DailyRollup, FirstResults, compact_by_week
 from tonewatch.jobs.summaries import refresh_dashboard
 from tonewatch.jobs.term_index import TermIndex
 from tonewatch.operators.results import score_records
-from tonewatch.sources import batch_table, files
-from tonewatch.sources.batch_table import BatchTable, KeyedTable, read_stored
+from tonewatch.sources import files
+from tonewatch.sources.batch_table import BatchTable
+from tonewatch.sources.keyed_table import KeyedTable, read_stored
 from tonewatch.sources.result_catalog import ensure_result_table, load_documents
 from tonewatch.sources.search_index import FIELD_TYPES, FolderIndex, connector
 from tonewatch.sources.tables import read_table, spread
@@ -106,7 +107,7 @@ def test_a_batch_appended_during_the_listing_is_not_superseded(spark, tmp_path,
 
 
 def test_upserts_replace_insert_and_delete_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"])
     expected = {}
     loads = [
         {"a": 1, None: 1, "c": 1}, {"a": None, "b": 2}, {None: 3, "c": -1}, {"b": -1}, {"c": 5}
@@ -115,10 +116,13 @@ def test_upserts_replace_insert_and_delete_across_snapshots(spark, tmp_path):
         entries = [{"key": key, "n": n} for key, n in changes.items()]
         df = frame(spark, "key string, n int", *entries)
         table.upsert(df, f"load-{number}", deleted=F.expr("n <=> -1"))
+        if number % 2:
+            table.compact()
         expected = {key: n for key, n in {**expected, **changes}.items() if n != -1}
         assert dict(rows(table.read())) == expected
     assert dict(rows(read_stored(spark, str(tmp_path)))) == expected
-    assert rows(table.read(frame(spark, "key string", {"key": None}))) == [(None, 3)]
+    assert rows(table.read().where("key IS NULL")) == [(None, 3)]
+    assert table.versions.read().count() == 3
 
 
 def test_only_a_sizeable_scan_with_few_splits_is_spread(spark):
@@ -185,12 +189,12 @@ def test_merging_the_same_changes_twice_changes_no_result(spark, lexicon, tmp_pa
 
 
 def test_a_second_run_finds_nothing_unseen(spark, lexicon, tmp_path):
-    results = BatchTable(spark, str(tmp_path), schemas.LOGGED_RESULT)
-    archive = documents(spark, {"id": "old"}, {"id": None})
+    store = FirstResults(spark, str(tmp_path))
+    store.know(documents(spark, {"id": "old"}, {"id": None}), "archive")
     log = log_records(spark, {"id": "old"}, {"id": "new", "text": "bad"}, {"id": "new"}, None)
-    assert score_unseen(log, archive, results, lexicon, "first") == 1
-    assert score_unseen(log, archive, results, lexicon, "second") == 0
-    assert rows(results.read(), "seq", "id", "sentiment") == [(2, "new", "negative")]
+    assert store.score_unseen(log, lexicon, "first") == 1
+    assert store.score_unseen(log, lexicon, "second") == 0
+    assert rows(store.results.read(), "seq", "id", "sentiment") == [(2, "new", "negative")]
 
 
 def test_late_results_correct_their_day_and_a_repeated_load_does_not(spark, tmp_path):
@@ -349,19 +353,6 @@ def test_only_a_few_of_its_own_snapshots_are_kept(spark, tmp_path):
     assert [rows(spark.read.parquet(path)) for path in table.superseded()] == [[(0,)]]
 
 
-def test_reading_a_few_keys_does_not_grow_with_the_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_table, "BUCKET_ROWS", 100)
-
-    def rows_opened(size: int) -> int:
-        table = KeyedTable(spark, str(tmp_path / str(size)), "n bigint, twice bigint", ["n"], 1)
-        table.upsert(spark.range(size).selectExpr("id AS n", "2 * id AS twice"), "history")
-        found = table.read(frame(spark, "n int", {"n": 7}, {"n": -1}))
-        assert rows(found) == [(7, 14)] and table.read().count() == size
-        return spark.read.parquet(*found.inputFiles()).count()
-
-    assert rows_opened(9_000) < 3 * rows_opened(90)
-
-
 def test_an_interrupted_replay_of_rejects_loses_and_doubles_nothing(spark, lexicon, tmp_path):
     times = [
         "2024-02-12 01:00:00+01:00", "13/02/2024 00:30", "30/02/2024 00:00", " 2024-02-12T00:00:00"
