@@ -15,9 +15,10 @@ _FRAGMENTS = Path(__file__).with_name("fragments")
 def plain_sql(plan: Callable) -> str | None:
     """The SQL that lies beside the plan, or None if SQL cannot state its result."""
     path = Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql")
-    return _expand(path) if path.exists() else None
+    return read_sql(path) if path.exists() else None
 
 
-def _expand(path: Path) -> str:
+def read_sql(path: Path) -> str:
+    """A file's SQL with its fragments filled in."""
     text = path.read_text(encoding="utf-8").strip()
-    return re.sub(r"\$([a-z_]+)", lambda match: _expand(_FRAGMENTS / f"{match[1]}.sql"), text)
+    return re.sub(r"\$([a-z_]+)", lambda match: read_sql(_FRAGMENTS / f"{match[1]}.sql"), text)

@@ -3,14 +3,22 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tonewatch import schemas
 from tonewatch.jobs.term_index import TermIndex
-from tonewatch.operators import search
+from tonewatch.operators import fuzzy, search
 from tonewatch.operators.ordered import consecutive_ranges
+from tonewatch.operators.relational import union_all
+from tonewatch.sources.result_table import ResultTable
 from tonewatch.sources.tables import read_spread, read_table, spread_range
 from tonewatch.workspace import new_folder
 
 _BATTERY_QUERY = "Battery charger, BATTERY!"
+_MISTYPED_QUERY = "Batery phnoe"
+
+# Film, battery, station, new screen, the first one backwards, and a word with spaces around it.
+_UNSPACED_QUERIES = ["映画", "電池", "駅", "新しい画面", "画映", "Battery"]
 
 
 def filter_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +74,37 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each monitored topic appears as an exact phrase, and in what tone."""
     topics = read_table(spark, data_dir, "search_topics")
     return search.phrase_counts(read_spread(spark, data_dir, "scored_archive"), topics)
+
+
+def fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of each saved search, and of a mistyped one, when typing errors are forgiven."""
+    mistyped = search.one_search(spark, _MISTYPED_QUERY, "all")
+    searches = read_table(spark, data_dir, "saved_searches").unionByName(mistyped)
+    return fuzzy.fuzzy_search_hits(read_spread(spark, data_dir, "scored_archive"), searches)
+
+
+def unspaced_script_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where some Japanese words occur inside the stored sentences, which have no spaces."""
+    queries = spark.range(1).select(F.explode(F.lit(_UNSPACED_QUERIES)).alias("query"))
+    documents = read_spread(spark, data_dir, "scored_archive")
+    hits = search.match_phrases(documents, queries, by_script=True)
+    return hits.select("query", "doc_no", "id", "sentiment", "occurrences", "first_position")
+
+
+def result_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive, and fetch the results of its busiest and its latest id and author.
+
+    One more lookup asks for the busiest author in another case, which is another author.
+    """
+    table = ResultTable(spark, new_folder(spark, "results"), schemas.DOCUMENT)
+    table.append(read_spread(spark, data_dir, "scored_archive"), "archive")
+    lookups = {"other_case": table.lookup("user_id", "Wirefeed_Bot")}
+    for field, kind in (("id", "id"), ("user_id", "author")):
+        values = table.read().where(F.isnotnull(field)).groupBy(field)
+        values = values.agg(F.count("*").alias("docs"), F.max("doc_no").alias("last"))
+        busiest = F.min_by(field, F.struct(-F.col("docs"), field))
+        top, last = values.agg(busiest, F.max_by(field, "last")).first()
+        lookups[f"top_{kind}"] = table.lookup(field, top)
+        lookups[f"last_{kind}"] = table.lookup(field, last)
+    named = [rows.select(F.lit(name).alias("lookup"), "*") for name, rows in lookups.items()]
+    return union_all(*named)

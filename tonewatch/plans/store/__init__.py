@@ -10,16 +10,23 @@ from tonewatch import schemas
 from tonewatch.functions.times import utc_day, utc_week
 from tonewatch.jobs.erasure import erase_results
 from tonewatch.jobs.export import IndexTarget, export_results
-from tonewatch.jobs.store import CurrentResults, DailyRollup
+from tonewatch.jobs.rescore import ErrorRetry
+from tonewatch.jobs.store import CurrentResults, DailyRollup, compact_by_week
 from tonewatch.jobs.term_index import TermIndex
 from tonewatch.operators.messages import arrived_between
+from tonewatch.operators.ordered import consecutive_ranges
+from tonewatch.operators.relational import union_all
 from tonewatch.operators.results import accepted_messages, score_messages, score_records
 from tonewatch.plans import inputs
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.result_catalog import ensure_result_table, load_documents
+from tonewatch.sources.result_table import ResultTable
 from tonewatch.sources.search_index import connector
 from tonewatch.sources.tables import read_spread, read_table, spread, spread_range
-from tonewatch.workspace import new_folder
+from tonewatch.workspace import materialize, new_folder
+
+# What the plans erase: everything from before the archive's second week, and its busiest author.
+_ERASURE = datetime(2024, 1, 8, tzinfo=UTC), ["wirefeed_bot"]
 
 
 def result_table_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +117,70 @@ def result_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     index.add(results.read(), "archive")
     # The second run stands for the next scheduled one, and finds nothing to do.
     for _ in range(2):
-        erase_results(results, index, datetime(2024, 1, 8, tzinfo=UTC), ["wirefeed_bot"])
+        erase_results(results, index, *_ERASURE)
     tokens = index.entries().groupBy("doc_no").agg(F.count("*").cast("int").alias("index_tokens"))
     left = results.read().drop("source", "confidence").join(tokens, "doc_no", "full")
     return left.fillna(0, ["index_tokens"])
+
+
+def named_store_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL sees under a table's name after loads, a compaction, an erasure and retries."""
+    name = f"results_{uuid.uuid4().hex}"
+    table = ResultTable(spark, new_folder(spark, "results"), schemas.DOCUMENT, name)
+    archive = read_table(spark, data_dir, "scored_archive")
+    early = F.col("timestamp") < datetime(2024, 1, 29, tzinfo=UTC)
+    first, second = consecutive_ranges(archive.where(early), "doc_no", 2)
+    loads = {"first": first, "second": second, "rest": archive.where(~early.eqNullSafe(True))}
+
+    def offer(*names: str) -> None:
+        for load in names:
+            table.append(loads[load], load)
+
+    stages = {
+        "loaded": lambda: offer("first", "second"),
+        "compacted": lambda: compact_by_week(table),
+        "appended": lambda: offer("rest"),
+        "erased": lambda: erase_results(table, None, *_ERASURE),
+        "resent": lambda: offer(*loads),
+    }
+    seen = []
+    for stage, run in stages.items():
+        run()
+        figures = spark.sql(
+            """SELECT :stage AS stage, source, sentiment, count(*) AS docs,
+                count(DISTINCT doc_no) AS distinct_docs, sum(length(text)) AS text_chars,
+                max(doc_no) AS last_doc_no
+            FROM IDENTIFIER(:name) GROUP BY source, sentiment""",
+            {"stage": stage, "name": name},
+        )
+        seen.append(materialize(figures, stage))
+    return union_all(*seen)
+
+
+def error_rescore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive and its rollup, score its errors again, and set the two side by side."""
+    folder = new_folder(spark, "rescored")
+    results = ResultTable(spark, f"{folder}/results", schemas.DOCUMENT)
+    rollup = DailyRollup(spark, f"{folder}/rollup")
+    results.append(read_spread(spark, data_dir, "scored_archive"), "archive")
+    rollup.merge(results.read(), "archive")
+    retry = ErrorRetry(results, rollup, f"{folder}/corrections")
+    scorer = inputs.classifier(spark, data_dir)
+    # The second run stands for the next scheduled one, and changes nothing.
+    retry.run(scorer)
+    retry.run(scorer)
+
+    from_results = (
+        results.read()
+        .join(retry.recovered().withColumn("mended", F.lit(True)), "doc_no", "left")
+        .groupBy(F.struct(utc_day("timestamp").alias("day"), "source", "sentiment").alias("group"))
+        .agg(
+            F.count("*").alias("docs"),
+            F.avg("confidence").alias("mean_confidence"),
+            F.count("mended").alias("recovered"),
+        )
+    )
+    from_rollup = rollup.read().select(F.struct(*rollup.KEYS), "docs").toDF("group", "rollup_docs")
+    return from_results.join(from_rollup, "group", "full").select(
+        "group.*", "docs", "mean_confidence", "recovered", "rollup_docs"
+    )
