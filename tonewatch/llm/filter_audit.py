@@ -169,8 +169,8 @@ def _later_copies(texts: DataFrame, judged: DataFrame, hashed: Column) -> DataFr
     )
     suspects = judged.withColumn("lane", lane).join(shared, ["hash", "lane"])
     suspects = suspects.select("doc_id", "hash", "salts").distinct()
-    # Stored, so that the texts are picked out where they are read if the measured size allows it.
-    rows = texts.join(materialize(suspects, "suspects"), "doc_id").withColumn("own_hash", hashed)
+    # The suspects grow with the corpus, so they are never broadcast.
+    rows = texts.join(suspects.hint("merge"), "doc_id").withColumn("own_hash", hashed)
     rows = materialize(rows.where("own_hash = hash").drop("own_hash"), "suspect-texts")
 
     salted = rows.withColumn("salt", lane % F.col("salts"))
