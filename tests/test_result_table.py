@@ -12,6 +12,7 @@ from tonewatch.sources import files
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.keyed_table import read_stored
 from tonewatch.sources.result_table import ResultTable
+from tonewatch.workspace import materialize_in_buckets
 
 
 def by(spark, first: int, *authors: str):
@@ -128,6 +129,13 @@ def test_finding_unseen_messages_shuffles_only_the_log(spark, lexicon, tmp_path)
         assert shuffles_stored_rows(unseen.join(by_path, "id", "left_anti"))
 
 
+def test_a_scratch_table_in_buckets_is_joined_in_place(spark):
+    stored = materialize_in_buckets(spark.range(100).repartition(3, "id"), "id", 3, "numbers")
+    joined = stored.join(spark.range(90, 200).hint("merge"), "id")
+    assert not shuffles_stored_rows(joined) and joined.count() == 10
+    assert spark.catalog.listTables(pattern="scratch*") == []
+
+
 def test_rows_outside_buckets_cannot_be_declared_to_be_in_them(spark, tmp_path):
     ResultTable(spark, str(tmp_path), schemas.DOCUMENT).append(by(spark, 1, "kim"), "a")
     with pytest.raises(ValueError, match="not in buckets"):

@@ -42,6 +42,22 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_in_buckets(df: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
+    """``materialize``, after which any number of joins on ``key`` leave the rows in place.
+
+    Partition ``df`` by ``key`` into as many parts first, so that each bucket is one file.
+    """
+    spark, name = df.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    path = files.qualify(spark, new_folder(spark, label))
+    try:
+        df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+        files.remove_at_exit(spark, path)
+        return spark.table(name)
+    finally:
+        # The scan has learnt of the buckets by now, and an external table leaves its files.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def materialized(df: DataFrame, label: str = "stage") -> Iterator[DataFrame]:
     """``materialize`` for the actions in a block, after which the table is removed."""
