@@ -1,6 +1,9 @@
 """Removal of repeated lines and passages."""
 
 import random
+from collections import Counter
+
+import pytest
 
 from tests.llm.corpus import docs, prose, with_clashes, words
 from tests.support import rows
@@ -77,7 +80,7 @@ def test_a_passage_goes_whole_when_its_parts_came_first_elsewhere(spark, monkeyp
     assert edited[:3] == parts and edited[4:] == ["before1 after1", "before2 after2"]
 
 
-def test_short_lines_go_if_they_are_far_commoner_than_chance(spark):
+def test_short_lines_go_if_they_are_common(spark):
     # Made-up notices, one of them without spaces, between lines that no other text has.
     notices = ["This work is shared under the usual terms.", "Read more", "本站内容未经许可不得转载" * 3]
     own = [[f"word{n}", prose(n, 8), "Yes." if n % 10 == 0 else f"No{n}."] for n in range(40)]
@@ -88,6 +91,41 @@ def test_short_lines_go_if_they_are_far_commoner_than_chance(spark):
     assert edited == ["Hello", texts[0], *map("\n".join, own[1:]), *[twice["text"]] * 21]
 
 
+@pytest.mark.parametrize("others", [200, 20_000])
+def test_short_lines_are_cut_alike_in_a_corpus_of_any_size(spark, others):
+    filler = "\n".join(f"line {number}" for number in range(others))
+    texts = [f"own{n}\nRead more" + "\nThank you" * (n > 0) for n in range(10)]
+    expected = [texts[0], *[text.replace("\nRead more", "") for text in texts[1:]], filler]
+    assert texts_after(docs(spark, *texts, filler)) == expected
+
+
+def test_the_usual_settings_equal_a_walk_over_all_runs_and_lines(spark):
+    rng = random.Random(7)
+    passages = [prose(100 + n, rng.randint(39, 90)) for n in range(6)]
+    lines = [prose(200 + n, length) for n, length in enumerate([1, 2, 8, 19, 20, 30])]
+
+    def line() -> str:
+        own = [f"u{rng.getrandbits(40)}" for _ in range(rng.randint(2, 30))]
+        own.insert(1, rng.choice(["", "", *passages]))
+        return rng.choices([" ".join(own), *lines], [20, 1, 4, 1, 4, 1, 1])[0]
+
+    texts = ["\n".join(f"{line()}\nend{n}x{at}" for at in range(3)) for n in range(50)]
+    counts = Counter(part for text in texts for part in text.split("\n"))
+    seen, expected = set(), []
+    for text in texts:
+        tokens, cut, start = text.split(), set(), 0
+        units = [(at, at + 20) for at in range(len(tokens) - 19)]
+        for part in text.split("\n"):
+            end = start + len(part.split())
+            units += [(start, end)] * (counts[part] >= 10 and end - start < 20)
+            start = end
+        for start, end in units:
+            cut.update(range(start, end) if tuple(tokens[start:end]) in seen else ())
+            seen.add(tuple(tokens[start:end]))
+        expected.append([token for at, token in enumerate(tokens) if at not in cut])
+    assert [text.split() for text in texts_after(docs(spark, *texts).repartition(3))] == expected
+
+
 def test_a_run_of_one_word_gives_few_units():
     units = repeats._units("la " * 10_000, repeats._UNIT_ENDS["line"], 20, True)
     assert len(list(units)) < 10_000 / 19

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tonewatch.functions.text import text_digest
 from tonewatch.operators.relational import top_per_group
 
 # Only so many values exist as Python objects at a time.
@@ -52,8 +53,12 @@ def with_fields(df: DataFrame, struct: Column, names: Sequence[str]) -> DataFram
 
 
 def document_key() -> Column:
-    """Identifies a document even if ids are null or repeat. Nulls in a struct compare equal."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("variant"))
+    """Identifies a document even if ids are null or repeat, by 128 bits of its text's SHA-256.
+
+    Nulls in a struct compare equal.
+    """
+    variant = F.substring(text_digest(F.col("text").cast("string")), 1, 16)
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), variant.alias("variant"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:

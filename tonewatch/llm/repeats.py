@@ -9,85 +9,73 @@ their content, so that two documents choose alike (Schleimer et al., 2003), and
 second time with the words around it. Where those agree too, all of them are a repeat. Where they
 differ, a passage ends nearby, and a second pass hashes every run there to find the very word.
 
-Short lines recur by chance, so they are counted, and cut only if chance cannot explain the count.
+Short lines recur by chance, so they are counted, and cut only from a fixed number of occurrences.
+
+The texts are shuffled once, into a table of buckets. After that only digests and spans move.
 """
 
-import math
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonewatch.llm.columns import document_key, keyed, readable, value_udf, with_fields
-from tonewatch.workspace import materialize
+from tonewatch.llm.columns import keyed, readable, value_udf, with_fields
+from tonewatch.operators.relational import shuffle_partitions
+from tonewatch.workspace import materialize, materialize_in_buckets
 
 _UNIT_ENDS = {"line": re.compile(r"\n\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 _CLAUSE_ENDS = ".!?;:,"
 _WORD = re.compile(r"\S+")
 
 _OCCURRENCE = (
-    "high long, low long, doc_id long, variant int, start int, end int, "
+    "high long, low long, doc_id long, variant long, start int, end int, "
     "beaten boolean, varied boolean, leads boolean"
 )
 _BLOCK_UNITS = 200_000
 _MULTIPLIERS = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPANS = "array<struct<start: int, end: int>>"
-_SHORT_UNITS = "array<struct<digest: binary, length: int, start: int, end: int>>"
+_SHORT_UNITS = "array<struct<digest: binary, start: int, end: int>>"
 
-# Even the commonest word of a language is at most about a tenth of a text. A line without spaces
-# is as long as if it had a word for every so many characters.
-_WORD_CHANCE = 0.1
-_WORD_CHARS = 10
-_FAR_ABOVE_CHANCE = 1e-6
+# The occurrences of one short line are split among up to so many tasks.
+_LANES = 1 << 12
 
 Span = tuple[int, int]
 
 
 def repeated_spans(
-    docs: DataFrame, unit: str = "line", min_words: int = 20, inside_lines: bool = True
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 20,
+    inside_lines: bool = True,
+    min_occurrences: int = 10,
 ) -> DataFrame:
-    """The ``key`` of a document and the ``start`` and ``end`` of each later occurrence in it.
+    """The ``doc_id`` of a document and the ``start`` and ``end`` of each later occurrence in it.
 
-    Spans may overlap. See ``remove_repeats`` for the arguments.
+    ``variant`` tells apart the texts of one id. Spans may overlap. See ``remove_repeats``.
     """
-    unit_end, size = _UNIT_ENDS[unit], max(min_words, 1)
-    texts = docs.where(F.isnotnull("text")).select(document_key().alias("key"), readable())
-    texts = texts.toDF("key", "text").select("key.*", "text")
-    units = partial(_units, unit_end=unit_end, size=size, inside_lines=inside_lines)
-    marks = _marks(_occurrences(texts, units))
-    if size > 1:
-        marks = marks.unionByName(_boilerplate_marks(texts, unit_end, size))
-    mark = F.struct("start", "end", "sure")
-    marks = marks.groupBy(_key()).agg(F.collect_set(mark).alias("marks"))
-
-    marked = keyed(docs).join(_stored(marks, "repeat-marks").hint("shuffle_hash"), "key")
-    marked = marked.select("key.*", readable("row.text").alias("text"), "marks")
-    found = _occurrences(marked, partial(_marked_units, size=size))
-    alike = Window.partitionBy("high", "low", "scatter").orderBy(*_order())
-    return (
-        found.select("high", "low", "doc_id", "variant", "start", "end", _scatter(F.col("beaten")))
-        .withColumn("place", F.dense_rank().over(alike))
-        .where("place > 1 OR scatter IS NOT NULL")
-        .select(_key(), "start", "end")
-    )
+    return _spans(_in_buckets(docs), unit, min_words, inside_lines, min_occurrences)
 
 
 def remove_repeats(
-    docs: DataFrame, unit: str = "line", min_words: int = 20, inside_lines: bool = True
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = 20,
+    inside_lines: bool = True,
+    min_occurrences: int = 10,
 ) -> DataFrame:
     """The documents with every repeat cut from ``text``, and the cuts as ``removed_spans``.
 
     ``unit`` is ``line`` or ``paragraph``. Units are equal if they differ only in case and white
     space. From ``min_words`` words on, every later copy goes; with 1, that is every repeated line.
-    The later copies of a shorter unit go if the corpus has far more of them than chance would give
-    at its length: among a thousand lines as long, 8 words need 3 copies and 2 words about 30.
+    The later copies of a shorter unit go if the corpus has it ``min_occurrences`` times or more.
 
     ``inside_lines`` also finds passages that begin or end within a line: always from twice
     ``min_words`` words on, however they are punctuated, and from ``min_words`` on if so many follow
@@ -98,14 +86,12 @@ def remove_repeats(
     last. Spans are half-open ranges of code points in the original text, in order and apart.
     Every row is returned: a text without repeats, null and empty ones included, is unchanged and
     has no spans, and one that holds nothing else becomes empty. Rows equal in id and text count as
-    one document and are treated alike. An empty table gives an empty one.
+    one document and are treated alike. A very long text is read whole, and its units are ranked in
+    blocks. Other columns stay, but for an earlier ``removed_spans``. An empty table stays empty.
     """
-    spans = (
-        repeated_spans(docs, unit, min_words, inside_lines)
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    )
-    joined = keyed(docs).join(_stored(spans, "repeat-spans").hint("shuffle_hash"), "key", "left")
+    stored = _in_buckets(docs)
+    spans = _spans(stored, unit, min_words, inside_lines, min_occurrences)
+    joined = _with_lists(stored, spans, F.struct("start", "end"), "spans", "left")
     work = F.when(F.isnotnull("spans"), F.struct(readable("row.text").alias("text"), "spans"))
     cut = value_udf(docs.sparkSession, _cut, f"text string, removed_spans {_SPANS}")(work)
     edited = with_fields(joined, cut, ["text", "removed_spans"])
@@ -117,19 +103,70 @@ def remove_repeats(
     return edited.select(row.alias("row")).select("row.*")
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """``materialize``, after which Spark frees that pass's shuffles to make room for the next."""
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(df, label)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
+def _in_buckets(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``doc_id`` and a ``variant``, stored in buckets by ``home``.
+
+    Every unit names its document, so that name is short: the 32 bits of its home, then its rank
+    among the different documents there. Only rows that are equal in id and text share a variant.
+    """
+    spark = docs.sparkSession
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(shuffle_partitions(docs), most)
+    homed = keyed(docs).withColumn("home", F.hash("key")).repartition(buckets, "home")
+    rank = F.dense_rank().over(Window.partitionBy("home").orderBy("key"))
+    variant = F.shiftleft(F.col("home").cast("long"), 32) + rank
+    numbered = homed.select("home", "key.doc_id", variant.alias("variant"), "row")
+    with _freeing_shuffles(spark):
+        return materialize_in_buckets(numbered, "home", buckets, "documents")
+
+
+def _spans(
+    stored: DataFrame, unit: str, min_words: int, inside_lines: bool, min_occurrences: int
+) -> DataFrame:
+    unit_end, size = _UNIT_ENDS[unit], max(min_words, 1)
+    document = "doc_id", "variant", readable("row.text").alias("text")
+    texts = stored.where(F.isnotnull("row.text")).select(*document)
+    units = partial(_units, unit_end=unit_end, size=size, inside_lines=inside_lines)
+    marks = _marks(_occurrences(texts, units))
+    if size > 1:
+        marks = marks.unionByName(_boilerplate_marks(texts, unit_end, size, min_occurrences))
 
+    marked = _with_lists(stored, marks, F.struct("start", "end", "sure"), "marks", "inner")
+    found = _occurrences(marked.select(*document, "marks"), partial(_marked_units, size=size))
+    alike = Window.partitionBy("high", "low", "scatter").orderBy(*_order())
+    return (
+        found.select("high", "low", "doc_id", "variant", "start", "end", _scatter(F.col("beaten")))
+        .withColumn("place", F.dense_rank().over(alike))
+        .where("place > 1 OR scatter IS NOT NULL")
+        .select("doc_id", "variant", "start", "end")
+    )
 
-def _key() -> Column:
-    return F.struct("doc_id", "variant").alias("key")
+
+def _with_lists(
+    stored: DataFrame, found: DataFrame, item: Column, name: str, how: str
+) -> DataFrame:
+    """The stored documents, each with a list of what a pass has ``found`` in it."""
+    lists = found.groupBy(F.col("variant").alias("owner")).agg(F.collect_set(item).alias(name))
+    with _freeing_shuffles(stored.sparkSession):
+        lists = materialize(lists, f"repeat-{name}")
+    # As a second join key, the variant would have Spark shuffle the buckets anew.
+    same = F.expr("home = int(shiftright(owner, 32)) AND variant ^ owner = 0")
+    return stored.join(lists, same, how)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of a pass once it is stored, to make room for the next.
+
+    The setting is the session's. Other queries that end meanwhile lose their shuffle files too,
+    and compute them again if they are rerun.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def _order() -> list[Column]:
@@ -159,27 +196,23 @@ def _marks(found: DataFrame) -> DataFrame:
     )
 
 
-def _boilerplate_marks(texts: DataFrame, unit_end: re.Pattern, size: int) -> DataFrame:
-    """``sure`` marks on the later copies of the short units that are far commoner than chance."""
+def _boilerplate_marks(texts: DataFrame, unit_end: re.Pattern, size: int, least: int) -> DataFrame:
+    """``sure`` marks on the later copies of the short units that occur at ``least`` so often."""
     short = partial(_short_units, unit_end=unit_end, size=size)
     found = value_udf(texts.sparkSession, short, _SHORT_UNITS)("text")
     units = texts.select("doc_id", "variant", F.inline(found)).distinct()
-    units = materialize(units, "short-units")
+    lane = F.pmod(F.hash("variant", "start"), F.lit(_LANES))
+    units = materialize(units.withColumn("lane", lane), "short-units")
     place = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "variant", "start")
-    counted = units.groupBy("digest", "length").agg(
-        (F.count("*") - 1).alias("copies"), F.min(place).alias("first")
-    )
-    lengths = units.groupBy("length").agg(F.count("*").alias("peers"))
-
-    # Chernoff's bound on the chance of so many copies, in logarithms so that nothing underflows.
-    copies = F.col("copies")
-    log_expected = F.log("peers") + F.col("length") * math.log(_WORD_CHANCE)
-    log_chance = copies * (log_expected - F.log(copies) + 1) - F.exp(log_expected)
-    common = counted.join(F.broadcast(lengths), "length").where(
-        (copies > F.exp(log_expected)) & (log_chance < math.log(_FAR_ABOVE_CHANCE))
+    common = (
+        units.groupBy("digest")
+        .agg(F.count("*"), F.min(place), F.collect_set("lane"))
+        .toDF("digest", "occurrences", "first", "lanes")
+        .where(F.col("occurrences") >= least)
+        .select("digest", "first", F.explode("lanes").alias("lane"))
     )
     return (
-        units.join(common.select("digest", "first"), "digest")
+        units.join(common, ["digest", "lane"])
         .where(place != F.col("first"))
         .select("doc_id", "variant", "start", "end", F.lit(True).alias("sure"))
     )
@@ -216,15 +249,13 @@ def _whole_units(folded: str, unit_end: re.Pattern) -> Iterator[tuple[list[str],
             start += len(words)
 
 
-def _short_units(text: str, unit_end: re.Pattern, size: int) -> list[tuple[bytes, int, int, int]]:
-    """The digest, length and range of words of each unit that has under ``size`` words."""
-    found = []
-    for words, start, end in _whole_units(text.casefold(), unit_end):
-        if len(words) < size:
-            normalised = " ".join(words)
-            length = max(len(words), len(normalised) // _WORD_CHARS)
-            found.append((xxhash.xxh3_128_digest(normalised), length, start, end))
-    return found
+def _short_units(text: str, unit_end: re.Pattern, size: int) -> list[tuple[bytes, int, int]]:
+    """The digest and the range of words of each unit that has under ``size`` words."""
+    return [
+        (xxhash.xxh3_128_digest(" ".join(words)), start, end)
+        for words, start, end in _whole_units(text.casefold(), unit_end)
+        if len(words) < size
+    ]
 
 
 def _units(text: str, unit_end: re.Pattern, size: int, inside_lines: bool) -> np.ndarray:

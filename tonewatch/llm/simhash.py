@@ -58,8 +58,8 @@ def near_duplicate_groups(
 
     Null and empty texts have fingerprint 0 and link like any other. Repeated rows each get a row,
     rows that share an id are judged apart, and a null id is never the smallest unless all are.
-    Other columns are ignored, and an empty table gives an empty one. ``cell_rows`` affects only
-    how the work is divided.
+    A very long text is hashed whole, a window at a time. Other columns are ignored, whatever their
+    names, and an empty table gives an empty one. ``cell_rows`` affects only how work is divided.
     """
     grouped = _grouped(docs, shingle_words, max_distance, cell_rows)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
@@ -70,7 +70,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, that with the smallest id, as it came."""
     firsts = _grouped(docs, shingle_words, max_distance, cell_rows).where("key = first")
-    return once_per_key(keyed(docs)).join(firsts.select("key"), "key", "semi").select("row.*")
+    # Spark would move a semi join below ``once_per_key``, and then shuffle the texts twice.
+    return once_per_key(keyed(docs)).join(firsts.select("key").distinct(), "key").select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
