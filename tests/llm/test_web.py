@@ -1,7 +1,10 @@
 """Main-text extraction and URL filtering, on made-up pages and hosts."""
 
 import random
+import re
+from html import unescape
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,10 +14,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, with_clashes, words
-from tests.support import frame, physical_plan, rows
-from tonewatch.llm.queries import URL_RULES
-from tonewatch.llm.urls import judge_urls, train_url_model, trees_as_sql, weak_labels
+from tests.support import data_folder, frame, physical_plan, rows, write_tables
+from tonewatch.llm.queries import URL_RULES, page_texts, url_verdicts
+from tonewatch.llm.urls import (
+    ABUSE_WORDS,
+    evaluate_url_model,
+    is_held_out,
+    judge_urls,
+    train_url_model,
+    trees_as_sql,
+    weak_labels,
+)
 from tonewatch.llm.web_text import extract_main_text, main_text
+from tonewatch.sources.tables import table_path
 
 STORY = [prose(seed, 60) for seed in range(4)]
 PARAGRAPHS = "".join(f"<p>{paragraph}" for paragraph in STORY)
@@ -55,6 +67,44 @@ PAGES = {
         f"<div class=related><article><h1>No</h1>{PARAGRAPHS}</article></div><article>Yes",
         "Yes",
     ),
+    "a wrapper that is named for its sidebar": (
+        f"<div class=content-sidebar-wrap><div>{PARAGRAPHS}</div><div class=sidebar><p>{STORY[0]}"
+        "</div></div><p>Copyright 2024, all rights reserved.",
+        WHOLE,
+    ),
+    "a story right inside such a wrapper": (
+        f"<div class=content-sidebar-wrap>{PARAGRAPHS}</div><div>Copyright 2024.</div>", WHOLE
+    ),
+    "the only article element is a teaser": (
+        f"<div>{PARAGRAPHS * 3}</div><article><h2>Next</h2><p>{prose(9, 60)}</article>",
+        " ".join([WHOLE] * 3),
+    ),
+    "linked headline and list items": (
+        f"<div><h1><a href=/>Title</a></h1>{PARAGRAPHS}<ul>"
+        + "<li><a href=/x>A very long name of a source</a> (pdf)" * 3,
+        f"Title {WHOLE}" + " A very long name of a source (pdf)" * 3,
+    ),
+    "names that tell a subject": (
+        f"<article>{PARAGRAPHS}<section id=related-work><h2 id=social-media>Media</h2><p>It fell"
+        " to <span class=share-price>$5</span> today. <span class=ad-label>Advert</span></section>",
+        f"{WHOLE} Media It fell to $5 today.",
+    ),
+    "a discussion that is longer than the story": (
+        f"<main><h1>Title</h1><p>{STORY[0]}<div id=discussion>{PARAGRAPHS * 9}</div></main>",
+        f"Title {STORY[0]}",
+    ),
+    "a headline above the article, and deep tables in it": (
+        f"<main><h1>Title</h1><article>{PARAGRAPHS}<div><div><table><tr><td>1<td>2</table></div>",
+        f"Title {WHOLE} 1 2",
+    ),
+    "an unnamed column of prose beside the article": (
+        f"<div><article><h1>A</h1>{PARAGRAPHS}</article><div><h3>Us</h3><p>{STORY[0]}</div></div>",
+        f"A {WHOLE}",
+    ),
+    "tied paths": (
+        "<div class=a><p>One, two.</div><nav>No</nav><div class=b><p>Six, ten.</div>",
+        "One, two. Six, ten.",
+    ),
     "nothing but furniture": ("<nav>Home</nav><article></article><div class=ad>Buy</div>", ""),
     "cut inside a tag": ("<![odd]><p>Text &amp more<a href='x", "Text & more"),
     "plain text": ("1 < 2", "1 < 2"),
@@ -68,6 +118,25 @@ def test_main_text(case):
     assert main_text(html) == expected
 
 
+def article_by_pattern(html: str) -> str:
+    article = re.search(r"(?s)<article>(.*)</article>", html)[1]
+    return " ".join(unescape(re.sub(r"<[^>]*>", " ", re.sub(r"</?b>", "", article))).split())
+
+
+def test_the_query_gives_the_text_of_each_article_element(spark):
+    data = data_folder("sf0.01")
+    pages = rows(spark.read.parquet(table_path(data, "pages")), "page_id", "html")
+    expected = [(page_id, article_by_pattern(html)) for page_id, html in pages]
+    assert rows(page_texts(spark, data), "page_id", "text") == expected
+
+
+def test_the_ratios_alone_find_the_articles():
+    for html in pq.read_table(table_path(data_folder("sf0.1"), "pages"))["html"].to_pylist():
+        bare = re.sub(r"<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", html)
+        assert main_text(bare) == main_text(html) == article_by_pattern(html)
+        assert main_text(html, threshold=0) != main_text(html)
+
+
 @given(
     st.lists(st.sampled_from("<p> </p> <a> </a> <li> </div> <b <![ <!-- &# < x <nav> <td>".split()))
 )
@@ -105,6 +174,51 @@ def test_trees_judge_unseen_urls_without_python_or_a_shuffle(spark):
     assert not any(node in physical_plan(judged) for node in ("Python", "UDF", "Exchange"))
 
 
+def test_held_out_sites_are_judged_by_their_words_and_not_by_a_hyphen(spark, tmp_path):
+    # Made-up sites. No list knows the words of the abusive ones, and both kinds have hyphens.
+    rng, entries = random.Random(5), []
+    for name in set(words(rng, 900)):
+        label = int(rng.random() < 0.3)
+        word = rng.choice([["garden", "books", "kitchen"], ["jackpot", "payday", "keygen"]][label])
+        host = f"{name}{rng.choice('-.')}{word}.tld{rng.randrange(400)}"
+        entries += [{"url": f"http://{at}{host}/", "label": label} for at in ("", "www.")]
+    labelled = frame(spark, "url string, label int", *entries)
+    pages = labelled.withColumn("page_id", F.xxhash64("url"))
+
+    judged = url_verdicts(spark, write_tables(tmp_path, pages=pages, url_labels=labelled))
+    unseen = rows(judged.where("held_out").join(pages, "page_id"), "host", "label", "verdict")
+    assert len(unseen) == 2 * len({host.removeprefix("www.") for host, *_ in unseen}) > 200
+    assert {row[1:] for row in unseen} == {(0, "allow"), (1, "block")}
+
+    model = train_url_model(labelled.where(~is_held_out()), trees=2)
+    assert len(model.suffix_rates) > 256
+    missed = frame(spark, "url string, label int", {"url": "http://a.books.tld1/", "label": 1})
+    bad = sum(label for _, label, _ in unseen)
+    assert rows(evaluate_url_model(labelled.where(is_held_out()).union(missed), model)) == [
+        (len(unseen) + 1, 1.0, bad / (bad + 1))
+    ]
+
+
+def test_the_query_equals_its_rules_and_words_applied_one_by_one(spark):
+    data, expected = data_folder("sf0.01"), []
+    pages = spark.read.parquet(table_path(data, "pages"))
+    for page_id, url in rows(pages, "page_id", "url"):
+        host, slash, path = re.split("[?#]", url.partition("://")[2])[0].partition("/")
+        host, path = host.lower(), slash + path
+        fitting = [
+            (len(rule.host + rule.path), rule.host + rule.path, rule.verdict)
+            for rule in URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        listed = "block" if set(re.findall("[a-z]+", host)) & set(ABUSE_WORDS) else "allow"
+        expected.append((page_id, host, path, *max(fitting, default=(0, None, listed))[1:]))
+    assert rows(url_verdicts(spark, data).drop("risk", "held_out")) == expected
+
+    unseen = url_table(spark, "http://casino.example.com/en/1", "http://my-garden.example.com/en/1")
+    judged = judge_urls(unseen, train_url_model(weak_labels(pages, URL_RULES), trees=2))
+    assert [verdict for _, verdict in rows(judged, "url", "verdict")] == ["block", "allow"]
+
+
 def test_trees_as_sql_equal_the_fitted_model(spark):
     table = spark.range(300).selectExpr(
         "id % 17 / 1e5 AS x", "-id % 7 AS y", "id * id % 3 AS label"

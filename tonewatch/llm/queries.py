@@ -23,6 +23,7 @@ from tonewatch.llm import (
     urls,
     web_text,
 )
+from tonewatch.sources import files
 from tonewatch.sources.tables import spread, table_path
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
@@ -68,7 +69,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes of each document, beside its source's size and target."""
+    """How many words the mix takes of each document, and where, beside its source's target."""
     docs = read(spark, data_dir, "documents")
     return mixing.mix_sources(docs, SOURCE_WEIGHTS, MIX_BUDGET, MAX_REPEATS).usage()
 
@@ -98,11 +99,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow each page's URL: by the rules, or else by trees trained on weak labels."""
+    """Whether to allow each page's URL: by the rules, or else by trees.
+
+    They learn from the folder's ``url_labels`` (url, label) if it has them, and else from weak
+    labels. The sites that are ``held_out`` teach them nothing.
+    """
     pages = read(spark, data_dir, "pages").select("page_id", "url")
-    model = urls.train_url_model(urls.weak_labels(pages, URL_RULES))
-    judged = urls.judge_urls(pages, model, URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
+    if files.exists(spark, table_path(data_dir, "url_labels")):
+        labelled = read(spark, data_dir, "url_labels")
+    else:
+        labelled = urls.weak_labels(pages, URL_RULES)
+    model = urls.train_url_model(labelled.where(~urls.is_held_out()))
+    judged = urls.judge_urls(pages, model, URL_RULES).withColumn("held_out", urls.is_held_out())
+    return judged.select("page_id", "host", "path", "rule", "verdict", "risk", "held_out")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +131,11 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_audit.audit_filters(docs, read(spark, data_dir, "labels"))
 
 
-def token_table(docs: DataFrame) -> DataFrame:
-    """doc_id, ids, n_tokens and round_trip under the default SentencePiece model."""
+def token_table(docs: DataFrame, *kept: str) -> DataFrame:
+    """doc_id, ids, n_tokens and round_trip under the default model, and the ``kept`` columns."""
     encoded = pieces.encode_pieces(docs, pieces.PieceModel(), verify=True)
     count = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long")
-    return encoded.select("doc_id", "ids", count.alias("n_tokens"), "round_trip")
+    return encoded.select("doc_id", "ids", count.alias("n_tokens"), "round_trip", *kept)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ The trees are fitted with MLlib and then written out as one SQL expression. Judg
 a plain projection: no Python, no shuffle, and the same on tables and on streams.
 """
 
+import json
 import re
 import string
 from collections.abc import Iterator, Sequence
@@ -28,9 +29,11 @@ ABUSE_WORDS = (
 ).split()
 
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
-_SUFFIXES_KEPT = 256
 _SUFFIX_PRIOR_ROWS = 20
 
+# A word of host names is suspect if so many blocked sites have it, and such a share of all that do.
+_SUSPECT_SITES, _SUSPECT_SHARE = 3, 0.8
+
 
 class Rule(NamedTuple):
     """A verdict for a host with its subdomains, and for the paths that start with ``path``."""
@@ -42,11 +45,16 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``margin`` is SQL over the features; ``suffix_rates`` is each suffix's share of blocks."""
+    """``margin`` is SQL over the features, of which two rest on statistics of the labels.
+
+    ``suffix_rates`` is each suffix's share of blocks, the commonest suffix first.
+    ``suspect_words`` are counted in the host name.
+    """
 
     margin: str
     suffix_rates: dict[str, float]
     usual_rate: float
+    suspect_words: tuple[str, ...] = ()
 
 
 def url_parts() -> dict[str, Column]:
@@ -74,8 +82,8 @@ def weak_labels(
 ) -> DataFrame:
     """A ``label`` for each ``url``, for when nobody has labelled any: 1 if a word is in its host.
 
-    The trees never see the words, and learn what else such URLs have in common. URLs that only a
-    rule blocks get no label, because a rule states a policy that their spelling need not show.
+    Trees learn little from these beyond the words themselves. URLs that only a rule blocks get no
+    label, because a rule states a policy that their spelling need not show.
     """
     listed = rf"(?<![a-z])(?:{'|'.join(map(re.escape, words))})(?![a-z])"
     ruled_out = matching_rule(rules)["verdict"].eqNullSafe(BLOCK)
@@ -84,12 +92,17 @@ def weak_labels(
 
 
 def train_url_model(
-    labelled: DataFrame, max_rows: int = 20_000, trees: int = 12, depth: int = 4
+    labelled: DataFrame,
+    max_rows: int = 20_000,
+    trees: int = 12,
+    depth: int = 4,
+    words: Sequence[str] = ABUSE_WORDS,
 ) -> UrlModel:
     """Fit boosted trees on at most ``max_rows`` rows of ``url`` and ``label`` (1 block, 0 allow).
 
     The sample is shared evenly between the labels and weighted back to their true shares. Null
     URLs and labels teach nothing. With one label the model always gives that, and with none allow.
+    The suspect words are the given ``words`` and those that set the sample's blocked sites apart.
     """
     known = labelled.where(F.isnotnull("url")).select("url", F.col("label").cast("int"))
     sample, counts = balanced_sample(known.where("label IN (0, 1)"), "url", max_rows)
@@ -106,16 +119,36 @@ def train_url_model(
     rates = sample.groupBy(_suffix().alias("suffix")).agg(
         (blocked / (F.sum("weight") + _SUFFIX_PRIOR_ROWS)).alias("rate"), F.count("*").alias("rows")
     )
-    commonest = rates.orderBy(F.desc("rows"), "suffix").limit(_SUFFIXES_KEPT).collect()
+    commonest = rates.orderBy(F.desc("rows"), "suffix").collect()
     suffix_rates = {row.suffix: row.rate for row in commonest}
+    suspect = tuple(sorted({*words, *_suspect_words(sample)}))
 
-    features = _features(suffix_rates, usual)
+    features = _features(suffix_rates, usual, suspect)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     examples = assembler.transform(sample.withColumns(features))
     examples = materialize(examples.select("features", "label", "weight"), "url-features")
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, weightCol="weight", seed=0)
     fitted = learner.fit(examples)
-    return UrlModel(trees_as_sql(fitted, list(features)), suffix_rates, usual)
+    return UrlModel(trees_as_sql(fitted, list(features)), suffix_rates, usual, suspect)
+
+
+def is_held_out(folds: int = 5) -> Column:
+    """True for the ``url`` of one site in ``folds``. A site's pages are never on both sides."""
+    return F.pmod(F.xxhash64(_site(url_parts()["host"])), F.lit(folds)) == 0
+
+
+def evaluate_url_model(labelled: DataFrame, model: UrlModel, threshold: float = 0.5) -> DataFrame:
+    """The ``urls`` that have a label, and the ``precision`` and ``recall`` of the trees' blocks.
+
+    Give it sites that the model has not seen. A share of nothing is null.
+    """
+    known = labelled.select("url", F.col("label").cast("int")).where("label IN (0, 1)")
+    blocked, bad = F.col("verdict") == BLOCK, F.col("label") == 1
+    return judge_urls(known.dropna(), model, threshold=threshold).agg(
+        F.count("*").alias("urls"),
+        F.try_divide(F.count_if(blocked & bad), F.count_if(blocked)).alias("precision"),
+        F.try_divide(F.count_if(blocked & bad), F.count_if(bad)).alias("recall"),
+    )
 
 
 def judge_urls(
@@ -125,10 +158,11 @@ def judge_urls(
 
     A rule decides if one fits; otherwise a risk from ``threshold`` on blocks. A ``url`` that is
     null or lacks ``://`` has an empty host and path, fits no rule and is left to the trees. Each
-    row is judged on its own, so repeated rows stay and an empty table gives an empty one.
+    row is judged whole and on its own, however long, so repeated rows stay and an empty table gives
+    an empty one. Other columns stay, unless they have the name of an added one.
     """
     parts = with_computed(pages.select("url", F.struct("*").alias("row")), **url_parts())
-    features = _features(model.suffix_rates, model.usual_rate)
+    features = _features(model.suffix_rates, model.usual_rate, model.suspect_words)
     scored = with_computed(parts, matched=matching_rule(rules), **features)
     scored = with_computed(scored, risk=F.expr(f"1 / (1 + exp(-2 * ({model.margin})))"))
     learnt = F.when(F.col("risk") >= threshold, BLOCK).otherwise(ALLOW)
@@ -165,15 +199,26 @@ def _precedence(rule: Rule) -> tuple:
     return len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK
 
 
-def _features(suffix_rates: dict[str, float], usual_rate: float) -> dict[str, Column]:
+def _suspect_words(sample: DataFrame) -> list[str]:
+    sites = sample.groupBy(_site(F.col("host")).alias("host")).agg(F.max("label").alias("label"))
+    words = sites.select(F.explode(_host_words()).alias("word"), "label").groupBy("word")
+    words = words.agg(F.sum("label").alias("blocked"), F.avg("label").alias("share"))
+    suspect = words.where((F.col("blocked") >= _SUSPECT_SITES) & (F.col("share") >= _SUSPECT_SHARE))
+    return [row.word for row in suspect.collect()]
+
+
+def _features(
+    suffix_rates: dict[str, float], usual_rate: float, suspect_words: Sequence[str]
+) -> dict[str, Column]:
     url, host, path = _url(), F.col("host"), F.col("path")
-    rates = F.create_map(*[F.lit(value) for pair in suffix_rates.items() for value in pair])
-    rate = F.try_element_at(rates.cast("map<string, double>"), _suffix())
+    rates = F.from_json(F.lit(json.dumps(suffix_rates)), "map<string, double>")
+    rate = F.try_element_at(rates, _suffix())
     features = {
+        "suspect_words": F.size(F.filter(_host_words(), lambda word: word.isin(*suspect_words))),
         "url_length": F.length(url),
         "host_length": F.length(host),
         "path_length": F.length(path),
-        "site_length": F.length(F.regexp_replace(host, r"^(?:www|m)\.", "")),
+        "site_length": F.length(_site(host)),
         "host_depth": _occurrences(host, "."),
         "path_depth": F.regexp_count(path, F.lit("[^/]+")),
         "host_hyphens": _occurrences(host, "-"),
@@ -194,6 +239,14 @@ def _url() -> Column:
     return F.coalesce(F.col("url").cast("string"), F.lit(""))
 
 
+def _site(host: Column) -> Column:
+    return F.regexp_replace(host, r"^(?:www|m)\.", "")
+
+
+def _host_words() -> Column:
+    return F.array_distinct(F.regexp_extract_all("host", F.lit("[a-z]+"), 0))
+
+
 def _suffix() -> Column:
     return F.substring_index(F.substring_index("host", ":", 1), ".", -1)
 

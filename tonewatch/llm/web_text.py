@@ -1,61 +1,41 @@
 """The main text of web pages, by tag-path ratios (after Wu, Li, Hu and Wu, 2013).
 
 Blocks of an article share a path of tags from the root, and hold far more text and punctuation,
-in all and per block, than those on other paths. These four figures are summed per path, smoothed
-over neighbouring paths so that a heading is judged with its paragraphs, fused into one value, and
-held against a share of the page's best value. Markup that declares itself to be a menu, advert or
-the like is believed, because on a page with a short article such parts have the better ratios.
-Only a name that would take the page's one article with it, as ``sidebar-left`` can, is overruled.
+in all and per block, than those on other paths.
+
+1. These four figures are summed per path, leaving out the text of links.
+2. They are smoothed, by pooling the paths of a container and passing a share up to its parent.
+3. They are fused into one value. The container with the best one is the page's core.
+4. Each path is held against a share of that value. One within the core, or a heading beside it,
+   is judged by the core's value, and any other by its own.
+
+Class names, article elements and the headline only scale the values. A name above the core turns
+out to describe the whole layout, and then counts for nothing.
 """
 
+import math
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
 from tonewatch.llm.columns import readable, value_udf
+from tonewatch.llm.html_blocks import FOREIGN, HEADINGS, Block, Path, read_blocks
 
-# Elements of HTML, by the part that they play here.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
-)
-_PROSE = set(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table "
-    "tbody tfoot th thead tr ul".split()
-)
-_NEVER_CONTENT = set(
-    "aside audio button canvas dialog footer iframe menu nav noscript object script select style "
-    "svg template textarea title video".split()
-)
-_ARTICLE = {"article", "main"}
-_ENDS_UNCLOSED = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-
-# Words by which a class, id or role marks the parts of a page around its article.
-_FURNITURE = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
-)
-_BY_MARKUP, _BY_NAME = "markup", "name"
-_LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _PUNCTUATION = re.compile(r"[.,;:!?、。！，？]")
 
-# How much of a container's figures reaches its parent, and its children.
-_UPWARD, _DOWNWARD = 0.5, 0.3
-_OUTSIDE_ARTICLE = 0.02
+# How much of a container's figures reaches its parent.
+_UPWARD = 0.5
+
+# A headline adds as much to its container as a paragraph of several sentences is worth.
+_HEADLINE = 60.0
+
+# Factors for text that is in no paragraph, for a container within an article element, for a path
+# outside the core, and further for one in another article than the core or outside the core's.
+_BARE_TEXT, _IN_ARTICLE, _OUTSIDE_CORE, _OTHER_ARTICLE = 0.3, 1.5, 0.5, 0.2
+
+# So many links with no word between them are a menu.
+_MENU_LINKS = 3
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.2) -> DataFrame:
@@ -63,8 +43,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.2) -> DataFrame:
 
     Character references are decoded, white space becomes single spaces, and blocks are joined in
     page order by one space. Paths that tie are all kept. A page that is null, empty or without
-    content gives an empty text, and broken markup is read as far as it makes sense. Each row is
-    handled on its own, without a shuffle, so repeated rows stay and an empty table stays empty.
+    content gives an empty text, broken markup is read as far as it makes sense, and a very long
+    page is read whole. Each row is handled on its own, without a shuffle, so repeated rows stay and
+    an empty table stays empty. Other columns stay, but for an earlier ``text``.
     """
     extract = value_udf(pages.sparkSession, lambda html: main_text(html, threshold), "string")
     return pages.withColumn("text", extract(readable("html")))
@@ -72,162 +53,88 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.2) -> DataFrame:
 
 def main_text(html: str | None, threshold: float = 0.2) -> str:
     """The main text of one page; see ``extract_main_text``."""
-    page = _Page()
-    page.feed(html or "")
-    page.close()
-    values = _path_values(page)
-    least = threshold * max(values.values(), default=0)
-    return " ".join(text for path, text, _ in page.blocks if values[path] >= least and values[path])
-
-
-class _Path:
-    """The block elements from the root to a block. Equal paths of a page are one object."""
-
-    def __init__(self, parent: "_Path | None", tag: str, mark: str | None):
-        self.parent, self.tag, self.mark, self.children = parent, tag, mark, {}
-        self.in_article = tag in _ARTICLE or bool(parent and parent.in_article)
-        # Headings, paragraphs and lists belong to the container around them.
-        nested = parent and (tag in _PROSE or parent.container.tag == "article")
-        self.container = parent.container if nested else self
-        self.form = self if tag == "form" else parent and parent.form
-        self.wraps_page = False
-
-
-class _Page(HTMLParser):
-    """Collects a page's ``paths``, parents first, and ``blocks`` of (path, text, linked chars)."""
-
-    def __init__(self):
-        super().__init__()
-        self.paths, self.blocks = [_Path(None, "", None)], []
-        self._open, self._open_tags = [("", self.paths[0])], Counter()
-        self._text, self._linked, self._in_link = [], 0, False
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        self._in_link |= tag == "a"
-        if tag in ("html", "head", "body") or tag in _VOID:
-            self._text.append("" if tag in _INLINE else " ")
-            return
-        named = dict(attrs)
-        if tag in _INLINE and not _furniture_mark(tag, named, True):
-            if self._open_tags[tag] and self._open[-1][0] == tag:
-                self._push(tag, self._open[-1][1])
-            return
-        self._end_block()
-        if tag not in _INLINE and tag not in _NEVER_CONTENT - {"aside", "footer", "nav"}:
-            while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS_UNCLOSED.get(tag, ()):
-                self._pop()
-        parent = self._open[-1][1]
-        mark = _furniture_mark(tag, named, parent.in_article)
-        step = tag, None if tag in _PROSE else named.get("class") or named.get("id"), mark
-        if step not in parent.children:
-            parent.children[step] = _Path(parent, tag, mark)
-            self.paths.append(parent.children[step])
-        if parent.form and tag in ("h1", *_ARTICLE):
-            parent.form.wraps_page = True
-        self._push(tag, parent.children[step])
-
-    def handle_endtag(self, tag: str) -> None:
-        self._in_link &= tag != "a"
-        if self._open_tags[tag]:
-            self._end_block()
-            while self._pop() != tag:
-                pass
-        elif tag not in _INLINE:
-            self._text.append(" ")
-
-    def handle_data(self, data: str) -> None:
-        self._text.append(data)
-        self._linked += len(data.strip()) if self._in_link else 0
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read ``<![...]>`` as a comment, as browsers do. The base class raises on odd ones."""
-        return self.parse_bogus_comment(start, report)
-
-    def close(self) -> None:
-        if self.rawdata.startswith("<") and self.rawdata[1:2].strip():
-            self.rawdata = ""
-        super().close()
-        self._end_block()
-
-    def _push(self, tag: str, path: _Path) -> None:
-        self._open.append((tag, path))
-        self._open_tags[tag] += 1
-
-    def _pop(self) -> str:
-        tag, _ = self._open.pop()
-        self._open_tags[tag] -= 1
-        return tag
-
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._text).split()):
-            self.blocks.append((self._open[-1][1], text, self._linked))
-        self._text, self._linked = [], 0
-
-
-def _furniture_mark(tag: str, attrs: dict, in_article: bool) -> str | None:
-    """What shows an element to be no content, if anything does."""
-    if tag in _NEVER_CONTENT or (tag == "header" and not in_article):
-        return _BY_MARKUP
-    if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or ""):
-        return _BY_MARKUP
-    names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
-    words = {word.lower() for word in _NAME_PART.findall(_LAYOUT_CLASS.sub("", names))}
-    return _BY_NAME if words & _FURNITURE or ("header" in words and not in_article) else None
-
-
-def _furniture(page: _Page) -> set[_Path]:
-    """The paths that are marked as no content, or lie within one that is."""
-
-    def marked(overruled: set[_Path]) -> set[_Path]:
-        found = set()
-        for path in page.paths:
-            if path.parent in found or (path.mark and path not in overruled):
-                found.add(path)
-        return found
-
-    furniture = marked(set())
-    if any(path.tag in _ARTICLE and path not in furniture for path in page.paths):
-        return furniture
-    headlines = (p for p in page.paths if p.tag == "main" or (p.tag == "h1" and p.in_article))
-    path, around = next(headlines, None), set()
+    paths, blocks = read_blocks(html or "")
+    shares = _path_shares(paths, blocks)
+    return " ".join(block.text for block in blocks if shares[block.path] >= threshold)
+
+
+def _path_shares(paths: list[Path], blocks: list[Block]) -> dict[Path, float]:
+    """The value of each path that has blocks, as a share of the core's."""
+    by_path = defaultdict(list)
+    for block in blocks:
+        by_path[block.path].append(block)
+    values = _container_values(paths, by_path)
+    core = _core(paths, values)
+    if core is None:
+        return dict.fromkeys(by_path, 0.0)
+
+    above = _ancestors(core)
+    scope = core.article if core.article and core.article.tag == "article" else core
+    within, beside = _below({scope}, paths), _below({scope.parent or scope}, paths)
+    named = _below({path for path in paths if path.hint < 1 and path not in above}, paths)
+
+    def share(path: Path) -> float:
+        apart = path.article is not core.article
+        not_teaser = path.article is None or path.article in above
+        leads_in = path.tag == "h1" or (path.tag in HEADINGS and path.container is scope.parent)
+        if (path in within and not apart) or (leads_in and path in beside and not_teaser):
+            value = 1.0
+        else:
+            value = values[path.container] / values[core] * _OUTSIDE_CORE
+            value *= _OTHER_ARTICLE if apart and value < _OUTSIDE_CORE else 1
+        return value * FOREIGN if path in named or _is_menu(path, by_path[path]) else value
+
+    return {path: share(path) for path in by_path}
+
+
+def _container_values(paths: list[Path], by_path: dict[Path, list[Block]]) -> dict[Path, float]:
+    figures = {path: [0.0] * 4 for path in paths if path.container is path}
+    for path, blocks in by_path.items():
+        chars = sum(len(block.unlinked) for block in blocks)
+        marks = sum(len(_PUNCTUATION.findall(block.unlinked)) for block in blocks) + 1
+        ratios = chars, chars / len(blocks), marks, marks / len(blocks)
+        _add(figures[path.container], ratios, _BARE_TEXT if path.container is path else 1)
+    for container in reversed(figures):
+        if container.parent:
+            _add(figures[container.parent.container], figures[container], _UPWARD * container.hint)
+
+    headed = {path.container for path in by_path if path.tag == "h1" and path.container.parent}
+    return {
+        container: (math.prod(own) ** 0.25 + _HEADLINE * (container in headed))
+        * (_IN_ARTICLE if container.article else 1)
+        for container, own in figures.items()
+    }
+
+
+def _core(paths: list[Path], values: dict[Path, float]) -> Path | None:
+    """The best container. Against a name above it, it must be worth half a headline at least."""
+    hints = {None: 1.0}
+    for path in paths:
+        hints[path] = hints[path.parent] * path.hint
+    core = max(values, key=lambda container: values[container] * hints[container])
+    return core if values[core] > (0 if hints[core] == 1 else _HEADLINE / 2) else None
+
+
+def _is_menu(path: Path, blocks: list[Block]) -> bool:
+    if path.tag in HEADINGS or sum(block.links for block in blocks) < _MENU_LINKS:
+        return False
+    return not any(character.isalnum() for block in blocks for character in block.unlinked)
+
+
+def _ancestors(path: Path | None) -> set[Path]:
+    found = set()
     while path:
-        if path.mark == _BY_NAME:
-            around.add(path)
+        found.add(path)
         path = path.parent
-    return marked(around)
-
-
-def _path_values(page: _Page) -> dict[_Path, float]:
-    """The fused value of each path that has blocks; 0 if it cannot be content."""
-    sums = {}
-    for path, text, linked in page.blocks:
-        blocks, chars, marks, links = sums.get(path, (0, 0, 0, 0))
-        marks += len(_PUNCTUATION.findall(text))
-        sums[path] = blocks + 1, chars + len(text), marks, links + linked
-
-    # Per container: text and punctuation in all, and per block.
-    ratios = {path: [0.0] * 4 for path in page.paths if path.container is path}
-    weights, furniture = {}, _furniture(page)
-    for path, (blocks, chars, marks, links) in sums.items():
-        excluded = path in furniture or (path.form and not path.form.wraps_page)
-        weights[path] = 0 if excluded else max(1 - links / chars, 0.01)
-        weights[path] *= 1 if path.in_article else _OUTSIDE_ARTICLE
-        figures = chars, chars / blocks, marks + 1, (marks + 1) / blocks
-        _add(ratios[path.container], figures, weights[path])
-
-    nested = [(path, path.parent.container) for path in ratios if path.parent]
-    for container, outer in reversed(nested):
-        _add(ratios[outer], ratios[container], _UPWARD)
-    for container, outer in nested:
-        ratios[container] = [
-            max(own, _DOWNWARD * around) for own, around in zip(ratios[container], ratios[outer])
-        ]
-
-    def fused(path: _Path) -> float:
-        length, length_ratio, marks, mark_ratio = ratios[path.container]
-        return weights[path] * (length * length_ratio * marks * mark_ratio) ** 0.25
-
-    return {path: fused(path) for path in sums}
+    return found
+
+
+def _below(tops: set[Path], paths: list[Path]) -> set[Path]:
+    found = set(tops)
+    for path in paths:
+        if path.parent in found:
+            found.add(path)
+    return found
 
 
 def _add(totals: list[float], figures: tuple | list, weight: float) -> None:
