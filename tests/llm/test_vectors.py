@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import components, with_clashes
-from tests.support import column, frame, rows
-from tonewatch.llm import nn_descent
+from tests.support import column, frame, rows, write_tables
+from tonewatch.llm import nn_descent, queries
 from tonewatch.llm.hamming_search import nearest_codes, sign_code
 from tonewatch.llm.nn_descent import Descent, near_duplicate_vectors
 
@@ -48,19 +48,30 @@ def test_links_of_pairs_saturated_lists_and_crowds_equal_brute_force(spark):
     assert rows(found, *RESULT) == brute_force(vectors, labels)
 
 
-def test_descent_finds_the_links_that_seeding_missed(spark, monkeypatch):
-    monkeypatch.setattr(nn_descent, "_orders_needed", lambda *_: 2)
-    monkeypatch.setattr(nn_descent, "_STRIP_ROWS", 2)
-    vectors = clustered([15] * 12, noise=0.05)
-    table = embeddings(spark, vectors.tolist(), [0] * len(vectors))
+def test_the_query_finds_by_descent_what_the_seed_misses(spark, tmp_path):
+    vectors = clustered([30] * 10 + [12] * 30 + [2] * 50 + [1] * 500, noise=0.1)
+    labels = np.zeros(len(vectors), int)
+    table = embeddings(spark, vectors.tolist(), labels.tolist())
+    found = queries.embedding_near_duplicates(spark, write_tables(tmp_path, embeddings=table))
+    assert rows(found, *RESULT) == brute_force(vectors, labels)
+    assert found.first().audit_recall == 1
+
+    with pytest.raises(RuntimeError, match=r"found only [1-6]\d\.\d%"):
+        near_duplicate_vectors(table, 0.98, Descent(max_rounds=0, max_passes=1))
 
-    def recall(rounds: int) -> float:
-        descent = Descent(window=1, max_rounds=rounds, max_passes=1, min_recall=0.9)
-        return near_duplicate_vectors(table, 0.98, descent).first().audit_recall
 
-    with pytest.warns(UserWarning, match="audit"):
-        assert recall(0) < 0.6
-    assert recall(6) > 0.95
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "_count_tile", None)
+    vectors = clustered([5000], noise=0.02)
+    found = near_duplicate_vectors(embeddings(spark, vectors.tolist(), [0] * 5000))
+    assert set(rows(found, "n_links", "component_id", "audit_recall")) == {(4999, 0, 1.0)}
+
+
+@pytest.mark.parametrize("sizes, recall", [([1] * 300, None), ([2] + [1] * 300, 1.0)])
+def test_a_recall_is_reported_only_if_it_was_measured(spark, sizes, recall):
+    vectors = clustered(sizes, noise=0.05)
+    table = embeddings(spark, vectors.tolist(), [0] * len(vectors))
+    assert near_duplicate_vectors(table, 0.98, Descent(audit_rows=2)).first().audit_recall == recall
 
 
 def test_odd_vectors(spark):

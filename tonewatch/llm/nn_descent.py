@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-1. Each distinct vector gets a first list of neighbours from those near it in random-projection
-   orders.
+1. Each distinct vector gets a few first neighbours from those near it in random-projection orders.
+   Only sign sketches are sorted, and only the vectors of the likely pairs are fetched.
 2. In each round, the neighbours of a vector are compared with each other and improve their lists.
-   A list that holds nothing but links is saturated, and doubles.
-3. Pairs at or above the threshold are kept as links. A vector that saturates even the longest list
-   is compared, in tiles, with everything that links connect it to, so list lengths cap nothing.
+   A list that holds nothing but links is saturated, and doubles. Lists keep no neighbour beyond
+   twice the angle of a link, so a vector that has nothing near it costs no further work.
+3. Pairs at or above the threshold are kept as links, and make the groups. A group of n near copies
+   has n^2 links, which no lists can hold. So the links of a vector that saturates the longest list
+   are counted and not listed: at once where the triangle inequality proves them, else in tiles.
 4. An audit compares some vectors with all. If too many of their links were missed, the search
    goes on with new projections.
 """
@@ -13,6 +15,7 @@
 import math
 import warnings
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,12 +27,17 @@ from pyspark.sql import functions as F
 from tonewatch.llm.tiles import pair_tiles, side
 from tonewatch.operators.graphs import connected_components
 from tonewatch.operators.relational import top_per_group, union_all
-from tonewatch.workspace import materialize
+from tonewatch.workspace import materialize, materialized
 
-_OFFER = "node long, neighbour long, cosine double"
+_PAIR = "node long, neighbour long"
+_OFFER, _OFFER_COLUMNS = f"{_PAIR}, cosine double", ["node", "neighbour", "cosine"]
 _CODE_BITS = 62
+_SKETCH_BITS = 128
 _STRIP_ROWS = 128
 
+# A link's sketches differ in more bits than expected by under so many standard deviations.
+_SKETCH_DEVIATIONS = 6
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -37,9 +45,11 @@ Batches = Iterator[pa.RecordBatch]
 class Descent:
     """How hard to search. No setting can make a pair below the threshold a link.
 
-    Lists start with ``neighbours`` entries and double up to ``max_neighbours``. A vector is first
-    compared with ``window`` others on each side, in as many orders as should find all but
-    ``seed_miss`` of the links. The audit takes at most ``audit_rows`` vectors.
+    Lists start with ``neighbours`` entries and double up to ``max_neighbours``. The first ones are
+    picked among ``window`` others on each side, in as many orders as should bring all but
+    ``seed_miss`` of the lone pairs that close. The audit takes at most ``audit_rows`` vectors.
+    The search ends at ``min_recall``; after ``max_passes`` it warns, or fails if that is below
+    ``required_recall``.
     """
 
     neighbours: int = 5
@@ -49,6 +59,7 @@ class Descent:
     max_rounds: int = 12
     audit_rows: int = 2000
     min_recall: float = 0.99
+    required_recall: float = 0.9
     max_passes: int = 5
     tile_rows: int = 1024
 
@@ -60,8 +71,9 @@ def near_duplicate_vectors(
 
     Each row gets its ``n_links`` to other rows, the smallest id that links reach as
     ``component_id``, whether it is that one (``kept``), and the ``audit_recall`` of the run: the
-    mean share of an audited vector's links that were found. A run that ends below the wanted
-    recall also warns.
+    mean share of an audited vector's links that were found. If no evenly drawn vector has a link,
+    the audit draws among those that were found to have one, and so cannot see a lone pair that was
+    missed. With none of those either, the recall is unknown and null.
 
     Only rows with equal labels and equally long vectors are compared, in double precision. A null
     label, and a vector that is null, empty, zero or holds a null or non-finite component, link
@@ -107,35 +119,75 @@ def near_duplicate_vectors(
     )
 
 
-def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float]:
+def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float | None]:
     """The nodes with their ``component`` and ``links``, and the audited recall."""
     orders = _orders_needed(nodes.count(), threshold, descent)
-    truth = _audit(nodes, threshold, descent.audit_rows)
-    lists, offered = None, []
-    for attempt in range(descent.max_passes):
-        offers = _seed(nodes, range(attempt * orders, (attempt + 1) * orders), threshold, descent)
-        for round_no in range(descent.max_rounds + 1):
-            offered.append(materialize(offers, "offers"))
-            lists = materialize(_improve(lists, offered[-1], threshold, descent), "neighbours")
-            gained = lists.where(F.expr("fresh AND NOT crowded") & (F.col("cosine") >= threshold))
-            if round_no and gained.isEmpty():
-                break
-            offers = _neighbours_of_neighbours(nodes, lists, threshold, descent)
-
-        links = union_all(*offered).where(F.col("cosine") >= threshold)
-        linked = materialize(_count_links(nodes, lists, links, threshold, descent), "linked")
-        found = F.avg(F.least(F.col("links") / F.col("true_links"), F.lit(1.0)))
-        recall = linked.join(truth, "node").agg(F.coalesce(found, F.lit(1.0))).first()[0]
-        if recall >= descent.min_recall:
-            break
-    else:
-        warnings.warn(f"The audit found only {recall:.1%} of the links.", stacklevel=3)
+    truth = _audit(nodes, nodes, threshold, descent.audit_rows)
+    lists, links = _Latest("neighbours"), _Latest("links")
+    with lists.stored, links.stored:
+        for attempt in range(descent.max_passes):
+            own_orders = range(attempt * orders, (attempt + 1) * orders)
+            offers, near = _seed(nodes, own_orders, threshold, descent), None
+            for _ in range(descent.max_rounds + 1):
+                with materialized(offers, "offers") as offers:
+                    lists.replace(_improve(lists.rows, offers, threshold, descent))
+                    links.replace(_add_links(links.rows, offers, threshold))
+                if lists.rows.where("fresh AND NOT crowded").isEmpty():
+                    break
+                # Only the seed brings in nodes, so the others' vectors are left behind once.
+                near = near or materialize(nodes.join(lists.rows, "node", "left_semi"), "near")
+                offers = _neighbours_of_neighbours(near, lists.rows, threshold, descent)
+
+            linked = _count_links(nodes, lists.rows, links.rows, threshold, descent)
+            linked = materialize(linked, "linked")
+            recall = _recall(linked, truth)
+            if recall is None and not links.rows.isEmpty():
+                among = nodes.join(linked.where("links > 0"), "node", "left_semi")
+                recall = _recall(linked, _audit(nodes, among, threshold, descent.audit_rows))
+            if recall is None or recall >= descent.min_recall:
+                return linked, recall
+
+    shortfall = f"The audit found only {recall:.1%} of the links."
+    if recall < descent.required_recall:
+        raise RuntimeError(f"{shortfall} Allow a wider window, more rounds or more passes.")
+    warnings.warn(shortfall, stacklevel=3)
     return linked, recall
 
 
+class _Latest:
+    """The ``rows`` of the last round. A round's table is removed once the next one is stored."""
+
+    def __init__(self, label: str):
+        self.label, self.rows, self.stored = label, None, ExitStack()
+
+    def replace(self, rows: DataFrame) -> None:
+        with self.stored.pop_all():
+            self.rows = self.stored.enter_context(materialized(rows, self.label))
+
+
+def _add_links(links: DataFrame | None, offers: DataFrame, threshold: float) -> DataFrame:
+    ends = F.least("node", "neighbour").alias("a"), F.greatest("node", "neighbour").alias("b")
+    new = offers.where(F.col("cosine") >= threshold).select(*ends)
+    return (new if links is None else new.union(links)).distinct()
+
+
+def _recall(linked: DataFrame, truth: DataFrame) -> float | None:
+    found = F.avg(F.least(F.col("links") / F.col("true_links"), F.lit(1.0)))
+    return linked.join(truth, "node").agg(found).first()[0]
+
+
+def _angle(cosine: float) -> float:
+    return math.acos(min(max(cosine, -1.0), 1.0))
+
+
+def _least_listed(threshold: float) -> float:
+    """The cosine at twice the angle of a link. A neighbour beyond it can share no link."""
+    return math.cos(min(2 * _angle(threshold), math.pi))
+
+
 def _orders_needed(size: int, threshold: float, descent: Descent) -> int:
     """Two vectors stay close in an order if no hyperplane parts them until few rows are left."""
-    together = 1 - math.acos(min(threshold, 1.0)) / math.pi
+    together = 1 - _angle(threshold) / math.pi
     hit = together ** math.log2(max(size / (2 * descent.window), 1))
     return max(math.ceil(math.log(descent.seed_miss) / math.log(1 - min(hit, 0.9))), 1)
 
@@ -146,46 +198,89 @@ def _seed(nodes: DataFrame, orders: range, threshold: float, descent: Descent) -
     def with_codes(batches: Batches) -> Batches:
         for batch in batches:
             units = _unit_rows(batch["vector"])
+            sketch = np.packbits(_signs(units, (orders.start, 1), _SKETCH_BITS), axis=1)
+            high, low = sketch.view(np.int64).T
             for order in orders:
-                planes = np.random.default_rng(order).normal(size=(units.shape[1], _CODE_BITS))
-                code = (units @ planes > 0) @ (1 << np.arange(_CODE_BITS))
+                code = _signs(units, (order, 0), _CODE_BITS) @ (1 << np.arange(_CODE_BITS))
                 group = batch["space"].to_numpy() ^ order
-                yield batch.select(["node", "vector"]).append_column(
-                    "group", pa.array(group)
-                ).append_column("code", pa.array(code))
+                yield pa.record_batch(
+                    {"group": group, "code": code, "node": batch["node"], "high": high, "low": low}
+                )
 
-    vector_type = nodes.schema["vector"].dataType.simpleString()
-    coded = nodes.select("node", "space", "vector").mapInArrow(
-        with_codes, f"node long, vector {vector_type}, group long, code long"
+    def measure(batches: Batches) -> Batches:
+        for batch in batches:
+            cosine = (_unit_rows(batch["vector"]) * _unit_rows(batch["other"])).sum(axis=1)
+            for ends in (["node", "neighbour"], ["neighbour", "node"]):
+                offers = pa.record_batch([*batch.select(ends).columns, cosine], _OFFER_COLUMNS)
+                yield offers.filter(cosine >= _least_listed(threshold))
+
+    odds = _angle(threshold) / math.pi
+    bits = _SKETCH_BITS * odds + _SKETCH_DEVIATIONS * math.sqrt(_SKETCH_BITS * odds * (1 - odds))
+    pairs = (
+        nodes.select("node", "space", "vector")
+        .mapInArrow(with_codes, "group long, code long, node long, high long, low long")
+        .repartitionByRange("group", "code", "node")
+        .sortWithinPartitions("group", "code", "node")
+        .mapInArrow(partial(_likely_pairs, reach=descent.window, bits=bits), _PAIR)
+        .distinct()
     )
-    in_order = coded.repartitionByRange("group", "code", "node")
-    compare = partial(_compare_nearby, reach=descent.window, threshold=threshold, descent=descent)
-    return in_order.sortWithinPartitions("group", "code", "node").mapInArrow(compare, _OFFER)
+    return (
+        pairs.join(nodes.select("node", "vector").hint("merge"), "node")
+        .join(nodes.selectExpr("node AS neighbour", "vector AS other").hint("merge"), "neighbour")
+        .mapInArrow(measure, _OFFER)
+    )
+
+
+def _signs(units: np.ndarray, seed: tuple[int, int], bits: int) -> np.ndarray:
+    return units @ np.random.default_rng(seed).normal(size=(units.shape[1], bits)) > 0
+
+
+def _likely_pairs(batches: Batches, reach: int, bits: float) -> Batches:
+    """Pair each row with the most alike within ``reach``, if their sketches are ``bits`` close.
+
+    It is also paired with the next row that is so close, which chains a cluster together.
+    """
+    for batch in batches:
+        group, node = batch["group"].to_numpy(), batch["node"].to_numpy()
+        high, low = (batch[half].to_numpy().view(np.uint64) for half in ("high", "low"))
+        least = np.full(len(batch), bits + 1)
+        partners = np.full((2, len(batch)), -1)
+        for step in range(min(reach, len(batch) - 1), 0, -1):
+            apart = np.bitwise_count(high[step:] ^ high[:-step])
+            apart += np.bitwise_count(low[step:] ^ low[:-step])
+            close = np.flatnonzero((apart <= bits) & (group[step:] == group[:-step]))
+            partners[1, close] = close + step
+            for own, other in ((close, close + step), (close + step, close)):
+                better = apart[close] < least[own]
+                least[own[better]], partners[0, own[better]] = apart[close][better], other[better]
+        own, other = node[np.nonzero(partners >= 0)[1]], node[partners[partners >= 0]]
+        yield pa.record_batch({"node": np.minimum(own, other), "neighbour": np.maximum(own, other)})
 
 
 def _neighbours_of_neighbours(
     nodes: DataFrame, lists: DataFrame, threshold: float, descent: Descent
 ) -> DataFrame:
-    """Offers from comparing the nodes that a node lists, or is listed by, with each other."""
-    forward = lists.selectExpr("node AS group", "neighbour AS node", "cosine", "fresh", "crowded")
-    reverse = lists.selectExpr("neighbour AS group", "node", "cosine", "fresh", "false AS crowded")
-    around = (
-        forward.union(reverse)
-        .groupBy("group", "node")
-        .agg(F.max("cosine").alias("cosine"), *[F.max(f).alias(f) for f in ("fresh", "crowded")])
-    )
-    around = top_per_group(around, ["group"], [F.desc("cosine"), "node"], descent.max_neighbours)
-    whole = Window.partitionBy("group")
-    wanted = F.max("fresh").over(whole) & ~F.max("crowded").over(whole)
-    members = around.withColumn("wanted", wanted).where("wanted").select("group", "node")
-    compare = partial(
-        _compare_nearby, reach=descent.max_neighbours, threshold=threshold, descent=descent
+    """Offers from comparing the nodes that a node lists, or is listed by, with each other.
+
+    That is done where a list which can still grow has gained an entry.
+    """
+    growing = F.expr("fresh AND NOT crowded AS fresh")
+    forward = lists.select(F.col("node").alias("group"), F.col("neighbour").alias("node"), growing)
+    reverse = lists.where("NOT crowded").selectExpr("neighbour AS group", "node", "cosine", "fresh")
+    closest = [F.desc("fresh"), F.desc("cosine"), "node"]
+    reverse = top_per_group(reverse, ["group"], closest, descent.max_neighbours)
+    members = (
+        forward.union(reverse.select(*forward.columns))
+        .groupBy("group")
+        .agg(F.collect_set("node").alias("members"), F.max("fresh").alias("fresh"))
+        .where("fresh AND size(members) > 1")
+        .select("group", F.explode("members").alias("node"))
     )
     return (
-        members.join(nodes.select("node", "vector"), "node")
+        members.join(nodes.select("node", "vector").hint("merge"), "node")
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(compare, _OFFER)
+        .mapInArrow(partial(_compare_groups, threshold=threshold, descent=descent), _OFFER)
     )
 
 
@@ -213,27 +308,23 @@ def _count_links(
     nodes: DataFrame, lists: DataFrame, links: DataFrame, threshold: float, descent: Descent
 ) -> DataFrame:
     """Each node's ``component``, and its ``links`` to the rows of other nodes."""
-    ends = F.least("node", "neighbour").alias("a"), F.greatest("node", "neighbour").alias("b")
-    edges = materialize(links.select(*ends).distinct(), "links")
     crowded = lists.where("crowded").select("node", "crowded").distinct()
     members = materialize(
-        nodes.join(connected_components(edges), "node")
+        nodes.join(connected_components(links), "node")
         .join(crowded, "node", "left")
         .select("component", "node", "vector", "copies", F.isnotnull("crowded").alias("crowded")),
         "members",
     )
-
-    # Links between two ordinary nodes are in their lists. All others are counted in tiles.
     ordinary = members.where("NOT crowded")
     listed = (
-        edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         .join(ordinary.select("node"), "node")
         .join(ordinary.selectExpr("node AS other", "copies AS links"), "other")
     )
-    tiled = pair_tiles(members.where("crowded"), members, ["component"], descent.tile_rows)
-    tiled = tiled.applyInArrow(lambda tile: _count_tile(tile, threshold), "node long, links long")
     counts = union_all(
-        listed.select("node", "links"), tiled, members.select("node", "component")
+        listed.select("node", "links"),
+        _links_of_crowds(members, threshold, descent.tile_rows),
+        members.select("node", "component"),
     ).groupBy("node")
     counts = counts.agg(F.sum("links").alias("links"), F.max("component").alias("component"))
     return nodes.join(counts, "node", "left").select(
@@ -246,10 +337,56 @@ def _count_links(
     )
 
 
-def _audit(nodes: DataFrame, threshold: float, rows: int) -> DataFrame:
-    """The ``true_links`` of those of ``rows`` evenly drawn nodes that have any."""
+def _links_of_crowds(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Parts of each ``node``'s ``links``: all those with a crowded node at either end.
+
+    Crowded nodes within half a link's angle of their centre are a core, and all link with each
+    other. So however many near copies a tight group has, no two of them are compared.
+    """
+    unit = F.arrow_udf(_unit_lists, "array<double>")("vector")
+    crowded = members.where("crowded").withColumn("unit", unit)
+    centres = (
+        crowded.select("component", F.posexplode("unit"))
+        .groupBy("component", "pos")
+        .agg(F.sum("col").alias("total"))
+        .groupBy("component")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"),
+            F.sqrt(F.sum(F.pow("total", 2))).alias("length"),
+        )
+    )
+    along = F.expr("aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (a, b) -> a + b)")
+    in_core = along > F.col("length") * (math.cos(_angle(threshold) / 2) + 1e-12)
+    # Stored, so that Spark measures the centres and can broadcast them or split a large group.
+    crowded = crowded.join(materialize(centres, "centres"), "component")
+    crowded = materialize(crowded.select(*members.columns, in_core.alias("core")), "crowds")
+    core, loose = crowded.where("core"), crowded.where("NOT core")
+    ordinary = members.where("NOT crowded")
+    sizes = materialize(core.groupBy("component").agg(F.sum("copies").alias("size")), "cores")
+
+    def side_of(pairing: int, nodes: DataFrame, credited: bool = True) -> DataFrame:
+        marks = F.lit(pairing).alias("pairing"), F.lit(credited).alias("credited")
+        return nodes.select("component", "node", "vector", "copies", *marks)
+
+    tiles = pair_tiles(
+        side_of(0, loose).union(side_of(1, core)),
+        union_all(
+            side_of(0, loose, credited=False),
+            side_of(0, core),
+            side_of(0, ordinary),
+            side_of(1, ordinary),
+        ),
+        ["component", "pairing"],
+        tile_rows,
+    )
+    tiled = tiles.applyInArrow(lambda tile: _count_tile(tile, threshold), "node long, links long")
+    return core.join(sizes, "component").selectExpr("node", "size - copies AS links").union(tiled)
+
+
+def _audit(nodes: DataFrame, among: DataFrame, threshold: float, rows: int) -> DataFrame:
+    """The ``true_links``, if any, of ``rows`` nodes that are evenly drawn ``among`` some."""
     vectors = nodes.select("node", "space", "vector", "copies")
-    drawn = nodes.orderBy(F.xxhash64("digest")).limit(rows).select(*vectors.columns).toArrow()
+    drawn = among.orderBy(F.xxhash64("digest")).limit(rows).select(*vectors.columns).toArrow()
     probes = nodes.sparkSession.sparkContext.broadcast(drawn.combine_chunks().to_batches())
 
     def count(batches: Batches) -> Batches:
@@ -266,11 +403,12 @@ def _audit(nodes: DataFrame, threshold: float, rows: int) -> DataFrame:
     return materialize(counted.groupBy("node").agg(F.sum("links").alias("true_links")), "audit")
 
 
-def _compare_nearby(batches: Batches, reach: int, threshold: float, descent: Descent) -> Batches:
-    """Offer each row its best among the rows of its ``group`` that lie within ``reach`` of it.
+def _compare_groups(batches: Batches, threshold: float, descent: Descent) -> Batches:
+    """Offer each row its best among the rows of its ``group``, which lie next to it.
 
     A row is also offered its weakest link, which ties a dense cluster to those next to it.
     """
+    reach = 2 * descent.max_neighbours
     for batch in batches:
         units = _unit_rows(batch["vector"])
         nodes, groups = batch["node"].to_numpy(), batch["group"].to_numpy()
@@ -284,8 +422,8 @@ def _compare_nearby(batches: Batches, reach: int, threshold: float, descent: Des
             ranked = np.sort(cosines, axis=1)[:, ::-1]
             links = (ranked >= threshold).sum(axis=1)
             length = links.clip(descent.neighbours, descent.max_neighbours).clip(1, ranked.shape[1])
-            worst = np.take_along_axis(ranked, length[:, None] - 1, axis=1).clip(-1.5)
-            wanted = cosines >= worst
+            worst = np.take_along_axis(ranked, length[:, None] - 1, axis=1)
+            wanted = cosines >= worst.clip(_least_listed(threshold))
             wanted &= wanted.cumsum(axis=1) <= 2 * length[:, None]
             weakest = np.where(cosines >= threshold, cosines, 2).argmin(axis=1)
             wanted[links > 0, weakest[links > 0]] = True
@@ -293,16 +431,16 @@ def _compare_nearby(batches: Batches, reach: int, threshold: float, descent: Des
             offers.append((nodes[own][row], nodes[near][column], cosines[row, column]))
         if offers:
             columns = [np.concatenate(column) for column in zip(*offers)]
-            yield pa.record_batch(columns, names=["node", "neighbour", "cosine"])
+            yield pa.record_batch(columns, _OFFER_COLUMNS)
 
 
 def _count_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """The links of a tile's crowded nodes, and those of its ordinary nodes to the crowded ones."""
-    crowded, members = side(tile, "left"), side(tile, "right")
-    links = _links(crowded, members, threshold)
-    ordinary = ~members["crowded"].to_numpy(zero_copy_only=False)
-    nodes = crowded["node"].to_numpy(), members["node"].to_numpy()[ordinary]
-    counts = links @ members["copies"].to_numpy(), crowded["copies"].to_numpy() @ links[:, ordinary]
+    """The links between the sides of a tile, for its left nodes and its ``credited`` right ones."""
+    left, right = side(tile, "left"), side(tile, "right")
+    links = _links(left, right, threshold)
+    credited = right["credited"].to_numpy(zero_copy_only=False)
+    nodes = left["node"].to_numpy(), right["node"].to_numpy()[credited]
+    counts = links @ right["copies"].to_numpy(), left["copies"].to_numpy() @ links[:, credited]
     return pa.table({"node": np.concatenate(nodes), "links": np.concatenate(counts)})
 
 
@@ -314,6 +452,12 @@ def _links(left: pa.RecordBatch, right: pa.RecordBatch, threshold: float) -> np.
     return (own[:, :width] @ others[:, :width].T >= threshold) & distinct
 
 
+def _unit_lists(vectors: pa.Array) -> pa.Array:
+    lengths, units = vectors.value_lengths().to_numpy(), _unit_rows(vectors)
+    edges = np.append(0, lengths.cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(edges, units[np.arange(units.shape[1]) < lengths[:, None]])
+
+
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     """The vectors as rows of length 1 in double precision, the shorter ones padded with zeros."""
     lengths = vectors.value_lengths().to_numpy()
