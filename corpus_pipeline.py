@@ -10,7 +10,7 @@ rows, and an empty table passes through as an empty one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.llm import language, mixing, queries, repeats, simhash
+from tonewatch.llm import language, mixing, pre_tokens, queries, repeats, simhash
 from tonewatch.sources.tables import spread
 from tonewatch.workspace import materialize
 
@@ -18,7 +18,7 @@ from tonewatch.workspace import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or whose language is ambiguous.
 
-    The model learns from the documents that carry a ``lang``. Without any, nothing is identified.
+    The model learns from the documents that carry a ``lang``. Without any, none is ambiguous.
     """
     return language.keep_identified(spread(docs), language.train_language_model(docs))
 
@@ -36,14 +36,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source to its target: a document appears twice, once or not at all."""
+    """Take each source to its target: a document appears twice, once or not at all.
+
+    Each file of the result is in the order of the schedule.
+    """
     mix = mixing.mix_sources(docs, queries.SOURCE_WEIGHTS, queries.MIX_BUDGET, queries.MAX_REPEATS)
     return _recounted(mixing.mixed_documents(docs, mix))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row, each checked by decoding it again."""
-    return queries.token_table(spread(docs))
+    """The SentencePiece ids of every row, each checked by decoding it again.
+
+    ``position`` rises in the order in which the mix was stored, which is the order to train in.
+    """
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("position"))
+    return queries.token_table(spread(numbered), "position")
 
 
 STAGES = [
@@ -57,6 +64,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, storing each in the shared folder."""
+    # The last stage needs this file, which had better be missed now than hours later.
+    pre_tokens.tokenizer_file().stat()
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

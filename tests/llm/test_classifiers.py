@@ -1,7 +1,11 @@
 """Language identification and toxicity, judged on rows that they were not trained on."""
 
+import math
 import random
+import re
 import string
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pytest
@@ -21,6 +25,7 @@ from tonewatch.llm.sampling import balanced_sample
 from tonewatch.llm.toxicity import score_toxicity, train_toxicity_model
 
 LABEL = "doc_id long, toxic int"
+MIXTURES = list(product(SYLLABLES, repeat=2))
 
 # Invented words that stand in for insults.
 INSULTS = ["grumblewort", "snarfhead", "blightbrain"]
@@ -55,6 +60,43 @@ def test_ngrams_stay_within_words_wherever_windows_end(monkeypatch):
     assert np.array_equal(hasher.counts("cde ab ab"), whole)
 
 
+def plain_buckets(text: str, letters: str, lengths: range, bits: int) -> list[int]:
+    """The bucket of every n-gram of every word, one character at a time."""
+    found = []
+    for word in re.findall(f"[{letters}\x80-\U0010ffff]+", text.lower()):
+        for gram in [f" {word} "[at : at + n] for n in lengths for at in range(len(word) + 3 - n)]:
+            hashed = reduce(lambda state, c: (state ^ ord(c)) * 0x9E3779B1 % 2**32, gram, 0)
+            found.append(hashed >> (32 - bits))
+    return found
+
+
+def test_languages_equal_decoding_bit_by_bit(spark, languages):
+    texts = [f"{prose(n, 1 + n % 4, a)} {prose(n, 2, b)}" for n, (a, b) in enumerate(MIXTURES)]
+    judged = rows(identify_language(docs(spark, *texts), languages), "doc_id", "lang_pred", "score")
+    for text, (_, language, score) in zip(texts, judged, strict=True):
+        grams = plain_buckets(text, "a-z", range(2, 5), 16)
+        margins = sum(languages.weights[gram].astype(float) for gram in grams) / len(grams) ** 0.5
+        odds = {
+            name: math.prod((1 + math.exp(-b * m)) ** -t for b, m, t in zip(word, margins, trust))
+            for name, word, trust in zip(languages.languages, languages.codewords, languages.trust)
+        }
+        assert language == max(odds, key=odds.get)
+        assert score == pytest.approx(odds[language] / sum(odds.values()), abs=1e-4)
+
+
+def test_toxicity_equals_the_softmax_of_the_averaged_vectors(spark, toxicity):
+    texts = [insulting(1, INSULTS), insulting(2, ["snarf4head"]), prose(3, 9), "É"]
+    table = docs(spark, *texts)
+    scored = rows(score_toxicity(table.union(table), toxicity), "doc_id", "score")
+    assert scored[::2] == scored[1::2]
+    vectors = dict(zip(toxicity.subwords.tolist(), toxicity.vectors))
+    for text, (_, score) in zip(texts, scored[::2], strict=True):
+        grams = plain_buckets(text, "a-z0-9", range(3, 7), 20)
+        mean = sum((vectors.get(gram, 0) for gram in grams), np.zeros(8)) / (len(grams) + 400)
+        odds = np.exp(mean @ toxicity.output + toxicity.bias)
+        assert score == pytest.approx(odds[1] / odds.sum(), abs=1e-4)
+
+
 def test_a_sample_is_bounded_even_and_repeatable(spark):
     labelled = spark.range(5000).selectExpr(
         "id", "if(id < 7, 'rare', if(id > 9, 'usual', null)) label"

@@ -1,7 +1,9 @@
 """Targets, schedule and documents of a mix."""
 
 import random
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -57,6 +59,21 @@ def test_slots_hold_equal_blocks_and_every_stretch_follows_the_weights(mix):
         assert all(abs(stretch[s] - 100 * n / len(slots)) <= 3 for s, n in totals.items())
 
 
+def test_slots_equal_walking_the_golden_ratio_points(corpus, mix):
+    blocks = [-(-round(target) // 16) for _, target in rows(mix.sources, "source_no", "target")]
+    edges, left, expected = list(accumulate(blocks)), list(blocks), []
+    for slot in range(2 * sum(blocks)):
+        source = bisect_right(edges, (slot + 1) * (5**0.5 - 1) / 2 % 1 * sum(blocks))
+        left[source] -= 1
+        expected += [(slot, source)] * (left[source] >= 0)
+    assert sorted(set(rows(mix.segments, "slot", "source_no"))) == expected
+
+    names, owners = dict(rows(mix.sources, "source_no", "source")), dict(expected)
+    placed = rows(mixed_documents(corpus, mix, with_places=True), "doc_id", "slot", "source")
+    assert all(names[owners[slot]] == source for _, slot, source in placed)
+    assert placed == rows(mix.usage().selectExpr("doc_id", "explode(slots)", "source"))
+
+
 def test_reruns_agree_however_the_input_is_partitioned(corpus, mix):
     again = mix_sources(corpus.repartition(5), (3, 1, 2), budget=1.0, block_words=16)
     columns = "slot", "offset", "key.doc_id", "epoch", "first_word", "words"

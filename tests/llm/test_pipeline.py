@@ -4,11 +4,13 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import SYLLABLES, docs, prose, with_clashes
-from tests.support import data_folder, rows, write_tables
+from tests.support import data_folder, plan_nodes, rows, session_settings, write_tables
 from tonewatch.llm import queries
+from tonewatch.llm.columns import keyed
 from tonewatch.plans.plain_sql import plain_sql
 from tonewatch.sources.tables import table_path
 from tonewatch.workspace import materialize
@@ -89,11 +91,44 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     texts = dict(rows(edited.where("n_chars = length(text)"), "doc_id", "text"))
     assert texts == dict(rows(distinct, "doc_id", "text")) | {36: prose(36, 200)}
     assert Counter(ids(mixed))[1] == 2 and ids(encoded.where("round_trip")) == ids(mixed)
+    stored_order = [row.doc_id for row in mixed.select("doc_id").collect()]
+    assert [doc_id for _, doc_id in rows(encoded, "position", "doc_id")] == stored_order
     size = sum(len(text.split()) for text in texts.values())
     assert sum(len(text.split()) for (text,) in rows(mixed, "text")) == pytest.approx(
         1.5 * size, abs=2
     )
 
 
+def test_texts_without_id_or_lang_survive_though_their_short_hashes_collide(spark):
+    texts = spark.range(400_000).selectExpr("concat('text ', md5(string(id))) AS text")
+    twins = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    keys = keyed(texts.withColumn("doc_id", F.lit(None))).groupBy(F.hash("key"))
+    twins = twins.union(keys.agg(F.collect_list("row.text"))).where("size(texts) > 1")
+    colliding = sorted({text for (pair,) in rows(twins, "texts") for text in pair})
+    table = docs(spark, *[{"doc_id": None, "text": text} for text in colliding])
+    with pytest.warns(UserWarning, match="No language"):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            table = materialize(stage(spark, table, "unused"), name)
+            assert sorted({text for (text,) in rows(table, "text")}) == colliding != []
+
+
+@pytest.mark.parametrize(
+    "stage, kept, text_shuffles",
+    [
+        (corpus_pipeline.drop_near_duplicates, [1, 3], 1),
+        (corpus_pipeline.cut_repeated_passages, [1, 2, 3], 0),
+        (corpus_pipeline.mix_sources, [3, 3], 1),
+        (corpus_pipeline.encode_pieces, [1, 2, 3], 0),
+    ],
+)
+def test_a_later_stage_takes_null_and_empty_texts(spark, stage, kept, text_shuffles):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = stage(spark, materialize(docs(spark, None, "", "two words")), "unused")
+        exchanges = [node for node in plan_nodes(result) if node.nodeName() == "Exchange"]
+        assert sum("text:" in node.schema().catalogString() for node in exchanges) == text_shuffles
+        assert [doc_id for (doc_id,) in rows(result, "doc_id")] == kept
+
+
+@pytest.mark.filterwarnings("ignore:No language")
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_tables(tmp_path, documents=docs(spark)))) == []

@@ -8,6 +8,7 @@ Radeva, 2008). A few wrong bits therefore do not change the answer.
 
 import math
 import random
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,7 +98,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language is neither undetermined nor ambiguous, with their columns."""
+    """The documents whose language is neither undetermined nor ambiguous, with their columns.
+
+    An empty model can hold nothing against any text, so it warns and keeps all that have a letter.
+    """
+    if not model.languages:
+        warnings.warn("No language was learnt; only texts without a letter go.", stacklevel=2)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select("row.*")
 

@@ -38,9 +38,19 @@ class Mix:
     sources: DataFrame
     segments: DataFrame
 
+    def uses(self) -> DataFrame:
+        """Each time that a ``key`` is taken: its ``words``, and its ``place`` (slot and offset)."""
+        return self.segments.groupBy("key", "epoch").agg(
+            F.min(F.struct("slot", "offset")).alias("place"), F.sum("words").alias("words")
+        )
+
     def usage(self) -> DataFrame:
-        """Per document: doc_id, size, its source's size and target, and the words ``taken``."""
-        taken = self.segments.groupBy("key").agg(F.sum("words").alias("taken"))
+        """Per document: doc_id, size, its source's size and target, and the words ``taken``.
+
+        ``slots`` are those in which it begins, one for each time that it is taken.
+        """
+        slots = F.sort_array(F.collect_list("place.slot")).alias("slots")
+        taken = self.uses().groupBy("key").agg(F.sum("words").alias("taken"), slots)
         return (
             self.documents.join(taken, "key", "left")
             .join(self.sources, "source_no")
@@ -51,6 +61,7 @@ class Mix:
                 "target",
                 F.coalesce("taken", F.lit(0)).alias("taken"),
                 "source",
+                F.coalesce("slots", F.array()).alias("slots"),
             )
         )
 
@@ -70,9 +81,10 @@ def mix_sources(
     more than ``max_repeats`` times its size; what it lacks is shared among the others by weight.
     Each source then gives its target, rounded to a word, so one document of it may be cut short.
 
-    A null or empty text has size 0 and is never taken. Rows equal in id and text are one document,
-    of the first of their sources. Other columns are ignored, an empty table gives empty tables,
-    and the same input and ``seed`` give the same mix however it is partitioned.
+    A null or empty text has size 0 and is never taken, and a very long one spans many blocks. Rows
+    equal in id and text are one document, of the first of their sources. Other columns are ignored
+    whatever their names, an empty table gives empty tables, and the same input and ``seed`` give
+    the same mix however it is partitioned.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     sized = materialize(
@@ -92,25 +104,21 @@ def mix_sources(
     return Mix(documents, sources.drop("quota", "blocks"), segments.select(*columns))
 
 
-def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: Mix, with_places: bool = False) -> DataFrame:
     """The rows of ``docs`` once for each time that the mix takes them, with their columns.
 
     The text of a document that is cut short holds only the words taken. Each partition is in the
-    order of the schedule, and so follows the weights by itself.
+    order of the schedule, and so follows the weights by itself. ``with_places`` adds the ``slot``
+    and ``offset`` at which each row begins, by which all partitions merge into one order.
     """
-    uses = mix.segments.groupBy("key", "epoch").agg(
-        F.min(F.struct("slot", "offset")).alias("place"), F.sum("words").alias("words")
-    )
-    uses = uses.join(mix.documents.select("key", "size"), "key")
+    uses = mix.uses().join(mix.documents.select("key", "size"), "key")
     first_words = F.slice(F.split("row.text", _AFTER_WORD), 1, F.col("words").cast("int"))
     text = F.when(F.col("words") < F.col("size"), F.array_join(first_words, ""))
-    return (
-        once_per_key(keyed(docs))
-        .join(uses, "key")
-        .sortWithinPartitions("place")
-        .select(F.col("row").withField("text", F.coalesce(text, "row.text")).alias("row"))
-        .select("row.*")
-    )
+    row = F.col("row").withField("text", F.coalesce(text, "row.text"))
+    if with_places:
+        row = row.withField("slot", F.col("place.slot")).withField("offset", F.col("place.offset"))
+    placed = once_per_key(keyed(docs)).join(uses, "key").sortWithinPartitions("place")
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def _targets(

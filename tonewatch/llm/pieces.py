@@ -11,13 +11,11 @@ would give (Berglund and van der Merwe, 2023). So both kinds of model get their
 """
 
 import math
-import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from operator import add, itemgetter
-from pathlib import Path
 
 import ahocorasick
 import numpy as np
@@ -27,8 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.llm.columns import readable, value_udf, with_fields
-
-DEFAULT_MODEL = "piece_bpe_32k.model"
+from tonewatch.llm.pre_tokens import tokenizer_file
 
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
@@ -50,7 +47,7 @@ class PieceModel:
     """
 
     def __init__(self, path: str | None = None):
-        self.proto = Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL).read_bytes()
+        self.proto = tokenizer_file(path).read_bytes()
 
     def __getstate__(self) -> dict:
         return {"proto": self.proto}
