@@ -50,7 +50,8 @@ def materialize_in_buckets(df: DataFrame, key: str, buckets: int, label: str) ->
     spark, name = df.sparkSession, f"scratch_{uuid.uuid4().hex}"
     path = files.qualify(spark, new_folder(spark, label))
     try:
-        df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+        # Such a table stays for several passes, and Snappy hardly shrinks long texts.
+        df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
         files.remove_at_exit(spark, path)
         return spark.table(name)
     finally:
