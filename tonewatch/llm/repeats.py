@@ -15,7 +15,7 @@ The texts are shuffled once, into a table of buckets. After that only digests an
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import accumulate, pairwise
@@ -26,13 +26,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tonewatch.functions.text import WHITE_SPACE
 from tonewatch.llm.columns import keyed, readable, value_udf, with_fields
 from tonewatch.operators.relational import shuffle_partitions
 from tonewatch.workspace import materialize, materialize_in_buckets
 
 _UNIT_ENDS = {"line": re.compile(r"\n\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 _CLAUSE_ENDS = ".!?;:,"
-_WORD = re.compile(r"\S+")
+_IS_SPACE = np.array([chr(code) in WHITE_SPACE for code in range(ord(max(WHITE_SPACE)) + 2)])
 
 _OCCURRENCE = (
     "high long, low long, doc_id long, variant long, start int, end int, "
@@ -91,7 +92,7 @@ def remove_repeats(
     """
     stored = _in_buckets(docs)
     spans = _spans(stored, unit, min_words, inside_lines, min_occurrences)
-    joined = _with_lists(stored, spans, F.struct("start", "end"), "spans", "left")
+    joined = _with_lists(stored, spans, _packed_span(), "spans", "left")
     work = F.when(F.isnotnull("spans"), F.struct(readable("row.text").alias("text"), "spans"))
     cut = value_udf(docs.sparkSession, _cut, f"text string, removed_spans {_SPANS}")(work)
     edited = with_fields(joined, cut, ["text", "removed_spans"])
@@ -131,7 +132,8 @@ def _spans(
     if size > 1:
         marks = marks.unionByName(_boilerplate_marks(texts, unit_end, size, min_occurrences))
 
-    marked = _with_lists(stored, marks, F.struct("start", "end", "sure"), "marks", "inner")
+    mark = F.when(F.col("sure"), _packed_span()).otherwise(-_packed_span())
+    marked = _with_lists(stored, marks, mark, "marks", "inner")
     found = _occurrences(marked.select(*document, "marks"), partial(_marked_units, size=size))
     alike = Window.partitionBy("high", "low", "scatter").orderBy(*_order())
     return (
@@ -169,6 +171,11 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
+def _packed_span() -> Column:
+    """``start`` and ``end`` as one positive number, far cheaper to group and to pass to Python."""
+    return F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+
+
 def _order() -> list[Column]:
     return [F.asc_nulls_last("doc_id"), F.asc("variant"), F.asc("start")]
 
@@ -293,20 +300,31 @@ def _anchors(text: str, words: list[str], runs: np.ndarray, size: int) -> list[i
     return [at for at in chosen if at < len(runs)]
 
 
-def _marked_units(text: str, marks: list[dict], size: int) -> np.ndarray:
-    """The sure repeats and every run of the other marks, with the white space after them."""
-    starts = np.array([0, *[word.start() for word in _WORD.finditer(text)][1:], len(text)])
-    sure = _merged((mark["start"], mark["end"]) for mark in marks if mark["sure"])
-    unsure = _merged((mark["start"], mark["end"] - size + 1) for mark in marks if not mark["sure"])
-    known = [(0, 0, starts[start], starts[end], 1) for start, end in sure]
+def _marked_units(text: str, marks: list[int], size: int) -> np.ndarray:
+    """The sure repeats and every run of the other marks, with the white space after them.
+
+    Marks are packed ranges of words, negated unless they are sure.
+    """
+    starts, marks = _word_starts(text), np.array(marks)
+    known = [(0, 0, starts[start], starts[end], 1) for start, end in _merged(marks[marks > 0])]
+    unsure = _merged(-marks[marks < 0] - (size - 1))
     if not unsure:
         return _table(known)
+    stretches = [text[starts[first] : starts[end + size - 1]] for first, end in unsure]
+    hashes = _word_hashes(" ".join(stretches).casefold().split())
     at = np.concatenate([np.arange(*places) for places in unsure])
-    hashes = _word_hashes(text.casefold().split())
-    high, low = (_range_hasher(hashes, multiplier)(at, at + size) for multiplier in _MULTIPLIERS)
+    stretch = np.repeat(np.arange(len(unsure)), [end - first for first, end in unsure])
+    own = np.arange(len(at)) + stretch * (size - 1)
+    high, low = (_range_hasher(hashes, multiplier)(own, own + size) for multiplier in _MULTIPLIERS)
     return _table(known, high, low >> np.uint64(32), starts[at], starts[at + size])
 
 
+def _word_starts(text: str) -> np.ndarray:
+    """Where each word starts, counting the first from 0, and then where the text ends."""
+    space = _IS_SPACE.take(np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32), mode="clip")
+    return np.concatenate([[0], np.flatnonzero(space[:-1] > space[1:])[1:], [len(text)]])
+
+
 def _table(rows: list[tuple], *columns: np.ndarray) -> np.ndarray:
     """Units given as rows and as columns: two digests, a span, and 1 for a known repeat."""
     table = np.zeros((len(rows) + (len(columns[0]) if columns else 0), 5), np.uint64)
@@ -374,10 +392,11 @@ def _ranked_block(batch: pa.RecordBatch, rows: np.ndarray, units: np.ndarray) ->
     return block.filter(~repeated_row)
 
 
-def _merged(spans: Iterable[Span]) -> list[list[int]]:
-    """The spans in order, with those that overlap or touch made one."""
+def _merged(packed: np.ndarray) -> list[list[int]]:
+    """Packed spans as pairs in order, with those that overlap or touch made one."""
     merged = []
-    for start, end in sorted(spans):
+    for span in sorted(packed.tolist()):
+        start, end = divmod(span, 1 << 32)
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
@@ -390,7 +409,7 @@ def _cut(work: dict | None) -> tuple[str | None, list[Span]]:
     if work is None:
         return None, []
     text, removed = work["text"], []
-    for start, end in _merged((span["start"], span["end"]) for span in work["spans"]):
+    for start, end in _merged(np.array(work["spans"])):
         before, after = _skip_space_back(text, start), _skip_space_back(text, end)
         breaks_after = text.count("\n", after, end) > text.count("\n", before, start)
         if end == len(text):
