@@ -115,3 +115,13 @@ def test_a_viral_link_is_paired_in_several_tasks(spark, lexicon, tmp_path):
     tasks = [pairs for _, pairs in rows(job.read().groupBy(F.input_file_name()).count())]
     assert sum(tasks) == job.read().distinct().count() == 12_000 and max(tasks) < 4000
     assert "symmetricHashJoin" in operators
+
+
+def test_a_local_session_without_settings_keeps_one_store_per_core(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    stage = Stage(session, tmp_path, schemas.DOCUMENT)
+    stage.add(documents(session, {"user_id": "kim", "timestamp": START}))
+    [state] = stage.run(AuthorSessions(session, stage.output)).lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "200"

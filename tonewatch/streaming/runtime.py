@@ -72,6 +72,10 @@ def start_stateful(
             # The state is saved only if the batch is computed.
             batch.write.save(format="noop", mode="append")
 
+    context = stream.sparkSession.sparkContext
+    if context.master.startswith("local["):
+        # Each partition opens and commits its own stores, too many for one machine by default.
+        settings = {"spark.sql.shuffle.partitions": str(context.defaultParallelism), **settings}
     with _defaults_while_starting(stream.sparkSession, settings):
         return start_batches(stream, handle, checkpoint, available_now, output_mode)
 
