@@ -402,3 +402,12 @@ def test_an_erasure_leaves_no_trace_and_survives_an_interruption(spark, tmp_path
         BatchTable(spark, results.path), TermIndex(spark, str(tmp_path / "terms")), at(days=1)
     )
     assert later.erased == 1 and len(later.left_over) == 4
+
+
+def test_a_purge_removes_its_own_folders_however_many_there_are(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "n bigint")
+    table.append(numbers(spark, 1), "first")
+    # Made-up names stand in for the folders of a very long run.
+    table._own_folders.extend(f"{table.path}/batch={n}-gone" for n in range(1, 20_000))
+    table.replace(numbers(spark, 2))
+    assert table.purge() == [] and table.batches() == [] and rows(table.read()) == [(2,)]
