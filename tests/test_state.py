@@ -59,10 +59,10 @@ def test_recent_records_equal_a_walk_through_the_log(
 def test_a_busy_key_sends_one_entry_per_slice_to_its_state():
     numbers = list(range(20_000))
     marks, values = list(map(str, numbers)), ["{}"] * len(numbers)
-    busy = {"key": ["bot"] * len(numbers), "turn": numbers, "seq": numbers}
-    entries = recent._within_slice(pa.table({**busy, "mark": marks, "values": values}), depth=3)
+    busy = {"key": ["bot"] * len(numbers), "turn": numbers, "seq": numbers, "mark": marks}
+    entries = recent._within_slice(pa.table({**busy, "values": values, "arrival": numbers}), 3)
     [keyed] = [entry["entry"] for entry in entries.to_pylist() if entry["route"] == "key bot"]
-    assert list(map(len, json.loads(keyed))) == [4, 3] and len(entries) == 1 + 20_000 - 4
+    assert list(map(len, json.loads(keyed)[:2])) == [4, 3] and len(entries) == 1 + 20_000 - 4
 
 
 @pytest.mark.parametrize("length, alerts", [(1, [(1, 1), (4, 4)]), (2, [(2, 1)])])

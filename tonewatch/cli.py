@@ -42,6 +42,7 @@ from tonewatch.sources.result_table import LOOKUP_FIELDS, ResultTable
 from tonewatch.sources.search_index import connector
 from tonewatch.streaming.authors import AuthorSessions, NegativeStreaks
 from tonewatch.streaming.dedupe import DedupedResults
+from tonewatch.streaming.expiry import Expiry
 from tonewatch.streaming.ingest import ScheduledIngest
 from tonewatch.streaming.links import SharedLinks
 from tonewatch.streaming.posts import CurrentPosts
@@ -78,6 +79,8 @@ _LOG_JOBS = {
 }
 _RESULT_JOBS = {"dashboard": LiveDashboard, "sessions": AuthorSessions}
 
+_EXPIRING_JOBS = ("dedupe", "streaks", "links")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
@@ -207,8 +210,9 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
         return without_resends(_follow_log(log, args, checkpoint)).withColumn("turn", log.turn())
 
     path, checkpoint = f"{args.output}/table", f"{args.output}/checkpoint"
+    forgetting = _expiry_option(args)
     if args.job in _LOG_JOBS:
-        job = _LOG_JOBS[args.job](spark, path, _scorer(spark, args))
+        job = _LOG_JOBS[args.job](spark, path, _scorer(spark, args), **forgetting)
         streams = [follow_log()]
     elif args.job in _RESULT_JOBS:
         job = _RESULT_JOBS[args.job](spark, path)
@@ -220,7 +224,7 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
         job = CurrentPosts(spark, path, _scorer(spark, args))
         streams = [follow("posts", schemas.POST)]
     else:
-        job = SharedLinks(spark, path, _scorer(spark, args))
+        job = SharedLinks(spark, path, _scorer(spark, args), **forgetting)
         streams = [follow("posts", schemas.POST), follow("pages", schemas.TWEET_PAGE)]
     with recording_events(spark, f"{args.output}/progress"):
         run_until_stopped(job.start(*streams, checkpoint=checkpoint, available_now=args.once))
@@ -353,6 +357,14 @@ def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
     raise SystemExit("Choose a scorer: --lexicon, --weights, --trained, --onnx or --hub")
 
 
+def _expiry_option(args: argparse.Namespace) -> dict[str, Expiry]:
+    if args.forget_after is None:
+        return {}
+    if args.job not in _EXPIRING_JOBS:
+        raise SystemExit(f"--forget-after is only for {', '.join(_EXPIRING_JOBS)}")
+    return {"expiry": Expiry(timedelta(hours=args.forget_after), timedelta(hours=args.lateness))}
+
+
 def _needed(args: argparse.Namespace, option: str) -> str:
     if getattr(args, option) is None:
         raise SystemExit(f"This job needs --{option.replace('_', '-')}")
@@ -394,6 +406,8 @@ _OPTIONS = {
     "--start": {"default": "latest", "choices": ["latest", "earliest"], "help": "on a first run"},
     "--once": {"default": False, "action": "store_true", "help": "stop when caught up"},
     "--source-option": {"default": [], "action": "append", "metavar": "KEY=VALUE"},
+    "--forget-after": {"type": float, "metavar": "HOURS", "help": "bounds a live job's state"},
+    "--lateness": {"default": 1, "type": float, "metavar": "HOURS", "help": "of input, at most"},
     "--threshold": {"default": CONFIDENCE_THRESHOLD, "type": float},
     "--first-day": {"default": None, "type": date.fromisoformat},
     "--last-day": {"default": None, "type": date.fromisoformat},
@@ -443,8 +457,9 @@ def _parser() -> argparse.ArgumentParser:
     add(upsert, f"--log --output {days} --load", "--buckets", scores=True)
     add(backfill, f"--log --output {days} --threshold", scores=True)
     add(run_all, "--posts --pages --output --topics --format --load", scores=True)
+    feeds = "--log --results --posts --pages --stop-words"
     add(
-        live, f"--output {following}", "--log --results --posts --pages --stop-words", scores=True
+        live, f"--output {following} --lateness", f"{feeds} --forget-after", scores=True
     ).add_argument("job", choices=[*_LOG_JOBS, *_RESULT_JOBS, "cloud", "posts", "links"])
     add(dashboard, "--results --stop-words --output")
     add(export, f"--results --to --index --log-name --output {days} --load")

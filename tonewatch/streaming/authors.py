@@ -17,6 +17,7 @@ from tonewatch.operators.results import accepted_messages
 from tonewatch.scoring.verdict import Scorer, score_sentiment
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.keyed_table import KeyedTable
+from tonewatch.streaming.expiry import Expiry
 from tonewatch.streaming.recent import recent_records, with_turn
 from tonewatch.streaming.runtime import start_stateful
 
@@ -89,12 +90,22 @@ class NegativeStreaks:
 
     A record that repeats the id of its author's previous one is passed over. The state of an
     author is their last ``length`` messages. Batches must come in log order.
+
+    With an ``expiry``, a longer silence ends an author's run, and silent authors are forgotten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, scorer: Scorer, length: int = 3):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        scorer: Scorer,
+        length: int = 3,
+        expiry: Expiry | None = None,
+    ):
         self.alerts = BatchTable(spark, f"{path}/alerts", STREAK_ALERT)
         self.scorer = scorer
         self.length = length
+        self.expiry = expiry
 
     def start(
         self, records: DataFrame, checkpoint: str, available_now: bool = False
@@ -105,7 +116,9 @@ class NegativeStreaks:
             "negative", F.col("sentiment") == "negative"
         )
         columns = ["user_id", "seq", "arrived_at", "negative"]
-        windows = recent_records(verdicts, "user_id", columns, self.length, skip_repeats_of="id")
+        windows = recent_records(
+            verdicts, "user_id", columns, self.length, skip_repeats_of="id", expiry=self.expiry
+        )
         last, first, before = (F.get("recent", back) for back in (0, self.length - 1, self.length))
         unbroken = F.array_min(F.slice("recent.negative", 1, self.length)) & first["negative"]
         alerts = windows.where(unbroken & ~before["negative"].eqNullSafe(True)).select(

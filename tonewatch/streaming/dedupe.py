@@ -13,6 +13,7 @@ from tonewatch.operators.relational import latest_per_key, union_all
 from tonewatch.operators.results import accepted_messages, score_messages
 from tonewatch.scoring.verdict import Scorer
 from tonewatch.sources.result_table import ResultTable
+from tonewatch.streaming.expiry import Expiry
 from tonewatch.streaming.recent import recent_records, with_turn
 from tonewatch.streaming.runtime import start_stateful
 
@@ -22,13 +23,25 @@ class DedupedResults:
 
     The horizon runs on arrival time, so an old post that enters a listing is not lost. Copies are
     dropped before scoring. The state is each id's last arrival and a SHA-256 digest of its text.
-    No id is ever forgotten, whatever the log's clock does. Batches must come in log order.
+    Batches must come in log order.
+
+    Without an ``expiry`` no id is ever forgotten, whatever the log's clock does. With one as long
+    as the horizon, the results are the same and the state holds only the ids of that time. Should
+    the clock step back further than it allows, a copy may be stored, but no message is lost.
     """
 
-    def __init__(self, spark: SparkSession, path: str, scorer: Scorer, horizon: timedelta = DAY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        scorer: Scorer,
+        horizon: timedelta = DAY,
+        expiry: Expiry | None = None,
+    ):
         self.results = ResultTable(spark, f"{path}/results", schemas.LOGGED_RESULT)
         self.scorer = scorer
         self.horizon = horizon
+        self.expiry = expiry
 
     def start(
         self, records: DataFrame, checkpoint: str, available_now: bool = False
@@ -46,7 +59,7 @@ class DedupedResults:
         this, last = F.get("recent", 0), F.get("recent", 1)
         soon = micros_between(last["arrived_at"], this["arrived_at"]) <= micros(self.horizon)
         return (
-            recent_records(sightings, "id", ["seq", "arrived_at", "digest"], depth=1)
+            recent_records(sightings, "id", ["seq", "arrived_at", "digest"], 1, expiry=self.expiry)
             .where(soon & this["digest"].eqNullSafe(last["digest"]))
             .select(this["seq"].alias("seq"), F.lit(True).alias("repeat"))
         )

@@ -11,10 +11,14 @@ from tonewatch.functions.times import DAY, from_epoch_seconds, micros, micros_be
 from tonewatch.operators.ingest import flatten_tweets
 from tonewatch.scoring.verdict import Scorer, score_sentiment
 from tonewatch.sources.batch_table import BatchTable
+from tonewatch.streaming.expiry import Expiry, fresh_rows
 from tonewatch.streaming.runtime import start_stateful
 
 PAIR = "post_id string, tweet_id bigint, url string, delay_seconds bigint, tweet_sentiment string"
 
+# Spark adds the days of an interval in the session's zone, where a day can be this much shorter.
+_CLOCK_CHANGE = timedelta(hours=2)
+
 
 class SharedLinks:
     """Pairs of a post and a tweet that has its link and was written up to ``within`` after it.
@@ -24,6 +28,11 @@ class SharedLinks:
 
     A link is joined period by period, and a viral one's tweets are split among ``salts`` tasks.
     Each post is remembered once per salt. Keep ``within`` and ``salts`` for a checkpoint's life.
+
+    With an ``expiry``, only what was polled within that time of being written is paired, and each
+    side is forgotten once both feeds have moved on so far that no partner can come. A post or
+    tweet whose own time changes between polls then counts as another. Polls that land further out
+    of order than the expiry allows may be dropped, which Spark reports in the stream's progress.
     """
 
     def __init__(
@@ -33,19 +42,24 @@ class SharedLinks:
         scorer: Scorer,
         within: timedelta = DAY,
         salts: int = 8,
+        expiry: Expiry | None = None,
     ):
         self.pairs = BatchTable(spark, f"{path}/pairs", PAIR)
         self.scorer = scorer
         self.within = within
         self.salts = salts
+        self.expiry = expiry
 
     def start(
         self, posts: DataFrame, pages: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
+        joined = self._posted(posts).join(self._tweeted(pages), ["url", "period", "salt"])
+        if self.expiry:
+            # From a bound in this form, Spark works out when a row can find no more partners.
+            latest = F.col("posted_at") + F.lit(self.within + _CLOCK_CHANGE)
+            joined = joined.where(F.col("created_at").between(F.col("posted_at"), latest))
         pairs = (
-            self._posted(posts)
-            .join(self._tweeted(pages), ["url", "period", "salt"])
-            .withColumn("delay", micros_between("posted_at", "created_at"))
+            joined.withColumn("delay", micros_between("posted_at", "created_at"))
             .where(F.col("delay").between(0, micros(self.within)))
             .selectExpr(
                 "post_id",
@@ -54,8 +68,8 @@ class SharedLinks:
                 "delay div 1000000 AS delay_seconds",
                 "sentiment AS tweet_sentiment",
             )
-            .dropDuplicates()
         )
+        pairs = pairs if self.expiry else pairs.dropDuplicates()
         return start_stateful(pairs, self.pairs.append, checkpoint, available_now, "append")
 
     def read(self) -> DataFrame:
@@ -63,10 +77,10 @@ class SharedLinks:
 
     def _posted(self, posts: DataFrame) -> DataFrame:
         posted_at = from_epoch_seconds(F.col("created_utc")).alias("posted_at")
+        polled = posts.select("url", F.col("id").alias("post_id"), posted_at, "fetched_at")
+        linked = polled.where("url IS NOT NULL AND post_id IS NOT NULL AND posted_at IS NOT NULL")
         return (
-            posts.select("url", F.col("id").alias("post_id"), posted_at)
-            .where("url IS NOT NULL AND post_id IS NOT NULL AND posted_at IS NOT NULL")
-            .dropDuplicates()
+            self._first_polls(linked, "posted_at")
             .withColumn("period", period_number("posted_at", self.within))
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
         )
@@ -75,11 +89,17 @@ class SharedLinks:
         """A tweet can follow the posts of its own period and of the one before."""
         tweets = flatten_tweets(pages).where("created_at IS NOT NULL AND contains(text, '://')")
         period = period_number("created_at", self.within)
-        return (
+        linked = (
             score_sentiment(tweets, self.scorer)
             .withColumn("url", F.explode(links("text")))
-            .select("url", F.col("id").alias("tweet_id"), "created_at", "sentiment")
-            .dropDuplicates()
+            .select("url", F.col("id").alias("tweet_id"), "created_at", "sentiment", "fetched_at")
+        )
+        return (
+            self._first_polls(linked, "created_at")
             .withColumn("period", F.explode(F.array(period - 1, period)))
             .withColumn("salt", F.pmod(F.hash("tweet_id"), F.lit(self.salts)))
         )
+
+    def _first_polls(self, polled: DataFrame, written: str) -> DataFrame:
+        counted = fresh_rows(polled, written, self.expiry) if self.expiry else polled
+        return counted.drop("fetched_at").dropDuplicates()

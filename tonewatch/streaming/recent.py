@@ -9,7 +9,7 @@ slice go on to the keyed state, which joins the slices to each other and to earl
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pandas as pd
@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
+from tonewatch.functions.times import micros
+from tonewatch.streaming.expiry import Expiry, with_watermark
+
 # How many consecutive turns make a slice.
 SLICE_TURNS = 1 << 16
 
-# A record is its turn, its seq, the mark by which it repeats another, and its values as JSON. The
-# values cross Python as one string, since every column costs a conversion for every key.
-Record = tuple[int, int, str | None, str]
+# A record is its turn, its seq, the mark by which it repeats another, its values as JSON, and its
+# arrival. The values cross Python as one string, as every column costs a conversion for every key.
+Record = tuple[int, int, str | None, str, int]
 
 _JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_KEYED, _SETTLED = "key ", "slice "
+_KEYED, _SETTLED, _CLOCK = "key ", "slice ", "clock"
 
 
 def with_turn(records: DataFrame) -> DataFrame:
@@ -41,74 +44,111 @@ def recent_records(
     columns: Sequence[str],
     depth: int,
     skip_repeats_of: str | None = None,
+    expiry: Expiry | None = None,
 ) -> DataFrame:
     """For each record, ``recent``: its ``columns``, then those of up to ``depth`` before it.
 
     Records are ordered by ``turn`` and ``seq``, and batches must come in that order. Those without
     a ``key`` are left out. So is one whose ``skip_repeats_of`` equals that of its key's previous
     record. The state is the last ``depth`` records of each key; start the stream in append mode.
+
+    With an ``expiry``, a key starts afresh after a longer pause in ``arrived_at``, and the state of
+    silent keys is freed. A record that is later than the expiry allows is still returned, but may
+    find its predecessors forgotten.
     """
     if depth < 1:
         raise ValueError("depth must be at least 1")
     mark = F.col(skip_repeats_of) if skip_repeats_of else F.lit(None)
+    arrival = F.coalesce(F.unix_micros("arrived_at"), F.lit(0)) if expiry else F.lit(0)
+    pause = micros(expiry.after) if expiry else None
     packed = records.where(F.isnotnull(key)).select(
         F.make_valid_utf8(F.col(key).cast("string")).alias("key"),
         "turn",
         "seq",
         F.make_valid_utf8(mark.cast("string")).alias("mark"),
         F.to_json(F.struct(*columns), _JSON).alias("values"),
+        arrival.alias("arrival"),
     )
-    windows = (
-        packed.groupBy(F.expr(f"turn div {SLICE_TURNS}").alias("slice"))
-        .applyInArrow(lambda rows: _within_slice(rows, depth), "route string, entry string")
-        .groupBy("route")
-        .applyInPandasWithState(
-            partial(_across_slices, depth=depth),
-            "entry string",
-            "mark string, earlier array<string>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+    entries = packed.groupBy(F.expr(f"turn div {SLICE_TURNS}").alias("slice")).applyInArrow(
+        lambda rows: _within_slice(rows, depth, pause), "route string, entry string"
+    )
+    if expiry:
+        # Only each slice's clock entry has a time, so Spark can drop no record for being late.
+        clock = F.when(F.col("route") == _CLOCK, F.timestamp_micros(F.col("entry").cast("long")))
+        entries = with_watermark(entries.withColumn("clock", clock), "clock", expiry.lateness)
+    windows = entries.groupBy("route").applyInPandasWithState(
+        partial(_across_slices, depth=depth, pause=pause),
+        "entry string",
+        "mark string, earlier array<string>, heard bigint",
+        "append",
+        GroupStateTimeout.EventTimeTimeout if expiry else GroupStateTimeout.NoTimeout,
     )
     schema = ArrayType(records.select(*columns).schema)
     return windows.select(F.from_json("entry", schema, _JSON).alias("recent"))
 
 
-def _within_slice(rows: pa.Table, depth: int) -> pa.Table:
+def _within_slice(rows: pa.Table, depth: int, pause: int | None = None) -> pa.Table:
     """Each key's first and last records as one entry, and the finished windows of its others.
 
     A key's first record may yet turn out to be a repeat, so a window that holds it is not finished.
+    A key gets a further entry after each silence of more than ``pause`` microseconds.
     """
     ordered = sorted(zip(*[column.to_pylist() for column in rows.columns]), key=itemgetter(0, 1, 2))
     settled, entries = f"{_SETTLED}{rows['turn'][0]}", []
     for key, own in groupby(ordered, itemgetter(0)):
-        run = _without_repeats(row[1:] for row in own)
-        values = [record[3] for record in run]
-        entries.append((_KEYED + key, json.dumps([run[: depth + 1], run[depth + 1 :][-depth:]])))
-        entries += [(settled, _window(values, at, depth)) for at in range(depth + 1, len(run))]
+        for spell in _spells([row[1:] for row in own], pause):
+            run = _without_repeats(spell)
+            values = [record[3] for record in run]
+            edges = [run[: depth + 1], run[depth + 1 :][-depth:], spell[-1][4]]
+            entries.append((_KEYED + key, json.dumps(edges)))
+            entries += [(settled, _window(values, at, depth)) for at in range(depth + 1, len(run))]
+    if pause is not None:
+        entries.append((_CLOCK, str(max(row[-1] for row in ordered))))
     return pa.table(list(zip(*entries)), ["route", "entry"])
 
 
 def _across_slices(
-    route: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState, depth: int
+    route: tuple[str],
+    frames: Iterator[pd.DataFrame],
+    state: GroupState,
+    depth: int,
+    pause: int | None,
 ) -> Iterator[pd.DataFrame]:
     """The windows of a key's first records in each slice. Finished windows only pass through."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    if route[0] == _CLOCK:
+        return
     if route[0].startswith(_SETTLED):
         yield from (frame[["entry"]] for frame in frames)
         return
-    mark, values = state.get if state.exists else (None, [])
+    mark, values, heard = state.get if state.exists else (None, [], 0)
     windows = []
     slices = [json.loads(entry) for frame in frames for entry in frame["entry"]]
-    for firsts, lasts in sorted(slices, key=lambda edges: edges[0][0][:2]):
+    for firsts, lasts, last_arrival in sorted(slices, key=lambda edges: edges[0][0][:2]):
+        if pause is not None and firsts[0][4] - heard > pause:
+            mark, values = None, []
+        heard = last_arrival
         for record in _without_repeats(firsts, mark):
             values.append(record[3])
             windows.append(_window(values, len(values) - 1, depth))
         mark, values = (lasts or firsts)[-1][2], [*values, *[last[3] for last in lasts]][-depth:]
-    state.update((mark, values))
+    state.update((mark, values, heard))
+    if pause is not None:
+        state.setTimeoutTimestamp(max((heard + pause) // 1000, state.getCurrentWatermarkMs()) + 1)
     if windows:
         yield pd.DataFrame({"entry": windows})
 
 
+def _spells(records: list[Record], pause: int | None) -> list[list[Record]]:
+    """The records, cut wherever one arrived more than ``pause`` after the one before it."""
+    if pause is None:
+        return [records]
+    cuts = [at for at in range(1, len(records)) if records[at][4] - records[at - 1][4] > pause]
+    return [records[start:end] for start, end in pairwise([0, *cuts, len(records)])]
+
+
 def _without_repeats(records: Iterable[Record], mark: str | None = None) -> list[Record]:
     kept = []
     for record in records:
