@@ -1,5 +1,6 @@
 """Token counts equal those of the tokenizers' own libraries."""
 
+import base64
 import os
 import random
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import sentencepiece
+import tiktoken
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +17,7 @@ from tests.llm.corpus import docs, prose, with_clashes
 from tests.support import data_folder, rows
 from tonewatch.llm import queries, units
 from tonewatch.llm.pre_tokens import load_counter, tokenizer_file
+from tonewatch.llm.rank_files import RankCounter
 from tonewatch.llm.token_counts import count_tokens, piece_vocabulary
 
 # Made-up fragments that tokenizers treat specially.
@@ -24,6 +27,9 @@ FRAGMENTS = [
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|STARTOFTEXT|>"),
 ]
 
+# The pattern that the rank files were trained with.
+RANK_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 def library(name: str):
     path = str(Path(os.environ["TOKENIZER_DIR"]) / name)
@@ -79,6 +85,19 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, name, common):
     assert rows(counted) == expected(list(enumerate(texts, start=1)), count, limit=200)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_counts_by_a_rank_file_equal_its_library(spark, name):
+    path, rng = Path(os.environ["TOKENIZER_DIR"]) / name, random.Random(4)
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
+    whole = tiktoken.Encoding(name, pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fragments = [*FRAGMENTS, *"\x1c\x1f\x85 ﻿"]
+    texts = [None, "", prose(1, 5000), *("".join(rng.choices(fragments, k=30)) for _ in range(300))]
+    counted = count_tokens(docs(spark, *texts).coalesce(2), RankCounter(str(path), RANK_PATTERN))
+    numbered = list(enumerate(texts, start=1))
+    assert rows(counted) == expected(numbered, lambda text: len(whole.encode_ordinary(text)))
+
+
 def test_each_distinct_pre_token_is_one_row_of_the_vocabulary(spark):
     texts = docs(spark, "the cat, the hat", "the tokenizers", None).repartition(2)
     assert rows(piece_vocabulary(texts, load_counter())) == [
