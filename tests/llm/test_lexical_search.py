@@ -12,6 +12,7 @@ from tests.llm.corpus import assert_equals_its_sql, docs, prose, with_clashes
 from tests.support import data_folder, frame, physical_plan, rows
 from tonewatch.llm import queries
 from tonewatch.llm.lexical_search import TermList, best_documents, build_index, search
+from tonewatch.llm.lexical_store import StoredIndex
 
 
 def items(spark, *entries: tuple):
@@ -67,6 +68,23 @@ def test_shards_and_blocks_change_no_result(spark, shard_bytes, block_items):
     assert not re.search("Cartesian|NestedLoop", physical_plan(found))
 
 
+def test_an_index_that_grew_in_loads_scores_as_one_corpus(spark, tmp_path):
+    texts = [(id, prose(id % 25, 10 + id % 7)) for id in range(60)]
+    texts += [texts[0], (None, texts[1][1]), (70, None), (71, "")]
+    wishes = [(id, prose(id, 6)) for id in range(8)]
+    asked, store = items(spark, *wishes), StoredIndex(spark, str(tmp_path))
+    assert search(store.read(), asked).count() == 0
+
+    def add(load: str, part: list[tuple]) -> bool:
+        table = docs(spark, *[{"doc_id": id, "text": text} for id, text in part])
+        return store.add(table.coalesce(1), load, shard_bytes=500)
+
+    assert add("first", texts[:20]) and add("empty", []) and add("second", texts[20:])
+    assert not add("first", texts)
+    found = search(StoredIndex(spark, str(tmp_path)).read(), asked, 4)
+    assert Counter(rows(found)) == brute_force(texts, wishes, 4) != Counter()
+
+
 def test_common_terms_create_no_accumulators_and_still_count():
     rare = TermList(np.array([3, 500, 900]), np.array([100, 100, 101]), 101)
     common = TermList(np.arange(1000), np.where(np.arange(1000) == 500, 9, 1), 9)

@@ -45,7 +45,7 @@ BLOCK_ITEMS = 1000
 # The same rule for each byte of UTF-8: its lower case within a term, and 0 between terms.
 _FOLDED = bytes(b if b > 0x7F or chr(b).isalnum() else 0 for b in range(256)).lower()
 
-_INDEX = "shard long, term string, docs int, places array<int>, counts array<int>, ids array<long>"
+SHARD_ROW = "term string, docs int, places array<int>, counts array<int>, ids array<long>"
 
 
 @dataclass(frozen=True)
@@ -86,14 +86,23 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> LexicalIndex
     A very long text makes its shard larger. Each row is a document, even if its id is null or
     repeated. Other columns are ignored. ``shard_bytes`` bounds memory and changes no result.
     """
+    return as_index(materialize(invert(docs, shard_bytes), "lexical-index"))
 
-    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def invert(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """The rows of an index: one per ``shard`` and term, and one without a term for each shard."""
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for shard, block in enumerate(units.text_blocks(batches, shard_bytes), first):
             yield _shard_rows(shard, block.sort_by("doc_id"))
 
     texts = docs.select(F.col("doc_id").cast("long"), units.whole_text())
-    stored = materialize(texts.mapInArrow(invert, _INDEX), "lexical-index")
+    return texts.mapInArrow(shards, f"shard long, {SHARD_ROW}")
+
+
+def as_index(stored: DataFrame) -> LexicalIndex:
+    """The stored rows of ``invert``, with the statistics of all their documents."""
     shards = stored.where("term IS NULL").withColumnRenamed("counts", "lengths")
     length = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, terms: total + terms)
     documents, total_length = shards.agg(F.sum("docs"), F.sum(length)).first()
