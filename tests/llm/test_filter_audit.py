@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import assert_equals_its_sql, docs, prose, with_clashes
 from tests.support import data_folder, frame, physical_plan, rows
 from tonewatch.llm import filter_audit, queries
-from tonewatch.llm.filter_audit import audit_filters, failure_sets
+from tonewatch.llm.filter_audit import audit_filters, document_failures, failure_sets
 
 
 def labels(spark, *entries: tuple):
@@ -79,6 +79,13 @@ def test_borderline_and_odd_rows_equal_brute_force(spark):
     assert rows(audit) == brute_force(entries, marks)
 
 
+def test_each_document_is_told_what_it_failed(spark):
+    clean = " ".join(f"w{n}" for n in range(200))
+    judged = document_failures(docs(spark, clean, clean, f"{clean} #", "LOUD", None))
+    failed = [(1, 0b00000), (2, 0b10000), (3, 0b01000), (4, 0b00101), (5, 0b00001)]
+    assert rows(judged, "doc_id", "failed") == failed
+
+
 def test_equal_hashes_of_different_texts_are_no_duplicates(spark):
     texts = docs(spark, "ab", "cd", "ab", "ef", "cd", "long")
     sets = failure_sets(texts, labels(spark, (5, 1, 0)), filters={}, digest=F.length)

@@ -67,7 +67,7 @@ def audit_filters(
     ``toxic_lost`` are the removed ones whose ``labels`` have quality 1 and toxic 1. ``shapley``
     sums what the step's filter removes in all orders: its Shapley value times their number.
 
-    Zero counts have rows too. See ``failure_sets`` for what becomes of odd rows.
+    Zero counts have rows too. See ``document_failures`` for what becomes of odd rows.
     """
     letters = [*filters, DUPLICATE]
     if len(letters) > MAX_FILTERS or sorted(letters) != sorted(set("".join(letters))):
@@ -105,11 +105,37 @@ def failure_sets(
 ) -> DataFrame:
     """The ``docs``, ``good`` and ``toxic`` ones of each ``part`` and set of ``failed`` filters.
 
+    A label holds if any row of ``labels`` gives it, and a null id has no labels.
+    """
+    marks = labels.groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"),
+        F.bool_or(F.col("toxic") == 1).alias("toxic"),
+    )
+    marked = [
+        F.sum(F.when(F.col(mark), F.col("docs")).otherwise(0)).alias(mark)
+        for mark in ("good", "toxic")
+    ]
+    return (
+        document_failures(docs, filters, part, digest)
+        .join(marks, "doc_id", "left")
+        .groupBy("part", "failed")
+        .agg(F.sum("docs").alias("docs"), *marked)
+    )
+
+
+def document_failures(
+    docs: DataFrame,
+    filters: Mapping[str, Filter] = FILTERS,
+    part: str = "lang",
+    digest: Callable[[Column], Column] = text_digest,
+) -> DataFrame:
+    """The ``failed`` filters of each ``doc_id``, text ``hash`` and ``part``; 0 if it passes all.
+
     Bit n of ``failed`` is the n-th of the filters, and the next bit is ``DUPLICATE``, which looks
     at the whole table. Texts are judged whole, however long. A null text or part is an empty one,
-    and a filter that gives null is passed. Repeated rows each count, and as neither has the smaller
-    id, neither makes the other a duplicate. A null id is not compared and has no labels. A label
-    holds if any row of ``labels`` gives it. Other columns are ignored; no documents give no rows.
+    and a filter that gives null is passed. Repeated rows are counted in ``docs``, and as neither
+    has the smaller id, neither makes the other a duplicate. A null id is not compared. Other
+    columns are ignored, and no documents give no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(
@@ -132,20 +158,8 @@ def failure_sets(
     failures = judged.select(*document, "failed", F.lit(1).alias("docs")).union(
         copies.select(*document, F.lit(1 << len(filters)), F.lit(0))
     )
-    marks = labels.groupBy("doc_id").agg(
-        F.bool_or(F.col("quality") == 1).alias("good"),
-        F.bool_or(F.col("toxic") == 1).alias("toxic"),
-    )
-    marked = [
-        F.sum(F.when(F.col(mark), F.col("docs")).otherwise(0)).alias(mark)
-        for mark in ("good", "toxic")
-    ]
-    return (
-        failures.groupBy(*document)
-        .agg(F.bit_or("failed").alias("failed"), F.sum("docs").alias("docs"))
-        .join(marks, "doc_id", "left")
-        .groupBy("part", "failed")
-        .agg(F.sum("docs").alias("docs"), *marked)
+    return failures.groupBy(*document).agg(
+        F.bit_or("failed").alias("failed"), F.sum("docs").alias("docs")
     )
 
 
