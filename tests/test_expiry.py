@@ -13,10 +13,13 @@ from tonewatch.cli import main
 from tonewatch.functions.times import DAY, HOUR
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.streaming import recent
+from tonewatch.streaming.authors import ClosedSessions
 from tonewatch.streaming.dedupe import DedupedResults
 from tonewatch.streaming.expiry import Expiry
 from tonewatch.streaming.links import SharedLinks
+from tonewatch.streaming.posts import CurrentPosts
 from tonewatch.streaming.runtime import start_stateful
+from tonewatch.streaming.totals import DailyWordCloud
 
 EVENT = "key string, turn bigint, seq bigint, mark string, arrived_at timestamp"
 
@@ -119,8 +122,110 @@ def test_links_are_forgotten_once_no_partner_can_come(spark, lexicon, tmp_path):
     assert rows(job.read(), "post_id", "tweet_id", "delay_seconds") == pairs
 
 
+def test_a_cloud_outlives_the_counts_of_its_day(spark, stop_words, tmp_path):
+    stage = Stage(spark, tmp_path)
+    job = DailyWordCloud(spark, stage.output, stop_words, size=1, expiry=Expiry(DAY))
+
+    def run(*texts: tuple[int, str]) -> list[int]:
+        stage.log(*[record(hour, {"text": text}, at(hours=hour)) for hour, text in texts])
+        return state_rows(stage.run(job))
+
+    assert run((0, "the rain"), (1, "rain wind"), (48, "sun")) == [3]
+    # As late as can be, these lift a word that was not in the cloud.
+    assert run((23, "wind"), (23, "wind")) == [3]
+    assert run((240, "snow")) == [1]
+    stage.lose_last_commit()
+    assert run(*[(2, "rain")] * 5) == [1]
+    clouds = [(0, "wind", 3), (2, "sun", 1), (10, "snow", 1)]
+    expected = [(at(days=day).date(), word, docs, 1) for day, word, docs in clouds]
+    assert rows(job.read()) == expected
+
+
+def test_a_post_that_returns_after_it_was_forgotten_keeps_its_past(spark, lexicon, tmp_path):
+    stage = Stage(spark, tmp_path, schemas.POST)
+    job = CurrentPosts(spark, stage.output, lexicon, Expiry(DAY))
+
+    def run(*polls: tuple[str, int, int]) -> list[int]:
+        listed = [
+            {"id": name, "fetched_at": at(hours=hour), "listing_rank": rank, "score": hour}
+            for name, hour, rank in polls
+        ]
+        stage.add(posts(spark, *listed))
+        return state_rows(stage.run(job))
+
+    assert run(("p", 5, 4), ("p", 5, 4), ("p", 30, 6), ("q", 48, 9)) == [3]
+    assert run(("p", 23, 2), ("r", 500, 1)) == [1]
+    stage.lose_last_commit()
+    job.table.compact()
+    assert run(("p", 501, 8)) == [2]
+    assert rows(job.read(), "id", "score", "first_seen", "last_seen", "best_rank") == [
+        ("p", 501, at(hours=5), at(hours=501), 2),
+        ("q", 48, at(hours=48), at(hours=48), 9),
+        ("r", 500, at(hours=500), at(hours=500), 1),
+    ]
+
+
+def test_closed_sessions_equal_a_walk_through_each_authors_results(spark, tmp_path):
+    rng, expiry = random.Random(2), Expiry(2 * HOUR, lateness=HOUR)
+    authors = ["hot"] * 6 + ["warm"] * 3 + ["a", "b", "deleted", None]
+    results = []
+    for seq in range(600):
+        arrival = 10 * (seq // 2 - rng.randrange(7))
+        age = rng.choice([0, 0, 10, 30, 120, -120, 130, -900_000, None])
+        results.append(
+            {
+                "arrived_at": at(minutes=arrival),
+                "timestamp": None if age is None else at(minutes=arrival - age),
+                "user_id": rng.choice(authors),
+                "sentiment": rng.choice(["positive", "negative", "neutral"]),
+            }
+        )
+    counted = [
+        (result["user_id"], result["timestamp"], result["sentiment"])
+        for result in results
+        if result["user_id"] not in ("deleted", None) and result["timestamp"]
+        if abs(result["arrived_at"] - result["timestamp"]) <= expiry.after
+    ]
+    sessions = []
+    for author, written, tone in sorted(counted):
+        if not sessions or sessions[-1][0] != author or written - sessions[-1][2] > HOUR / 2:
+            sessions.append((author, written, written, 0, 0, 0))
+        _, start, _, docs, good, bad = sessions.pop()
+        good, bad = good + (tone == "positive"), bad + (tone == "negative")
+        sessions.append((author, start, written, docs + 1, good, bad))
+
+    stage = Stage(spark, tmp_path, schemas.LOGGED_RESULT)
+    job = ClosedSessions(spark, stage.output, expiry)
+    still_open = {"arrived_at": at(days=9), "timestamp": at(days=9), "user_id": "hot"}
+    for batch in (results[:251], results[251:400], [*results[400:], still_open]):
+        stage.add(frame(spark, schemas.LOGGED_RESULT, *batch))
+        query = stage.run(job)
+        stage.lose_last_commit()
+    assert rows(job.read()) == sessions
+    assert state_rows(query) == [1]
+
+
+def test_sessions_are_merged_before_the_shuffle(spark, tmp_path, capsys):
+    stage = Stage(spark, tmp_path, schemas.LOGGED_RESULT)
+    stage.add(frame(spark, schemas.LOGGED_RESULT, {"user_id": "kim"}))
+    stage.run(ClosedSessions(spark, stage.output, Expiry(HOUR))).explain()
+    plan = capsys.readouterr().out
+    assert "MergingSessions" in plan.split("Exchange")[-1]
+    assert "Pandas" not in plan and "Arrow" not in plan
+
+
+def test_the_sessions_command_stores_only_what_is_final(spark, tmp_path):
+    stage = Stage(spark, tmp_path, schemas.LOGGED_RESULT)
+    written = [{"arrived_at": at(minutes=m), "timestamp": at(minutes=m)} for m in (0, 30, 600)]
+    stage.add(frame(spark, schemas.LOGGED_RESULT, *written, user_id="kim", sentiment="negative"))
+    paths = ["--results", stage.feeds[0].path, "--output", stage.output]
+    main([*"live sessions --forget-after 1 --once".split(), *paths])
+    stored = BatchTable(spark, f"{stage.output}/table").read()
+    assert rows(stored) == [("kim", at(), at(minutes=30), 2, 0, 2)]
+
+
 def test_an_expiry_that_cannot_hold_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="negative"):
         Expiry(DAY, lateness=timedelta(seconds=-1))
     with pytest.raises(SystemExit, match="only for dedupe"):
-        main(["live", "sessions", "--forget-after", "1", "--output", str(tmp_path)])
+        main(["live", "dashboard", "--forget-after", "1", "--output", str(tmp_path)])

@@ -40,7 +40,7 @@ from tonewatch.sources.keyed_table import open_keyed, read_stored
 from tonewatch.sources.message_log import MessageLog, limited_batches, open_log
 from tonewatch.sources.result_table import LOOKUP_FIELDS, ResultTable
 from tonewatch.sources.search_index import connector
-from tonewatch.streaming.authors import AuthorSessions, NegativeStreaks
+from tonewatch.streaming.authors import AuthorSessions, ClosedSessions, NegativeStreaks
 from tonewatch.streaming.dedupe import DedupedResults
 from tonewatch.streaming.expiry import Expiry
 from tonewatch.streaming.ingest import ScheduledIngest
@@ -79,7 +79,7 @@ _LOG_JOBS = {
 }
 _RESULT_JOBS = {"dashboard": LiveDashboard, "sessions": AuthorSessions}
 
-_EXPIRING_JOBS = ("dedupe", "streaks", "links")
+_EXPIRING_JOBS = ("dedupe", "streaks", "links", "sessions", "posts", "cloud")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -214,14 +214,18 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job in _LOG_JOBS:
         job = _LOG_JOBS[args.job](spark, path, _scorer(spark, args), **forgetting)
         streams = [follow_log()]
+    elif args.job == "sessions" and forgetting:
+        job = ClosedSessions(spark, path, **forgetting)
+        streams = [follow("results", schemas.LOGGED_RESULT)]
     elif args.job in _RESULT_JOBS:
         job = _RESULT_JOBS[args.job](spark, path)
         streams = [follow("results", schemas.RESULT)]
     elif args.job == "cloud":
-        job = DailyWordCloud(spark, path, spark.read.parquet(_needed(args, "stop_words")))
+        stop_words = spark.read.parquet(_needed(args, "stop_words"))
+        job = DailyWordCloud(spark, path, stop_words, **forgetting)
         streams = [follow_log()]
     elif args.job == "posts":
-        job = CurrentPosts(spark, path, _scorer(spark, args))
+        job = CurrentPosts(spark, path, _scorer(spark, args), **forgetting)
         streams = [follow("posts", schemas.POST)]
     else:
         job = SharedLinks(spark, path, _scorer(spark, args), **forgetting)

@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tonewatch.functions.fields import is_named_author
+from tonewatch.functions.fields import is_named_author, label_counts
 from tonewatch.functions.times import micros, period_number
 from tonewatch.operators.results import accepted_messages
 from tonewatch.scoring.verdict import Scorer, score_sentiment
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.keyed_table import KeyedTable
-from tonewatch.streaming.expiry import Expiry
+from tonewatch.streaming.expiry import Expiry, fresh_rows
 from tonewatch.streaming.recent import recent_records, with_turn
-from tonewatch.streaming.runtime import start_stateful
+from tonewatch.streaming.runtime import ROCKSDB, start_stateful
 
 SESSION = (
     "user_id string, session_start timestamp, session_end timestamp, "
     "docs bigint, positive bigint, negative bigint"
 )
+SESSION_GAP = timedelta(minutes=30)
 STREAK_ALERT = "alert_seq bigint, user_id string, first_seq bigint, alert_at timestamp"
 
 # A session or a part of one: its first and last microsecond, its docs, positive and negative.
@@ -33,6 +34,9 @@ Span = tuple[int, int, int, int, int]
 _SPAN_PARTS = [("at", "min"), ("at", "max"), ("at", "count"), ("good", "sum"), ("bad", "sum")]
 _SPAN_COLUMNS = [f"{column}_{function}" for column, function in _SPAN_PARTS]
 
+# Each task merges its own rows into sessions before the shuffle, however busy an author is.
+_MERGE_IN_TASKS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 class AuthorSessions:
     """Each author's results in sessions, which end at a pause of more than ``gap``.
@@ -42,7 +46,7 @@ class AuthorSessions:
     each. A task sends on one span per author and period of ``gap``, however busy the author is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
+    def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
         self.table = KeyedTable(spark, path, SESSION, ["user_id", "session_start"])
         self.gap = gap
 
@@ -85,6 +89,44 @@ class AuthorSessions:
         return self.table.read()
 
 
+class ClosedSessions:
+    """Sessions like those of ``AuthorSessions``, each appended once it is final and then forgotten.
+
+    A result counts if its ``arrived_at`` is within the ``expiry`` of its ``timestamp``. A session
+    is final when no such result can reach it any more: once the newest one was written twice the
+    expiry, its lateness and the ``gap`` after the session's end. Only the open sessions are in the
+    state, no Python runs, and the table never has outdated rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, expiry: Expiry, gap: timedelta = SESSION_GAP
+    ):
+        self.table = BatchTable(spark, path, SESSION)
+        self.expiry = expiry
+        self.gap = gap
+
+    def start(
+        self, results: DataFrame, checkpoint: str, available_now: bool = False
+    ) -> StreamingQuery:
+        named = results.where(is_named_author(F.col("user_id")))
+        sessions = (
+            fresh_rows(named, "timestamp", self.expiry, clock="arrived_at")
+            .groupBy("user_id", F.session_window("timestamp", f"{micros(self.gap)} microseconds"))
+            .agg(
+                F.min("timestamp").alias("session_start"),
+                F.max("timestamp").alias("session_end"),
+                F.count("*").alias("docs"),
+                *label_counts("positive", "negative"),
+            )
+            .drop("session_window")
+        )
+        store, settings = self.table.append, ROCKSDB | _MERGE_IN_TASKS
+        return start_stateful(sessions, store, checkpoint, available_now, "append", settings)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
 class NegativeStreaks:
     """One alert for each run of ``length`` or more negative messages by one author.
 

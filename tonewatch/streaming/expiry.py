@@ -34,11 +34,22 @@ def with_watermark(rows: DataFrame, column: str, delay: timedelta) -> DataFrame:
     return rows.withWatermark(column, f"{delay // timedelta(seconds=1) + 1} seconds")
 
 
-def fresh_rows(polled: DataFrame, written: str, expiry: Expiry) -> DataFrame:
-    """The rows ``written`` within the expiry of their ``fetched_at``, watermarked on that time.
+def with_expiring_day(rows: DataFrame, clock: str, expiry: Expiry) -> DataFrame:
+    """Add the UTC ``day`` of the ``clock`` as a window. Rows without a time are left out.
+
+    An aggregate that is grouped by it forgets a day once the expiry has passed since its end.
+    """
+    marked = with_watermark(rows, clock, expiry.after + expiry.lateness)
+    return marked.withColumn("day", F.window(clock, "24 hours"))
+
+
+def fresh_rows(
+    rows: DataFrame, written: str, expiry: Expiry, clock: str = "fetched_at"
+) -> DataFrame:
+    """The rows ``written`` within the expiry of their ``clock``, watermarked on the former.
 
     The bound holds in both directions, so a row dated years ahead cannot move the watermark, and
     no row that is kept falls behind it.
     """
-    fresh = polled.where(F.abs(micros_between(written, "fetched_at")) <= micros(expiry.after))
+    fresh = rows.where(F.abs(micros_between(written, clock)) <= micros(expiry.after))
     return with_watermark(fresh, written, 2 * expiry.after + expiry.lateness)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions.fields import compose_text
+from tonewatch.functions.times import utc_day
 from tonewatch.scoring.verdict import Scorer, score_sentiment
 from tonewatch.sources.keyed_table import KeyedTable
+from tonewatch.streaming.expiry import Expiry, with_expiring_day
 from tonewatch.streaming.runtime import start_stateful
 
 POST_STATE = (
@@ -22,27 +24,54 @@ class CurrentPosts:
 
     The state is a streaming aggregate of minima and maxima, so order and repeats cannot change it.
     Polls are scored where they are read, so no text is shuffled or remembered.
+
+    With an ``expiry``, the state and the table have a row per post and ``poll_day``, which ``read``
+    folds into one. A day leaves the state so long after its end, yet a post that is listed again
+    months later keeps its past. A poll of a forgotten day is dropped, which Spark reports in the
+    stream's progress.
     """
 
-    def __init__(self, spark: SparkSession, path: str, scorer: Scorer):
-        self.table = KeyedTable(spark, path, POST_STATE, ["id"])
+    def __init__(
+        self, spark: SparkSession, path: str, scorer: Scorer, expiry: Expiry | None = None
+    ):
+        if expiry:
+            self.table = KeyedTable(spark, path, f"{POST_STATE}, poll_day date", ["id", "poll_day"])
+        else:
+            self.table = KeyedTable(spark, path, POST_STATE, ["id"])
         self.scorer = scorer
+        self.expiry = expiry
 
     def start(
         self, polls: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
-        posts = (
-            score_sentiment(polls.withColumn("text", compose_text()), self.scorer)
-            .groupBy("id")
-            .agg(
-                F.max_by(F.struct(*_FROM_LATEST_POLL), "fetched_at").alias("latest"),
-                F.min("fetched_at").alias("first_seen"),
-                F.max("fetched_at").alias("last_seen"),
-                F.min("listing_rank").alias("best_rank"),
-            )
-            .select("id", "latest.*", "first_seen", "last_seen", "best_rank")
+        seen = score_sentiment(polls.withColumn("text", compose_text()), self.scorer).selectExpr(
+            "id",
+            *_FROM_LATEST_POLL,
+            "fetched_at AS first_seen",
+            "fetched_at AS last_seen",
+            "listing_rank AS best_rank",
         )
+        if self.expiry:
+            daily = _folded(with_expiring_day(seen, "last_seen", self.expiry), "id", "day")
+            posts = daily.withColumn("poll_day", utc_day("day.start")).drop("day")
+        else:
+            posts = _folded(seen, "id")
         return start_stateful(posts, self.table.upsert, checkpoint, available_now, "update")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        stored = self.table.read().drop("poll_day")
+        return _folded(stored, "id").select(stored.columns) if self.expiry else stored
+
+
+def _folded(states: DataFrame, *keys: str) -> DataFrame:
+    """One state for each key. Folding states that were folded before gives the same result."""
+    return (
+        states.groupBy(*keys)
+        .agg(
+            F.max_by(F.struct(*_FROM_LATEST_POLL), "last_seen").alias("latest"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.min("best_rank").alias("best_rank"),
+        )
+        .select(*keys, "latest.*", "first_seen", "last_seen", "best_rank")
+    )

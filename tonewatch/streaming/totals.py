@@ -22,6 +22,7 @@ from tonewatch.operators.results import accepted_messages, project_results, read
 from tonewatch.scoring.verdict import Scorer, score_sentiment
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.keyed_table import KeyedTable
+from tonewatch.streaming.expiry import Expiry, with_expiring_day
 from tonewatch.streaming.runtime import start_batches, start_stateful
 from tonewatch.workspace import cached
 
@@ -98,23 +99,33 @@ class DailyWordCloud:
     Every word's count is a streaming aggregate, so a record counts however late it comes. Counts
     only ever rise, so a day's new cloud lies within its old cloud and the words that the batch
     changed. The table holds just the clouds, and each batch replaces it in one step.
+
+    With an ``expiry``, a day's counts are forgotten so long after its end, and its cloud is final.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, stop_words: DataFrame, size: int = CLOUD_SIZE
+        self,
+        spark: SparkSession,
+        path: str,
+        stop_words: DataFrame,
+        size: int = CLOUD_SIZE,
+        expiry: Expiry | None = None,
     ):
         schema = "arrival_day date, keyword string, docs bigint, rank int"
         self.table = BatchTable(spark, path, schema)
         self.stop_words = stop_words
         self.size = size
+        self.expiry = expiry
 
     def start(
         self, records: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
         stored = project_results(accepted_messages(records, ("text", "timestamp")))
-        dated = stored.select(utc_day("arrived_at").alias("arrival_day"), "text")
-        words = document_keywords(dated, self.stop_words, ["arrival_day"])
-        counts = words.groupBy("arrival_day", "keyword").agg(F.count("*").alias("docs"))
+        dated, days = stored.withColumn("arrival_day", utc_day("arrived_at")), ["arrival_day"]
+        if self.expiry:
+            dated, days = with_expiring_day(dated, "arrived_at", self.expiry), ["day", *days]
+        words = document_keywords(dated.select(*days, "text"), self.stop_words, days)
+        counts = words.groupBy(*days, "keyword").agg(F.count("*").alias("docs")).drop("day")
         return start_stateful(counts, self._refresh, checkpoint, available_now, "update")
 
     def read(self) -> DataFrame:
