@@ -431,6 +431,32 @@ def test_an_empty_file_is_owed_until_it_is_filled(spark, tmp_path):
     assert rows(published_messages(forum_feed(), log), "id") == [("reddit_a",), ("reddit_b",)]
 
 
+def test_a_landed_file_is_read_once_and_to_its_last_column(spark, tmp_path, monkeypatch):
+    landing, log = tmp_path / "landing", FolderLog(spark, str(tmp_path / "log"))
+    ingest = ScheduledIngest(spark, log, str(tmp_path / "memory"))
+    sound, torn = landing / "sound.parquet", landing / "torn.parquet"
+    landing.mkdir()
+    for path in (sound, torn):
+        pq.write_table(posts(spark, {"id": path.stem}).toArrow(), path)
+    # Deliberately broken: the footer is whole, but the last column's first page is not.
+    chunks = pq.read_metadata(torn).row_group(0)
+    with torn.open("r+b") as file:
+        file.seek(chunks.column(chunks.num_columns - 1).data_page_offset)
+        file.write(b"\xff" * 16)
+    record_states = ingest.file_states.append
+
+    def spoil_then_record(states, load):
+        sound.write_text("a second read would fail")
+        return record_states(states, load)
+
+    monkeypatch.setattr(ingest.file_states, "append", spoil_then_record)
+    spark.catalog.clearCache()
+    report = ingest.run(forum_feed(), str(landing), "first")
+    assert [Path(path).name for path in report.damaged] == [torn.name]
+    assert rows(published_messages(forum_feed(), log), "id") == [("reddit_sound",)]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_a_run_reads_only_the_ledger_days_of_its_own_polls(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tonewatch.streaming.ingest._COMPACT_EVERY", 1)
     landing, log = tmp_path / "landing", FolderLog(spark, str(tmp_path / "log"))

@@ -2,9 +2,10 @@
 
 import logging
 import uuid
+from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.jobs.ingest import Feed, IngestReport, publish_messages
@@ -96,23 +97,44 @@ class ScheduledIngest:
         return IngestReport(sum(sent), {})
 
     def _ingest_files(self, feed: Feed, landing: str, run: str) -> IngestReport:
-        """Files are assigned to a load before it is sent, so a retry sends just the same ones."""
+        """Files are assigned to a load before it is sent, so a retry sends just the same ones.
+
+        Each is read once: the rows that showed it to be sound stay cached until they are sent.
+        """
         sent = sum(self._send_files(feed, run, batch.name) for batch in self._unfinished(feed))
-        taken = self._states(feed).where(F.isnull("reason"))
-        new = damage.landed_files(self.spark, landing).join(taken, "path", "left_anti").collect()
-        if not new:
+        new, owed = self._waiting_files(feed, landing)
+        if not new and not owed:
             return IngestReport(sent, {})
 
-        def read_through(polls: DataFrame) -> None:
-            polls.write.save(format="noop", mode="append")
+        with ExitStack() as held:
+
+            def hold(polls: DataFrame) -> DataFrame:
+                held.enter_context(cached(polls)).count()
+                return polls
+
+            read = partial(damage.without_damaged, self.spark, schema=feed.poll_schema, work=hold)
+            polls, damaged = read(new)
+            repaired, still_damaged = read(owed) if owed else (None, {})
+            damaged |= still_damaged
+            load = self._assign(feed, run, [*new, *owed], damaged)
+            return IngestReport(sent + self._publish(feed, polls, run, load, repaired), damaged)
+
+    def _waiting_files(self, feed: Feed, landing: str) -> tuple[list[Row], list[Row]]:
+        """The landed files that no run has tried, and those that no run could read."""
+        tried = self._states(feed).groupBy("path").agg(F.every(F.isnotnull("reason")).alias("owed"))
+        found = damage.landed_files(self.spark, landing).join(tried, "path", "left")
+        waiting = found.where("owed IS NOT FALSE").collect()
+        return [file for file in waiting if not file.owed], [file for file in waiting if file.owed]
 
-        _, damaged = damage.without_damaged(self.spark, new, feed.poll_schema, read_through)
+    def _assign(self, feed: Feed, run: str, found: list[Row], damaged: dict[str, str]) -> str:
+        """Record what the run made of each file, and name the load that sends the sound ones."""
         load, entry = f"{feed.source}-{uuid.uuid4().hex}", self.file_states.next_number()
-        states = [(entry, run, feed.source, path, load, damaged.get(path)) for path, _ in new]
+        paths = [file.path for file in found]
+        states = [(entry, run, feed.source, path, load, damaged.get(path)) for path in paths]
         self.file_states.append(self.spark.createDataFrame(states, FILE_STATE).coalesce(1), load)
         if len(self.file_states.current()[1]) >= _COMPACT_EVERY:
             self.file_states.compact()
-        return IngestReport(sent + self._send_files(feed, run, load), damaged)
+        return load
 
     def _states(self, feed: Feed) -> DataFrame:
         return self.file_states.read().where(F.col("source") == feed.source)
