@@ -1,5 +1,6 @@
 """Live jobs that forget: their state stays bounded, and batches do not decide their results."""
 
+import json
 import random
 from datetime import timedelta
 from types import SimpleNamespace
@@ -229,3 +230,22 @@ def test_an_expiry_that_cannot_hold_is_refused(spark, tmp_path):
         Expiry(DAY, lateness=timedelta(seconds=-1))
     with pytest.raises(SystemExit, match="only for dedupe"):
         main(["live", "dashboard", "--forget-after", "1", "--output", str(tmp_path)])
+
+
+def test_ids_share_state_rows_and_expire_one_by_one(spark, lexicon, tmp_path, monkeypatch):
+    monkeypatch.setattr(recent, "STATE_GROUPS", 4, raising=False)
+    stage = Stage(spark, tmp_path)
+    job = DedupedResults(spark, stage.output, lexicon, expiry=Expiry(DAY))
+
+    def copies(first: int, name: str, hour: int) -> list[dict]:
+        message = [{"id": f"{name} {n}", "text": "good"} for n in range(50)]
+        return [record((first + n) << 20, message[n], at(hours=hour)) for n in range(50)]
+
+    stage.log(*copies(0, "old", 0), *copies(50, "new", 30))
+    assert state_rows(stage.run(job)) == [4]
+    groups = rows(spark.read.load(stage.checkpoint, "statestore"), "value.groupState.keys")
+    held = {route for (keys,) in groups for route in json.loads(keys)}
+    assert held == {f"key new {n}" for n in range(50)}
+    stage.log(*copies(100, "old", 31), *copies(150, "new", 31))
+    stage.run(job)
+    assert rows(job.read(), "seq") == [(n << 20,) for n in range(150)]
