@@ -14,7 +14,7 @@ from tonewatch.cli import main
 from tonewatch.functions.times import DAY, HOUR
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.streaming import recent
-from tonewatch.streaming.authors import ClosedSessions
+from tonewatch.streaming.authors import ClosedSessions, NegativeStreaks
 from tonewatch.streaming.dedupe import DedupedResults
 from tonewatch.streaming.expiry import Expiry
 from tonewatch.streaming.links import SharedLinks
@@ -249,3 +249,20 @@ def test_ids_share_state_rows_and_expire_one_by_one(spark, lexicon, tmp_path, mo
     stage.log(*copies(100, "old", 31), *copies(150, "new", 31))
     stage.run(job)
     assert rows(job.read(), "seq") == [(n << 20,) for n in range(150)]
+
+
+def test_streaks_over_many_slices_need_few_state_rows(spark, lexicon, tmp_path, monkeypatch):
+    monkeypatch.setattr(recent, "SLICE_GROUPS", 3, raising=False)
+    monkeypatch.setattr(recent, "STATE_GROUPS", 2, raising=False)
+    stage = Stage(spark, tmp_path)
+    job = NegativeStreaks(spark, stage.output, lexicon, expiry=Expiry(DAY))
+    # Each record is in a slice of its own, and each of 30 authors sends every 30th.
+    sent = [
+        record(n << 20, {"id": n, "user_id": f"author {n % 30}", "text": "bad"}, at(minutes=n))
+        for n in range(150)
+    ]
+    for batch in (sent[:70], sent[70:]):
+        stage.log(*batch)
+        assert state_rows(stage.run(job)) == [2]
+    alerts = [(n << 20, (n + 60) << 20) for n in range(30)]
+    assert rows(job.read(), "first_seq", "alert_seq") == alerts
