@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.stage import Stage
 from tests.support import START, at, documents, frame, pages, posts, record, rows
 from tonewatch import schemas
+from tonewatch.cli import main
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.streaming import recent
 from tonewatch.streaming.authors import AuthorSessions, NegativeStreaks
@@ -125,3 +126,18 @@ def test_a_local_session_without_settings_keeps_one_store_per_core(spark, tmp_pa
     [state] = stage.run(AuthorSessions(session, stage.output)).lastProgress.stateOperators
     assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
     assert session.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
+def test_a_grouped_state_remembers_every_id_in_few_rows(
+    spark, lexicon_table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(recent, "STATE_GROUPS", 4)
+    stage, words = Stage(spark, tmp_path), str(tmp_path / "lexicon")
+    lexicon_table.write.parquet(words)
+    paths = ["--log", stage.feeds[0].path, "--output", stage.output, "--lexicon", words]
+    for first, text in ((0, ["one", "one"]), (100, ["one", "edited"])):
+        stage.log(*[record(first + n, {"id": n, "text": text[n % 2]}) for n in range(100)])
+        main([*"live dedupe --grouped-state --start earliest --once".split(), *paths])
+    results = BatchTable(spark, f"{stage.output}/table/results").read()
+    assert rows(results, "seq") == [(seq,) for seq in [*range(100), *range(101, 200, 2)]]
+    assert spark.read.load(f"{stage.output}/checkpoint", "statestore").count() == 4

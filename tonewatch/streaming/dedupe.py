@@ -28,6 +28,8 @@ class DedupedResults:
     Without an ``expiry`` no id is ever forgotten, whatever the log's clock does. With one as long
     as the horizon, the results are the same and the state holds only the ids of that time. Should
     the clock step back further than it allows, a copy may be stored, but no message is lost.
+
+    ``grouped_state`` suits large batches, as when catching up; see ``recent_records``.
     """
 
     def __init__(
@@ -37,11 +39,13 @@ class DedupedResults:
         scorer: Scorer,
         horizon: timedelta = DAY,
         expiry: Expiry | None = None,
+        grouped_state: bool = False,
     ):
         self.results = ResultTable(spark, f"{path}/results", schemas.LOGGED_RESULT)
         self.scorer = scorer
         self.horizon = horizon
         self.expiry = expiry
+        self.grouped_state = grouped_state
 
     def start(
         self, records: DataFrame, checkpoint: str, available_now: bool = False
@@ -58,8 +62,9 @@ class DedupedResults:
         sightings = messages.withColumn("digest", text_digest("text"))
         this, last = F.get("recent", 0), F.get("recent", 1)
         soon = micros_between(last["arrived_at"], this["arrived_at"]) <= micros(self.horizon)
+        columns = ["seq", "arrived_at", "digest"]
         return (
-            recent_records(sightings, "id", ["seq", "arrived_at", "digest"], 1, expiry=self.expiry)
+            recent_records(sightings, "id", columns, 1, None, self.expiry, self.grouped_state)
             .where(soon & this["digest"].eqNullSafe(last["digest"]))
             .select(this["seq"].alias("seq"), F.lit(True).alias("repeat"))
         )
