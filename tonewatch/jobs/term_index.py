@@ -1,5 +1,6 @@
 """A stored word index over the result texts, so that a search reads only its own words."""
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -8,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.text import distinct_tokens, tokenize
 from tonewatch.operators import fuzzy, search
-from tonewatch.operators.relational import collect_if_small, sql_strings, with_computed
+from tonewatch.operators.relational import (
+    collect_if_small,
+    shuffle_partitions,
+    sql_strings,
+    with_computed,
+)
 from tonewatch.sources.batch_table import BatchTable, Folder
 from tonewatch.workspace import materialized
 
@@ -21,6 +27,9 @@ FILE_RANGE = "file string, first_token string, last_token string"
 
 MAX_SEARCHED_TOKENS = 100_000
 
+# How many entries one task sorts or groups, in about 100 MB. More entries get more tasks.
+ENTRIES_PER_TASK = 1_000_000
+
 
 class TermIndex:
     """One entry per token and document, with the token's positions in that text from 0.
@@ -44,7 +53,7 @@ class TermIndex:
         self.fields.append(documents, load)
         # Stored first, because choosing the ranges would otherwise tokenize every text again.
         with materialized(_entries(documents), "entries") as entries:
-            self.postings.append(_in_order(entries), load)
+            self.postings.append(_in_order(entries, entries.count()), load)
         # Searches find entries only through their ranges, so this makes the load searchable.
         return self.ranges.append(self._ranges_of(self.postings.batch(load)), load)
 
@@ -63,7 +72,9 @@ class TermIndex:
 
     def remove(self, doc_nos: DataFrame) -> None:
         """Rewrite the index as one load, without the documents of these ``doc_no``."""
-        self.postings.replace(_in_order(self.entries().join(doc_nos, "doc_no", "left_anti")))
+        entries = self.entries()
+        kept = entries.join(doc_nos, "doc_no", "left_anti")
+        self.postings.replace(_in_order(kept, entries.count()))
         self.ranges.replace(self._ranges_of(self.postings.current()[0]))
         self.fields.replace(self.fields.read().join(doc_nos, "doc_no", "left_anti"))
 
@@ -126,10 +137,15 @@ class TermIndex:
         )
 
     def _ranges_of(self, folder: Folder) -> DataFrame:
+        """Spark sorts its input to find the least string, so it gets each file's tokens once."""
         within = F.lit(f"{folder.path.removeprefix(self.postings.path).lstrip('/')}/")
         return (
             self.postings.scan([folder])
-            .groupBy(F.concat(within, "_metadata.file_name").alias("file"))
+            .groupBy(F.concat(within, "_metadata.file_name").alias("file"), "token")
+            .count()
+            # Without a use of the count, the optimizer would drop that grouping as redundant.
+            .where(F.col("count") > 0)
+            .groupBy("file")
             .agg(F.min("token").alias("first_token"), F.max("token").alias("last_token"))
         )
 
@@ -171,8 +187,15 @@ class TermIndex:
         )
 
 
-def _in_order(entries: DataFrame) -> DataFrame:
-    return entries.repartitionByRange("token", "doc_no").sortWithinPartitions("token", "doc_no")
+def _tasks_for(rows: DataFrame, count: int) -> list[int]:
+    """The number of partitions for so many entries; none where the session's number will do."""
+    tasks = math.ceil(count / ENTRIES_PER_TASK)
+    return [tasks] if tasks > shuffle_partitions(rows) else []
+
+
+def _in_order(entries: DataFrame, count: int) -> DataFrame:
+    ranges = entries.repartitionByRange(*_tasks_for(entries, count), "token", "doc_no")
+    return ranges.sortWithinPartitions("token", "doc_no")
 
 
 def _entries(documents: DataFrame) -> DataFrame:
