@@ -36,3 +36,10 @@ def test_a_large_load_is_sorted_in_more_tasks_than_the_session_has_partitions(in
     assert largest_file(index) <= 2 * PER_TASK
     words = rows(index.dictionary(), "token", "docs", "occurrences")
     assert words == sorted([("all", 2000, 4000), *[(f"w{n}", 20, 20) for n in range(100)]])
+
+
+def test_a_search_opens_only_the_bounded_files_that_span_its_words(spark, index):
+    opened = spark.read.parquet(*index.lookup(["w7"]).inputFiles())
+    assert 20 <= opened.count() <= 4 * PER_TASK
+    hits = rows(index.search("W7 all", "all"), "doc_no", "matched", "occurrences")
+    assert hits == [(n, 2, 3) for n in range(7, 2000, 100)]
