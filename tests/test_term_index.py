@@ -1,13 +1,17 @@
 """The word index gives a task a bounded share of its entries, however many there are."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import documents, physical_plan, rows
+from tests.support import documents, frame, physical_plan, rows
+from tonewatch import schemas
 from tonewatch.jobs import term_index
 from tonewatch.jobs.term_index import TermIndex
 
 PER_TASK = 200
+MODES = ("and", "or")
 
 
 @pytest.fixture
@@ -43,3 +47,15 @@ def test_a_search_opens_only_the_bounded_files_that_span_its_words(spark, index)
     assert 20 <= opened.count() <= 4 * PER_TASK
     hits = rows(index.search("W7 all", "all"), "doc_no", "matched", "occurrences")
     assert hits == [(n, 2, 3) for n in range(7, 2000, 100)]
+
+
+def tasks_by_document(df) -> list[int]:
+    return [int(n) for n in re.findall(r"hashpartitioning\(doc_no#\w+, (\d+)\)", physical_plan(df))]
+
+
+def test_hits_are_counted_in_as_many_tasks_as_they_need(spark, index):
+    wishes = [{"search_name": mode, "query": "all w7", "match_mode": mode} for mode in MODES]
+    hits = index.saved_search_hits(frame(spark, schemas.SAVED_SEARCH, *wishes))
+    assert max(tasks_by_document(hits), default=0) * PER_TASK >= 2 * 2020
+    totals = hits.groupBy("search_name").agg(F.count("*"), F.sum("occurrences"))
+    assert rows(totals) == [("and", 20, 60), ("or", 2000, 4020)]

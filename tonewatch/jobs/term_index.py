@@ -159,9 +159,9 @@ class TermIndex:
         wanted = with_computed(searches, tokens=distinct_tokens("query")).select(
             "search_name", F.size("tokens").alias("wanted"), F.explode("tokens").alias("token")
         )
+        found = self._entries_of(wanted).join(wanted, "token")
         return (
-            self._entries_of(wanted)
-            .join(wanted, "token")
+            _by_document(found, found.count())
             .groupBy("search_name", "doc_no", "wanted")
             .agg(
                 F.count("*").cast("int").alias("matched"),
@@ -193,6 +193,11 @@ def _tasks_for(rows: DataFrame, count: int) -> list[int]:
     return [tasks] if tasks > shuffle_partitions(rows) else []
 
 
+def _by_document(rows: DataFrame, count: int) -> DataFrame:
+    """A document's entries lie in many files, so grouping them before the shuffle saves little."""
+    return rows.repartition(*_tasks_for(rows, count), "doc_no")
+
+
 def _in_order(entries: DataFrame, count: int) -> DataFrame:
     ranges = entries.repartitionByRange(*_tasks_for(entries, count), "token", "doc_no")
     return ranges.sortWithinPartitions("token", "doc_no")
