@@ -59,3 +59,13 @@ def test_hits_are_counted_in_as_many_tasks_as_they_need(spark, index):
     assert max(tasks_by_document(hits), default=0) * PER_TASK >= 2 * 2020
     totals = hits.groupBy("search_name").agg(F.count("*"), F.sum("occurrences"))
     assert rows(totals) == [("and", 20, 60), ("or", 2000, 4020)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_removal_rewrites_the_index_in_bounded_tasks(spark, index, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(term_index, "MAX_BROADCAST_ROWS", broadcast_rows, raising=False)
+    index.remove(spark.range(100).toDF("doc_no"))
+    assert largest_file(index) <= 2 * PER_TASK
+    counted = index.tokens_per_document()
+    assert tasks_by_document(counted) == [3800 // PER_TASK]
+    assert rows(counted) == [(n, 2) for n in range(100, 2000)]

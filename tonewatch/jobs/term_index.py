@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tonewatch.functions.text import distinct_tokens, tokenize
 from tonewatch.operators import fuzzy, search
 from tonewatch.operators.relational import (
+    MAX_BROADCAST_ROWS,
     collect_if_small,
     shuffle_partitions,
     sql_strings,
@@ -73,8 +74,12 @@ class TermIndex:
     def remove(self, doc_nos: DataFrame) -> None:
         """Rewrite the index as one load, without the documents of these ``doc_no``."""
         entries = self.entries()
-        kept = entries.join(doc_nos, "doc_no", "left_anti")
-        self.postings.replace(_in_order(kept, entries.count()))
+        count = entries.count()
+        if doc_nos.count() <= MAX_BROADCAST_ROWS:
+            kept = entries.join(F.broadcast(doc_nos), "doc_no", "left_anti")
+        else:
+            kept = _by_document(entries, count).join(doc_nos, "doc_no", "left_anti")
+        self.postings.replace(_in_order(kept, count))
         self.ranges.replace(self._ranges_of(self.postings.current()[0]))
         self.fields.replace(self.fields.read().join(doc_nos, "doc_no", "left_anti"))
 
@@ -171,6 +176,12 @@ class TermIndex:
             .drop("wanted")
         )
 
+    def tokens_per_document(self) -> DataFrame:
+        """The number of distinct ``tokens`` of each document that has any."""
+        entries = self.entries().select("doc_no")
+        documents = _by_document(entries, entries.count()).groupBy("doc_no")
+        return documents.agg(F.count("*").cast("int").alias("tokens"))
+
     def dictionary(self) -> DataFrame:
         """One row per token, summing up its entries."""
         position_sum = F.aggregate("positions", F.lit(0).cast("bigint"), lambda sum_, at: sum_ + at)

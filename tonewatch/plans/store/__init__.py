@@ -118,7 +118,7 @@ def result_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # The second run stands for the next scheduled one, and finds nothing to do.
     for _ in range(2):
         erase_results(results, index, *_ERASURE)
-    tokens = index.entries().groupBy("doc_no").agg(F.count("*").cast("int").alias("index_tokens"))
+    tokens = index.tokens_per_document().withColumnRenamed("tokens", "index_tokens")
     left = results.read().drop("source", "confidence").join(tokens, "doc_no", "full")
     return left.fillna(0, ["index_tokens"])
 
