@@ -3,8 +3,10 @@
 import json
 import random
 from datetime import timedelta
+from itertools import accumulate
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from tests.stage import Stage
@@ -266,3 +268,51 @@ def test_streaks_over_many_slices_need_few_state_rows(spark, lexicon, tmp_path,
         assert state_rows(stage.run(job)) == [2]
     alerts = [(n << 20, (n + 60) << 20) for n in range(30)]
     assert rows(job.read(), "first_seq", "alert_seq") == alerts
+
+
+def test_a_busy_author_in_a_log_with_gaps_is_not_left_to_one_call(
+    spark, lexicon, tmp_path, monkeypatch
+):
+    step = recent._across_slices_of_group
+
+    def bounded_step(group, frames, state, **options):
+        frames = list(frames)
+        assert sum((frame["route"] == "key kim").sum() for frame in frames) <= 3
+        return step(group, iter(frames), state, **options)
+
+    monkeypatch.setattr(recent, "_across_slices_of_group", bounded_step)
+    monkeypatch.setattr(recent, "STRETCH_SLICES", 128, raising=False)
+    stage = Stage(spark, tmp_path)
+    job = NegativeStreaks(spark, stage.output, lexicon, expiry=Expiry(DAY))
+    # Each record is in a slice of its own, and every fifth ends a run.
+    messages = [{"id": n, "user_id": "kim", "text": "bad" if n % 5 else "good"} for n in range(300)]
+    stage.log(*[record(n << 16, message, at(minutes=n)) for n, message in enumerate(messages)])
+    stage.run(job)
+    alerts = [((n + 1) << 16, (n + 3) << 16) for n in range(0, 300, 5)]
+    assert rows(job.read(), "first_seq", "alert_seq") == alerts
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3])
+@pytest.mark.parametrize("slice_turns", [1, 3, 20])
+def test_stretches_give_the_windows_of_a_walk_through_the_log(depth, slice_turns):
+    rng, pause = random.Random(depth), 10
+    arrivals = list(accumulate(rng.choices([-1, 1, pause, pause + 1], [3, 20, 1, 1], k=2000)))
+    marks, turns = rng.choices(["x", "y", None], [3, 3, 1], k=2000), list(range(2000))
+    run, expected = [], []
+    for turn, mark in enumerate(marks):
+        if turn and arrivals[turn] - arrivals[turn - 1] > pause:
+            run = []
+        if not run or mark is None or mark != marks[turn - 1]:
+            run.insert(0, turn)
+            expected.append(run[: depth + 1])
+
+    log = {"key": ["bot"] * 2000, "turn": turns, "seq": turns, "mark": marks}
+    log |= {"values": list(map(str, turns)), "arrival": arrivals}
+    sliced = recent._within_slice(pa.table(log), depth, pause, slice_turns).to_pylist()
+    rng.shuffle(sliced)
+    stretched = pa.Table.from_pylist([{**row, "slice": row["slice"] // 7} for row in sliced])
+    entries = recent._within_stretch(stretched, depth, pause).to_pylist()
+    keyed = [row["entry"] for row in entries if row["route"] == "key bot"]
+    windows = [row["entry"] for row in entries if row["route"].startswith("slice ")]
+    windows += recent._continued((None, [], 0), keyed, depth, pause)[1]
+    assert sorted(map(json.loads, windows)) == expected
