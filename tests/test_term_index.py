@@ -69,3 +69,26 @@ def test_a_removal_rewrites_the_index_in_bounded_tasks(spark, index, monkeypatch
     counted = index.tokens_per_document()
     assert tasks_by_document(counted) == [3800 // PER_TASK]
     assert rows(counted) == [(n, 2) for n in range(100, 2000)]
+
+
+def test_a_session_with_many_partitions_does_not_merge_them_into_large_tasks(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(term_index, "ENTRIES_PER_TASK", PER_TASK)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    texts = session.range(2000).selectExpr("id AS doc_no", "'all w' || id % 100 AS text")
+    index = TermIndex(session, str(tmp_path))
+    index.add(texts.join(documents(session, {}).drop("doc_no", "text")), "all")
+    assert largest_file(index) <= 2 * PER_TASK
+    assert rows(index.search("w7"), "doc_no") == [(n,) for n in range(7, 2000, 100)]
+
+
+def test_many_hits_meet_their_documents_in_bounded_tasks(index, monkeypatch):
+    monkeypatch.setattr(term_index, "MAX_BROADCAST_HITS", 100, raising=False)
+    hits = index.search("all w7")
+    assert "SortMergeJoin" in physical_plan(hits)
+    assert max(tasks_by_document(hits)) * PER_TASK >= 2000 + 2020
+    assert rows(hits, "doc_no", "has_all") == [(n, n % 100 == 7) for n in range(2000)]
+    assert rows(index.fuzzy_search("alll"), "doc_no") == [(n,) for n in range(2000)]
+    assert "SortMergeJoin" not in physical_plan(index.search("w7"))

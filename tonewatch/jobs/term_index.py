@@ -31,6 +31,9 @@ MAX_SEARCHED_TOKENS = 100_000
 # How many entries one task sorts or groups, in about 100 MB. More entries get more tasks.
 ENTRIES_PER_TASK = 1_000_000
 
+# Up to so many hits are sent to the documents' fields, which then need no shuffle.
+MAX_BROADCAST_HITS = 100_000
+
 
 class TermIndex:
     """One entry per token and document, with the token's positions in that text from 0.
@@ -112,8 +115,9 @@ class TermIndex:
         if mode not in ("any", "all"):
             raise ValueError(f"mode is 'any' or 'all', not {mode!r}")
         wish = self.spark.range(1).withColumns({"search_name": F.lit(""), "query": F.lit(query)})
-        hits = self._hits(wish).drop("search_name").where("has_all" if mode == "all" else "true")
-        return search.filter_results(self.fields.read(), **filters).join(hits, "doc_no")
+        hits, count = self._hits(wish)
+        hits = hits.drop("search_name").where("has_all" if mode == "all" else "true")
+        return _with_hits(search.filter_results(self.fields.read(), **filters), hits, count)
 
     def fuzzy_search(
         self,
@@ -130,13 +134,15 @@ class TermIndex:
         wish = search.one_search(self.spark, query, mode)
         widened = fuzzy.widen_searches(wish, dictionary, max_edits)
         documents = search.filter_results(self.fields.read(), **filters)
-        words = self._entries_of(widened).join(documents, "doc_no")
+        entries = self._entries_of(widened)
+        words = _with_hits(documents, entries, entries.count())
         return fuzzy.hits_of_words(words, widened, documents.columns).drop("search_name")
 
     def saved_search_hits(self, searches: DataFrame) -> DataFrame:
         """One row per saved search and document that it finds, as ``search`` gives them."""
-        hits = self._hits(searches).join(search.as_wishes(searches), "search_name")
-        hits = hits.where("has_all OR match_mode <> 'and'").join(self.fields.read(), "doc_no")
+        hits, count = self._hits(searches)
+        hits = hits.join(search.as_wishes(searches), "search_name")
+        hits = _with_hits(self.fields.read(), hits.where("has_all OR match_mode <> 'and'"), count)
         return hits.where(search.PASSES_FILTERS).select(
             "search_name", *self.fields.schema.names, "matched", "occurrences", "has_all"
         )
@@ -160,13 +166,15 @@ class TermIndex:
             raise ValueError(f"Searches may name at most {MAX_SEARCHED_TOKENS} tokens at a time")
         return self.lookup([token for (token,) in tokens])
 
-    def _hits(self, searches: DataFrame) -> DataFrame:
+    def _hits(self, searches: DataFrame) -> tuple[DataFrame, int]:
+        """One row per search and document, and the number of entries that they are made of."""
         wanted = with_computed(searches, tokens=distinct_tokens("query")).select(
             "search_name", F.size("tokens").alias("wanted"), F.explode("tokens").alias("token")
         )
         found = self._entries_of(wanted).join(wanted, "token")
-        return (
-            _by_document(found, found.count())
+        count = found.count()
+        hits = (
+            _by_document(found, count)
             .groupBy("search_name", "doc_no", "wanted")
             .agg(
                 F.count("*").cast("int").alias("matched"),
@@ -175,6 +183,7 @@ class TermIndex:
             .withColumn("has_all", F.col("matched") == F.col("wanted"))
             .drop("wanted")
         )
+        return hits, count
 
     def tokens_per_document(self) -> DataFrame:
         """The number of distinct ``tokens`` of each document that has any."""
@@ -199,9 +208,13 @@ class TermIndex:
 
 
 def _tasks_for(rows: DataFrame, count: int) -> list[int]:
-    """The number of partitions for so many entries; none where the session's number will do."""
+    """The number of partitions for so many entries; none where one task could hold them all.
+
+    Without a number, Spark merges partitions by their compressed size, far beyond a task's share.
+    """
     tasks = math.ceil(count / ENTRIES_PER_TASK)
-    return [tasks] if tasks > shuffle_partitions(rows) else []
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
+    return [max(tasks, cores)] if tasks > 1 else []
 
 
 def _by_document(rows: DataFrame, count: int) -> DataFrame:
@@ -209,6 +222,15 @@ def _by_document(rows: DataFrame, count: int) -> DataFrame:
     return rows.repartition(*_tasks_for(rows, count), "doc_no")
 
 
+def _with_hits(documents: DataFrame, hits: DataFrame, count: int) -> DataFrame:
+    """Join about ``count`` hits to their documents, so that no task holds much of either."""
+    if count <= MAX_BROADCAST_HITS:
+        return documents.join(F.broadcast(hits), "doc_no")
+    count += documents.count()
+    # Spark's estimate of the hits is that of their compressed entries, and would broadcast them.
+    return _by_document(documents, count).join(_by_document(hits, count).hint("merge"), "doc_no")
+
+
 def _in_order(entries: DataFrame, count: int) -> DataFrame:
     ranges = entries.repartitionByRange(*_tasks_for(entries, count), "token", "doc_no")
     return ranges.sortWithinPartitions("token", "doc_no")
