@@ -14,7 +14,7 @@ from tests.support import START, at, documents, frame, pages, posts, record, row
 from tonewatch import schemas
 from tonewatch.cli import main
 from tonewatch.sources.batch_table import BatchTable
-from tonewatch.streaming import recent
+from tonewatch.streaming import authors, recent
 from tonewatch.streaming.authors import AuthorSessions, NegativeStreaks
 from tonewatch.streaming.links import SharedLinks
 from tonewatch.streaming.posts import CurrentPosts
@@ -107,6 +107,30 @@ def test_sessions_go_on_from_the_state_and_not_from_their_table(spark, tmp_path)
     assert rows(job.read()) == [("kim", START, at(minutes=30), 2, 0, 1)]
 
 
+def test_grouped_sessions_equal_those_kept_by_author(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(authors, "GROUPS_PER_PARTITION", 2)
+    session, chance = spark.newSession(), random.Random(3)
+    stage = Stage(session, tmp_path / "grouped", schemas.DOCUMENT)
+    job = AuthorSessions(session, stage.output, grouped_state=True)
+    names = [None, "", "deleted", "unknown", *["bot"] * 10, *map(str, range(40))]
+    times = [None, *[at(minutes=15 * n) for n in range(-20, 20)]]
+    choices = {"user_id": names, "timestamp": times, "sentiment": [None, "positive", "negative"]}
+    # Later starts have another number of partitions, and must still find each author's state.
+    for partitions, size in [(2, 300), (5, 0), (3, 300)]:
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        load = [{name: chance.choice(of) for name, of in choices.items()} for _ in range(size)]
+        stage.add(documents(session, *load, *load[:50], id="repeated"))
+        stage.run(job)
+    stage.lose_last_commit()
+    [state] = stage.run(job).lastProgress.stateOperators
+    assert state.numRowsTotal == 4
+
+    by_author = AuthorSessions(session, str(tmp_path / "by-author"))
+    by_author.start(stage.feeds[0].stream(), str(tmp_path / "checkpoint"), True).awaitTermination()
+    expected = rows(by_author.read())
+    assert rows(job.read()) == expected and len({author for author, *_ in expected}) == 42
+
+
 def test_a_viral_link_is_paired_in_several_tasks(spark, lexicon, tmp_path):
     stage, url = Stage(spark, tmp_path, schemas.POST, schemas.TWEET_PAGE), "https://news.example/1"
     stage.add(posts(spark, *[{"id": name, "url": url} for name in "ppqr"]), 0)

live_author_sessions: call Python per group of authors in large batches

Symptom: Catching up on 600,000 results took 6,387 CPU seconds per GB, 92% of them in Python.
Evidence: The three stateful stages took 231 task seconds with 10 s of JVM CPU. PySpark builds three pandas frames for each author in each batch, while the median author has three rows.
Fix: AuthorSessions takes grouped_state (--grouped-state), as dedupe and streaks do, and the query uses it. Authors share 128 state rows per shuffle partition, so calls follow the partitions and not the authors. It stays off by default, because a small batch rewrites whole rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2553 -> 873 s, shuffle 0.50 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 72 -> 76 MB; at 6 GB of input CPU 11215 -> 1746 s, shuffle 3.01 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2410 -> 736 s, shuffle 0.46 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -79,7 +79,7 @@ _LOG_JOBS = {
 }
 _RESULT_JOBS = {"dashboard": LiveDashboard, "sessions": AuthorSessions}
 
-_GROUPING_JOBS = ("dedupe", "streaks")
+_GROUPING_JOBS = ("dedupe", "streaks", "sessions")
 _EXPIRING_JOBS = ("dedupe", "streaks", "links", "sessions", "posts", "cloud")
 
 
@@ -220,7 +220,7 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
         job = ClosedSessions(spark, path, **forgetting)
         streams = [follow("results", schemas.LOGGED_RESULT)]
     elif args.job in _RESULT_JOBS:
-        job = _RESULT_JOBS[args.job](spark, path)
+        job = _RESULT_JOBS[args.job](spark, path, **grouping)
         streams = [follow("results", schemas.RESULT)]
     elif args.job == "cloud":
         stop_words = spark.read.parquet(_needed(args, "stop_words"))

@@ -1,5 +1,6 @@
 """Live views of single authors: their bursts of activity, and their runs of negative messages."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
@@ -13,8 +14,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tonewatch.functions.fields import is_named_author, label_counts
 from tonewatch.functions.times import micros, period_number
+from tonewatch.operators.relational import shuffle_partitions
 from tonewatch.operators.results import accepted_messages
 from tonewatch.scoring.verdict import Scorer, score_sentiment
+from tonewatch.sources import files
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.keyed_table import KeyedTable
 from tonewatch.streaming.expiry import Expiry, fresh_rows
@@ -28,6 +31,9 @@ SESSION = (
 SESSION_GAP = timedelta(minutes=30)
 STREAK_ALERT = "alert_seq bigint, user_id string, first_seq bigint, alert_at timestamp"
 
+# A row of a grouped state is thus under a hundredth of its task's state.
+GROUPS_PER_PARTITION = 128
+
 # A session or a part of one: its first and last microsecond, its docs, positive and negative.
 Span = tuple[int, int, int, int, int]
 
@@ -44,11 +50,23 @@ class AuthorSessions:
     No session is ever final: a late result may extend one or join two, which a session window
     with a watermark would not allow. So an author's state is all their sessions, five numbers
     each. A task sends on one span per author and period of ``gap``, however busy the author is.
+
+    Each state row that a batch touches is a call into Python, which takes far longer than merging
+    an author's spans. With ``grouped_state``, authors share rows, whose number follows the shuffle
+    partitions. That suits large batches, as when catching up; a small one rewrites all authors of
+    the rows that it touches. Keep the choice for a checkpoint's life.
     """
 
-    def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        gap: timedelta = SESSION_GAP,
+        grouped_state: bool = False,
+    ):
         self.table = KeyedTable(spark, path, SESSION, ["user_id", "session_start"])
         self.gap = gap
+        self.grouped_state = grouped_state
 
     def start(
         self, results: DataFrame, checkpoint: str, available_now: bool = False
@@ -62,25 +80,29 @@ class AuthorSessions:
             F.expr("bigint(sentiment <=> 'negative') AS bad"),
         )
         reduced = ", ".join(["user_id string", *[f"{name} bigint" for name in _SPAN_COLUMNS]])
-        changes = (
-            events.mapInArrow(_spans, reduced)
-            .select("user_id", F.array(*_SPAN_COLUMNS).alias("span"))
-            .groupBy("user_id")
-            .applyInPandasWithState(
-                partial(_changed_sessions, gap=micros(self.gap)),
-                "user_id string, span array<bigint>",
-                "sessions array<array<bigint>>",
-                "update",
-                GroupStateTimeout.NoTimeout,
-            )
-            .selectExpr(
-                "user_id",
-                "timestamp_micros(span[0]) AS session_start",
-                "timestamp_micros(span[1]) AS session_end",
-                "span[2] AS docs",
-                "span[3] AS positive",
-                "span[4] AS negative",
-            )
+        spans = events.mapInArrow(_spans, reduced).select(
+            "user_id", F.array(*_SPAN_COLUMNS).alias("span")
+        )
+        if self.grouped_state:
+            group = F.pmod(F.xxhash64("user_id"), F.lit(_state_groups(results, checkpoint)))
+            keyed = spans.withColumn("group", group).groupBy("group")
+            step, state = _changes_of_group, "authors map<string, array<array<bigint>>>"
+        else:
+            keyed = spans.groupBy("user_id")
+            step, state = _changes_of_author, "sessions array<array<bigint>>"
+        changes = keyed.applyInPandasWithState(
+            partial(step, gap=micros(self.gap)),
+            "user_id string, span array<bigint>",
+            state,
+            "update",
+            GroupStateTimeout.NoTimeout,
+        ).selectExpr(
+            "user_id",
+            "timestamp_micros(span[0]) AS session_start",
+            "timestamp_micros(span[1]) AS session_end",
+            "span[2] AS docs",
+            "span[3] AS positive",
+            "span[4] AS negative",
         )
         store = partial(self.table.upsert, deleted=F.col("docs") == 0)
         return start_stateful(changes, store, checkpoint, available_now, "update")
@@ -185,19 +207,48 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from periods.aggregate(_SPAN_PARTS).select(["user_id", *_SPAN_COLUMNS]).to_batches()
 
 
-def _changed_sessions(
+def _state_groups(results: DataFrame, checkpoint: str) -> int:
+    """The number of rows of a grouped state. Like its partitions, the first start settles it."""
+    spark, note = results.sparkSession, f"{checkpoint}/_state_groups"
+    if not files.exists(spark, note):
+        files.write_text(spark, note, str(GROUPS_PER_PARTITION * shuffle_partitions(results)))
+    return int(files.read_text(spark, note))
+
+
+def _changes_of_author(
     author: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState, gap: int
 ) -> Iterator[pd.DataFrame]:
-    """The sessions that new spans add or alter. One that lost its start comes with no docs."""
-    before = set(map(tuple, state.get[0])) if state.exists else set()
     new = [tuple(span.tolist()) for frame in frames for span in frame["span"]]
-    sessions = _merged([*before, *new], gap)
+    sessions, changes = _changed_sessions(state.get[0] if state.exists else [], new, gap)
     state.update((sessions,))
-    lost = {session[0] for session in before} - {session[0] for session in sessions}
-    changes = [*(set(sessions) - before), *[(start, start, 0, 0, 0) for start in lost]]
     yield pd.DataFrame({"user_id": author[0], "span": changes})
 
 
+def _changes_of_group(
+    _: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState, gap: int
+) -> Iterator[pd.DataFrame]:
+    sessions = state.get[0] if state.exists else {}
+    new, rows = defaultdict(list), []
+    for frame in frames:
+        for author, span in zip(frame["user_id"].tolist(), frame["span"].tolist()):
+            new[author].append(tuple(span.tolist()))
+    for author, spans in new.items():
+        sessions[author], changes = _changed_sessions(sessions.get(author, []), spans, gap)
+        rows += [(author, change) for change in changes]
+    state.update((sessions,))
+    yield pd.DataFrame(rows, columns=["user_id", "span"])
+
+
+def _changed_sessions(
+    known: list[list[int]], new: list[Span], gap: int
+) -> tuple[list[Span], list[Span]]:
+    """An author's sessions after new spans, and the changed ones. A lost start has no docs."""
+    before = set(map(tuple, known))
+    sessions = _merged([*before, *new], gap)
+    lost = {session[0] for session in before} - {session[0] for session in sessions}
+    return sessions, [*(set(sessions) - before), *[(start, start, 0, 0, 0) for start in lost]]
+
+
 def _merged(spans: Iterable[Span], gap: int) -> list[Span]:
     sessions = []
     for span in sorted(spans):
