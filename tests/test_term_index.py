@@ -1,14 +1,18 @@
 """The word index gives a task a bounded share of its entries, however many there are."""
 
 import re
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import documents, frame, physical_plan, rows
 from tonewatch import schemas
 from tonewatch.jobs import term_index
+from tonewatch.jobs.erasure import erase_results
 from tonewatch.jobs.term_index import TermIndex
+from tonewatch.sources.batch_table import BatchTable
 
 PER_TASK = 200
 MODES = ("and", "or")
@@ -71,6 +75,59 @@ def test_a_removal_rewrites_the_index_in_bounded_tasks(spark, index, monkeypatch
     assert rows(counted) == [(n, 2) for n in range(100, 2000)]
 
 
+def assert_files_are_sorted_ranges(index: TermIndex) -> None:
+    tables = [pq.read_table(file).to_pydict() for file in index.entries().inputFiles()]
+    runs = sorted(list(zip(table["token"], table["doc_no"])) for table in tables)
+    assert all(a <= b for a, b in pairwise(entry for run in runs for entry in run))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_removal_from_one_load_keeps_its_ranges(spark, index, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(term_index, "MAX_BROADCAST_ROWS", broadcast_rows)
+    plans, replace, settings = [], index.postings.replace, spark.conf.getAll
+
+    def explain_and_replace(kept):
+        plans.append(physical_plan(kept))
+        replace(kept)
+
+    monkeypatch.setattr(index.postings, "replace", explain_and_replace)
+    index.remove(spark.range(0, 2000, 3).toDF("doc_no"))
+    assert "rangepartitioning" not in plans[0] and ("Sort" in plans[0]) == (not broadcast_rows)
+    assert_files_are_sorted_ranges(index)
+    assert rows(index.search("w7"), "doc_no") == [(n,) for n in range(7, 2000, 100) if n % 3]
+    assert spark.conf.getAll == settings
+
+
+def test_entries_are_not_read_again_to_count_them(spark, index, tmp_path, monkeypatch):
+    index.remove(spark.range(100).toDF("doc_no"))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(index.entries()), "count", lambda _: pytest.fail("read again"))
+        index.add(documents(spark, {"text": "one more"}), "later")
+        assert tasks_by_document(index.tokens_per_document()) == [20]
+    assert tasks_by_document(TermIndex(spark, str(tmp_path)).tokens_per_document()) == [20]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_odd_rows_are_erased_until_no_entry_is_left(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(term_index, "MAX_BROADCAST_ROWS", broadcast_rows)
+    results = BatchTable(spark, str(tmp_path / "results"), schemas.DOCUMENT)
+    index = TermIndex(spark, str(tmp_path / "terms"))
+    twice = {"doc_no": 7, "id": "a", "text": "x y x", "user_id": "lee"}
+    odd = [{"text": None}, {"text": "x", "user_id": "kim"}, {"text": "z", "user_id": "ann"}]
+    for load, stored in {"empty": [], "odd": [*odd, twice, twice, {"id": "a"}]}.items():
+        results.append(documents(spark, *stored), load)
+        index.add(results.read_load(load), load)
+    for author, counts, tokens in [
+        ("kim", (1, 5), [(3, 1), (7, 4)]),
+        ("ann", (1, 4), [(7, 4)]),
+        ("lee", (3, 1), []),
+    ]:
+        report = erase_results(results, index, authors=[author])
+        assert (report.erased, report.kept) == counts
+        assert rows(index.tokens_per_document()) == tokens
+    assert index.add(results.scan([]), "nothing")
+
+
 def test_a_session_with_many_partitions_does_not_merge_them_into_large_tasks(
     spark, tmp_path, monkeypatch
 ):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.jobs.term_index import TermIndex
+from tonewatch.operators.relational import broadcast_if_small
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.workspace import materialized
 
@@ -44,7 +45,8 @@ def erase_results(
         if erased and index:
             index.remove(doomed.toDF("doc_no"))
         if erased:
-            results.replace(results.read().join(doomed, key, "left_anti"))
+            keys = broadcast_if_small(doomed, erased)
+            results.replace(results.read().join(keys, key, "left_anti"))
     left_over = results.purge() + (index.purge() if index else [])
     report = ErasureReport(erased, results.read().count(), left_over)
     logger.info("Erased %d rows and kept %d", report.erased, report.kept)

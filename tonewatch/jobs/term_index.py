@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import distinct_tokens, tokenize
@@ -49,15 +49,19 @@ class TermIndex:
         self.postings = BatchTable(spark, f"{path}/entries", ENTRY)
         self.fields = BatchTable(spark, f"{path}/fields", FIELDS)
         self.ranges = BatchTable(spark, f"{path}/ranges", FILE_RANGE)
+        self._entries_written: dict[Folder, int] = {}
 
     def add(self, documents: DataFrame, load: str) -> bool:
         """Index further documents, unless this load is in the index. Returns whether it was new."""
         if self.ranges.has_load(load):
             return False
         self.fields.append(documents, load)
+        entries, seen = _counted(_entries(documents))
         # Stored first, because choosing the ranges would otherwise tokenize every text again.
-        with materialized(_entries(documents), "entries") as entries:
-            self.postings.append(_in_order(entries, entries.count()), load)
+        with materialized(entries, "entries") as entries:
+            count = seen.get["entries"]
+            if self.postings.append(_in_order(entries, count), load):
+                self._entries_written[self.postings.batch(load)] = count
         # Searches find entries only through their ranges, so this makes the load searchable.
         return self.ranges.append(self._ranges_of(self.postings.batch(load)), load)
 
@@ -76,14 +80,13 @@ class TermIndex:
 
     def remove(self, doc_nos: DataFrame) -> None:
         """Rewrite the index as one load, without the documents of these ``doc_no``."""
-        entries = self.entries()
-        count = entries.count()
-        if doc_nos.count() <= MAX_BROADCAST_ROWS:
-            kept = entries.join(F.broadcast(doc_nos), "doc_no", "left_anti")
-        else:
-            kept = _by_document(entries, count).join(doc_nos, "doc_no", "left_anti")
-        self.postings.replace(_in_order(kept, count))
-        self.ranges.replace(self._ranges_of(self.postings.current()[0]))
+        few = doc_nos.count() <= MAX_BROADCAST_ROWS
+        doc_nos = F.broadcast(doc_nos) if few else doc_nos
+        kept, seen = _counted(self._entries_without(doc_nos, few))
+        self.postings.replace(kept)
+        snapshot, _ = self.postings.current()
+        self._entries_written = {snapshot: seen.get["entries"]}
+        self.ranges.replace(self._ranges_of(snapshot))
         self.fields.replace(self.fields.read().join(doc_nos, "doc_no", "left_anti"))
 
     def purge(self) -> list[str]:
@@ -147,6 +150,37 @@ class TermIndex:
             "search_name", *self.fields.schema.names, "matched", "occurrences", "has_all"
         )
 
+    def _folders(self) -> list[Folder]:
+        snapshot, later = self.postings.current()
+        return [snapshot, *later] if snapshot else later
+
+    def _entry_count(self) -> int:
+        """Only the folders that this object did not write have to be counted."""
+        folders, written = self._folders(), self._entries_written
+        others = [folder for folder in folders if folder not in written]
+        counted = self.postings.scan(others).count() if others else 0
+        return counted + sum(written.get(folder, 0) for folder in folders)
+
+    def _entries_without(self, doc_nos: DataFrame, broadcast: bool) -> DataFrame:
+        """The other documents' entries in sorted ranges. A single load keeps those that it has."""
+        folders = self._folders()
+        if len(folders) != 1:
+            count = self._entry_count()
+            entries = self.entries() if broadcast else _by_document(self.entries(), count)
+            return _in_order(entries.join(doc_nos, "doc_no", "left_anti"), count)
+        entries = _file_by_file(self.spark, folders[0])
+        if broadcast:
+            return entries.join(doc_nos, "doc_no", "left_anti")
+        numbered = entries.withColumn("file", F.spark_partition_id())
+        # That number makes an entry up to an eighth longer, so a task gets fewer of them.
+        return (
+            _by_document(numbered, self._entry_count() * 9 // 8)
+            .join(doc_nos, "doc_no", "left_anti")
+            .repartitionById(len(entries.inputFiles()), "file")
+            .drop("file")
+            .sortWithinPartitions("token", "doc_no")
+        )
+
     def _ranges_of(self, folder: Folder) -> DataFrame:
         """Spark sorts its input to find the least string, so it gets each file's tokens once."""
         within = F.lit(f"{folder.path.removeprefix(self.postings.path).lstrip('/')}/")
@@ -188,7 +222,7 @@ class TermIndex:
     def tokens_per_document(self) -> DataFrame:
         """The number of distinct ``tokens`` of each document that has any."""
         entries = self.entries().select("doc_no")
-        documents = _by_document(entries, entries.count()).groupBy("doc_no")
+        documents = _by_document(entries, self._entry_count()).groupBy("doc_no")
         return documents.agg(F.count("*").cast("int").alias("tokens"))
 
     def dictionary(self) -> DataFrame:
@@ -236,6 +270,25 @@ def _in_order(entries: DataFrame, count: int) -> DataFrame:
     return ranges.sortWithinPartitions("token", "doc_no")
 
 
+def _counted(entries: DataFrame) -> tuple[DataFrame, Observation]:
+    """The entries, and an observation that has their number once they are written."""
+    seen = Observation()
+    return entries.observe(seen, F.count("*").alias("entries")), seen
+
+
+def _file_by_file(spark: SparkSession, folder: Folder) -> DataFrame:
+    """A folder's entries, read so that no task gets several files.
+
+    That takes a session's setting, so it is made in a copy, where other queries do not see it.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", whole_task)
+    return session.read.schema(ENTRY).parquet(folder.path)
+
+
 def _entries(documents: DataFrame) -> DataFrame:
     """Sorting a text's tokens with their positions makes each entry a run of that array."""
     placed = F.transform(
