@@ -142,6 +142,17 @@ def test_a_viral_link_is_paired_in_several_tasks(spark, lexicon, tmp_path):
     assert "symmetricHashJoin" in operators
 
 
+def preallocates(query) -> bool:
+    settings = query._jsq.streamingQuery().lastExecution().sparkSession().conf()
+    return settings.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "true") == "true"
+
+
+def test_the_stores_of_links_reserve_no_disk(spark, lexicon, tmp_path):
+    stage = Stage(spark, tmp_path, schemas.POST, schemas.TWEET_PAGE)
+    stage.add(posts(spark, {"id": "p", "url": "https://news.example/1"}))
+    assert not preallocates(stage.run(SharedLinks(spark, stage.output, lexicon)))
+
+
 def test_a_local_session_without_settings_keeps_one_store_per_core(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")

@@ -12,7 +12,7 @@ from tonewatch.operators.ingest import flatten_tweets
 from tonewatch.scoring.verdict import Scorer, score_sentiment
 from tonewatch.sources.batch_table import BatchTable
 from tonewatch.streaming.expiry import Expiry, fresh_rows
-from tonewatch.streaming.runtime import start_stateful
+from tonewatch.streaming.runtime import NO_PREALLOCATION, ROCKSDB, start_stateful
 
 PAIR = "post_id string, tweet_id bigint, url string, delay_seconds bigint, tweet_sentiment string"
 
@@ -70,7 +70,8 @@ class SharedLinks:
             )
         )
         pairs = pairs if self.expiry else pairs.dropDuplicates()
-        return start_stateful(pairs, self.pairs.append, checkpoint, available_now, "append")
+        store, settings = self.pairs.append, ROCKSDB | NO_PREALLOCATION
+        return start_stateful(pairs, store, checkpoint, available_now, "append", settings)
 
     def read(self) -> DataFrame:
         return self.pairs.read()
