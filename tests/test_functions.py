@@ -72,6 +72,16 @@ def test_marked_words(spark, find, value, found):
     assert column(spark, "string", [value, None], find("value")) == [found, []]
 
 
+def test_links_start_and_end_at_exactly_the_white_space_of_python(spark):
+    marks = [*map(chr, range(0x3100)), "\ufeff", "😊", "http", ""]
+    texts = [f"http://a{mark}https://b x{mark}http://{mark}" for mark in marks]
+    expected = [
+        [word for word in value.split() if word.startswith(("http://", "https://"))]
+        for value in texts
+    ]
+    assert column(spark, "string", texts, text.links("value")) == expected
+
+
 @FEW_EXAMPLES
 @given(INSTANTS)
 def test_time_expressions_agree_with_python(spark, instants):
