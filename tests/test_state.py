@@ -142,6 +142,28 @@ def test_a_viral_link_is_paired_in_several_tasks(spark, lexicon, tmp_path):
     assert "symmetricHashJoin" in operators
 
 
+def test_a_post_is_copied_only_to_the_salts_of_its_tweets(spark, lexicon, tmp_path):
+    stage, url = Stage(spark, tmp_path, schemas.POST, schemas.TWEET_PAGE), "https://news.example/1"
+    job = SharedLinks(spark, stage.output, lexicon)
+    post = {"id": "p", "url": url, "created_utc": at(hours=23).timestamp()}
+    tweet = {"id": 1, "text": f"{url} {url}", "created_at": at(hours=23)}
+    unshared = [{"id": str(n), "url": f"{url}/{n}"} for n in range(100)]
+    stage.add(posts(spark, post, post, *[{**post, name: None} for name in post], *unshared), 0)
+    stage.add(pages(spark, [tweet, *[{**tweet, name: None} for name in tweet]], [], None), 1)
+    stage.run(job)
+    # These open other salts, in the next period, after the post was stored.
+    later = [{"id": n, "text": url, "created_at": at(hours=25)} for n in range(2, 22)]
+    stage.add(pages(spark, [tweet, {**tweet, "text": f"good {url}"}, *later]), 1)
+    states = stage.run(job).lastProgress.stateOperators
+    assert rows(job.read(), "post_id", "tweet_id", "delay_seconds", "tweet_sentiment") == [
+        ("p", 1, 0, "neutral"),
+        ("p", 1, 0, "positive"),
+        *[("p", n, 7200, "neutral") for n in range(2, 22)],
+    ]
+    joined = sum(s.numRowsTotal for s in states if s.operatorName == "symmetricHashJoin")
+    assert 0 < joined < job.salts * len(unshared)
+
+
 def preallocates(query) -> bool:
     settings = query._jsq.streamingQuery().lastExecution().sparkSession().conf()
     return settings.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "true") == "true"

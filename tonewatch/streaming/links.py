@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,12 +27,14 @@ class SharedLinks:
     late. Repeated polls are dropped before it and add nothing to its state.
 
     A link is joined period by period, and a viral one's tweets are split among ``salts`` tasks.
-    Each post is remembered once per salt. Keep ``within`` and ``salts`` for a checkpoint's life.
+    A post is copied to a salt when the first tweet of its link comes there, so only a viral link
+    pays for all of them. Keep ``within`` and ``salts`` for a checkpoint's life.
 
     With an ``expiry``, only what was polled within that time of being written is paired, and each
     side is forgotten once both feeds have moved on so far that no partner can come. A post or
     tweet whose own time changes between polls then counts as another. Polls that land further out
     of order than the expiry allows may be dropped, which Spark reports in the stream's progress.
+    Each post then goes to every salt at once.
     """
 
     def __init__(
@@ -53,7 +55,9 @@ class SharedLinks:
     def start(
         self, posts: DataFrame, pages: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
-        joined = self._posted(posts).join(self._tweeted(pages), ["url", "period", "salt"])
+        tweets = flatten_tweets(pages).where("created_at IS NOT NULL AND contains(text, '://')")
+        posted = self._salted(self._posted(posts), tweets)
+        joined = posted.join(self._tweeted(tweets), ["url", "period", "salt"])
         if self.expiry:
             # From a bound in this form, Spark works out when a row can find no more partners.
             latest = F.col("posted_at") + F.lit(self.within + _CLOCK_CHANGE)
@@ -80,15 +84,23 @@ class SharedLinks:
         posted_at = from_epoch_seconds(F.col("created_utc")).alias("posted_at")
         polled = posts.select("url", F.col("id").alias("post_id"), posted_at, "fetched_at")
         linked = polled.where("url IS NOT NULL AND post_id IS NOT NULL AND posted_at IS NOT NULL")
-        return (
-            self._first_polls(linked, "posted_at")
-            .withColumn("period", period_number("posted_at", self.within))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
-        )
+        period = period_number("posted_at", self.within)
+        return self._first_polls(linked, "posted_at").withColumn("period", period)
 
-    def _tweeted(self, pages: DataFrame) -> DataFrame:
-        """A tweet can follow the posts of its own period and of the one before."""
-        tweets = flatten_tweets(pages).where("created_at IS NOT NULL AND contains(text, '://')")
+    def _salted(self, posted: DataFrame, tweets: DataFrame) -> DataFrame:
+        """Copies of each post, which the tweets of its own period and of the next can follow."""
+        if self.expiry:
+            return posted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+        in_use = tweets.select(
+            F.explode(links("text")).alias("url"),
+            period_number("created_at", self.within).alias("period"),
+            self._salt("id").alias("salt"),
+        ).dropDuplicates()
+        periods = F.explode(F.array("period", F.col("period") + 1))
+        return posted.withColumn("period", periods).join(in_use, ["url", "period"])
+
+    def _tweeted(self, tweets: DataFrame) -> DataFrame:
+        """With an expiry, posts stay in their period, and a tweet goes to the one before too."""
         period = period_number("created_at", self.within)
         linked = (
             score_sentiment(tweets, self.scorer)
@@ -97,10 +109,13 @@ class SharedLinks:
         )
         return (
             self._first_polls(linked, "created_at")
-            .withColumn("period", F.explode(F.array(period - 1, period)))
-            .withColumn("salt", F.pmod(F.hash("tweet_id"), F.lit(self.salts)))
+            .withColumn("period", F.explode(F.array(period - 1, period)) if self.expiry else period)
+            .withColumn("salt", self._salt("tweet_id"))
         )
 
+    def _salt(self, tweet_id: str) -> Column:
+        return F.pmod(F.hash(tweet_id), F.lit(self.salts))
+
     def _first_polls(self, polled: DataFrame, written: str) -> DataFrame:
         counted = fresh_rows(polled, written, self.expiry) if self.expiry else polled
         return counted.drop("fetched_at").dropDuplicates()
