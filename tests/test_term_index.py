@@ -93,6 +93,8 @@ def test_a_removal_from_one_load_keeps_its_ranges(spark, index, monkeypatch, bro
     monkeypatch.setattr(index.postings, "replace", explain_and_replace)
     index.remove(spark.range(0, 2000, 3).toDF("doc_no"))
     assert "rangepartitioning" not in plans[0] and ("Sort" in plans[0]) == (not broadcast_rows)
+    above_the_join = plans[0].partition("Join")[0]
+    assert above_the_join.count("Exchange") == (0 if broadcast_rows else 1)
     assert_files_are_sorted_ranges(index)
     assert rows(index.search("w7"), "doc_no") == [(n,) for n in range(7, 2000, 100) if n % 3]
     assert spark.conf.getAll == settings

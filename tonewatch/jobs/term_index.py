@@ -175,9 +175,11 @@ class TermIndex:
         # That number makes an entry up to an eighth longer, so a task gets fewer of them.
         return (
             _by_document(numbered, self._entry_count() * 9 // 8)
-            .join(doc_nos, "doc_no", "left_anti")
+            # Spark would run an anti join before that shuffle, in one more with larger tasks.
+            .join(doc_nos.select("doc_no", F.lit(True).alias("erased")), "doc_no", "left")
+            .where(F.isnull("erased"))
             .repartitionById(len(entries.inputFiles()), "file")
-            .drop("file")
+            .select(*entries.columns)
             .sortWithinPartitions("token", "doc_no")
         )
 
