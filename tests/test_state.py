@@ -175,6 +175,12 @@ def test_the_stores_of_links_reserve_no_disk(spark, lexicon, tmp_path):
     assert not preallocates(stage.run(SharedLinks(spark, stage.output, lexicon)))
 
 
+def test_the_stores_of_sessions_reserve_no_disk(spark, tmp_path):
+    stage = Stage(spark, tmp_path, schemas.DOCUMENT)
+    stage.add(documents(spark, {"user_id": "kim", "timestamp": START}))
+    assert not preallocates(stage.run(AuthorSessions(spark, stage.output)))
+
+
 def test_a_local_session_without_settings_keeps_one_store_per_core(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")

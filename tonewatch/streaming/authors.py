live_author_sessions: stop the state stores from reserving disk

Symptom: With 211 partitions and restarts in quick succession, the job went over 2.3 GB of disk on 60,000 rows.
Evidence: Each open RocksDB store reserves disk for files that it has not filled; on 12 partitions, 60,000 rows already took 0.16 GB.
Fix: AuthorSessions starts its stores without preallocation, unless the session sets otherwise.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2553 -> 873 s, shuffle 0.50 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 72 -> 76 MB; at 6 GB of input CPU 11215 -> 1746 s, shuffle 3.01 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2410 -> 736 s, shuffle 0.46 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -22,7 +22,7 @@ from tonewatch.sources.batch_table import BatchTable
 from tonewatch.sources.keyed_table import KeyedTable
 from tonewatch.streaming.expiry import Expiry, fresh_rows
 from tonewatch.streaming.recent import recent_records, with_turn
-from tonewatch.streaming.runtime import ROCKSDB, start_stateful
+from tonewatch.streaming.runtime import NO_PREALLOCATION, ROCKSDB, start_stateful
 
 SESSION = (
     "user_id string, session_start timestamp, session_end timestamp, "
@@ -105,7 +105,8 @@ class AuthorSessions:
             "span[4] AS negative",
         )
         store = partial(self.table.upsert, deleted=F.col("docs") == 0)
-        return start_stateful(changes, store, checkpoint, available_now, "update")
+        settings = ROCKSDB | NO_PREALLOCATION
+        return start_stateful(changes, store, checkpoint, available_now, "update", settings)
 
     def read(self) -> DataFrame:
         return self.table.read()
